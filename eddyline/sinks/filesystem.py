@@ -1,0 +1,37 @@
+"""The few folder operations that PySpark has no call for."""
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``path``, with the session's configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._files.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The names in a folder; none if it does not exist."""
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entries[i].getPath().getName() for i in range(len(entries))]
+
+    def size(self, folder: str) -> int:
+        """The bytes in and below a folder."""
+        return self._files.getContentSummary(self._path(folder)).getLength()
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path(folder))
+
+    def rename(self, folder: str, target: str) -> None:
+        """Give a folder a name that is not taken."""
+        if self.exists(target) or not self._files.rename(self._path(folder), self._path(target)):
+            raise OSError(f"cannot create {target}: is another job writing there?")
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder and its content."""
+        self._files.delete(self._path(folder), True)
