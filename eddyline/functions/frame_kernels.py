@@ -57,7 +57,7 @@ def add_frames(
         recent = [values[-size:]]
         wanted = np.flatnonzero(_numpy(batch[WANTED]))
         ends = wanted + 1 + len(values) - len(batch)
-        lengths = np.minimum(_numpy(batch[POSITION])[wanted], size)
+        lengths = np.minimum(_numpy(batch[POSITION].take(wanted)), size)
         offsets = np.concatenate([[0], np.cumsum(lengths)])
         members = np.arange(offsets[-1]) + np.repeat(ends - offsets[1:], lengths)
         frames = pa.ListArray.from_arrays(offsets, values.take(members))

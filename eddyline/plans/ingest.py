@@ -70,7 +70,8 @@ def topic_source(
 
     def subscribed(open_feed) -> DataFrame:
         timed = open_feed("transfer_messages").withColumn("topic", F.lit(TRANSACTIONS))
-        merged = open_feed("city_messages").unionByName(timed).where(F.col("topic").isin(*topics))
+        cities = open_feed("city_messages").where(F.col("topic") != TRANSACTIONS)
+        merged = cities.unionByName(timed).where(F.col("topic").isin(*topics))
         return merged.select("topic", "seq", "arrived_at", "payload")
 
     output = output_folder(spark, output)

@@ -1,15 +1,16 @@
 """The jobs connected to the outside: a message broker, a time-series server, a search server."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.session import output_folder
-from eddyline.sinks.series import SUMMED_SENSORS
+from eddyline.sinks.series import SENSORS, SUMMED_SENSORS
 from eddyline.sinks.servers import SearchServer, Sender, SeriesServer
 from eddyline.sinks.topics import FRAUDS, MODELS, PREDICTIONS
-from eddyline.sources.brokers import Broker
+from eddyline.sources.brokers import Broker, KafkaBroker, Start
 from eddyline.streaming.broker import INTAKE_TOPICS, BrokerIntake, BrokerRelay
 from eddyline.streaming.cities import RunningAlerts
 from eddyline.streaming.flights import OnlinePredictions
@@ -18,6 +19,8 @@ from eddyline.streaming.points import PointDelivery, SensorRollup
 from eddyline.streaming.sensors import SensorAnomalies, SensorSettings
 from eddyline.streaming.transfers import WindowedAlerts
 
+LIVE = Pace(every=timedelta(milliseconds=100))
+
 
 def exchange_topics(
     spark: SparkSession, broker: Broker, output: str | None = None, pace: Pace = WHOLE_INPUT
@@ -82,3 +85,24 @@ def deliver_to_servers(
         )
     )
     return point.union(score).union(document)
+
+
+def exchange_with_kafka(
+    spark: SparkSession, servers: str, output: str, start: Start = "newest", pace: Pace = LIVE
+) -> None:
+    """Run the alert, rollup and prediction jobs on a Kafka cluster's topics."""
+    exchange_topics(spark, KafkaBroker(servers, start), output, pace)
+
+
+def deliver_over_http(
+    spark: SparkSession,
+    data_dir: str,
+    series_url: str,
+    search_url: str,
+    output: str,
+    database: str = SENSORS,
+    pace: Pace = LIVE,
+) -> DataFrame:
+    """Send points and scores to a time-series server, and all readings to a search server."""
+    series, search = SeriesServer(series_url, database), SearchServer(search_url)
+    return deliver_to_servers(spark, data_dir, series, search, output, pace)
