@@ -2,24 +2,24 @@
 
 A task's rows come sorted by series, each with its position in its series. The kernels slide over
 all values without regard to where a series ends; the position says how far back a frame may reach.
-Only the last ``size - 1`` values are held from batch to batch.
+Only one frame per column is held from batch to batch.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-POSITION = "_position"
 WANTED = "_wanted"
+QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
 def _quantile(sorted_frames: np.ndarray, p: float) -> np.ndarray:
     size = sorted_frames.shape[1]
     rank = min(max(p * (size + 1), 1), size)
     k = int(rank)
-    below, above = sorted_frames[:, k - 1], sorted_frames[:, min(k, size - 1)]
+    below, above = (sorted_frames[:, i].astype(np.float64) for i in (k - 1, min(k, size - 1)))
     with np.errstate(over="ignore", invalid="ignore"):
         return below + (rank - k) * (above - below)
 
@@ -29,36 +29,41 @@ def _numpy(column: pa.Array) -> np.ndarray:
 
 
 def add_quartiles(
-    batches: Iterator[pa.RecordBatch], value: str, size: int
+    batches: Iterator[pa.RecordBatch], columns: Sequence[str], size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Append ``q1`` and ``q3`` of the last ``size`` non-null values to the wanted rows."""
-    recent = np.zeros(size)
+    """Swap each ``<column>_position`` for the quartiles of its last ``size`` non-null values."""
+    recent = dict.fromkeys(columns, np.zeros(size, np.float32))
     for batch in batches:
-        present = _numpy(batch[value].is_valid())
-        full = present & _numpy(batch[WANTED]) & (_numpy(batch[POSITION]) >= size)
-        values = np.concatenate([recent, _numpy(batch[value])[present]])
-        recent = values[-size:]
-        frames = sliding_window_view(values, size)[1:][full[present]]
-        frames.sort(axis=1)
-        for name, p in (("q1", 0.25), ("q3", 0.75)):
-            quartile = np.zeros(len(batch))
-            quartile[full] = _quantile(frames, p)
-            batch = batch.append_column(name, pa.array(quartile, mask=~full))
-        yield batch.filter(batch[WANTED])
+        wanted = _numpy(batch[WANTED])
+        for column in columns:
+            present = _numpy(batch[column].is_valid())
+            full = present & wanted & (_numpy(batch[f"{column}_position"]) >= size)
+            values = np.concatenate([recent[column], _numpy(batch[column])[present]])
+            recent[column] = values[-size:]
+            frames = sliding_window_view(values, size)[1:][full[present]]
+            frames.sort(axis=1)
+            batch = batch.drop_columns(f"{column}_position")
+            for name, p in QUARTILES.items():
+                quartile = np.zeros(len(batch))
+                quartile[full] = _quantile(frames, p)
+                batch = batch.append_column(f"{column}_{name}", pa.array(quartile, mask=~full))
+        yield batch.filter(wanted)
 
 
 def add_frames(
-    batches: Iterator[pa.RecordBatch], value: str, size: int
+    batches: Iterator[pa.RecordBatch], columns: Sequence[str], size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Append ``frame``, the last ``size`` values with their nulls, to the wanted rows."""
-    recent = []
+    """Append each ``<column>_frame``: its last ``size`` values, nulls included."""
+    recent = dict.fromkeys(columns, ())
     for batch in batches:
-        values = pa.concat_arrays([*recent, batch[value]])
-        recent = [values[-size:]]
         wanted = np.flatnonzero(_numpy(batch[WANTED]))
-        ends = wanted + 1 + len(values) - len(batch)
-        lengths = np.minimum(_numpy(batch[POSITION].take(wanted)), size)
+        result = batch.take(wanted)
+        lengths = np.minimum(_numpy(result["position"]), size)
         offsets = np.concatenate([[0], np.cumsum(lengths)])
-        members = np.arange(offsets[-1]) + np.repeat(ends - offsets[1:], lengths)
-        frames = pa.ListArray.from_arrays(offsets, values.take(members))
-        yield batch.take(wanted).append_column("frame", frames)
+        members = np.arange(offsets[-1]) + np.repeat(wanted + 1 - offsets[1:], lengths)
+        for column in columns:
+            values = pa.concat_arrays([*recent[column], batch[column]])
+            recent[column] = (values[-size:],)
+            frames = values.take(members + len(values) - len(batch))
+            result = result.append_column(f"{column}_frame", pa.ListArray.from_arrays(offsets, frames))
+        yield result

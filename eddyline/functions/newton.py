@@ -14,30 +14,44 @@ DAMPING = 1e-9
 LASSO_SWEEPS = 30
 
 
-def _lasso(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalty: float):
-    """Minimise the penalised quadratic model of the loss around ``start``.
+def _sweep(weights: np.ndarray, curvature: np.ndarray, pull: np.ndarray, shrink: np.ndarray):
+    """Lower ``w'Cw / 2 - pull'w + shrink'|w|``, starting from ``weights``.
 
-    Coordinate descent finds which weights are non-zero; a linear solve on those then does what
-    would take it thousands of sweeps when features are correlated.
+    Coordinate descent finds which weights are non-zero. A linear solve on those then does what
+    would take it thousands of sweeps when features are correlated. If the solution flips a sign,
+    the weights move only until that one is zero, and the others are solved for again.
     """
-    identity = np.eye(start.shape[1])
+    width = weights.shape[1]
+    for j in range(width):
+        weights[:, j] = 0.0
+        free = pull[:, j] - np.einsum("gi,gi->g", curvature[:, j], weights)
+        weights[:, j] = (free - np.clip(free, -shrink[:, j], shrink[:, j])) / curvature[:, j, j]
+    todo = np.arange(len(weights))
+    while len(todo):
+        start = weights[todo]
+        active = start != 0
+        system = np.where(active[:, :, None] & active[:, None, :], curvature[todo], np.eye(width))
+        target = np.where(active, pull[todo] - shrink[todo] * np.sign(start), 0.0)
+        solved = np.linalg.solve(system, target[..., None])[..., 0]
+        until_zero = np.where(solved * start < 0, start / (start - solved), np.inf)
+        share = np.minimum(until_zero.min(axis=1, keepdims=True), 1.0)
+        weights[todo] = np.where(until_zero == share, 0.0, start + share * (solved - start))
+        todo = todo[share[:, 0] < 1]
+    return weights
+
+
+def _lasso(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalty: float):
+    """Minimise the penalised quadratic model of the loss around ``start``."""
     scale = np.sqrt(np.maximum(np.einsum("gii->gi", hessian), DAMPING))
-    curvature = hessian / scale[:, :, None] / scale[:, None, :] + DAMPING * identity
+    curvature = hessian / scale[:, :, None] / scale[:, None, :] + DAMPING * np.eye(start.shape[1])
     weights, shrink = start * scale, penalty / scale
     pull = np.einsum("gij,gj->gi", curvature, weights) - gradient / scale
+    todo = np.arange(len(start))
     for _ in range(LASSO_SWEEPS):
-        before = weights.copy()
-        for j in range(len(identity)):
-            weights[:, j] = 0.0
-            free = pull[:, j] - np.einsum("gi,gi->g", curvature[:, j], weights)
-            weights[:, j] = (free - np.clip(free, -shrink[:, j], shrink[:, j])) / curvature[:, j, j]
-        active = weights != 0
-        system = np.where(active[:, :, None] & active[:, None, :], curvature, identity)
-        target = np.where(active, pull - shrink * np.sign(weights), 0.0)
-        solved = np.linalg.solve(system, target[..., None])[..., 0]
-        until_zero = np.where(solved * weights < 0, weights / (weights - solved), 1.0)
-        weights += until_zero.min(axis=1, keepdims=True) * (solved - weights)
-        if np.allclose(weights, before, rtol=1e-7, atol=1e-10, equal_nan=True):
+        before = weights[todo]
+        weights[todo] = _sweep(before.copy(), curvature[todo], pull[todo], shrink[todo])
+        todo = todo[(np.abs(weights[todo] - before) > 1e-7 * (1 + np.abs(before))).any(axis=1)]
+        if not len(todo):
             break
     return np.where(np.isfinite(weights).all(axis=1, keepdims=True), weights / scale, start)
 
@@ -127,7 +141,10 @@ def fit_groups(
 def step_models(
     batches: Iterator[pa.RecordBatch], penalty: float, tolerance: float
 ) -> Iterator[pa.RecordBatch]:
-    """Update ``weights``, ``objective``, ``trial`` and ``done`` from each row's ``moments``."""
+    """Update ``weights``, ``objective``, ``trial`` and ``done`` from each row's ``moments``.
+
+    A first guess that does worse than zero weights is given up, and the next trial is zero.
+    """
     for batch in batches:
         with np.errstate(all="ignore"):
             best, objective, trial, done = _step(
@@ -138,6 +155,8 @@ def step_models(
                 penalty,
                 tolerance,
             )
+        misled = (batch["passes"].to_numpy() == 0) & ~done & (objective > np.log(2))
+        best[misled], objective[misled], trial[misled] = 0.0, np.inf, 0.0
         columns = dict(zip(batch.column_names, batch.columns))
         columns.update(weights=_lists(best), objective=objective, trial=_lists(trial), done=done)
         yield pa.record_batch(columns)

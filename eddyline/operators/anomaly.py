@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.operators.frames import rolling_quartiles
+from eddyline.sources.decode import unpivot_sensors
+from eddyline.sources.feeds import SENSOR_CELLS
 
 SENSOR = ["site", "sensor"]
 
@@ -31,20 +33,32 @@ def iqr_score(value: Column, iqr: Column) -> Column:
     return score.cast("float")
 
 
+def _with_score(framed: DataFrame) -> DataFrame:
+    iqr = F.col("q3") - F.col("q1")
+    return framed.withColumns({"iqr": iqr, "score": iqr_score(F.col("reading"), iqr)})
+
+
 def score_series(
-    rows: DataFrame,
-    keys: Sequence[str],
+    points: DataFrame,
     order: Sequence[str],
     frame_size: int = FRAME_SIZE,
     history: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``q1``, ``q3``, ``iqr`` and ``score`` of each ``reading`` within its series.
+    """Add ``q1``, ``q3``, ``iqr`` and ``score`` of each ``reading`` within its ``series_key``.
 
-    A row without a reading stays, unscored, and takes no place in any frame.
+    A point without a reading stays, unscored, and takes no place in any frame.
     """
-    framed = rolling_quartiles(rows, keys, order, "reading", frame_size, history)
-    iqr = F.col("q3") - F.col("q1")
-    return framed.withColumns({"iqr": iqr, "score": iqr_score(F.col("reading"), iqr)})
+    framed = rolling_quartiles(points, ["series_key"], order, ["reading"], frame_size, history)
+    return _with_score(framed.withColumnsRenamed({"reading_q1": "q1", "reading_q3": "q3"}))
+
+
+def score_sensor_rows(
+    sensor_rows: DataFrame, frame_size: int = FRAME_SIZE, history: DataFrame | None = None
+) -> DataFrame:
+    """The same for each reading of decoded wide rows, which are taken apart only afterwards."""
+    rows = sensor_rows.select("seq", "site", "ts", *SENSOR_CELLS)
+    framed = rolling_quartiles(rows, ["site"], ["seq"], SENSOR_CELLS, frame_size, history)
+    return _with_score(unpivot_sensors(framed, "q1", "q3"))
 
 
 def drop_unscored(scored: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddyline.operators.running import running, running_sum
+from eddyline.session import materialize
 
 
 def accuracy(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,7 +34,7 @@ def exact_auc(scored: DataFrame, keys: Sequence[str], score: Column) -> DataFram
 
     The pairs are counted, not formed: a score beats all late flights with lower scores.
     """
-    by_score = scored.groupBy(*keys, score.alias("_score")).agg(*_label_counts())
+    by_score = materialize(scored.groupBy(*keys, score.alias("_score")).agg(*_label_counts()))
     ranked = running(by_score, keys, ["_score"], _late_so_far=running_sum("n_late"))
     return ranked.groupBy(*keys).agg(
         F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"), _share_of_pairs_won()

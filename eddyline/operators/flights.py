@@ -28,6 +28,7 @@ QUANTITIES = {
     "dep_delay": "coalesce(dep_delay, 0D)",
     "taxi_out": "coalesce(taxi_out, 0D)",
 }
+USUAL_VALUES = {"day_of_week": range(1, 8), "origin": HUBS, "dest": HUBS}
 
 
 def from_hubs(flights: DataFrame, hubs: Sequence[str] = HUBS) -> DataFrame:
@@ -40,23 +41,35 @@ def on_time_label() -> Column:
     return F.expr("int(arr_delay = 0)")
 
 
+def _slot(token: str, width: int) -> int:
+    return int(hashlib.md5(token.encode(), usedforsecurity=False).hexdigest()[:8], 16) % width
+
+
+def _category_slot(name: str, width: int) -> Column:
+    """The slot of a category's token. Its usual values are hashed once here, not once per row."""
+    text = CATEGORIES[name]
+    hashed = f"int(bigint(conv(left(md5('{name}=' || {text}), 8), 16, 10)) % {width})"
+    usual = (f"'{value}', {_slot(f'{name}={value}', width)}" for value in USUAL_VALUES.get(name, ()))
+    known = ", ".join(usual)
+    return F.expr(f"coalesce(map({known})[{text}], {hashed})" if known else hashed)
+
+
 def with_features(flights: DataFrame, width: int = WIDTH) -> DataFrame:
     """Add ``label`` and the hashed ``features``.
 
     A token's slot is the first eight hex digits of its MD5 modulo ``width``, so that trainers
     outside Spark can compute the same vector. Tokens that share a slot add up.
     """
-    slots = {
-        f"_{name}_slot": F.expr(f"bigint(conv(left(md5('{name}=' || {text}), 8), 16, 10)) % {width}")
-        for name, text in CATEGORIES.items()
-    }
-    terms = [[f"if({slot} = {i}, 1D, 0D)" for slot in slots] for i in range(width)]
+    slots = {f"_{name}_slot": _category_slot(name, width) for name in CATEGORIES}
+    terms = [[f"double({slot} <=> {i})" for slot in slots] for i in range(width)]
     for token, value in QUANTITIES.items():
-        digest = hashlib.md5(token.encode(), usedforsecurity=False).hexdigest()
-        terms[int(digest[:8], 16) % width].append(value)
-    features = F.array(*(F.expr(" + ".join(of_slot)) for of_slot in terms))
-    examples = flights.withColumns(slots).withColumns({"label": on_time_label(), "features": features})
-    return examples.drop(*slots)
+        terms[_slot(token, width)].append(value)
+    features = F.expr(f"array({', '.join(' + '.join(of_slot) for of_slot in terms)})")
+    return (
+        flights.withColumns(slots)
+        .withColumns({"label": on_time_label(), "features": features})
+        .drop(*slots)
+    )
 
 
 def is_usable(width: int = WIDTH) -> Column:

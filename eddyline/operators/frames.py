@@ -1,8 +1,11 @@
-"""Count windows: each row together with the rows just before it in its series.
+"""Count windows: each value together with the values just before it in its series.
 
 Spark shuffles and sorts the rows once, by series and slice. A slice of a long series is led in by
 copies of the last values before it, so no frame is cut short. The sliding itself is done on Arrow
 batches, since a SQL frame of n rows aggregates all n again for every row.
+
+A row may hold values of several series side by side, in ``columns`` of one numeric type. Ten
+sensors in one row then cost one shuffled and sorted row instead of ten.
 """
 
 from collections.abc import Sequence
@@ -11,33 +14,59 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, DoubleType, NumericType
 
 from eddyline.functions import frame_kernels
-from eddyline.functions.frame_kernels import POSITION, WANTED
+from eddyline.functions.frame_kernels import QUARTILES, WANTED
 from eddyline.operators.running import over_slices, running_count
+from eddyline.operators.sampling import leaders
 from eddyline.operators.slices import SLICE, Slices
 
 # The kernels travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(frame_kernels)
 
 
-def _lead_ins(members: DataFrame, slices: Slices, value: str, length: int) -> DataFrame | None:
-    """For every slice of a cut series, the ``length`` rows that come just before it."""
-    if not slices.any_cut or length == 0:
-        return None
-    newest_first = Window.partitionBy(*slices.keys, SLICE).orderBy(*map(F.desc, slices.order))
-    tails = (
-        slices.assign(slices.of_cut_keys(members))
-        .withColumn("_age", F.row_number().over(newest_first))
-        .where(F.col("_age") <= length)
-        .groupBy(*slices.keys, SLICE)
-        .agg(F.sort_array(F.collect_list(F.struct(*slices.order, value))).alias("_tail"))
+def last_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], n: int
+) -> DataFrame:
+    """Per key, the rows that hold each column's last ``n`` non-null values, and no other values.
+
+    Such a row is also among the last ``n`` rows that have their nulls in the same columns, which
+    each input task can tell by itself. So only few rows are shuffled.
+    """
+    gaps = F.expr(" || ".join(f"nvl2({column}, 'x', '-')" for column in columns)).alias("_gaps")
+    newest_first = [F.desc(name) for name in order]
+    recent = leaders(rows.select(*keys, *order, *columns, gaps), [*keys, "_gaps"], newest_first, n)
+    since = f"PARTITION BY {', '.join(keys)} ORDER BY {' DESC, '.join(order)} DESC"
+    kept = (f"if(count({c}) OVER ({since}) <= {n}, {c}, NULL) AS {c}" for c in columns)
+    return recent.selectExpr(*keys, *order, *kept).where(f"coalesce({', '.join(columns)}) IS NOT NULL")
+
+
+def _lead_ins(cells: DataFrame, slices: Slices, length: int) -> DataFrame:
+    """For every slice and ``_column``, the ``length`` cells that come just before the slice.
+
+    ``cells`` holds the last ``length`` cells of every slice, each with its ``_value``.
+    """
+    series = [*slices.keys, "_column"]
+    tails = cells.groupBy(*series, SLICE).agg(
+        F.sort_array(F.collect_list(F.struct(*slices.order, "_value"))).alias("_tail")
     )
-    # A slice may be shorter than a frame, but it has at least one row.
-    earlier = Window.partitionBy(*slices.keys).orderBy(SLICE).rowsBetween(-length, -1)
+    # A slice may be shorter than a frame, but it has at least one cell.
+    earlier = Window.partitionBy(*series).orderBy(SLICE).rowsBetween(-length, -1)
     lead_in = F.slice(F.reverse(F.flatten(F.collect_list("_tail").over(earlier))), 1, length)
-    return tails.withColumn("_tail", lead_in).select(*slices.keys, SLICE, F.inline("_tail"))
+    return tails.withColumn("_tail", lead_in).select(*series, SLICE, F.inline("_tail"))
+
+
+def _values_before(rows: DataFrame, slices: Slices, columns: Sequence[str], n: int) -> DataFrame:
+    """For every slice of a cut key, each column's ``n`` non-null values before it, one per row."""
+    sliced = slices.assign(slices.of_cut_keys(rows))
+    cells = last_values(sliced, [*slices.keys, SLICE], slices.order, columns, n).selectExpr(
+        "*", f"posexplode(array({', '.join(columns)})) AS (_column, _value)"
+    )
+    own_column = (f"if(_column = {i}, _value, NULL) AS {name}" for i, name in enumerate(columns))
+    return _lead_ins(cells.where("_value IS NOT NULL"), slices, n).selectExpr(
+        *slices.keys, SLICE, *slices.order, *own_column
+    )
 
 
 def _in_series_order(rows: DataFrame, slices: Slices, wanted: Column) -> DataFrame:
@@ -49,18 +78,18 @@ def rolling_quartiles(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: str,
+    columns: Sequence[str],
     size: int,
     history: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``q1`` and ``q3`` of the last ``size`` non-null values, the row's own included.
+    """Add ``<column>_q1`` and ``<column>_q3`` of each column's last ``size`` non-null values.
 
     The quantile p lies at rank p * (size + 1), type 6 in Hyndman and Fan (1996). Both are null
-    until a series has ``size`` values, and on rows without a value. ``history`` holds earlier rows
-    that fill frames but are not returned.
+    until a series has ``size`` values, and where the row's own value is null. ``history`` holds
+    earlier rows that fill frames but are not returned.
     """
-    if not isinstance(rows.schema[value].dataType, NumericType):
-        raise TypeError(f"{value} must be a numeric column")
+    if not all(isinstance(rows.schema[column].dataType, NumericType) for column in columns):
+        raise TypeError(f"{columns} must be numeric columns")
     if size < 1:
         raise ValueError("size must be at least 1")
     slices = Slices(rows, keys, order)
@@ -68,37 +97,49 @@ def rolling_quartiles(
     if history is not None:
         inputs = inputs.unionByName(history, allowMissingColumns=True)
     sliced = slices.assign(inputs)
-    lead_ins = _lead_ins(inputs.where(F.col(value).isNotNull()), slices, value, size - 1)
-    if lead_ins is not None:
+    if slices.any_cut and size > 1:
+        lead_ins = _values_before(inputs, slices, columns, size - 1)
         sliced = sliced.unionByName(lead_ins, allowMissingColumns=True)
 
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    position = F.count(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    series = _in_series_order(sliced.withColumn(POSITION, position), slices, F.col(WANTED))
-    result = series.selectExpr("*", "double(NULL) AS q1", "double(NULL) AS q3").schema
-    kernel = partial(frame_kernels.add_quartiles, value=value, size=size)
-    return series.mapInArrow(kernel, result).drop(WANTED, POSITION)
+    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    positions = {f"{column}_position": F.count(column).over(so_far) for column in columns}
+    series = _in_series_order(sliced.withColumns(positions), slices, F.col(WANTED))
+    result = series.drop(*positions).schema
+    for column in columns:
+        for quartile in QUARTILES:
+            result.add(f"{column}_{quartile}", DoubleType())
+    kernel = partial(frame_kernels.add_quartiles, columns=list(columns), size=size)
+    return series.mapInArrow(kernel, result).drop(WANTED)
 
 
 def count_windows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, size: int, slide: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    size: int,
+    slide: int,
 ) -> DataFrame:
-    """Every ``slide``-th row of a series, with its ``position`` and its ``frame``.
+    """Every ``slide``-th row of a key, with its ``position`` and each ``<column>_frame``.
 
-    The frame lists the last ``size`` values, oldest first and nulls included. Early frames are
+    A frame lists the last ``size`` values, oldest first and nulls included. Early frames are
     shorter.
     """
     if size < 1 or slide < 1:
         raise ValueError("size and slide must be at least 1")
     slices = Slices(rows, keys, order)
+    lead_ins = None
+    if slices.any_cut and size > 1:
+        # Unlike its fields, a struct is never null, so every row takes its place.
+        whole = rows.withColumn("_row", F.struct(*columns))
+        lead_ins = _values_before(whole, slices, ["_row"], size - 1).select("*", "_row.*").drop("_row")
     count = running_count()
-    numbered = over_slices(
-        rows.withColumns({WANTED: F.lit(True), POSITION: count.value}),
-        slices,
-        {POSITION: count},
-        extra=_lead_ins(rows, slices, value, size - 1),
-    )
-    series = _in_series_order(numbered, slices, F.col(WANTED) & (F.col(POSITION) % slide == 0))
-    result = series.withColumn("frame", F.array(value)).schema.toNullable()
-    kernel = partial(frame_kernels.add_frames, value=value, size=size)
-    return series.mapInArrow(kernel, result).drop(WANTED).withColumnRenamed(POSITION, "position")
+    inputs = rows.withColumns({WANTED: F.lit(True), "position": count.value})
+    numbered = over_slices(inputs, slices, {"position": count}, lead_ins)
+
+    series = _in_series_order(numbered, slices, F.col(WANTED) & (F.col("position") % slide == 0))
+    result = series.schema.toNullable()
+    for column in columns:
+        result.add(f"{column}_frame", ArrayType(result[column].dataType))
+    kernel = partial(frame_kernels.add_frames, columns=list(columns), size=size)
+    return series.mapInArrow(kernel, result).drop(WANTED)

@@ -11,8 +11,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddyline.functions.times import shift
-from eddyline.operators.running import earlier_max, running
+from eddyline.functions.times import floor_multiple, micros, shift
+from eddyline.operators.joins import lookup_join
+from eddyline.operators.running import earlier_max, running, running_min
+from eddyline.session import materialize
 
 SKETCH_ACCURACY = 10_000
 
@@ -41,6 +43,39 @@ def drop_late(stamped: DataFrame, time: Column | str, delay: timedelta) -> DataF
     return on_time.drop("newest_ts", "watermark_ts", "is_late")
 
 
+def with_windows_missed(
+    rows: DataFrame, time: str, size: timedelta, slide: timedelta, delay: timedelta = timedelta(0)
+) -> DataFrame:
+    """Add ``windows_missed``: how many of each row's windows had closed when it arrived.
+
+    A window is closed by the first row that is timed ``delay`` or more after its end. That row's
+    ``seq`` is found per window from a small aggregate and looked up, so unlike for the exact
+    watermark of every row, the rows themselves need no sorting.
+    """
+    step, n_windows = micros(slide), size // slide
+    paned = rows.withColumn("_pane", floor_multiple(F.unix_micros(time), step))
+    closes = floor_multiple(F.unix_micros(time) - micros(delay), step).alias("_closes")
+    firsts = paned.groupBy("_pane", closes).agg(F.min("seq").alias("seq"))
+
+    # One row per window end, latest first: the first row that reaches it, and the panes it ends.
+    marks = (
+        f"transform(sequence(0, {n_windows}), k -> struct("
+        f"-if(k = 0, _closes, _pane + k * {step}L) AS _back, "
+        "if(k = 0, seq, NULL) AS seq, if(k = 0, NULL, _pane) AS _pane))"
+    )
+    ends = firsts.selectExpr(f"inline({marks})").groupBy("_back")
+    ends = materialize(ends.agg(F.min("seq").alias("seq"), F.collect_set("_pane").alias("_panes")))
+    closers = (
+        running(ends, [], ["_back"], seq=running_min("seq"))
+        .select("seq", F.explode("_panes").alias("_pane"))
+        .groupBy("_pane")
+        .agg(F.collect_list("seq").alias("_closed_by"))
+    )
+    missed = " + ".join(f"if(get(_closed_by, {i}) < seq, 1, 0)" for i in range(n_windows))
+    joined = lookup_join(paned, closers, ["_pane"])
+    return joined.withColumn("windows_missed", F.expr(missed)).drop("_pane", "_closed_by")
+
+
 def lag_quantiles(rows: DataFrame, time: str, percents: Sequence[int]) -> DataFrame:
     """Approximate percentiles of how many milliseconds rows are behind the newest time so far."""
     stamped = with_newest_time(rows.select("seq", time), time)

@@ -92,7 +92,7 @@ def _refine(
         *keys,
         "n_train",
         "transform(weights, w -> 0D) AS weights",
-        "ln(2) AS objective",
+        "double('inf') AS objective",
         "0 AS passes",
         "weights AS trial",
         "false AS done",

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddyline.functions.frame_kernels import QUARTILES
 from eddyline.operators.running import key_total, running, running_sum
 
-QUARTILES = {"q1": 0.25, "q3": 0.75}
-
 
 def exact_quartiles(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``n_valid``, ``q1`` and ``q3`` of each key's non-null values, at rank p * (n + 1).

@@ -13,7 +13,7 @@ TRAIN_SHARE = Fraction(1, 5)
 LANES = 512
 
 
-def _leaders(
+def leaders(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:
     """A small superset of each key's first ``n`` rows.
@@ -42,7 +42,7 @@ def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str
 ) -> DataFrame:
     """Each key's first ``n`` rows by a unique ``order``, numbered from 1 in column ``name``."""
-    return _numbered(_leaders(rows, keys, order, n), keys, order, n, name)
+    return _numbered(leaders(rows, keys, order, n), keys, order, n, name)
 
 
 def sample_distinct(
@@ -56,7 +56,7 @@ def sample_distinct(
     """
     order = ["_lot", member]
     lots = rows.select(*keys, member, F.xxhash64(F.lit(seed), member).alias("_lot"))
-    return _numbered(_leaders(lots, keys, order, n).distinct(), keys, order, n, "draw_no").drop(
+    return _numbered(leaders(lots, keys, order, n).distinct(), keys, order, n, "draw_no").drop(
         "_lot"
     )
 

@@ -89,7 +89,9 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number."""
-        return self._count_cuts(rows, SLICE, self._place, "<=")
+        # Cast once here, or Spark converts the struct again at every level of the search.
+        place = f"CAST({self._place} AS {self._place_type.simpleString()})"
+        return self._count_cuts(rows, SLICE, place, "<=")
 
     def with_last_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of the last slice of each row's key."""

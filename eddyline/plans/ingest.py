@@ -25,6 +25,10 @@ from eddyline.sources.sensor_csv import read_site_files, stream_headerless_files
 from eddyline.streaming.job import WHOLE_INPUT, Pace, wait_for
 
 
+def _if_accepted(*columns: str) -> list[str]:
+    return [f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in columns]
+
+
 def _by_status(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     return decoded.selectExpr(
         "seq",
@@ -87,7 +91,7 @@ def topic_source(
 
 def ingest_city_transfers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the city topics into a table of transfers, and quarantine what cannot be read."""
-    columns = ["city", "ts", "source", "target", "amount"]
+    columns = ["city", "ts", *_if_accepted("source", "target", "amount")]
     return _ingest(spark, data_dir, "city_messages", output, columns)
 
 
@@ -95,13 +99,14 @@ def ingest_timed_transfers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Decode the transfers that carry their own time, and quarantine what cannot be read."""
-    columns = ["ts", "origin", "target", "amount"]
+    columns = _if_accepted("ts", "origin", "target", "amount")
     return _ingest(spark, data_dir, "transfer_messages", output, columns)
 
 
 def ingest_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode sensor messages into keyed points, and quarantine what cannot be read."""
-    return _ingest(spark, data_dir, "point_messages", output, ["series_key", "ts", "reading"])
+    columns = _if_accepted("series_key", "ts", "reading")
+    return _ingest(spark, data_dir, "point_messages", output, columns)
 
 
 def ingest_controls(
@@ -113,18 +118,18 @@ def ingest_controls(
 ) -> DataFrame:
     """Decode the stream of typed-in gain commands, so that a typing error stops no other job."""
     controls = decode_controls(stream_feed(spark, data_dir, "control_messages", pace.files_per_batch))
-    rows = _by_status(controls, ["ts", "series_key", "amplitude"])
+    rows = _by_status(controls, ["ts", *_if_accepted("series_key", "amplitude")])
     return _land(rows, output_folder(spark, output), checkpoint, pace, "status").drop("raw", "status")
 
 
 def scan_json_ads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode JSON lines into a table of car ads, and quarantine lines that are no JSON object."""
-    return _ingest(spark, data_dir, "ad_lines", output, list(AD_COLUMNS.values()))
+    return _ingest(spark, data_dir, "ad_lines", output, _if_accepted(*AD_COLUMNS.values()))
 
 
 def ingest_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode the flight history's two layouts into one table, and quarantine other lines."""
-    return _ingest(spark, data_dir, "flight_lines", output, ["layout", *FLIGHT_FIELDS])
+    return _ingest(spark, data_dir, "flight_lines", output, _if_accepted("layout", *FLIGHT_FIELDS))
 
 
 def scan_site_csv(spark: SparkSession, folder: str) -> DataFrame:

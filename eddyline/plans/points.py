@@ -124,7 +124,7 @@ def point_anomaly_scores(
     spark: SparkSession, data_dir: str, frame_size: int = FRAME_SIZE
 ) -> DataFrame:
     """Score every stored point against the points just before it in its series' own time."""
-    scored = score_series(_points(spark, data_dir), ["series_key"], ["ts", "seq"], frame_size)
+    scored = score_series(_points(spark, data_dir), ["ts", "seq"], frame_size)
     return scored.drop("q1", "q3")
 
 

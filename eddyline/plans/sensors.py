@@ -9,25 +9,30 @@ from eddyline.operators.anomaly import FRAME_SIZE, SENSOR
 from eddyline.operators.frames import count_windows
 from eddyline.operators.joins import lookup_join
 from eddyline.operators.quartiles import approximate_quartiles, exact_quartiles
-from eddyline.session import materialize, output_folder
+from eddyline.session import output_folder
 from eddyline.sinks.search import SENSOR_INDEX, bulk_entries, bulk_files, documents
 from eddyline.sinks.series import score_points, score_series_table
 from eddyline.sinks.tables import store
-from eddyline.sources.decode import decode_readings
-from eddyline.sources.feeds import read_feed
+from eddyline.sources.decode import decode_sensor_rows, unpivot_sensors
+from eddyline.sources.feeds import SENSOR_CELLS, read_feed
 from eddyline.streaming.job import WHOLE_INPUT, Pace
 from eddyline.streaming.sensors import SensorAnomalies, SensorSettings
 
+READING_ID = ["seq", "sensor", "site"]
+
+
+def _sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_sensor_rows(read_feed(spark, data_dir, "sensor_rows"))
 
-def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed reading per row and sensor. Unreadable ones stay, with null time and value."""
-    readings = decode_readings(read_feed(spark, data_dir, "sensor_rows"))
-    return readings.select("seq", "sensor", "site", "raw", "ts", "reading")
 
+def _scored(spark: SparkSession, data_dir: str, frame_size: int) -> DataFrame:
+    return anomaly.score_sensor_rows(_sensor_rows(spark, data_dir), frame_size)
 
-def _scored(spark: SparkSession, data_dir: str, frame_size: int, *also: str) -> DataFrame:
-    readings = sensor_readings(spark, data_dir).select("seq", "sensor", "site", *also, "reading")
-    return anomaly.score_series(readings, SENSOR, ["seq"], frame_size)
+
+def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed reading per row and sensor. Unreadable ones stay, with null time and value."""
+    readings = unpivot_sensors(_sensor_rows(spark, data_dir), "raw")
+    return readings.select(*READING_ID, "raw", "ts", "reading")
 
 
 def sensor_anomalies(
@@ -53,14 +58,16 @@ def count_window(
     spark: SparkSession, data_dir: str, size: int = FRAME_SIZE, slide: int = 1
 ) -> DataFrame:
     """At every ``slide``-th reading of a sensor, its last ``size`` readings, valid or not."""
-    readings = sensor_readings(spark, data_dir).select(*SENSOR, "seq", "reading")
-    windows = count_windows(readings, SENSOR, ["seq"], "reading", size, slide)
+    rows = _sensor_rows(spark, data_dir).select("seq", "site", "ts", *SENSOR_CELLS)
+    framed = count_windows(rows, ["site"], ["seq"], SENSOR_CELLS, size, slide)
+    windows = unpivot_sensors(framed, "frame")
     return windows.selectExpr(*SENSOR, "position AS reading_no", "seq", "frame AS readings")
 
 
 def rolling_iqr(spark: SparkSession, data_dir: str, frame_size: int = FRAME_SIZE) -> DataFrame:
     """Backfill the rolling quartiles and the anomaly score of every valid stored reading."""
-    return _scored(spark, data_dir, frame_size).where("reading IS NOT NULL")
+    valid = _scored(spark, data_dir, frame_size).where("reading IS NOT NULL")
+    return valid.select(*READING_ID, "reading", "q1", "q3", "iqr", "score")
 
 
 def filter_by_score(
@@ -71,8 +78,9 @@ def filter_by_score(
     frame_size: int = FRAME_SIZE,
 ) -> DataFrame:
     """Store the readings that have one chosen score in a table of their own."""
-    matching = anomaly.having_score(_scored(spark, data_dir, frame_size, "ts"), score)
-    return store(matching.drop("q1", "q3", "iqr"), f"{output_folder(spark, output)}/score-{score}")
+    scored = _scored(spark, data_dir, frame_size).select(*READING_ID, "ts", "reading", "score")
+    table = f"{output_folder(spark, output)}/score-{score}"
+    return store(anomaly.having_score(scored, score), table)
 
 
 def processed_per_sensor(
@@ -117,7 +125,7 @@ def timeseries_scores(
 ) -> DataFrame:
     """Rebuild the chart's time-series table from the readings that have a value and a score."""
     series = score_series_table(spark, output_folder(spark, output))
-    series.replace(score_points(anomaly.drop_unscored(_scored(spark, data_dir, frame_size, "ts"))))
+    series.replace(score_points(anomaly.drop_unscored(_scored(spark, data_dir, frame_size))))
     return series.read().select("seq", "series_key", "measurement", "site", "ts", "reading", "score")
 
 
@@ -129,7 +137,6 @@ def search_documents(
     frame_size: int = FRAME_SIZE,
 ) -> DataFrame:
     """Export every reading, scored or not, as files for the search index's bulk loader."""
-    scored = _scored(spark, data_dir, frame_size, "ts").drop("site", "q1", "q3", "iqr")
-    docs = documents(materialize(scored), index)
+    docs = documents(_scored(spark, data_dir, frame_size), index)
     bulk_files(spark, output_folder(spark, output)).replace(bulk_entries(docs))
     return docs

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.times import utc_date
 from eddyline.operators import pair_windows
-from eddyline.operators.lateness import with_newest_time
 from eddyline.operators.pair_windows import ALERT_THRESHOLD, ALERT_WINDOWS, PAIR_WINDOW, Sliding
 from eddyline.session import output_folder
 from eddyline.sinks.tables import store
@@ -125,5 +124,4 @@ def alerts_missed_by_lateness(
     windows: Sliding = ALERT_WINDOWS,
 ) -> DataFrame:
     """The windows in which the live alert job and the complete history disagree."""
-    stamped = with_newest_time(_transfers(spark, data_dir), "ts")
-    return pair_windows.lateness_verdicts(stamped, windows, threshold)
+    return pair_windows.lateness_verdicts(_transfers(spark, data_dir), windows, threshold)

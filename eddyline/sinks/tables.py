@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from eddyline.sinks.filesystem import FileSystem
+from eddyline.filesystem import FileSystem
 
 Transform = Callable[[DataFrame], DataFrame]
 

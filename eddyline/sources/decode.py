@@ -1,7 +1,7 @@
 """Decoders from raw feed rows to typed rows, for tables and streams alike.
 
 A decoder never drops a row and never fails on one. It keeps the original text as ``raw`` and sets
-``reject_reason`` to the first test that the row fails; the typed columns of such a row are null.
+``reject_reason`` to the first test that the row fails. The typed columns of such a row mean nothing.
 """
 
 from collections.abc import Sequence
@@ -74,7 +74,8 @@ def _split(rows: DataFrame, column: str, separator: str, text: Column | str = "r
 
 def _field(position: int) -> Column:
     """The field at ``position``, counted from 1, or from the end if negative; null if absent."""
-    return F.expr(f"try_element_at(_fields, {position})")
+    index = position - 1 if position > 0 else f"array_size(_fields) - {-position}"
+    return F.expr(f"get(_fields, {index})")
 
 
 def _parse(rows: DataFrame, **values: Column) -> DataFrame:
@@ -87,14 +88,11 @@ def _parse(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(parsed)))
 
 
-def _judge(rows: DataFrame, typed: Sequence[str], **failures: str) -> DataFrame:
-    """Name the first of the ``failures`` that applies, and blank the ``typed`` columns then."""
+def _judge(rows: DataFrame, **failures: str) -> DataFrame:
+    """Name the first of the ``failures`` that applies, and drop the working columns."""
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in failures.items())
-    return (
-        rows.withColumn("reject_reason", F.expr(f"CASE {cases} END"))
-        .withColumns({name: F.expr(f"if(reject_reason IS NULL, {name}, NULL)") for name in typed})
-        .drop("_fields")
-    )
+    working = (name for name in rows.columns if name.startswith("_"))
+    return rows.selectExpr("*", f"CASE {cases} END AS reject_reason").drop(*working)
 
 
 def decode_city_transfers(messages: DataFrame, cities: Sequence[str] = CITY_TOPICS) -> DataFrame:
@@ -111,10 +109,9 @@ def decode_city_transfers(messages: DataFrame, cities: Sequence[str] = CITY_TOPI
     )
     return _judge(
         transfers,
-        ["source", "target", "amount"],
         other_topic="_known IS NOT TRUE",
-        field_count="try_element_at(_fields, 3) IS NULL",
-    ).drop("topic", "_known")
+        field_count="get(_fields, 2) IS NULL",
+    ).drop("topic")
 
 
 def decode_account_transfers(messages: DataFrame) -> DataFrame:
@@ -145,11 +142,10 @@ def decode_timed_transfers(messages: DataFrame) -> DataFrame:
     )
     return _judge(
         transfers,
-        ["ts", "origin", "target", "amount"],
         field_count="_short",
         bad_time="ts IS NULL",
         bad_number="origin IS NULL OR target IS NULL OR amount IS NULL",
-    ).drop("_short")
+    )
 
 
 def decode_points(messages: DataFrame) -> DataFrame:
@@ -164,11 +160,10 @@ def decode_points(messages: DataFrame) -> DataFrame:
     in_range = F.col("_epoch_ms").between(0, LAST_EPOCH_MS)
     return _judge(
         points.withColumn("ts", F.timestamp_millis(F.when(in_range, F.col("_epoch_ms")))),
-        ["series_key", "ts", "reading"],
         field_count="_short",
         bad_time="ts IS NULL",
         bad_number="reading IS NULL",
-    ).drop("_epoch_ms", "_short")
+    )
 
 
 def decode_controls(messages: DataFrame) -> DataFrame:
@@ -182,10 +177,9 @@ def decode_controls(messages: DataFrame) -> DataFrame:
     )
     return _judge(
         controls,
-        ["series_key", "amplitude"],
         field_count="_n_fields IS DISTINCT FROM 2",
         bad_number="amplitude IS NULL",
-    ).drop("_n_fields")
+    )
 
 
 def decode_ads(lines: DataFrame) -> DataFrame:
@@ -204,8 +198,7 @@ def decode_ads(lines: DataFrame) -> DataFrame:
         _ad=F.get("_json", 0),
         _alone=F.get("_json", 1)["_marker"] == marker,
     ).withColumns({column: F.col(f"_ad.{member}") for member, column in AD_COLUMNS.items()})
-    judged = _judge(ads, list(AD_COLUMNS.values()), bad_json="_ad IS NULL OR _alone IS NOT TRUE")
-    return judged.drop("_json", "_ad", "_alone")
+    return _judge(ads, bad_json="_ad IS NULL OR _alone IS NOT TRUE")
 
 
 def _minutes(text: Column) -> Column:
@@ -244,7 +237,6 @@ def decode_flights(lines: DataFrame) -> DataFrame:
     )
     return _judge(
         flights,
-        ["layout", *FLIGHT_FIELDS],
         field_count=f"layout IS NULL OR layout NOT IN ({FULL_LAYOUT}, {SHORT_LAYOUT})",
         bad_number=(
             "distance IS NULL OR arr_delay IS NULL "
@@ -253,21 +245,33 @@ def decode_flights(lines: DataFrame) -> DataFrame:
     )
 
 
-def decode_readings(wide_rows: DataFrame) -> DataFrame:
-    """One reading per sensor cell. If its date or its cell is unreadable, both become null.
+def decode_sensor_rows(wide_rows: DataFrame) -> DataFrame:
+    """Wide rows with their time ``ts``, each cell as a float, and its text as ``<cell>_raw``.
 
-    Unlike in the other feeds, such a reading is not rejected: it is counted and indexed too.
+    A cell is null if it or the row's date is unreadable. Unlike in the other feeds nothing is
+    rejected, because such readings are counted and indexed too.
     """
-    kept = [name for name in wide_rows.columns if name not in ("date_text", *SENSOR_CELLS)]
-    cells = [F.col(name).alias(name.replace("_", "-")) for name in SENSOR_CELLS]
-    readings = _parse(
-        _parse(wide_rows, ts=fractional_instant(F.col("date_text"))).unpivot(
-            [*kept, "ts"], cells, "sensor", "raw"
-        ),
-        reading=number(F.col("raw"), "float"),
+    dated = _parse(wide_rows, ts=fractional_instant(F.col("date_text"))).drop("date_text")
+    values = {
+        cell: number(F.expr(f"nvl2(ts, {cell}_raw, NULL)"), "float") for cell in SENSOR_CELLS
+    }
+    return _parse(dated.withColumnsRenamed({cell: f"{cell}_raw" for cell in SENSOR_CELLS}), **values)
+
+
+def unpivot_sensors(sensor_rows: DataFrame, *details: str) -> DataFrame:
+    """One row per cell, with its ``sensor``, its ``reading`` and each ``<cell>_<detail>``.
+
+    A reading without a value has no time either.
+    """
+    readings = (
+        f"'{cell.replace('_', '-')}' AS sensor, {cell} AS reading"
+        + "".join(f", {cell}_{detail} AS {detail}" for detail in details)
+        for cell in SENSOR_CELLS
     )
-    valid = F.expr("ts IS NOT NULL AND reading IS NOT NULL")
-    return readings.withColumns({name: F.when(valid, F.col(name)) for name in ("ts", "reading")})
+    structs = ", ".join(f"struct({reading})" for reading in readings)
+    shared = (name for name in sensor_rows.columns if not name.startswith(SENSOR_CELLS))
+    long_rows = sensor_rows.selectExpr(*shared, f"inline(array({structs}))")
+    return long_rows.withColumn("ts", F.expr("nvl2(reading, ts, NULL)"))
 
 
 DECODERS = {

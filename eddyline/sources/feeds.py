@@ -5,6 +5,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eddyline.filesystem import FileSystem
+
 SENSOR_CELLS = tuple(f"sensor_{number}" for number in range(1, 11))
 WIDE_SENSOR_SCHEMA = ", ".join(f"{name} string" for name in ("date_text", *SENSOR_CELLS))
 
@@ -25,12 +27,29 @@ SCHEMAS = {
     ),
     "airports": "code string, description string",
 }
+TYPED_FEEDS = ("feed_events", "model_changes", "index_replies", "airports")
+
+# Spark cuts files into no smaller splits than the first size; a task pays from the second on.
+SPLIT_BYTES = 4 * 2**20
+MIN_PART_BYTES = 200 * 2**10
+
+
+def _keep_cores_busy(rows: DataFrame, feed: str, path: str) -> DataFrame:
+    """Deal out a text feed that is too small for Spark to give each core a part to decode."""
+    files = FileSystem(rows.sparkSession, path)
+    if feed in TYPED_FEEDS or not files.exists(path):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = files.size(path)
+    parts = min(cores, size // MIN_PART_BYTES)
+    return rows.repartition(parts, "seq") if parts > 2 * max(1, size / SPLIT_BYTES) else rows
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """All stored rows of a feed."""
-    reader = spark.read.schema(SCHEMAS[feed])
-    return reader.parquet(f"{data_dir}/{feed}.parquet", recursiveFileLookup=True)
+    path = f"{data_dir}/{feed}.parquet"
+    rows = spark.read.schema(SCHEMAS[feed]).parquet(path, recursiveFileLookup=True)
+    return _keep_cores_busy(rows, feed, path)
 
 
 def stream_feed(
@@ -46,4 +65,5 @@ def stream_feed(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{feed}[.]parquet", recursiveFileLookup=True)
+    rows = reader.parquet(f"{data_dir}/{feed}[.]parquet", recursiveFileLookup=True)
+    return _keep_cores_busy(rows, feed, f"{data_dir}/{feed}.parquet")

@@ -12,12 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eddyline.functions.times import micros
 from eddyline.session import cached, output_folder
-from eddyline.sinks.filesystem import FileSystem
+from eddyline.filesystem import FileSystem
 from eddyline.sinks.tables import Table
 from eddyline.sources.decode import accepted
 from eddyline.sources.feeds import stream_feed
 
-# The id of the empty batch that follows the last real one when an input ends.
+# The id of the batch with which an input ends, and which releases all that was held back.
 END_OF_INPUT = 10**12 - 1
 
 
@@ -92,6 +92,7 @@ class StreamJob(ABC):
         self._files = FileSystem(spark, self.checkpoint)
         self._progress = f"{self.checkpoint}/query"
         self._ended = f"{self.checkpoint}/ended"
+        self._ended_at_once = f"{self._ended}/with-first-batch"
         self._batch_scope = ExitStack()
         self.quarantine = self.table(
             "quarantine", "feed string, seq bigint, raw string, reject_reason string"
@@ -133,8 +134,12 @@ class StreamJob(ABC):
     def run_on(self, streams: Sequence[DataFrame], pace: Pace = WHOLE_INPUT) -> Self:
         """Run the job until it is done or interrupted."""
         prepared = self.prepare(*streams)
+        ends = self.holds_rows_back and pace.input_ends
+        if ends and self.is_first_run and pace.files_per_batch is None:
+            # The first batch is known to be the last as well, so nothing needs to be held back.
+            self._files.make_folder(self._ended_at_once)
         wait_for(self._start(prepared, pace))
-        if self.holds_rows_back and pace.input_ends:
+        if ends and not self._files.exists(self._ended_at_once):
             self._files.make_folder(self._ended)
             nothing = self.spark.createDataFrame([], prepared.schema).limit(0)
             with self._batch_scope:
@@ -156,7 +161,9 @@ class StreamJob(ABC):
         return pace.start(writer, self._progress)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._files.exists(self._ended):
+        if batch_id == 0 and self._files.exists(self._ended_at_once):
+            batch_id = END_OF_INPUT
+        elif self._files.exists(self._ended):
             raise RuntimeError("new rows came after the end of the input; see Pace.more_to_come")
         with self._batch_scope:
             rows = self.keep(batch)

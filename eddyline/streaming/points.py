@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.render import POINT_LINE, is_one_line, render
 from eddyline.functions.times import SECOND, floor_time, shift, time_literal
+from eddyline.operators.anomaly import score_series
 from eddyline.operators.dedup import keep_last
-from eddyline.operators.lateness import drop_late, with_newest_time
+from eddyline.operators.lateness import with_windows_missed
 from eddyline.operators.points import KEY_WINDOW, amplify, combine_sums, tumbling_sums
 from eddyline.sinks.series import AMPLIFIED_SENSORS, SENSORS, SUMMED_SENSORS, SeriesTable, point_line
 from eddyline.sinks.servers import Sender
@@ -17,7 +18,7 @@ from eddyline.sinks.topics import Topics, messages
 from eddyline.sources.decode import decode_controls, decode_points
 from eddyline.streaming.delivery import Courier
 from eddyline.streaming.job import StreamJob, carrying
-from eddyline.streaming.state import ChangeFollower, Clock, Reorderer, RollingScorer, release
+from eddyline.streaming.state import ChangeFollower, Clock, Frames, Reorderer, release
 
 FEED, CONTROL_FEED = "point_messages", "control_messages"
 POINT = ["series_key", "ts", "reading"]
@@ -64,10 +65,11 @@ class SensorRollup(StreamJob):
         self.points.append(batch.withColumn("measurement", F.lit(SENSORS)), batch_id)
 
         before, after = self._clock.advance(batch, "ts", batch_id)
-        stamped = with_newest_time(batch, "ts", time_literal(before))
-        on_time = drop_late(stamped, shift(floor_time("ts", self.size), self.size), self.delay)
-        partial_sums = self.keep(tumbling_sums(on_time, self.size))
-        is_closed = shift("window_start", self.size + self.delay) <= time_literal(after)
+        counted = with_windows_missed(batch, "ts", self.size, self.size, self.delay)
+        closes_at = shift("window_start", self.size + self.delay)
+        partial_sums = tumbling_sums(counted.where("windows_missed = 0"), self.size)
+        partial_sums = self.keep(partial_sums.where(closes_at > time_literal(before)))
+        is_closed = closes_at <= time_literal(after)
         closed = combine_sums(release(self._open_sums, partial_sums, is_closed, batch_id))
         sums = self.sums.append_and_read(_sum_points(closed), batch_id)
         if self.publish:
@@ -167,15 +169,16 @@ class OrderedPointAnomalies(StreamJob):
         point = "seq bigint, series_key string, ts timestamp"
         self.scores = self.table("scores", f"{point}, emit_no bigint, iqr double, score float")
         self._reorderer = Reorderer(self, f"{point}, reading double", "series_key", "ts", delay)
-        framed = "series_key string, emit_no bigint, reading double"
-        self._scorer = RollingScorer(self, framed, ["series_key"], "emit_no", frame_size)
+        self._frames = Frames(self, "series_key", "emit_no", ["reading"], "double", frame_size)
+        self.frame_size = frame_size
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return carrying(decode_points(stream), FEED, *POINT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ordered = self.keep(self._reorderer.in_order(batch, batch_id))
-        self.scores.append(self._scorer.score(ordered, batch_id), batch_id)
+        history = self._frames.advance(ordered, batch_id)
+        self.scores.append(score_series(ordered, ["emit_no"], self.frame_size, history), batch_id)
 
 
 class PointDelivery(StreamJob):

@@ -9,14 +9,15 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.operators.anomaly import FRAME_SIZE, SENSOR, drop_unscored
+from eddyline.operators.anomaly import FRAME_SIZE, drop_unscored, score_sensor_rows
 from eddyline.sinks.search import SENSOR_INDEX, bulk_entries, bulk_files, document_id, documents
 from eddyline.sinks.series import score_line, score_points, score_series_table
 from eddyline.sinks.servers import SearchServer, Sender, SeriesServer
-from eddyline.sources.decode import decode_readings
+from eddyline.sources.decode import decode_sensor_rows
+from eddyline.sources.feeds import SENSOR_CELLS
 from eddyline.streaming.delivery import Courier
 from eddyline.streaming.job import StreamJob
-from eddyline.streaming.state import RollingScorer
+from eddyline.streaming.state import Frames
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +71,10 @@ class SensorAnomalies(StreamJob):
     ):
         super().__init__(spark, output, checkpoint)
         self.settings = settings
-        reading = "seq bigint, sensor string, site string"
         self.scores = self.table(
-            "scores", f"{reading}, ts timestamp, reading float, iqr double, score float"
+            "scores",
+            "seq bigint, sensor string, site string, ts timestamp, reading float, iqr double, "
+            "score float",
         )
         self.series = score_series_table(spark, self.output)
         self.bulk = bulk_files(spark, self.output)
@@ -80,14 +82,15 @@ class SensorAnomalies(StreamJob):
         search_sender = search_sender or settings.search_sender()
         self.series_courier = series_sender and Courier(self, "series_replies", series_sender)
         self.search_courier = search_sender and Courier(self, "search_replies", search_sender)
-        framed = f"{reading}, reading float"
-        self._scorer = RollingScorer(self, framed, SENSOR, "seq", settings.frame_size)
+        self._frames = Frames(self, "site", "seq", SENSOR_CELLS, "float", settings.frame_size)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_readings(stream).drop("raw")
+        return decode_sensor_rows(stream).select("seq", "site", "ts", *SENSOR_CELLS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scored = self.scores.append_and_read(self._scorer.score(batch, batch_id), batch_id)
+        history = self._frames.advance(batch, batch_id)
+        scored = score_sensor_rows(batch, self.settings.frame_size, history)
+        scored = self.scores.append_and_read(scored, batch_id)
         if self.settings.series_enabled:
             self._write_points(score_points(drop_unscored(scored)), batch_id)
         if self.settings.search_enabled:

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.functions.times import micros, shift, time_literal
-from eddyline.operators.anomaly import score_series
 from eddyline.operators.dedup import keep_last
+from eddyline.operators.frames import last_values
 from eddyline.operators.joins import asof_join
 from eddyline.operators.lateness import drop_late, with_newest_time
 from eddyline.operators.running import Running, latest, running, running_count
-from eddyline.operators.sampling import first_per_key
 from eddyline.sinks.tables import MergeTable, Table
 from eddyline.sources.decode import accepted
 from eddyline.streaming.job import END_OF_INPUT, StreamJob
@@ -102,23 +101,24 @@ class Reorderer:
         return running(due, [key], [time, "seq"], emitted, emit_no=running_count())
 
 
-class RollingScorer:
-    """Scores readings against frames that reach back into earlier batches."""
+class Frames:
+    """The values that the next frames of each series reach back to."""
 
-    def __init__(self, job: StreamJob, schema: str, keys: Sequence[str], order: str, size: int):
-        self._keys, self._order, self._size = list(keys), order, size
-        self._recent = MergeTable(job.state("frames", schema), keys, self._last_values)
-
-    def _last_values(self, rows: DataFrame) -> DataFrame:
-        values = rows.where("reading IS NOT NULL").select(*self._keys, self._order, "reading")
-        newest_first = [F.desc(self._order)]
-        return first_per_key(values, self._keys, newest_first, self._size - 1, "_age").drop("_age")
-
-    def score(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch with ``q1``, ``q3``, ``iqr`` and ``score``."""
+    def __init__(
+        self, job: StreamJob, key: str, order: str, columns: Sequence[str], of_type: str, size: int
+    ):
+        values = ", ".join(f"{column} {of_type}" for column in columns)
+        self._recent = MergeTable(
+            job.state("frames", f"{key} string, {order} bigint, {values}"),
+            [key],
+            lambda rows: last_values(rows, [key], [order], columns, size - 1),
+        )
+
+    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Remember the batch's last values, and return those that came before it."""
         history = self._recent.read(before=batch_id, keys_of=batch)
         self._recent.merge(batch, batch_id)
-        return score_series(batch, self._keys, [self._order], self._size, history)
+        return history
 
 
 class ChangeFollower:

@@ -45,7 +45,7 @@ class WindowedAlerts(StreamJob):
         self.evidence = self.table("evidence", f"{WINDOW_KEY}, seq bigint, ts timestamp, amount bigint")
         self.topics = Topics(spark, self.output)
         self._clock = Clock(self)
-        self._in_open_windows = self.state(
+        self.in_open_windows = self.state(
             "open_windows",
             "seq bigint, ts timestamp, origin bigint, target bigint, amount bigint, "
             "open_from timestamp",
@@ -55,18 +55,18 @@ class WindowedAlerts(StreamJob):
         return carrying(decode_timed_transfers(stream), FEED, "ts", "origin", "target", "amount")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        held, windows = self._in_open_windows, self.windows
+        held, windows = self.in_open_windows, self.windows
         before, after = self._clock.advance(batch, "ts", batch_id)
-        stamped = with_newest_time(batch, "ts", time_literal(before))
-        arrivals = pair_windows.with_open_from(stamped, windows).selectExpr(*held.schema.names)
+        arrivals = pair_windows.with_open_from(batch, windows).selectExpr(*held.schema.names)
         if before // micros(windows.slide) == after // micros(windows.slide):
+            # No window closes, so there is nothing to compute and nothing to forget.
             held.append(arrivals, batch_id)
             return
 
-        transfers = self.keep(held.read(before=batch_id).union(arrivals))
+        unpublished = F.greatest("open_from", windows.first_start(time_literal(before)))
+        transfers = held.read(before=batch_id).union(arrivals).withColumn("open_from", unpublished)
         first_open = windows.first_start(time_literal(after))
-        still_open = transfers.where(F.col("ts") >= first_open)
-        held.replace(still_open.withColumn("open_from", first_open), batch_id)
+        held.replace(transfers.where(F.col("ts") >= first_open), batch_id)
         totals = pair_windows.window_totals(transfers, windows)
         closed = totals.where(F.col("window_start") < first_open)
         self._publish(transfers, pair_windows.over_threshold(closed, self.threshold), batch_id)

@@ -1,9 +1,10 @@
 """Building feeds for tests, and comparing results whatever their row order."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -120,3 +121,16 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     got, wanted = rows_of(actual, *exact_first), rows_of(expected, *exact_first)
     assert len(got) == len(wanted)
     assert [pair for pair in zip(got, wanted) if not _equal(*pair)][:3] == []
+
+
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def text_lines(folder: Path, pattern: str = "**") -> list[str]:
+    """The lines of the text files below a folder, file by file."""
+    files = sorted(folder.glob(f"{pattern}/part-*.txt"))
+    return [line for file in files for line in file.read_bytes().decode().split("\n")[:-1]]

@@ -1,55 +1,130 @@
 """Batch boundaries, stops and replayed batches change no streaming job's result."""
 
-from pathlib import Path
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from eddyline.cli import JOBS
-from eddyline.sinks import tables
-from eddyline.sources.feeds import SCHEMAS
-from eddyline.streaming.job import Pace, StreamJob
+from eddyline.plans import cities, events, ingest, points
+from eddyline.streaming.ads import ExpiringAdDedup
+from eddyline.streaming.cities import ExpiringTotals, RunningAlerts
+from eddyline.streaming.job import Pace
+from eddyline.streaming.transfers import WindowedAlerts
+from tests.interruptions import run_interrupted
 from tests.jobs import WITH_SQL, expected_sql, takes
-from tests.odd_feeds import OddFeeds
-from tests.support import add_file, assert_same, sql
+from tests.support import add_file, assert_same, at, rows_of, sql, text_lines
 
-# Where each feed is cut into files. The second stream of a join is first ahead and then behind.
-CUTS = (0, 0.3, 0.7, 1)
-UNEVEN_CUTS = {"control_messages": (0, 0.45, 0.5, 1), "model_changes": (0, 0.45, 0.5, 1)}
+PAUSE = Pace(files_per_batch=1, more_to_come=True)
 
 
-def add_part(folder: Path, part: int) -> str:
-    for feed in SCHEMAS:
-        rows = list(getattr(OddFeeds(), feed)())
-        low, high = (int(len(rows) * cut) for cut in UNEVEN_CUTS.get(feed, CUTS)[part : part + 2])
-        add_file(folder, feed, reversed(rows[low:high]))
-    return str(folder)
+@pytest.mark.parametrize("name", [name for name in WITH_SQL if takes(name, "pace")])
+def test_interrupted_run_matches_sql(spark, odd_dir, tmp_path, monkeypatch, name):
+    result = run_interrupted(spark, name, tmp_path, monkeypatch)
+    assert_same(result, sql(odd_dir, expected_sql(name)))
 
 
-def run_interrupted(spark, name: str, tmp_path: Path, monkeypatch):
-    """Run a job in three batches. It dies after writing the second, which Spark then replays."""
-    job, output = JOBS[name], str(tmp_path / "output")
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 1)
-    monkeypatch.setattr(tables, "COMPACT_AT_GROWTH", 0)
-    on_batch = StreamJob._on_batch
+def add_events(folder, first_seq, *seconds):
+    rows = [(first_seq + i, "k", at(second)) for i, second in enumerate(seconds)]
+    return add_file(folder, "feed_events", rows)
 
-    def die_after_second_batch(self, batch, batch_id):
-        on_batch(self, batch, batch_id)
-        if batch_id == 1:
-            raise RuntimeError("lost on purpose")
 
-    add_part(tmp_path / "data", 0)
-    with monkeypatch.context() as patch:
-        patch.setattr(StreamJob, "_on_batch", die_after_second_batch)
-        try:
-            pace = Pace(files_per_batch=1, more_to_come=True)
-            job(spark, add_part(tmp_path / "data", 1), output=output, pace=pace)
-        except StreamingQueryException as error:
-            assert "lost on purpose" in str(error)
-    return job(spark, add_part(tmp_path / "data", 2), output=output, pace=Pace(files_per_batch=1))
+def test_events_wait_for_the_watermark_until_the_input_ends(spark, tmp_path):
+    output = str(tmp_path / "output")
+    add_events(tmp_path, 0, 100, 90, 70)
+    data_dir = add_events(tmp_path, 10, 69, 71, 135, 104, 200)
+    in_order = [(n + 1, at(second)) for n, second in enumerate([71, 90, 100, 135, 200])]
 
+    paused = events.ordered_feed(spark, data_dir, output, pace=PAUSE)
+    assert rows_of(paused, "emit_no", "event_time") == in_order[:-1]
+    for _ in range(2):
+        ended = events.ordered_feed(spark, data_dir, output)
+        assert rows_of(ended, "emit_no", "event_time") == in_order
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if takes(name, "pace")])
-def test_interrupted_run_matches_sql(spark, odd_dir, tmp_path, monkeypatch, name):
-    result = run_interrupted(spark, name, tmp_path, monkeypatch)
-    assert_same(result, sql(odd_dir, expected_sql(name)))
+    with pytest.raises(StreamingQueryException, match="after the end of the input"):
+        events.ordered_feed(spark, add_events(tmp_path, 20, 300), output)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        events.ordered_feed(spark, data_dir, output, str(tmp_path / "new-checkpoint"))
+
+
+@pytest.mark.parametrize("sink", ["print", "discard"])
+def test_events_can_be_printed_or_discarded(spark, tmp_path, capsys, sink):
+    assert events.ordered_feed(spark, add_events(tmp_path, 0, 2, 1), sink=sink).isEmpty()
+    assert ("emit_no" in capsys.readouterr().out) == (sink == "print")
+
+
+def test_an_alert_is_published_when_its_window_closes_and_is_then_forgotten(spark, tmp_path):
+    def transfer(seq, time, rest):
+        return seq, at(seq), f"2017-07-23T{time}Z;{rest}"
+
+    split_sum = [transfer(1, "01:06:47", "66;26;7810"), transfer(2, "01:09:00", "66;26;2191")]
+    data_dir = add_file(tmp_path, "transfer_messages", split_sum)
+    job = WindowedAlerts(spark, str(tmp_path / "output")).run(data_dir, PAUSE)
+    assert job.topics.read().isEmpty()
+
+    add_file(tmp_path, "transfer_messages", [transfer(3, "01:10:00", "1;2;3")])
+    text = (
+        "TransactionAggregate {startTimestamp=1500772007000, endTimestamp=1500772140000, "
+        "totalAmount=10001:\n"
+        "Transaction{timestamp=1500772007000, origin=66, target='26', amount=7810}\n"
+        "Transaction{timestamp=1500772140000, origin=66, target='26', amount=2191}}"
+    )
+    assert rows_of(job.run(data_dir, PAUSE).topics.read(), "topic", "value") == [("frauds", text)]
+
+    add_file(tmp_path, "transfer_messages", [transfer(4, "02:00:00", "1;2;3")])
+    assert rows_of(job.run(data_dir, PAUSE).topics.read(), "value") == [(text,)] * 4
+    assert rows_of(job.in_open_windows.read(), "seq") == [(4,)]
+
+
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    data_dir = add_file(tmp_path, "city_messages", [(1, "SF", at(0), "970 477 6000")])
+    job, pace = RunningAlerts(spark, str(tmp_path), threshold=6000), Pace(every=timedelta(seconds=0.1))
+    query = job.start(job.open_feeds(data_dir, pace), pace)
+    try:
+        query.processAllAvailable()
+        later = [(2, "NYC", at(1), "0970 477 1"), (3, "NYC", at(1), "x 477 9"), (4, "SF", at(2), "1")]
+        add_file(tmp_path, "city_messages", later)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert text_lines(tmp_path) == ["POTENTIAL MONEY LAUNDERING: 0970 -> 477 totalling 6001 now "]
+    assert rows_of(job.quarantine.read(), "seq", "raw", "reject_reason") == [
+        (3, "x 477 9", "invalid_account"),
+        (4, "1", "field_count"),
+    ]
+
+
+def test_idle_pairs_are_forgotten(spark, tmp_path):
+    add_file(tmp_path, "city_messages", [(1, "SF", at(0), "1 2 5"), (2, "SF", at(1), "3 4 5")])
+    data_dir = add_file(tmp_path, "city_messages", [(3, "SF", at(60), "5 6 5")])
+    job = ExpiringTotals(spark, None, None, timedelta(seconds=60), 10).run(data_dir, PAUSE)
+    assert rows_of(job.live_runs.read(), "source") == [(3,), (5,)]
+
+
+def test_expired_cars_are_forgotten_and_duplicates_prolong_nothing(spark, tmp_path):
+    for ads in ([(0, "A"), (1, "B"), (59, "A")], [(60, "A"), (61, "A")]):
+        lines = [(second, at(second), f'{{"make":"{make}"}}') for second, make in ads]
+        data_dir = add_file(tmp_path, "ad_lines", lines)
+    job = ExpiringAdDedup(spark, None, None, timedelta(seconds=60)).run(data_dir, PAUSE)
+    assert rows_of(job.kept.read(), "seq") == [(0,), (1,), (60,)]
+    assert rows_of(job.live_cars.read(), "arrived_at") == [(at(60),)]
+
+
+def test_points_wait_for_quiet_controls_no_longer_than_asked(spark, tmp_path):
+    add_file(tmp_path, "control_messages", [(1, at(5), "temp 2.0")])
+    rows = [(second, at(second), "0,temp,0.5") for second in (0, 5, 10, 100)]
+    data_dir = add_file(tmp_path, "point_messages", rows)
+    result = points.stream_amplified_points(spark, data_dir, pace=PAUSE, max_wait=timedelta(seconds=30))
+    assert rows_of(result, "seq", "amplified") == [(0, 0.0), (5, 1.0), (10, 1.0)]
+
+
+def test_subscribing_from_the_newest_message_skips_only_what_was_there_at_first(spark, tmp_path):
+    def landed():
+        options = {"topics": ["SF", "NYC", "transactions"], "start": "newest"}
+        return rows_of(ingest.topic_source(spark, data_dir, str(tmp_path / "out"), **options), "payload")
+
+    add_file(tmp_path, "transfer_messages", [(50, at(0), "old")])
+    data_dir = add_file(tmp_path, "city_messages", [(1, "SF", at(0), "old")])
+    assert landed() == []
+    add_file(tmp_path, "city_messages", [(2, "SF", at(1), "a"), (3, "NYC", at(1), "b"), (4, "Tokyo", at(1), "c")])
+    assert landed() == landed() == [("a",), ("b",)]
