@@ -17,6 +17,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval(span: timedelta) -> str:
+    """``span`` as the text that Spark's windows, watermarks and triggers take."""
+    return f"{span // SECOND} seconds {span.microseconds} microseconds"
+
+
 def epoch_micros(moment: datetime) -> int:
     """Microseconds from the epoch to ``moment``, which is UTC unless it names a zone."""
     return micros(moment.replace(tzinfo=moment.tzinfo or UTC) - EPOCH)

@@ -17,18 +17,18 @@ from eddyline.session import materialize
 CAR = ["make", "model", "year", "doors", "fuel", "transmission", "color"]
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: str) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: Sequence[str]) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name not in keys)
-    picked = rows.groupBy(*keys).agg(F.expr(f"{pick}(struct({others}), {order})").alias("_row"))
-    return picked.select(*keys, "_row.*").selectExpr(*rows.columns)
+    row = F.expr(f"{pick}(struct({others}), ({', '.join(order)}))").alias("_row")
+    return rows.groupBy(*keys).agg(row).select(*keys, "_row.*").selectExpr(*rows.columns)
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """Each key's row with the least ``order``. Repeats are dropped before the shuffle."""
     return _one_per_key(rows, keys, "min_by", order)
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """Each key's row with the greatest ``order``. Older rows are dropped before the shuffle."""
     return _one_per_key(rows, keys, "max_by", order)
 
@@ -89,5 +89,6 @@ def keep_after_expiry(ads: DataFrame, last_kept: DataFrame, expiry: timedelta) -
         free = lookup_join(ads.where(stretch == start), blocks, ["car"], "left").where(
             "_free_from IS NULL OR arrived_at >= _free_from"
         )
-        kept.append(materialize(keep_first(free.drop("_free_from"), ["car"], "(arrived_at, seq)")))
+        first_free = keep_first(free.drop("_free_from"), ["car"], ["arrived_at", "seq"])
+        kept.append(materialize(first_free))
     return reduce(DataFrame.unionByName, kept)

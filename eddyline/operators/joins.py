@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, TimestampType
 
 from eddyline.operators.running import latest, running
 from eddyline.operators.slices import SLICE, Slices
@@ -14,10 +15,16 @@ BROADCAST_SETTING = "spark.eddyline.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
+def _bytes(field: StructField) -> str:
+    if isinstance(field.dataType, (NumericType, TimestampType)):
+        return "8"
+    return f"8 + coalesce(octet_length(string({field.name})), 0)"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` as JSON text, which unlike a row count also notices very long keys."""
+    """Measure ``table`` in bytes, which unlike a row count also notices very long keys."""
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
+    size = table.selectExpr(f"sum({' + '.join(map(_bytes, table.schema))})").first()[0]
     return (size or 0) <= limit
 
 

@@ -50,14 +50,10 @@ def ad_catalog_merge(
 ) -> DataFrame:
     """Merge the crawled days into a stored catalogue of cars, a few days at a time.
 
-    Days that an earlier run has merged are not decoded again.
+    Days that an earlier run has merged are not read again.
     """
     catalog = CarCatalog(spark, f"{output_folder(spark, output)}/catalog")
-    lines = read_feed(spark, data_dir, "ad_lines")
-    days = lines.select(F.unix_micros(floor_time("arrived_at", DAY))).distinct()
-    for increment in batched(sorted(day for (day,) in days.collect()), days_per_increment):
-        first, last = time_literal(increment[0]), time_literal(increment[-1] + micros(DAY) - 1)
-        catalog.load(lines.where(F.col("arrived_at").between(first, last)))
+    catalog.load(read_feed(spark, data_dir, "ad_lines"), days_per_increment)
     return catalog.read().drop("days")
 
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddyline.filesystem import FileSystem
 from eddyline.functions.parsing import fractional_instant, instant
 from eddyline.functions.times import SECOND, floor_time, instant_text
 from eddyline.session import output_folder
@@ -20,9 +21,10 @@ from eddyline.sources.decode import (
     decode_controls,
     read_decoded,
 )
-from eddyline.sources.feeds import read_feed, stream_feed
+from eddyline.sources.feeds import SCHEMAS, read_feed, stream_feed
+from eddyline.sources.files import TEXT_COLUMN, numbered, with_file_position
 from eddyline.sources.sensor_csv import read_site_files, stream_headerless_files
-from eddyline.streaming.job import WHOLE_INPUT, Pace, wait_for
+from eddyline.streaming.job import WHOLE_INPUT, Pace, land
 
 
 def _if_accepted(*columns: str) -> list[str]:
@@ -47,16 +49,6 @@ def _ingest(
     return store(rows, f"{output_folder(spark, output)}/{feed}", ["status"]).drop("raw", "status")
 
 
-def _land(
-    stream: DataFrame, output: str, checkpoint: str | None, pace: Pace, *partition_by: str
-) -> DataFrame:
-    """Run a stream into Spark's exactly-once Parquet sink, and return all that has landed."""
-    table = f"{output}/landed"
-    writer = stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)
-    wait_for(pace.start(writer, checkpoint or f"{output}/checkpoint"))
-    return stream.sparkSession.read.schema(stream.schema).parquet(table).select(*stream.columns)
-
-
 def topic_source(
     spark: SparkSession,
     data_dir: str,
@@ -86,7 +78,7 @@ def topic_source(
         skipped.append(stored.groupBy("topic").agg(F.max("seq").alias("last_seq")), number=0)
         for topic, last_seq in skipped.read().collect():
             stream = stream.where((F.col("topic") != topic) | (F.col("seq") > last_seq))
-    return _land(stream, output, checkpoint, pace, "topic")
+    return land(stream, output, checkpoint, pace, "topic")
 
 
 def ingest_city_transfers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -119,7 +111,7 @@ def ingest_controls(
     """Decode the stream of typed-in gain commands, so that a typing error stops no other job."""
     controls = decode_controls(stream_feed(spark, data_dir, "control_messages", pace.files_per_batch))
     rows = _by_status(controls, ["ts", *_if_accepted("series_key", "amplitude")])
-    return _land(rows, output_folder(spark, output), checkpoint, pace, "status").drop("raw", "status")
+    return land(rows, output, checkpoint, pace, "status").drop("raw", "status")
 
 
 def scan_json_ads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -146,7 +138,26 @@ def follow_headerless_csv(
 ) -> DataFrame:
     """Land the headerless sensor CSV files that arrive in a folder, each exactly once."""
     rows = stream_headerless_files(spark, folder, pace.files_per_batch)
-    return _land(rows, output_folder(spark, output), checkpoint, pace)
+    return land(rows, output, checkpoint, pace)
+
+
+def import_files(spark: SparkSession, folder: str, data_dir: str, feed: str) -> DataFrame:
+    """Append plain files to a feed, in the order of their names and lines, and return the feed.
+
+    ``sensor_rows`` is read from CSV files with a header, in one folder per site. The feeds of ads,
+    flight history, timed transfers, points and controls are read from text, one row per line.
+    """
+    if feed not in ("sensor_rows", *TEXT_COLUMN):
+        raise ValueError(f"{feed} has no plain file form")
+    if feed == "sensor_rows":
+        rows = read_site_files(spark, folder)
+    else:
+        rows = spark.read.text(folder).select(F.col("value").alias(TEXT_COLUMN[feed]))
+    table = Table(spark, f"{data_dir}/{feed}.parquet", SCHEMAS[feed])
+    FileSystem(spark, table.path).make_folder(table.path)
+    last_seq = read_feed(spark, data_dir, feed).agg(F.max("seq")).first()[0]
+    table.append(numbered(with_file_position(rows), after=last_seq or 0))
+    return read_feed(spark, data_dir, feed)
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

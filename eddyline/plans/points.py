@@ -10,9 +10,10 @@ from eddyline.operators import points
 from eddyline.operators.anomaly import FRAME_SIZE, score_series
 from eddyline.operators.joins import asof_join
 from eddyline.operators.points import CYCLE_STEPS, DOOR_OPENS_ABOVE, KEY_WEIGHTS, KEY_WINDOW
-from eddyline.sources.decode import read_accepted
-from eddyline.sources.feeds import read_feed
-from eddyline.streaming.job import WHOLE_INPUT, Pace
+from eddyline.sources.decode import accepted, decode_points, read_accepted
+from eddyline.sources.feeds import read_feed, stream_feed
+from eddyline.streaming import watermarked
+from eddyline.streaming.job import WHOLE_INPUT, Pace, land
 from eddyline.streaming.points import (
     AmplifiedPoints,
     ArrivalSums,
@@ -46,6 +47,21 @@ def sensor_rollup(
     return sums.select(*KEY_WINDOW, "total", "n_points", "first_ts")
 
 
+def watermarked_point_sums(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    pace: Pace = WHOLE_INPUT,
+    size: timedelta = SECOND,
+    delay: timedelta = SECOND,
+) -> DataFrame:
+    """Live sums per window under Spark's own watermark, which needs no arrival order."""
+    messages = stream_feed(spark, data_dir, "point_messages", pace.files_per_batch)
+    sums = watermarked.point_sums(accepted(decode_points(messages)), size, delay)
+    return land(sums, output, checkpoint, pace)
+
+
 def tumbling_key_sum(spark: SparkSession, data_dir: str, size: timedelta = SECOND) -> DataFrame:
     """Recompute every series' sums per window from the stored points, late ones included."""
     window_end = shift("window_start", size).alias("window_end")

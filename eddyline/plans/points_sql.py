@@ -36,6 +36,11 @@ SELECT series_key, window_start, window_start + INTERVAL 1 SECOND AS window_end,
 FROM {_WITH_WATERMARK} GROUP BY ALL
 """
 
+WATERMARKED_POINT_SUMS = f"""
+SELECT series_key, window_start, total, n_points FROM ({TUMBLING_KEY_SUM})
+WHERE window_end <= (SELECT max(ts) FROM {POINTS}) - INTERVAL 1 SECOND
+"""
+
 ARRIVAL_TIME_SUMS = f"""
 SELECT series_key, {floor_time("arrived_at", 1)} AS window_start, sum(reading) AS total,
     count(*) AS n_points

@@ -46,12 +46,11 @@ def sensor_anomalies(
     """Score each live reading against its sensor's last values, for the chart and the index.
 
     ``properties`` names a file with the frame size and a switch for each output; see
-    :class:`~eddyline.streaming.sensors.SensorSettings`.
+    :class:`~eddyline.streaming.sensors.SensorSettings`. The table ``n_processed`` reports how many
+    readings each sensor has had.
     """
     settings = SensorSettings.from_file(properties) if properties else SensorSettings()
-    job = SensorAnomalies(spark, output, checkpoint, settings).run(data_dir, pace)
-    job.report()
-    return job.scores.read()
+    return SensorAnomalies(spark, output, checkpoint, settings).run(data_dir, pace).scores.read()
 
 
 def count_window(

@@ -1,5 +1,7 @@
 """Laundering detection on the transfers that carry their own time."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from eddyline.operators.pair_windows import ALERT_THRESHOLD, ALERT_WINDOWS, PAIR
 from eddyline.session import output_folder
 from eddyline.sinks.tables import store
 from eddyline.sinks.topics import FRAUDS
-from eddyline.sources.decode import read_accepted
-from eddyline.streaming.job import WHOLE_INPUT, Pace, run_together
+from eddyline.sources.decode import accepted, decode_timed_transfers, read_accepted
+from eddyline.sources.feeds import stream_feed
+from eddyline.streaming import watermarked
+from eddyline.streaming.job import WHOLE_INPUT, Pace, land, run_together
 from eddyline.streaming.transfers import MessageCount, OrderViolations, WindowedAlerts
 
 
@@ -26,7 +30,7 @@ def windowed_laundering_alerts(
     pace: Pace = WHOLE_INPUT,
     threshold: int = ALERT_THRESHOLD,
     windows: Sliding = ALERT_WINDOWS,
-    separate_evidence: bool = False,
+    max_listed: int = pair_windows.MAX_LISTED,
 ) -> DataFrame:
     """Watch the transfers and alert when a pair moves more than the threshold within a window.
 
@@ -34,10 +38,26 @@ def windowed_laundering_alerts(
     the topic ``frauds``, as soon as any transfer is timed at or after its end. A transfer that
     comes later no longer counts for that window.
     """
-    job = WindowedAlerts(spark, output, checkpoint, threshold, windows, separate_evidence)
+    job = WindowedAlerts(spark, output, checkpoint, threshold, windows, max_listed)
     return job.run(data_dir, pace).alerts.read()
 
 
+def watermarked_laundering_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    pace: Pace = WHOLE_INPUT,
+    threshold: int = ALERT_THRESHOLD,
+    windows: Sliding = ALERT_WINDOWS,
+    delay: timedelta = timedelta(0),
+) -> DataFrame:
+    """Window alerts without evidence under Spark's own watermark, which needs no arrival order."""
+    messages = stream_feed(spark, data_dir, "transfer_messages", pace.files_per_batch)
+    totals = watermarked.pair_totals(accepted(decode_timed_transfers(messages)), windows, delay)
+    return land(pair_windows.over_threshold(totals, threshold), output, checkpoint, pace)
+
+
 def alert_count(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = WHOLE_INPUT
 ) -> DataFrame:
@@ -78,21 +98,19 @@ def laundering_alert_backfill(
     output: str | None = None,
     threshold: int = ALERT_THRESHOLD,
     windows: Sliding = ALERT_WINDOWS,
-    separate_evidence: bool = False,
+    max_listed: int = pair_windows.MAX_LISTED,
 ) -> DataFrame:
     """Recompute all alerts from the whole history, and store them by date with their transfers.
 
-    ``separate_evidence`` stores one row per alert and transfer instead of one list per alert, for
-    pairs that make more transfers in a window than fit in one row.
+    The transfers of an alert that has more than ``max_listed`` go to the table ``evidence``.
     """
     transfers = _transfers(spark, data_dir)
     alerts = pair_windows.over_threshold(pair_windows.window_totals(transfers, windows), threshold)
-    rows = pair_windows.alert_evidence(transfers, alerts, windows)
-    if not separate_evidence:
-        rows = pair_windows.alerts_with_transfers(rows)
-    table = f"{output_folder(spark, output)}/{'evidence' if separate_evidence else 'alerts'}"
-    dated = rows.withColumn("window_date", utc_date("window_start"))
-    return store(dated, table, ["window_date"]).drop("window_date")
+    evidence = pair_windows.Evidence(transfers, alerts, windows, max_listed)
+    dated = evidence.alerts_with_transfers().withColumn("window_date", utc_date("window_start"))
+    output = output_folder(spark, output)
+    store(evidence.unlisted(), f"{output}/evidence")
+    return store(dated, f"{output}/alerts", ["window_date"]).drop("window_date")
 
 
 def split_transfer_alerts(

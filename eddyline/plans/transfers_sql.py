@@ -39,6 +39,11 @@ SELECT origin, target, window_start, window_end, sum(amount)::BIGINT AS total,
 FROM {_IN_WINDOWS} GROUP BY ALL
 """
 
+WATERMARKED_LAUNDERING_ALERTS = f"""
+SELECT origin, target, window_start, total, n_transfers FROM ({SLIDING_PAIR_TOTALS})
+WHERE total > 10000 AND window_end <= (SELECT max(ts) FROM {TIMED_TRANSFERS})
+"""
+
 LAUNDERING_ALERT_BACKFILL = f"""
 SELECT origin, target, window_start, sum(amount)::BIGINT AS total,
     list(struct_pack(seq, ts, amount) ORDER BY ts, seq) AS transfers

@@ -1,9 +1,12 @@
 """The stored catalogue of unique cars."""
 
+from datetime import UTC, date, datetime, time
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.times import utc_date
+from eddyline.functions.times import DAY, utc_date
 from eddyline.operators.dedup import CAR, catalog_entries, combine_entries
 from eddyline.sinks.tables import MergeTable, Table
 from eddyline.sources.decode import accepted, decode_ads
@@ -24,9 +27,17 @@ class CarCatalog(MergeTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(Table(spark, path, SCHEMA), CAR, combine_entries)
 
-    def load(self, lines: DataFrame) -> None:
-        """Merge the raw ad ``lines`` of the days that have not been loaded yet."""
-        # One row per calendar day, however many ads there are.
-        loaded = F.broadcast(self.table.read().select(F.explode("days").alias("day")).distinct())
-        new = lines.join(loaded, utc_date("arrived_at") == F.col("day"), "left_anti")
-        self.merge(catalog_entries(accepted(decode_ads(new))))
+    def missing_days(self, lines: DataFrame) -> list[date]:
+        """The calendar days on which some of the raw ad ``lines`` arrived, and that are new."""
+        loaded = self.table.read().select(F.explode("days")).distinct()
+        days = lines.select(utc_date("arrived_at")).distinct().subtract(loaded)
+        return sorted(day for (day,) in days.collect())
+
+    def load(self, lines: DataFrame, days_per_increment: int = 7) -> None:
+        """Merge the lines of the missing days, in increments that each are one commit."""
+        for days in batched(self.missing_days(lines), days_per_increment):
+            first, last = (datetime.combine(day, time(), UTC) for day in (days[0], days[-1]))
+            # The range is what lets the scan skip the files of other days.
+            in_range = (F.col("arrived_at") >= first) & (F.col("arrived_at") < last + DAY)
+            increment = lines.where(in_range & utc_date("arrived_at").isin(*days))
+            self.merge(catalog_entries(accepted(decode_ads(increment))))

@@ -23,7 +23,7 @@ class ModelTable(Table):
 
     def newest(self, before: int | None = None) -> DataFrame:
         """Each airport's highest version."""
-        return keep_last(self.read(before), ["airport"], "version")
+        return keep_last(self.read(before), ["airport"], ["version"])
 
     def publish_versions(self, models: DataFrame) -> None:
         """Append those of the numbered ``models`` that the table does not have yet."""

@@ -107,17 +107,21 @@ class Table(CommitFolder):
         """No rows, in a form that the optimizer removes from unions and joins."""
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows stored by ``commits``."""
+    def read_commits(self, commits: Sequence[Commit], keys: DataFrame | None = None) -> DataFrame:
+        """The rows stored by ``commits``, optionally just those that match a row of ``keys``."""
         if not commits:
             return self.empty()
         folders = [self.folder(commit) for commit in commits]
         rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
-        return rows.selectExpr(*self.schema.names)
+        rows = rows.selectExpr(*self.schema.names)
+        if keys is None:
+            return rows
+        same_key = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in keys.columns)
+        return rows.alias("stored").join(keys.distinct().alias("wanted"), F.expr(same_key), "semi")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, optionally as they were before commit number ``before``."""
-        return self.read_commits(self.live_commits(before))
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows, optionally as they were before a commit number, or only of ``keys``."""
+        return self.read_commits(self.live_commits(before), keys)
 
     def needs(self, number: int) -> bool:
         """Whether commit ``number`` is still to be written."""
@@ -193,11 +197,8 @@ class MergeTable:
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """One row per key, optionally only for the keys that occur in ``keys_of``."""
         commits = self.table.live_commits(before)
-        rows = self.table.read_commits(commits)
-        if commits and keys_of is not None:
-            wanted = keys_of.select(*self.keys).distinct()
-            same_key = [rows[key].eqNullSafe(wanted[key]) for key in self.keys]
-            rows = rows.join(wanted, same_key, "left_semi")
+        keys = None if keys_of is None else keys_of.select(*self.keys)
+        rows = self.table.read_commits(commits, keys)
         return self.combine(rows) if len(commits) > 1 else rows
 
 

@@ -23,6 +23,7 @@ def read_site_files(spark: SparkSession, folder: str, line_end: str = "\n") -> D
     rows = spark.read.options(**DIALECT).csv(
         folder, schema=f"{WIDE_SENSOR_SCHEMA}, site string", header=True, lineSep=line_end
     )
+    # Spark reads the folder of a site with an empty name as null.
     return rows.select(F.coalesce("site", F.lit("")).alias("site"), *COLUMNS)
 
 

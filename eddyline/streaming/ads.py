@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.parsing import number
-from eddyline.functions.times import micros, time_literal
 from eddyline.operators.dedup import keep_after_expiry, with_car_key
 from eddyline.operators.running import key_total, running_count
 from eddyline.sources.decode import AD_COLUMNS, decode_ads
 from eddyline.streaming.job import StreamJob, carrying
-from eddyline.streaming.state import Clock, Lifetime
+from eddyline.streaming.state import Expiring, Lifetime
 
 FEED = "ad_lines"
 
@@ -90,16 +89,13 @@ class ExpiringAdDedup(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.expiry = expiry
         self.kept = self.table("kept", "seq bigint, arrived_at timestamp, unique_id string")
-        self.live_cars = self.state("live_cars", "car string, arrived_at timestamp")
-        self._clock = Clock(self)
+        last_kept = "car string, arrived_at timestamp, seq bigint"
+        self.live_cars = Expiring(self, last_kept, ["car"], "arrived_at", expiry)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _ads(stream, "arrived_at", "unique_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        _, now = self._clock.advance(batch, "arrived_at", batch_id)
-        live = self.live_cars.read(before=batch_id)
-        kept = keep_after_expiry(batch, live, self.expiry)
-        unexpired = F.col("arrived_at") > time_literal(now - micros(self.expiry))
-        self.live_cars.replace(live.union(kept.select(*live.columns)).where(unexpired), batch_id)
+        kept = keep_after_expiry(batch, self.live_cars.read(batch_id, keys_of=batch), self.expiry)
+        self.live_cars.remember(kept, batch, batch_id)
         self.kept.append(kept, batch_id)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.render import RUNNING_ALERT, render
-from eddyline.functions.times import micros, time_literal
 from eddyline.operators.dedup import keep_last
 from eddyline.operators.pair_totals import PAIR, combine_totals, totals_until_idle
 from eddyline.operators.pair_windows import ALERT_THRESHOLD, over_threshold
@@ -16,7 +15,7 @@ from eddyline.sinks.series import city_points, city_series
 from eddyline.sinks.tables import MergeTable, Table
 from eddyline.sources.decode import decode_account_transfers, decode_city_transfers
 from eddyline.streaming.job import StreamJob, carrying
-from eddyline.streaming.state import Clock, Lifetime
+from eddyline.streaming.state import Expiring, Lifetime
 
 FEED = "city_messages"
 
@@ -91,20 +90,16 @@ class ExpiringTotals(StreamJob):
         self.idle, self.threshold = idle, threshold
         run = "seq bigint, source bigint, target bigint, run_start_seq bigint, total bigint"
         self.totals = self.table("totals", f"{run}, alert boolean")
-        self.live_runs = self.state("live_runs", f"{run}, ts timestamp")
-        self._clock = Clock(self)
+        self.live_runs = Expiring(self, f"{run}, ts timestamp", PAIR, "ts", idle)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return carrying(decode_account_transfers(stream), FEED, *PAIR, "ts", "amount")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        _, now = self._clock.advance(batch, "ts", batch_id)
-        open_runs = self.live_runs.read(before=batch_id).withColumnRenamed("total", "amount")
+        open_runs = self.live_runs.read(batch_id, keys_of=batch).withColumnRenamed("total", "amount")
         transfers = batch.unionByName(open_runs, allowMissingColumns=True)
         totals = self.keep(totals_until_idle(transfers, self.idle))
-
-        recent = totals.where(F.col("ts") > time_literal(now - micros(self.idle)))
-        self.live_runs.replace(keep_last(recent, PAIR, "(ts, seq)"), batch_id)
+        self.live_runs.remember(totals, batch, batch_id)
         new = totals.where(F.col("feed") == FEED)
         self.totals.append(new.withColumn("alert", F.col("total") > self.threshold), batch_id)
 
@@ -144,7 +139,7 @@ class CityVolumes(StreamJob):
         self.volumes = MergeTable(
             self.table("volumes", schema),
             CITY_BUCKET,
-            lambda updates: keep_last(updates, CITY_BUCKET, "n_transfers"),
+            lambda updates: keep_last(updates, CITY_BUCKET, ["n_transfers"]),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ class FlightBuffers:
     def __init__(self, job: StreamJob, columns: str, min_flights: int, tick: timedelta):
         self._min_flights, self._tick = min_flights, tick
         self._clock = Clock(job)
-        self._handed_on = counters(job, "n_batches", "airport")
+        self._handed_on = counters(job.state, "n_batches", "airport")
         self.numbered_from = job.state("numbered_from", "airport string, n_batches bigint")
         self.waiting = job.state("waiting", f"seq bigint, airport string, tick_ts timestamp, {columns}")
 

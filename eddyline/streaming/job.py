@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eddyline.functions.times import micros
+from eddyline.functions.times import interval
 from eddyline.session import cached, output_folder
 from eddyline.filesystem import FileSystem
 from eddyline.sinks.tables import Table
@@ -44,7 +44,7 @@ class Pace:
         writer = writer.option("checkpointLocation", checkpoint)
         if self.every is None:
             return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{micros(self.every)} microseconds").start()
+        return writer.trigger(processingTime=interval(self.every)).start()
 
 
 WHOLE_INPUT = Pace()
@@ -60,6 +60,17 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def land(
+    stream: DataFrame, output: str | None, checkpoint: str | None, pace: Pace, *partition_by: str
+) -> DataFrame:
+    """Run a stream into Spark's exactly-once Parquet sink, and return all that has landed."""
+    output = output_folder(stream.sparkSession, output)
+    table = f"{output}/landed"
+    writer = stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)
+    wait_for(pace.start(writer, checkpoint or f"{output}/checkpoint"))
+    return stream.sparkSession.read.schema(stream.schema).parquet(table).select(*stream.columns)
+
+
 def carrying(decoded: DataFrame, feed: str, *columns: str) -> DataFrame:
     """Just ``columns`` of a decoded feed, and what the quarantine needs of its rejected rows."""
     raw = "if(reject_reason IS NULL, NULL, raw) AS raw"

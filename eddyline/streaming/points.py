@@ -109,7 +109,7 @@ class PointUpserts(StreamJob):
         key = ["series_key", "ts"]
         columns = "series_key string, reading double, last_seq bigint"
         table = SeriesTable(spark, f"{self.output}/points", columns)
-        self.points = MergeTable(table, key, lambda points: keep_last(points, key, "last_seq"))
+        self.points = MergeTable(table, key, lambda points: keep_last(points, key, ["last_seq"]))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return carrying(decode_points(stream), FEED, *POINT)

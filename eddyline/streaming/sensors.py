@@ -1,6 +1,5 @@
 """Live anomaly scoring of wide sensor rows."""
 
-import logging
 from configparser import ConfigParser
 from dataclasses import dataclass, fields
 from pathlib import Path
@@ -17,9 +16,7 @@ from eddyline.sources.decode import decode_sensor_rows
 from eddyline.sources.feeds import SENSOR_CELLS
 from eddyline.streaming.delivery import Courier
 from eddyline.streaming.job import StreamJob
-from eddyline.streaming.state import Frames
-
-log = logging.getLogger(__name__)
+from eddyline.streaming.state import Frames, counters
 
 
 @dataclass(frozen=True)
@@ -76,6 +73,7 @@ class SensorAnomalies(StreamJob):
             "seq bigint, sensor string, site string, ts timestamp, reading float, iqr double, "
             "score float",
         )
+        self.processed = counters(self.table, "n_processed", "sensor")
         self.series = score_series_table(spark, self.output)
         self.bulk = bulk_files(spark, self.output)
         series_sender = series_sender or settings.series_sender()
@@ -91,6 +89,7 @@ class SensorAnomalies(StreamJob):
         history = self._frames.advance(batch, batch_id)
         scored = score_sensor_rows(batch, self.settings.frame_size, history)
         scored = self.scores.append_and_read(scored, batch_id)
+        self.processed.merge(scored.selectExpr("sensor", "1L AS n_processed"), batch_id)
         if self.settings.series_enabled:
             self._write_points(score_points(drop_unscored(scored)), batch_id)
         if self.settings.search_enabled:
@@ -111,9 +110,3 @@ class SensorAnomalies(StreamJob):
             self.search_courier.deliver(entries.withColumnRenamed("doc_id", "entry_id"), batch_id)
         else:
             self.bulk.append(entries, batch_id)
-
-    def report(self) -> dict[str, int]:
-        """Log and return how many readings of each of the ten sensors have been processed."""
-        counts = dict(sorted(self.scores.read().groupBy("sensor").count().collect()))
-        log.info("readings processed per sensor: %s", counts)
-        return counts

@@ -4,8 +4,9 @@ A per-key stateful processor would put all of a heavy key's rows through one Pyt
 parts instead hand the remembered rows to the batch operators, which cut heavy keys into slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +56,14 @@ class Clock:
     def __init__(self, job: StreamJob, name: str = "clock"):
         self._table = job.state(name, "newest_us bigint")
 
+    def read(self, before: int | None = None) -> int:
+        """The clock now, or before some batch."""
+        commits = self._table.live_commits(before)
+        return self._table.read_commits(commits).first()[0] if commits else NEVER
+
     def advance(self, batch: DataFrame, time: str, batch_id: int) -> tuple[int, int]:
         """The clock before and after a batch. The end of the input moves it past all times."""
-        commits = self._table.live_commits(before=batch_id)
-        before = self._table.read_commits(commits).first()[0] if commits else NEVER
+        before = self.read(batch_id)
         if batch_id == END_OF_INPUT:
             return before, FOREVER
         after = batch.selectExpr(f"greatest(max(unix_micros({time})), {before}L)").first()[0]
@@ -67,6 +72,32 @@ class Clock:
         return before, after
 
 
+class Expiring:
+    """The newest row of each key, until the stream's ``time`` is ``lifetime`` past it."""
+
+    def __init__(
+        self, job: StreamJob, schema: str, keys: Sequence[str], time: str, lifetime: timedelta
+    ):
+        self._keys, self._time, self._lifetime = list(keys), time, lifetime
+        self._clock = Clock(job)
+        self.table = job.state("unexpired", schema)
+
+    def _alive(self, rows: DataFrame, now: int) -> DataFrame:
+        recent = rows.where(F.col(self._time) > time_literal(now - micros(self._lifetime)))
+        return keep_last(recent.select(*self.table.schema.names), self._keys, [self._time, "seq"])
+
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The unexpired rows, optionally as they were before a batch or only of some keys."""
+        keys = None if keys_of is None else keys_of.select(*self._keys)
+        return self._alive(self.table.read(before, keys), self._clock.read(before))
+
+    def remember(self, rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        """Store ``rows``. Compaction clears out what has expired by the time of ``batch``."""
+        _, now = self._clock.advance(batch, self._time, batch_id)
+        alive = partial(self._alive, now=now)
+        self.table.append_or_compact(alive(rows), batch_id, alive)
+
+
 def release(waiting: Table, arrivals: DataFrame, is_due: Column, batch_id: int) -> DataFrame:
     """Those of the ``waiting`` rows and the ``arrivals`` that are due. The others wait on."""
     rows = waiting.read(before=batch_id).union(arrivals.selectExpr(*waiting.schema.names))
@@ -74,9 +105,9 @@ def release(waiting: Table, arrivals: DataFrame, is_due: Column, batch_id: int)
     return rows.where(is_due)
 
 
-def counters(job: StreamJob, name: str, key: str) -> MergeTable:
+def counters(open_table: Callable[[str, str], Table], name: str, key: str) -> MergeTable:
     """A count called ``name`` per text ``key``, to which each batch adds."""
-    table = job.state(name, f"{key} string, {name} bigint")
+    table = open_table(name, f"{key} string, {name} bigint")
     return MergeTable(table, [key], lambda rows: rows.groupBy(key).agg(F.sum(name).alias(name)))
 
 
@@ -87,7 +118,7 @@ class Reorderer:
         self._job, self._key, self._time, self._delay = job, key, time, delay
         self._clock = Clock(job)
         self._waiting = job.state("waiting", schema)
-        self._emitted = counters(job, "emit_no", key)
+        self._emitted = counters(job.state, "emit_no", key)
 
     def in_order(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows that no admissible row can precede any more, with ``emit_no``."""
@@ -147,12 +178,12 @@ class ChangeFollower:
 
         def forget_overwritten(kept: DataFrame) -> DataFrame:
             is_past = F.col("arrived_at") < time_literal(min(rows_at, changes_at))
-            in_force = keep_last(kept.where(is_past), [self._key], "(arrived_at, seq)")
+            in_force = keep_last(kept.where(is_past), [self._key], ["arrived_at", "seq"])
             return in_force.union(kept.where(~is_past))
 
+        due = release(self._waiting, rows, F.col("arrived_at") < time_literal(changes_at), batch_id)
         names = self._changes.schema.names
-        known = self._changes.read(before=batch_id).union(changes.selectExpr(*names))
+        known = self._changes.read(batch_id, due.select(self._key)).union(changes.select(*names))
         self._changes.append_or_compact(changes, batch_id, forget_overwritten)
-        due = release(self._waiting, rows, F.col("arrived_at") < time_literal(changes_at), batch_id)
         values = [name for name in names if name not in due.columns]
         return asof_join(due, known, [self._key], "arrived_at", values)

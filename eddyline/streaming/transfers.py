@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eddyline.functions.times import micros, time_literal
 from eddyline.operators import pair_windows
 from eddyline.operators.lateness import with_newest_time
-from eddyline.operators.pair_windows import ALERT_THRESHOLD, ALERT_WINDOWS, Sliding
+from eddyline.operators.pair_windows import ALERT_THRESHOLD, ALERT_WINDOWS, MAX_LISTED, Sliding
 from eddyline.sinks.topics import FRAUDS, Topics, messages
 from eddyline.sources.decode import decode_timed_transfers
 from eddyline.streaming.job import StreamJob, carrying
@@ -19,8 +19,8 @@ WINDOW_KEY = "origin bigint, target bigint, window_start timestamp"
 class WindowedAlerts(StreamJob):
     """Publishes an alert when a window closes in which a pair moved more than the threshold.
 
-    An alert's message lists its transfers. Where one pair can make more transfers in a window than
-    fit in one message, ``separate_evidence`` puts them in the table ``evidence`` instead.
+    An alert's message lists its transfers. If they are more than ``max_listed``, they go to the
+    table ``evidence`` instead.
     """
 
     feeds = (FEED,)
@@ -33,10 +33,10 @@ class WindowedAlerts(StreamJob):
         checkpoint: str | None = None,
         threshold: int = ALERT_THRESHOLD,
         windows: Sliding = ALERT_WINDOWS,
-        separate_evidence: bool = False,
+        max_listed: int = MAX_LISTED,
     ):
         super().__init__(spark, output, checkpoint)
-        self.threshold, self.windows, self.separate_evidence = threshold, windows, separate_evidence
+        self.threshold, self.windows, self.max_listed = threshold, windows, max_listed
         self.alerts = self.table(
             "alerts",
             f"{WINDOW_KEY}, total bigint, n_transfers bigint, first_ts timestamp, "
@@ -72,13 +72,9 @@ class WindowedAlerts(StreamJob):
         self._publish(transfers, pair_windows.over_threshold(closed, self.threshold), batch_id)
 
     def _publish(self, transfers: DataFrame, alerts: DataFrame, batch_id: int) -> None:
-        if self.separate_evidence:
-            alerts = self.keep(alerts).withColumn("alert_text", pair_windows.alert_text(F.lit("")))
-            self.evidence.append(pair_windows.alert_evidence(transfers, alerts, self.windows), batch_id)
-        else:
-            evidence = pair_windows.alert_evidence(transfers, alerts, self.windows)
-            alerts = pair_windows.alerts_with_text(evidence)
-        alerts = self.alerts.append_and_read(alerts, batch_id)
+        evidence = pair_windows.Evidence(transfers, alerts, self.windows, self.max_listed)
+        self.evidence.append(evidence.unlisted(), batch_id)
+        alerts = self.alerts.append_and_read(evidence.alerts_with_text(), batch_id)
         alert_id = F.concat_ws(":", "origin", "target", F.unix_seconds("window_start"))
         self.topics.append(messages(alerts, FRAUDS, alert_id, F.col("alert_text")), batch_id)
 

@@ -16,7 +16,7 @@ from eddyline.sources.feeds import read_feed
 from eddyline.sources.sensor_csv import COLUMNS, write_headerless_files, write_site_files
 from eddyline.streaming.sensors import SensorAnomalies, SensorSettings
 from eddyline.streaming.transfers import WindowedAlerts
-from tests.support import add_file, assert_same, at, rows_of, sql, text_lines
+from tests.support import add_file, assert_same, at, rows_of, settings, sql, text_lines
 
 
 def test_ingest_quarantines_the_raw_text(spark, tmp_path):
@@ -58,6 +58,24 @@ def test_headerless_files_are_each_read_once(spark, tmp_path, wide_rows):
     assert_same(landed, empty_as_null(wide_rows))
 
 
+def test_imported_lines_are_numbered_by_file_name_and_position(spark, tmp_path):
+    lines = [f"line {n}" if n % 50 else "" for n in range(900)]
+    for name, part in {"first/b": lines[300:800], "first/a": lines[:300], "next/a": lines[800:]}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(part) + "\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        for folder in ("first", "next"):
+            feed = ingest.import_files(spark, str(tmp_path / folder), str(tmp_path), "ad_lines")
+    assert rows_of(feed, "seq", "line") == list(enumerate(lines, 1))
+
+
+def test_imported_csv_rows_keep_their_order_within_each_site(spark, tmp_path, wide_rows):
+    write_site_files(wide_rows, str(tmp_path / "csv"))
+    feed = ingest.import_files(spark, str(tmp_path / "csv"), str(tmp_path / "new"), "sensor_rows")
+    dates = [text for _, text in rows_of(feed.where("site = '007'"), "seq", "date_text")]
+    assert dates == ["date", "# no comment", "# no comment", None, None]
+
+
 def test_exported_transfers_decode_to_the_same_transfers(spark, odd_dir, tmp_path):
     result = exports.export_delimited(spark, odd_dir, str(tmp_path))
     lines = [line for (line,) in rows_of(result, "line")]
@@ -99,7 +117,7 @@ def test_sensor_outputs_follow_the_properties_file(spark, odd_dir, tmp_path):
     properties.write_text("# the chart only\nframe.size: 4\nsearch.enabled = false\n")
     job = SensorAnomalies(spark, None, None, SensorSettings.from_file(str(properties))).run(odd_dir)
     assert job.bulk.commits() == []
-    assert job.report() == {f"sensor-{n}": 420 for n in range(1, 11)}
+    assert dict(rows_of(job.processed.read())) == {f"sensor-{n}": 420 for n in range(1, 11)}
     backfill = sensors.timeseries_scores(spark, odd_dir, frame_size=4)
     assert_same(job.series.read().select(*backfill.columns), backfill)
 
@@ -108,17 +126,22 @@ def test_sensor_outputs_follow_the_properties_file(spark, odd_dir, tmp_path):
         SensorSettings.from_file(str(properties))
 
 
-def test_separate_evidence_holds_every_transfer_of_every_alert(spark, odd_dir):
-    job = WindowedAlerts(spark, separate_evidence=True).run(odd_dir)
-    expected = sql(odd_dir, transfers_sql.WINDOWED_LAUNDERING_ALERTS)
-    assert_same(job.alerts.read().drop("alert_text"), expected.drop_columns("alert_text"))
-    backfilled = transfers.laundering_alert_backfill(spark, odd_dir, separate_evidence=True)
+def test_transfers_of_very_large_alerts_are_stored_apart_and_none_is_lost(spark, odd_dir, tmp_path):
     key = ["origin", "target", "window_start"]
-    for evidence, alerts in (
-        (job.evidence.read(), expected),
-        (backfilled, sql(odd_dir, transfers_sql.LAUNDERING_ALERT_BACKFILL)),
-    ):
-        assert rows_of(evidence.groupBy(*key).sum("amount")) == rows_of(alerts, *key, "total")
+    job = WindowedAlerts(spark, max_listed=3).run(odd_dir)
+    live = transfers_sql.WINDOWED_LAUNDERING_ALERTS
+    small, large = (sql(odd_dir, f"FROM ({live}) WHERE n_transfers {op} 3") for op in ("<=", ">"))
+    assert_same(job.alerts.read().where("n_transfers <= 3"), small)
+    assert_same(job.alerts.read().where("n_transfers > 3").drop("alert_text"), large.drop("alert_text"))
+    apart = job.evidence.read().groupBy(*key).agg(F.sum("amount"), F.count("*"))
+    assert rows_of(apart) == rows_of(large, *key, "total", "n_transfers") != []
+
+    listed = transfers.laundering_alert_backfill(spark, odd_dir, str(tmp_path), max_listed=3)
+    unlisted = spark.read.parquet(f"{tmp_path}/evidence").drop("commit")
+    every_transfer = f"""
+        SELECT {", ".join(key)}, unnest(transfers, recursive := true)
+        FROM ({transfers_sql.LAUNDERING_ALERT_BACKFILL})"""
+    assert_same(listed.select(*key, F.inline("transfers")).union(unlisted), sql(odd_dir, every_transfer))
 
 
 def test_retention_reports_what_it_removed_and_then_has_nothing_to_do(spark, tmp_path, caplog):

@@ -17,8 +17,11 @@ from tests.support import add_file, assert_same, at, rows_of, sql, text_lines
 
 PAUSE = Pace(files_per_batch=1, more_to_come=True)
 
+# Under Spark's own watermark, lateness is defined by the batch boundaries.
+EXACT_STREAMS = [name for name in WITH_SQL if takes(name, "pace") and "watermarked" not in name]
 
-@pytest.mark.parametrize("name", [name for name in WITH_SQL if takes(name, "pace")])
+
+@pytest.mark.parametrize("name", EXACT_STREAMS)
 def test_interrupted_run_matches_sql(spark, odd_dir, tmp_path, monkeypatch, name):
     result = run_interrupted(spark, name, tmp_path, monkeypatch)
     assert_same(result, sql(odd_dir, expected_sql(name)))
@@ -76,6 +79,15 @@ def test_an_alert_is_published_when_its_window_closes_and_is_then_forgotten(spar
     assert rows_of(job.in_open_windows.read(), "seq") == [(4,)]
 
 
+def test_sparks_watermark_drops_what_comes_batches_late_and_survives_a_stop(spark, tmp_path):
+    for seq, times in enumerate([(9000, 1000), (8500, 20_000), (1001, 30_000)]):
+        rows = [(10 * seq + i, at(0), f"{ms},k,1") for i, ms in enumerate(times)]
+        data_dir = add_file(tmp_path, "point_messages", rows)
+        sums = points.watermarked_point_sums(spark, data_dir, str(tmp_path / "out"))
+    closed = sums.selectExpr("unix_seconds(window_start)", "n_points")
+    assert rows_of(closed) == [(1, 1), (8, 1), (9, 1), (20, 1)]
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     data_dir = add_file(tmp_path, "city_messages", [(1, "SF", at(0), "970 477 6000")])
     job, pace = RunningAlerts(spark, str(tmp_path), threshold=6000), Pace(every=timedelta(seconds=0.1))
