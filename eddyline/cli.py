@@ -30,9 +30,10 @@ from eddyline.plans import (
 )
 from eddyline.session import build_session
 
+PLANS = (ingest, transfers, cities, points, sensors, ads, events, exports, flights, training)
 JOBS: dict[str, Callable] = {
     name: job
-    for module in (ingest, transfers, cities, points, sensors, ads, events, exports, flights, training)
+    for module in PLANS
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 } | {"exchange_with_kafka": live.exchange_with_kafka, "deliver_over_http": live.deliver_over_http}
@@ -65,7 +66,9 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 
 def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     flag = "--" + name.replace("_", "-")
-    parser.add_argument(flag, default=default, help=f"default: {default}", **_how_to_parse(annotation))
+    parser.add_argument(
+        flag, default=default, help=f"default: {default}", **_how_to_parse(annotation)
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -64,6 +64,7 @@ def add_frames(
         for column in columns:
             values = pa.concat_arrays([*recent[column], batch[column]])
             recent[column] = (values[-size:],)
-            frames = values.take(members + len(values) - len(batch))
-            result = result.append_column(f"{column}_frame", pa.ListArray.from_arrays(offsets, frames))
+            framed = values.take(members + len(values) - len(batch))
+            frames = pa.ListArray.from_arrays(offsets, framed)
+            result = result.append_column(f"{column}_frame", frames)
         yield result

@@ -17,7 +17,9 @@ from eddyline.session import materialize
 CAR = ["make", "model", "year", "doors", "fuel", "transmission", "color"]
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: Sequence[str]) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: str, order: Sequence[str]
+) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name not in keys)
     row = F.expr(f"{pick}(struct({others}), ({', '.join(order)}))").alias("_row")
     return rows.groupBy(*keys).agg(row).select(*keys, "_row.*").selectExpr(*rows.columns)

@@ -37,7 +37,9 @@ def exact_auc(scored: DataFrame, keys: Sequence[str], score: Column) -> DataFram
     by_score = materialize(scored.groupBy(*keys, score.alias("_score")).agg(*_label_counts()))
     ranked = running(by_score, keys, ["_score"], _late_so_far=running_sum("n_late"))
     return ranked.groupBy(*keys).agg(
-        F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"), _share_of_pairs_won()
+        F.sum("n_on_time").alias("n_on_time"),
+        F.sum("n_late").alias("n_late"),
+        _share_of_pairs_won(),
     )
 
 

@@ -49,8 +49,8 @@ def _category_slot(name: str, width: int) -> Column:
     """The slot of a category's token. Its usual values are hashed once here, not once per row."""
     text = CATEGORIES[name]
     hashed = f"int(bigint(conv(left(md5('{name}=' || {text}), 8), 16, 10)) % {width})"
-    usual = (f"'{value}', {_slot(f'{name}={value}', width)}" for value in USUAL_VALUES.get(name, ()))
-    known = ", ".join(usual)
+    usual = USUAL_VALUES.get(name, ())
+    known = ", ".join(f"'{value}', {_slot(f'{name}={value}', width)}" for value in usual)
     return F.expr(f"coalesce(map({known})[{text}], {hashed})" if known else hashed)
 
 

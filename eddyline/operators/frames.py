@@ -39,7 +39,7 @@ def last_values(
     recent = leaders(rows.select(*keys, *order, *columns, gaps), [*keys, "_gaps"], newest_first, n)
     since = f"PARTITION BY {', '.join(keys)} ORDER BY {' DESC, '.join(order)} DESC"
     kept = (f"if(count({c}) OVER ({since}) <= {n}, {c}, NULL) AS {c}" for c in columns)
-    return recent.selectExpr(*keys, *order, *kept).where(f"coalesce({', '.join(columns)}) IS NOT NULL")
+    return recent.selectExpr(*keys, *order, *kept).where(F.coalesce(*columns).isNotNull())
 
 
 def _lead_ins(cells: DataFrame, slices: Slices, length: int) -> DataFrame:
@@ -101,7 +101,8 @@ def rolling_quartiles(
         lead_ins = _values_before(inputs, slices, columns, size - 1)
         sliced = sliced.unionByName(lead_ins, allowMissingColumns=True)
 
-    so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     positions = {f"{column}_position": F.count(column).over(so_far) for column in columns}
     series = _in_series_order(sliced.withColumns(positions), slices, F.col(WANTED))
     result = series.drop(*positions).schema
@@ -132,7 +133,8 @@ def count_windows(
     if slices.any_cut and size > 1:
         # Unlike its fields, a struct is never null, so every row takes its place.
         whole = rows.withColumn("_row", F.struct(*columns))
-        lead_ins = _values_before(whole, slices, ["_row"], size - 1).select("*", "_row.*").drop("_row")
+        before = _values_before(whole, slices, ["_row"], size - 1)
+        lead_ins = before.select("*", "_row.*").drop("_row")
     count = running_count()
     inputs = rows.withColumns({WANTED: F.lit(True), "position": count.value})
     numbered = over_slices(inputs, slices, {"position": count}, lead_ins)

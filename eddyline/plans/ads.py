@@ -1,13 +1,12 @@
 """Deduplication and statistics of crawled car ads."""
 
 from datetime import timedelta
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.render import AD, render
-from eddyline.functions.times import DAY, floor_time, micros, time_literal
+from eddyline.functions.times import DAY
 from eddyline.operators import dedup
 from eddyline.operators.dedup import CAR
 from eddyline.session import output_folder

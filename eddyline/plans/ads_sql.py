@@ -9,7 +9,8 @@ _SIGHTINGS = f"""(
     FROM {ADS} WINDOW car AS (PARTITION BY make, model, year, doors, fuel, transmission, color))"""
 
 _STATISTICS = f"""
-    count(*) FILTER (seq = first_seq) AS n_unique, count(*) FILTER (seq > first_seq) AS n_duplicates,
+    count(*) FILTER (seq = first_seq) AS n_unique,
+    count(*) FILTER (seq > first_seq) AS n_duplicates,
     avg({number("mileage")}) FILTER (seq = first_seq) AS avg_mileage,
     avg({number("price")}) FILTER (seq = first_seq) AS avg_price"""
 
@@ -17,7 +18,9 @@ _FIELDS = " || ', ' || ".join(
     f"'{member}=' || coalesce({column}, 'null')" for member, column in AD_COLUMNS.items()
 )
 
-DEDUP_FIRST = f"SELECT seq, {', '.join(AD_COLUMNS.values())} FROM {_SIGHTINGS} WHERE seq = first_seq"
+DEDUP_FIRST = f"""
+SELECT seq, {", ".join(AD_COLUMNS.values())} FROM {_SIGHTINGS} WHERE seq = first_seq
+"""
 
 DUPLICATES_ONLY = f"""
 SELECT seq, first_seq, 'CarAd [' || {_FIELDS} || ']' AS ad_text

@@ -167,7 +167,8 @@ def fill_empty_buckets(spark: SparkSession, data_dir: str, bucket: timedelta = B
     """Each city's whole volume history without gaps, with nulls and as a stepped line."""
     buckets = materialize(_volumes(spark, data_dir, bucket))
     first_us, last_us = buckets.selectExpr(
-        "coalesce(unix_micros(min(bucket_start)), 0)", "coalesce(unix_micros(max(bucket_start)), -1)"
+        "coalesce(unix_micros(min(bucket_start)), 0)",
+        "coalesce(unix_micros(max(bucket_start)), -1)",
     ).first()
     return volumes.with_carried_volume(volumes.fill_buckets(buckets, first_us, last_us, bucket))
 

@@ -28,7 +28,8 @@ SELECT threshold, source, target, min(seq) AS crossing_seq, arg_min(ts, seq) AS
     arg_min(total, seq) AS crossing_total, count(*) AS n_alerts, min(final) AS final_total
 FROM (
     SELECT *, unnest([6000, 8000, 10000])::BIGINT AS threshold
-    FROM (SELECT *, arg_max(total, seq) OVER (PARTITION BY source, target) AS final FROM {_RUNNING}))
+    FROM (SELECT *, arg_max(total, seq) OVER (PARTITION BY source, target) AS final
+          FROM {_RUNNING}))
 WHERE total > threshold GROUP BY ALL
 """
 
@@ -62,7 +63,8 @@ SELECT * FROM ({CITY_SERIES_INGEST}) QUALIFY ts >= max(ts) OVER () - INTERVAL 1
 
 CITY_DASHBOARD = f"""
 WITH points AS ({CITY_SERIES_INGEST}), volumes AS (
-    SELECT measurement AS city, {floor_time("ts", 10)} AS bucket_start, sum(amount)::BIGINT AS volume
+    SELECT measurement AS city, {floor_time("ts", 10)} AS bucket_start,
+        sum(amount)::BIGINT AS volume
     FROM points WHERE ts >= (SELECT max(ts) FROM points) - INTERVAL 15 MINUTE GROUP BY ALL
 ), buckets AS (
     SELECT last_start - to_seconds(10 * unnest(range(91))) AS bucket_start
@@ -70,8 +72,9 @@ WITH points AS ({CITY_SERIES_INGEST}), volumes AS (
 )
 SELECT city, bucket_start, {_DISPLAY_NAME} AS display_name, volume,
     last_value(volume IGNORE NULLS) OVER (PARTITION BY city ORDER BY bucket_start) AS shown_volume,
-    (sum(coalesce(volume, 0)) OVER (PARTITION BY bucket_start ORDER BY list_position({_STACK}, city))
-        )::BIGINT AS stacked_volume,
+    (sum(coalesce(volume, 0)) OVER (
+        PARTITION BY bucket_start ORDER BY list_position({_STACK}, city)
+    ))::BIGINT AS stacked_volume,
     (sum(volume) OVER (PARTITION BY city))::BIGINT AS city_total,
     avg(volume) OVER (PARTITION BY city) AS city_average
 FROM (SELECT unnest({_STACK}) AS city, bucket_start FROM buckets)

@@ -41,7 +41,9 @@ def ordered_feed(
     return OrderedFeed(spark, output, checkpoint, delay, sink).run(data_dir, pace).events.read()
 
 
-def flag_late_events(spark: SparkSession, data_dir: str, delay: timedelta = FEED_DELAY) -> DataFrame:
+def flag_late_events(
+    spark: SparkSession, data_dir: str, delay: timedelta = FEED_DELAY
+) -> DataFrame:
     """Every stored event with the watermark it met, to show what the live job drops."""
     return flag_late(_stamped_events(spark, data_dir), "event_time", delay).drop("newest_ts")
 

@@ -52,8 +52,8 @@ def export_point_lines(spark: SparkSession, data_dir: str, output: str | None =
 
     A point whose key holds a line break has no line form and is left out.
     """
-    points = read_accepted(spark, data_dir, "point_messages").where(is_one_line(F.col("series_key")))
-    lines = points.withColumns(
+    points = read_accepted(spark, data_dir, "point_messages")
+    lines = points.where(is_one_line(F.col("series_key"))).withColumns(
         {"topic": F.lit(SENSORS), "line": render(POINT_LINE, epoch_ms=F.unix_millis("ts"))}
     )
     written = store_lines(lines, f"{output_folder(spark, output)}/lines", "topic")

@@ -28,7 +28,8 @@ def _with_features(flights: str) -> str:
 
 def _auc(scored: str, key: str) -> str:
     return f"""
-        SELECT {key}, count(*) FILTER (label = 1) AS n_on_time, count(*) FILTER (label = 0) AS n_late,
+        SELECT {key}, count(*) FILTER (label = 1) AS n_on_time,
+            count(*) FILTER (label = 0) AS n_late,
             (sum(mid_rank) FILTER (label = 1) - n_on_time * (n_on_time + 1) / 2)
                 / nullif(n_on_time * n_late, 0) AS auc
         FROM (

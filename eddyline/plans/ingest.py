@@ -81,7 +81,9 @@ def topic_source(
     return land(stream, output, checkpoint, pace, "topic")
 
 
-def ingest_city_transfers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_city_transfers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Decode the city topics into a table of transfers, and quarantine what cannot be read."""
     columns = ["city", "ts", *_if_accepted("source", "target", "amount")]
     return _ingest(spark, data_dir, "city_messages", output, columns)
@@ -109,8 +111,8 @@ def ingest_controls(
     pace: Pace = WHOLE_INPUT,
 ) -> DataFrame:
     """Decode the stream of typed-in gain commands, so that a typing error stops no other job."""
-    controls = decode_controls(stream_feed(spark, data_dir, "control_messages", pace.files_per_batch))
-    rows = _by_status(controls, ["ts", *_if_accepted("series_key", "amplitude")])
+    messages = stream_feed(spark, data_dir, "control_messages", pace.files_per_batch)
+    rows = _by_status(decode_controls(messages), ["ts", *_if_accepted("series_key", "amplitude")])
     return land(rows, output, checkpoint, pace, "status").drop("raw", "status")
 
 

@@ -34,7 +34,8 @@ FROM (
     SELECT 'sensors' AS feed, seq, {feeds.instant("date_text", with_fraction=True)} AS ts
     FROM sensor_rows
     UNION ALL
-    SELECT 'transfers', seq, {feeds.instant("string_split(payload, ';')[1]")} FROM transfer_messages)
+    SELECT 'transfers', seq, {feeds.instant("string_split(payload, ';')[1]")}
+    FROM transfer_messages)
 """
 
 INGEST_REJECT_REPORT = f"""

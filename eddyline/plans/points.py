@@ -133,7 +133,8 @@ def expand_by_weight(
     spark: SparkSession, data_dir: str, weights: Mapping[str, int] = KEY_WEIGHTS
 ) -> DataFrame:
     """Turn each control message's arrival into a burst of unit points per weighted key."""
-    return points.expand_ticks(read_feed(spark, data_dir, "control_messages"), weights, "arrived_at")
+    ticks = read_feed(spark, data_dir, "control_messages")
+    return points.expand_ticks(ticks, weights, "arrived_at")
 
 
 def point_anomaly_scores(

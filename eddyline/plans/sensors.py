@@ -98,7 +98,8 @@ def sensor_quartiles_approx(
     spark: SparkSession, data_dir: str, rank_error: float = 0.001
 ) -> DataFrame:
     """Quartiles of each of the ten sensors across all sites, for histories too long to sort."""
-    return approximate_quartiles(sensor_readings(spark, data_dir), ["sensor"], "reading", rank_error)
+    readings = sensor_readings(spark, data_dir)
+    return approximate_quartiles(readings, ["sensor"], "reading", rank_error)
 
 
 def sensor_daily_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,9 @@ def timeseries_scores(
     """Rebuild the chart's time-series table from the readings that have a value and a score."""
     series = score_series_table(spark, output_folder(spark, output))
     series.replace(score_points(anomaly.drop_unscored(_scored(spark, data_dir, frame_size))))
-    return series.read().select("seq", "series_key", "measurement", "site", "ts", "reading", "score")
+    return series.read().select(
+        "seq", "series_key", "measurement", "site", "ts", "reading", "score"
+    )
 
 
 def search_documents(

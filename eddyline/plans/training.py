@@ -64,7 +64,8 @@ def bootstrap_models(
     published = models.withColumnRenamed("origin", "airport")
     _model_table(spark, model_table, output).publish_next(published)
     tested = flights.score(examples.where(~trains).join(models, "origin"))
-    return models.join(exact_auc(tested, ["origin", "n_sample"], F.col("margin")), "origin").selectExpr(
+    quality = exact_auc(tested, ["origin", "n_sample"], F.col("margin"))
+    return models.join(quality, "origin").selectExpr(
         "origin", "n_sample", "n_train", "n_on_time + n_late AS n_test", "weights", "auc"
     )
 
@@ -89,7 +90,7 @@ def retrain_by_key(
     run_size: int = MIN_FLIGHTS,
     training: Training = SHORT_TRAINING,
 ) -> DataFrame:
-    """Replay retraining on the stored feed: a fresh version per ``run_size`` flights of an airport."""
+    """Replay retraining on the stored feed: a new model per ``run_size`` flights of an airport."""
     keyed = read_accepted(spark, data_dir, "flight_messages").where("airport IS NOT NULL")
     examples = flights.with_features(keyed).select("seq", "airport", "label", "features")
     runs = with_run_no(examples, run_size, "version")

@@ -121,7 +121,8 @@ def split_transfer_alerts(
 ) -> DataFrame:
     """The alerts that a check of single transfers would miss, as none exceeds the threshold."""
     totals = pair_windows.window_totals(_transfers(spark, data_dir), windows)
-    split = pair_windows.over_threshold(totals, threshold).where(F.col("largest_amount") <= threshold)
+    alerts = pair_windows.over_threshold(totals, threshold)
+    split = alerts.where(F.col("largest_amount") <= threshold)
     return split.select(*PAIR_WINDOW, "total", "n_transfers", "largest_amount")
 
 

@@ -54,7 +54,9 @@ class ModelHistory(Table):
 
         Both are derived on reading, so a publication never has to touch an earlier one.
         """
-        newest_first = self.read().selectExpr("*", "~unix_micros(arrived_at) AS _age", "~seq AS _tie")
+        newest_first = self.read().selectExpr(
+            "*", "~unix_micros(arrived_at) AS _age", "~seq AS _tie"
+        )
         counted = running(
             newest_first,
             ["airport"],

@@ -214,3 +214,13 @@ def store_lines(rows: DataFrame, path: str, folder_by: str) -> DataFrame:
     table = Table(rows.sparkSession, path, f"line string, {folder_by} string", [folder_by], "text")
     table.replace(rows)
     return table.read()
+
+
+def read_table(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """The stored rows of the table at ``path``, for a reader that does not know its schema.
+
+    Of a :class:`MergeTable`, these include the changes that have not been folded in yet.
+    """
+    table = CommitFolder(spark, path)
+    folders = [table.folder(commit) for commit in table.live_commits()]
+    return spark.read.load(folders, file_format, basePath=path).drop("commit")

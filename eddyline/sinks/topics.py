@@ -31,4 +31,5 @@ class Topics(Table):
     def subscribe(self, topic: str) -> DataFrame:
         """A stream of one topic from its oldest message. It sees committed messages only."""
         files = f"{self.path}/commit=*/topic={topic}"
-        return self.spark.readStream.schema(MESSAGE).parquet(files).withColumn("topic", F.lit(topic))
+        stream = self.spark.readStream.schema(MESSAGE).parquet(files)
+        return stream.withColumn("topic", F.lit(topic))

@@ -1,7 +1,7 @@
 """Decoders from raw feed rows to typed rows, for tables and streams alike.
 
 A decoder never drops a row and never fails on one. It keeps the original text as ``raw`` and sets
-``reject_reason`` to the first test that the row fails. The typed columns of such a row mean nothing.
+``reject_reason`` to the first test that the row fails. Such a row's typed columns mean nothing.
 """
 
 from collections.abc import Sequence
@@ -68,6 +68,11 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reject_reason IS NOT NULL").select("seq", "raw", "reject_reason")
 
 
+def also_reject(decoded: DataFrame, test: Column, reason: str) -> DataFrame:
+    """Reject the rows that were readable but that a particular job cannot use."""
+    return decoded.withColumn("reject_reason", F.coalesce("reject_reason", F.when(test, reason)))
+
+
 def _split(rows: DataFrame, column: str, separator: str, text: Column | str = "raw") -> DataFrame:
     return rows.withColumnRenamed(column, "raw").withColumn("_fields", F.split(text, separator))
 
@@ -126,8 +131,7 @@ def decode_account_transfers(messages: DataFrame) -> DataFrame:
         as_sent, source=integer(F.col("source_text")), target=integer(F.col("target_text"))
     )
     invalid = F.expr(f"(source != {NO_ACCOUNT} AND target != {NO_ACCOUNT}) IS NOT TRUE")
-    reason = F.coalesce("reject_reason", F.when(invalid, "invalid_account"))
-    return transfers.withColumn("reject_reason", reason)
+    return also_reject(transfers, invalid, "invalid_account")
 
 
 def decode_timed_transfers(messages: DataFrame) -> DataFrame:
@@ -255,7 +259,8 @@ def decode_sensor_rows(wide_rows: DataFrame) -> DataFrame:
     values = {
         cell: number(F.expr(f"nvl2(ts, {cell}_raw, NULL)"), "float") for cell in SENSOR_CELLS
     }
-    return _parse(dated.withColumnsRenamed({cell: f"{cell}_raw" for cell in SENSOR_CELLS}), **values)
+    as_text = dated.withColumnsRenamed({cell: f"{cell}_raw" for cell in SENSOR_CELLS})
+    return _parse(as_text, **values)
 
 
 def unpivot_sensors(sensor_rows: DataFrame, *details: str) -> DataFrame:

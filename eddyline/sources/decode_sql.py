@@ -15,7 +15,8 @@ def integer(text: str) -> str:
 def number(text: str, data_type: str = "DOUBLE") -> str:
     """``text`` as a finite number, or null."""
     value = rf"try_cast(regexp_replace({text}, '\s', '', 'g') AS {data_type})"
-    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+    is_number = f"regexp_full_match({text}, '{_NUMBER}') AND isfinite({value})"
+    return f"CASE WHEN {is_number} THEN {value} END"
 
 
 def instant(text: str, with_fraction: bool = False) -> str:

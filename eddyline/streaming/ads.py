@@ -74,7 +74,9 @@ class AdTagger(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ads = self._cars.spread(batch, of_batch=key_total(F.lit(1)), so_far=running_count())
-        tags = ["after_batch - of_batch + so_far AS sighting_no", "seq != first_seq AS is_duplicate"]
+        tags = [
+            "after_batch - of_batch + so_far AS sighting_no", "seq != first_seq AS is_duplicate"
+        ]
         self.tagged.append(ads.selectExpr("*", *tags), batch_id)
 
 

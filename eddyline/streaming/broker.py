@@ -31,7 +31,9 @@ class BrokerIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None = None):
         super().__init__(spark, output, checkpoint)
-        self.landed = {feed: self.table(f"{feed}.parquet", SCHEMAS[feed]) for feed in TOPICS_OF_FEED}
+        self.landed = {
+            feed: self.table(f"{feed}.parquet", SCHEMAS[feed]) for feed in TOPICS_OF_FEED
+        }
         self._last_seq = self.state("last_seq", "seq bigint")
 
     def prepare(self, records: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ class RunningAlerts(StreamJob):
         totals = self._lifetime.spread(
             batch, of_batch=key_total("amount"), so_far=running_sum("amount")
         ).withColumn("total", F.expr("after_batch - of_batch + so_far"))
-        alerts = over_threshold(totals, self.threshold).withColumn("alert_text", render(RUNNING_ALERT))
+        above = over_threshold(totals, self.threshold)
+        alerts = above.withColumn("alert_text", render(RUNNING_ALERT))
         self.lines.append(self.alerts.append_and_read(alerts, batch_id), batch_id)
 
 
@@ -96,8 +97,9 @@ class ExpiringTotals(StreamJob):
         return carrying(decode_account_transfers(stream), FEED, *PAIR, "ts", "amount")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        open_runs = self.live_runs.read(batch_id, keys_of=batch).withColumnRenamed("total", "amount")
-        transfers = batch.unionByName(open_runs, allowMissingColumns=True)
+        open_runs = self.live_runs.read(batch_id, keys_of=batch)
+        brought_forward = open_runs.withColumnRenamed("total", "amount")
+        transfers = batch.unionByName(brought_forward, allowMissingColumns=True)
         totals = self.keep(totals_until_idle(transfers, self.idle))
         self.live_runs.remember(totals, batch, batch_id)
         new = totals.where(F.col("feed") == FEED)

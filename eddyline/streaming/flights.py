@@ -19,7 +19,7 @@ from eddyline.operators.joins import lookup_join
 from eddyline.operators.logistic import SHORT_TRAINING, Training, fit_by_key
 from eddyline.sinks.models import ModelTable
 from eddyline.sinks.topics import MODELS, PREDICTIONS, Topics, messages
-from eddyline.sources.decode import decode_flights
+from eddyline.sources.decode import also_reject, decode_flights
 from eddyline.streaming.job import StreamJob, carrying
 from eddyline.streaming.state import ChangeFollower, Clock, counters
 
@@ -29,10 +29,8 @@ MODEL_KEY = ["airport", "version"]
 
 def _flights(stream: DataFrame, *columns: str) -> DataFrame:
     """The decoded flights. One without a message key has no model and no buffer to go to."""
-    reason = F.coalesce("reject_reason", F.when(F.isnull("airport"), "no_airport"))
-    flights = with_features(decode_flights(stream)).withColumns(
-        {"reject_reason": reason, "flight_text": render(FLIGHT)}
-    )
+    keyed = also_reject(decode_flights(stream), F.isnull("airport"), "no_airport")
+    flights = with_features(keyed).withColumn("flight_text", render(FLIGHT))
     return carrying(flights, FEED, "airport", "arrived_at", *columns)
 
 
@@ -48,7 +46,9 @@ class FlightBuffers:
         self._clock = Clock(job)
         self._handed_on = counters(job.state, "n_batches", "airport")
         self.numbered_from = job.state("numbered_from", "airport string, n_batches bigint")
-        self.waiting = job.state("waiting", f"seq bigint, airport string, tick_ts timestamp, {columns}")
+        self.waiting = job.state(
+            "waiting", f"seq bigint, airport string, tick_ts timestamp, {columns}"
+        )
 
     def assign(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's and the waiting flights, each with the ``batch_no`` that it belongs to.
@@ -91,7 +91,8 @@ class TrainingBatches(StreamJob):
     ):
         super().__init__(spark, output, checkpoint)
         self.flights = self.table(
-            "batches", "airport string, batch_no bigint, handed_at timestamp, seq bigint, line string"
+            "batches",
+            "airport string, batch_no bigint, handed_at timestamp, seq bigint, line string",
         )
         self.buffers = FlightBuffers(self, "line string", min_flights, tick)
 
@@ -162,7 +163,8 @@ class OnlinePredictions(StreamJob):
             "predicted", predicted_class(F.col("probability") > 0.5)
         )
         self.predictions.append(scored, batch_id)
-        model_messages = messages(trained, MODELS, F.col("airport"), F.to_json(F.struct("version", "weights")))
+        model_json = F.to_json(F.struct("version", "weights"))
+        model_messages = messages(trained, MODELS, F.col("airport"), model_json)
         self.topics.append(_prediction_messages(scored).union(model_messages), batch_id)
 
 
@@ -214,10 +216,13 @@ class CurrentModels(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None):
         super().__init__(spark, output, checkpoint)
-        self.models = self.table("current_models", "airport string, seq bigint, weights array<double>")
+        self.models = self.table(
+            "current_models", "airport string, seq bigint, weights array<double>"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.models.schema.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.models.replace(current_models(self.models.read(before=batch_id).union(batch)), batch_id)
+        changes = self.models.read(before=batch_id).union(batch)
+        self.models.replace(current_models(changes), batch_id)

@@ -10,9 +10,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eddyline.filesystem import FileSystem
 from eddyline.functions.times import interval
 from eddyline.session import cached, output_folder
-from eddyline.filesystem import FileSystem
 from eddyline.sinks.tables import Table
 from eddyline.sources.decode import accepted
 from eddyline.sources.feeds import stream_feed
@@ -136,7 +136,9 @@ class StreamJob(ABC):
 
     def open_feeds(self, data_dir: str, pace: Pace) -> list[DataFrame]:
         """The job's ``feeds`` in a data folder, as streams."""
-        return [stream_feed(self.spark, data_dir, feed, pace.files_per_batch) for feed in self.feeds]
+        return [
+            stream_feed(self.spark, data_dir, feed, pace.files_per_batch) for feed in self.feeds
+        ]
 
     def start(self, streams: Sequence[DataFrame], pace: Pace) -> StreamingQuery:
         """Start the job in the background, on any streams that have the columns of its feeds."""

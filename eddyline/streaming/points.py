@@ -11,11 +11,17 @@ from eddyline.operators.anomaly import score_series
 from eddyline.operators.dedup import keep_last
 from eddyline.operators.lateness import with_windows_missed
 from eddyline.operators.points import KEY_WINDOW, amplify, combine_sums, tumbling_sums
-from eddyline.sinks.series import AMPLIFIED_SENSORS, SENSORS, SUMMED_SENSORS, SeriesTable, point_line
+from eddyline.sinks.series import (
+    AMPLIFIED_SENSORS,
+    SENSORS,
+    SUMMED_SENSORS,
+    SeriesTable,
+    point_line,
+)
 from eddyline.sinks.servers import Sender
 from eddyline.sinks.tables import MergeTable
 from eddyline.sinks.topics import Topics, messages
-from eddyline.sources.decode import decode_controls, decode_points
+from eddyline.sources.decode import also_reject, decode_controls, decode_points
 from eddyline.streaming.delivery import Courier
 from eddyline.streaming.job import StreamJob, carrying
 from eddyline.streaming.state import ChangeFollower, Clock, Frames, Reorderer, release
@@ -91,7 +97,8 @@ class ArrivalSums(StreamJob):
         self.sums = MergeTable(table, KEY_WINDOW, lambda sums: _sum_points(combine_sums(sums)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        points = decode_points(stream).withColumn("window_start", floor_time("arrived_at", self.size))
+        window_start = floor_time("arrived_at", self.size)
+        points = decode_points(stream).withColumn("window_start", window_start)
         partial_sum = ["reading AS total", "1L AS n_points", "ts AS first_ts"]
         return carrying(points, FEED, *KEY_WINDOW, *partial_sum)
 
@@ -193,8 +200,8 @@ class PointDelivery(StreamJob):
         self.courier = Courier(self, "replies", sender)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        reason = F.coalesce("reject_reason", F.when(~is_one_line(F.col("series_key")), "line_break"))
-        return carrying(decode_points(stream).withColumn("reject_reason", reason), FEED, *POINT)
+        points = also_reject(decode_points(stream), ~is_one_line(F.col("series_key")), "line_break")
+        return carrying(points, FEED, *POINT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         entries = {"entry_id": F.col("seq").cast("string"), "line": point_line(SENSORS)}

@@ -6,7 +6,6 @@ from pathlib import Path
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eddyline.operators.anomaly import FRAME_SIZE, drop_unscored, score_sensor_rows
 from eddyline.sinks.search import SENSOR_INDEX, bulk_entries, bulk_files, document_id, documents
@@ -41,11 +40,14 @@ class SensorSettings:
         known = {field.name.replace("_", "."): field for field in fields(cls)}
         if unknown := set(parser["job"]) - set(known):
             raise ValueError(f"unknown settings in {path}: {sorted(unknown)}")
-        return cls(**{known[key].name: readers[known[key].type]("job", key) for key in parser["job"]})
+        return cls(
+            **{known[key].name: readers[known[key].type]("job", key) for key in parser["job"]}
+        )
 
     def series_sender(self) -> Sender | None:
         """The way to the time-series server, if there is one."""
-        return Sender(SeriesServer(self.series_url, self.series_database)) if self.series_url else None
+        server = SeriesServer(self.series_url, self.series_database)
+        return Sender(server) if self.series_url else None
 
     def search_sender(self) -> Sender | None:
         """The way to the search server, if there is one."""

@@ -42,7 +42,9 @@ class WindowedAlerts(StreamJob):
             f"{WINDOW_KEY}, total bigint, n_transfers bigint, first_ts timestamp, "
             "last_ts timestamp, alert_text string",
         )
-        self.evidence = self.table("evidence", f"{WINDOW_KEY}, seq bigint, ts timestamp, amount bigint")
+        self.evidence = self.table(
+            "evidence", f"{WINDOW_KEY}, seq bigint, ts timestamp, amount bigint"
+        )
         self.topics = Topics(spark, self.output)
         self._clock = Clock(self)
         self.in_open_windows = self.state(

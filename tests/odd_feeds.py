@@ -72,7 +72,9 @@ class OddFeeds:
         choice = self.random.choice
         delay = choice([-5, -2, 0, 0, 3, 20, 90])
         late = self.random.random() < (0.85 if delay > 0 else 0.15)
-        minutes = [delay, choice([8, 15, 30]), choice([-3, 12]) if late else choice([0, "", "0.00"])]
+        minutes = [
+            delay, choice([8, 15, 30]), choice([-3, 12]) if late else choice([0, "", "0.00"])
+        ]
         numbers = [*minutes[choice([0, 0, 0, 2]) :], choice([300, 2139.0])]
         harmless = [text for text in ODD_NUMBERS if text not in ("1e39", "16777217")]
         return self._payload(
@@ -154,7 +156,9 @@ class OddFeeds:
             yield seq, airport, at(now + 5), self._usually(weights, broken, 0.3)
 
     def index_replies(self):
-        chains = [None, [], [None], ["QUEUE_FULL"], ["timeout"], ["transport", "malformed_document"]]
+        chains = [
+            None, [], [None], ["QUEUE_FULL"], ["timeout"], ["transport", "malformed_document"]
+        ]
         for seq, now in self._arrivals(300, [0, 1]):
             retry = self.random.choice([["queue_full"], ["malformed_document", None, "queue_full"]])
             request = self._usually(1, range(2, 60), 0.6)

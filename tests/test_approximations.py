@@ -23,7 +23,9 @@ def assert_near_in_rank(values, estimate: float, p: float) -> None:
 def test_sensor_quartiles(spark, feeds):
     readings = sql(feeds, sensors_sql.SENSOR_READINGS).select(["sensor", "reading"]).to_pandas()
     result = rows_of(sensors.sensor_quartiles_approx(spark, feeds))
-    for (sensor, n, q1, q3), (name, of) in zip(result, readings.dropna().groupby("sensor"), strict=True):
+    for (sensor, n, q1, q3), (name, of) in zip(
+        result, readings.dropna().groupby("sensor"), strict=True
+    ):
         assert (sensor, n) == (name, len(of))
         assert_near_in_rank(of.reading.astype(float), q1, 0.25)
         assert_near_in_rank(of.reading.astype(float), q3, 0.75)

@@ -52,7 +52,9 @@ def test_fractions_are_cut_also_before_the_epoch(spark):
 
 def test_instant_text_and_date_ignore_the_session_zone(spark):
     in_skipped_hour = "2025-03-09T02:30:00Z"
-    texts = ["0001-01-01T00:00:00Z", "1969-12-31T23:59:59Z", in_skipped_hour, "9999-12-31T23:59:59Z"]
+    texts = [
+        "0001-01-01T00:00:00Z", "1969-12-31T23:59:59Z", in_skipped_hour, "9999-12-31T23:59:59Z"
+    ]
     written = evaluate(spark, lambda text: times.instant_text(parsing.instant(text)), texts)
     dates = evaluate(spark, lambda text: times.utc_date(parsing.instant(text)), texts)
     assert written == {text: text for text in texts}

@@ -25,10 +25,14 @@ def send(sender: Sender, lines: list[str]) -> list[tuple]:
 
 
 def test_only_refused_documents_are_sent_again_and_at_most_three_times():
-    statuses = {"ok": [201], "bad": [400], "slow": [429, 429, 200], "stuck": [429] * 4, "lost": [503]}
+    statuses = {
+        "ok": [201], "bad": [400], "slow": [429, 429, 200], "stuck": [429] * 4, "lost": [503]
+    }
 
     def post(url, body, headers):
-        assert (url, headers["Content-Type"]) == ("http://search.invalid/_bulk", "application/x-ndjson")
+        assert (url, headers["Content-Type"]) == (
+            "http://search.invalid/_bulk", "application/x-ndjson"
+        )
         items = [{"index": {"status": statuses[line].pop(0)}} for line in body.decode().split()]
         return 200, json.dumps({"items": items}).encode()
 
@@ -63,7 +67,9 @@ def test_an_http_error_is_an_answer(monkeypatch):
 
 
 def test_a_refused_batch_stops_the_job_and_is_sent_again_after_a_restart(spark, tmp_path):
-    data_dir = add_file(tmp_path, "point_messages", [(1, at(0), "5,a b,1.5"), (2, at(0), "5,a\nb,1")])
+    data_dir = add_file(
+        tmp_path, "point_messages", [(1, at(0), "5,a b,1.5"), (2, at(0), "5,a\nb,1")]
+    )
 
     def deliver(status):
         def post(url, body, headers):
@@ -84,7 +90,8 @@ def test_every_reading_reaches_the_index_and_every_score_the_chart(spark, tmp_pa
     wide = [(seq, "site", "2025-03-09T00:00:00Z", "1", *[None] * 9) for seq in range(101)]
 
     def post(url, body, headers):
-        return 200, json.dumps({"items": [{"index": {"status": 201}}] * body.count(b"_id")}).encode()
+        items = [{"index": {"status": 201}}] * body.count(b"_id")
+        return 200, json.dumps({"items": items}).encode()
 
     series = SeriesServer("http://series.invalid", "db", post=post)
     search = SearchServer("http://search.invalid", post=post)
@@ -127,13 +134,17 @@ def test_records_from_all_partitions_become_results_on_the_broker(spark, tmp_pat
         (2, "unrelated", 0, 0, "1 2 99999"),
     )
     exchange_topics(spark, broker, str(tmp_path / "jobs"), Pace(more_to_come=True))
-    produce((3, "transactions", 0, 0, "1970-01-01T00:00:02Z;1;2;4001"), (3, "sensors", 0, 1, "1999,temp,1"))
+    produce(
+        (3, "transactions", 0, 0, "1970-01-01T00:00:02Z;1;2;4001"),
+        (3, "sensors", 0, 1, "1999,temp,1"),
+    )
     exchange_topics(spark, broker, str(tmp_path / "jobs"))
 
     landed = read_feed(spark, str(tmp_path / "jobs/feeds"), "transfer_messages")
     assert [time for _, time in rows_of(landed, "seq", "arrived_at")] == [at(1), at(3)]
     assert text_lines(tmp_path) == ["POTENTIAL MONEY LAUNDERING: 1 -> 2 totalling 11000 now "]
     *alerts, prediction, summed = rows_of(spark.read.parquet(broker.outgoing), "topic", "value")
-    assert [(topic, "totalAmount=10001" in text) for topic, text in alerts] == [("frauds", True)] * 5
+    assert [topic for topic, _ in alerts] == ["frauds"] * 5
+    assert all("totalAmount=10001" in text for _, text in alerts)
     assert prediction[1].endswith("airport='ATL'} predicted to be on-time")
     assert summed == ("summedSensors", "1000,temp,2.5")

@@ -92,7 +92,9 @@ def test_running_aggregates(table, rows):
 
 
 def test_running_continues_from_a_start_across_slices_without_values(spark, table, rows):
-    start = spark.createDataFrame([("heavy", 9.0), (None, 8.0), ("gone", 7.0)], "key string, last double")
+    start = spark.createDataFrame(
+        [("heavy", 9.0), (None, 8.0), ("gone", 7.0)], "key string, last double"
+    )
     late_values = F.when(F.col("seq") >= 1000, F.col("b"))
     result = R.running(table, ["key"], ["seq"], start, last=R.latest(late_values))
     first = {"heavy": 9.0, None: 8.0}
@@ -111,8 +113,10 @@ def test_rolling_quartiles_skip_nulls_per_column(table, rows, size):
         expected = []
         for column in (3, 4):
             frame = present(past, column)[-size:]
-            full = row[column] is not None and len(frame) == size
-            expected += list(np.quantile(frame, [0.25, 0.75], method="weibull")) if full else [None] * 2
+            if row[column] is not None and len(frame) == size:
+                expected += list(np.quantile(frame, [0.25, 0.75], method="weibull"))
+            else:
+                expected += [None, None]
         assert quartiles == pytest.approx(expected)
 
 
@@ -168,11 +172,15 @@ def test_score_of_the_last_value(spark, values, size, last):
     assert scored[-1][1:] == last
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [("1000", "BroadcastHashJoin"), ("9", "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [("1000", "BroadcastHashJoin"), ("9", "SortMergeJoin")]
+)
 def test_lookup_broadcasts_only_what_measures_small(spark, table, rows, limit, strategy):
     names = [("heavy", 1), ("heavy", 2), ("x", 3), (None, 4)]
     with settings(spark, {BROADCAST_SETTING: limit}):
-        joined = lookup_join(table, spark.createDataFrame(names, "key string, n int"), ["key"], "left")
+        joined = lookup_join(
+            table, spark.createDataFrame(names, "key string, n int"), ["key"], "left"
+        )
     matches = {"heavy": [1, 2], "x": [3]}
     assert strategy in physical_plan(joined)
     assert rows_of(joined, "seq", "n") == [

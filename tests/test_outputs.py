@@ -7,9 +7,20 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from eddyline.plans import ads_sql, cities, exports, flights_sql, ingest, sensors, sensors_sql, transfers, transfers_sql
+from eddyline.plans import (
+    ads_sql,
+    cities,
+    exports,
+    flights_sql,
+    ingest,
+    sensors,
+    sensors_sql,
+    transfers,
+    transfers_sql,
+)
 from eddyline.sinks.catalog import CarCatalog
 from eddyline.sinks.models import ModelHistory
+from eddyline.sinks.tables import read_table
 from eddyline.sources import decode_sql
 from eddyline.sources.decode import decode_timed_transfers
 from eddyline.sources.feeds import read_feed
@@ -26,17 +37,23 @@ def test_ingest_quarantines_the_raw_text(spark, tmp_path):
         spark.read.parquet(f"{tmp_path}/out/point_messages/*/status={status}")
         for status in ("accepted", "quarantined")
     )
-    assert rows_of(accepted.selectExpr("unix_millis(ts)", "reading")) == [(5, 1.5), (253402300799999, 0)]
+    assert rows_of(accepted.selectExpr("unix_millis(ts)", "reading")) == [
+        (5, 1.5), (253402300799999, 0)
+    ]
     assert rows_of(quarantined, "raw", "reject_reason") == [("5,temp,NaN", "bad_number")]
 
 
 @pytest.fixture
 def wide_rows(spark, tmp_path):
-    cells = [" 1 ", 'a "b", c', "two\nlines", "cr\rlf\r\n", "back\\", "°", "", None, '"', "#" * 9000]
+    cells = [
+        " 1 ", 'a "b", c', "two\nlines", "cr\rlf\r\n", "back\\", "°", "", None, '"', "#" * 9000
+    ]
     header = ["date", *(f"Sensor-{n}" for n in range(1, 11))]
     rows = [header, ["# no comment", *cells], ["# no comment", *cells], [None] * 11, [""] * 11]
     sites = ["north", "007", "a/b=c %d", ""]
-    numbered = [(10 * s + n, site, *row) for s, site in enumerate(sites) for n, row in enumerate(rows)]
+    numbered = [
+        (10 * s + n, site, *row) for s, site in enumerate(sites) for n, row in enumerate(rows)
+    ]
     return read_feed(spark, add_file(tmp_path, "sensor_rows", numbered), "sensor_rows")
 
 
@@ -48,7 +65,9 @@ def test_site_files_come_back_unchanged(spark, tmp_path, wide_rows):
     write_site_files(wide_rows, str(tmp_path / "csv"))
     first_line = next(tmp_path.glob("csv/site=north/*.csv")).read_text().splitlines()[0]
     assert first_line == "date," + ",".join(f"Sensor-{n}" for n in range(1, 11))
-    assert_same(ingest.scan_site_csv(spark, str(tmp_path / "csv")), empty_as_null(wide_rows, "site"))
+    assert_same(
+        ingest.scan_site_csv(spark, str(tmp_path / "csv")), empty_as_null(wide_rows, "site")
+    )
 
 
 def test_headerless_files_are_each_read_once(spark, tmp_path, wide_rows):
@@ -60,7 +79,8 @@ def test_headerless_files_are_each_read_once(spark, tmp_path, wide_rows):
 
 def test_imported_lines_are_numbered_by_file_name_and_position(spark, tmp_path):
     lines = [f"line {n}" if n % 50 else "" for n in range(900)]
-    for name, part in {"first/b": lines[300:800], "first/a": lines[:300], "next/a": lines[800:]}.items():
+    files = {"first/b": lines[300:800], "first/a": lines[:300], "next/a": lines[800:]}
+    for name, part in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("\n".join(part) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
@@ -87,7 +107,9 @@ def test_exported_transfers_decode_to_the_same_transfers(spark, odd_dir, tmp_pat
 
 
 @pytest.mark.parametrize("feeds", ["data_dir", "odd_dir"])
-def test_exported_points_lose_no_precision_and_replace_earlier_ones(spark, request, tmp_path, feeds):
+def test_exported_points_lose_no_precision_and_replace_earlier_ones(
+    spark, request, tmp_path, feeds
+):
     data_dir = request.getfixturevalue(feeds)
     for _ in range(2):
         result = exports.export_point_lines(spark, data_dir, str(tmp_path))
@@ -100,7 +122,9 @@ def test_exported_points_lose_no_precision_and_replace_earlier_ones(spark, reque
 
 def test_bulk_files_pair_each_action_with_its_document(spark, odd_dir, tmp_path):
     docs = sensors.search_documents(spark, odd_dir, str(tmp_path))
-    members = f"SELECT seq, sensor, epoch_ms(ts) AS epoch_ms, reading, score FROM ({sensors_sql.SENSOR_ANOMALIES})"
+    members = f"""
+        SELECT seq, sensor, epoch_ms(ts) AS epoch_ms, reading, score
+        FROM ({sensors_sql.SENSOR_ANOMALIES})"""
     assert_same(docs.drop("index_name", "doc_id", "document"), sql(odd_dir, members))
 
     lines = list(map(json.loads, text_lines(tmp_path)))
@@ -132,16 +156,20 @@ def test_transfers_of_very_large_alerts_are_stored_apart_and_none_is_lost(spark,
     live = transfers_sql.WINDOWED_LAUNDERING_ALERTS
     small, large = (sql(odd_dir, f"FROM ({live}) WHERE n_transfers {op} 3") for op in ("<=", ">"))
     assert_same(job.alerts.read().where("n_transfers <= 3"), small)
-    assert_same(job.alerts.read().where("n_transfers > 3").drop("alert_text"), large.drop("alert_text"))
+    assert_same(
+        job.alerts.read().where("n_transfers > 3").drop("alert_text"), large.drop("alert_text")
+    )
     apart = job.evidence.read().groupBy(*key).agg(F.sum("amount"), F.count("*"))
     assert rows_of(apart) == rows_of(large, *key, "total", "n_transfers") != []
 
     listed = transfers.laundering_alert_backfill(spark, odd_dir, str(tmp_path), max_listed=3)
-    unlisted = spark.read.parquet(f"{tmp_path}/evidence").drop("commit")
+    unlisted = read_table(spark, f"{tmp_path}/evidence")
     every_transfer = f"""
         SELECT {", ".join(key)}, unnest(transfers, recursive := true)
         FROM ({transfers_sql.LAUNDERING_ALERT_BACKFILL})"""
-    assert_same(listed.select(*key, F.inline("transfers")).union(unlisted), sql(odd_dir, every_transfer))
+    assert_same(
+        listed.select(*key, F.inline("transfers")).union(unlisted), sql(odd_dir, every_transfer)
+    )
 
 
 def test_retention_reports_what_it_removed_and_then_has_nothing_to_do(spark, tmp_path, caplog):
@@ -168,14 +196,16 @@ def test_dashboard_shows_the_span_before_a_given_now(spark, tmp_path):
 def test_catalog_does_not_depend_on_how_days_are_loaded(spark, odd_dir, tmp_path):
     lines = read_feed(spark, odd_dir, "ad_lines")
     for first_day, end_day in [(12, 99), (0, 5), (0, 5), (3, 14)]:
-        days = (F.col("arrived_at") >= at(first_day * 86_400)) & (F.col("arrived_at") < at(end_day * 86_400))
+        start, end = at(first_day * 86_400), at(end_day * 86_400)
+        days = (F.col("arrived_at") >= start) & (F.col("arrived_at") < end)
         CarCatalog(spark, str(tmp_path)).load(lines.where(days))
     catalog = CarCatalog(spark, str(tmp_path)).read().drop("days")
     assert_same(catalog, sql(odd_dir, ads_sql.AD_CATALOG_MERGE))
 
 
 def test_model_history_does_not_depend_on_how_changes_are_published(spark, odd_dir, tmp_path):
-    history, changes = ModelHistory(spark, str(tmp_path)), read_feed(spark, odd_dir, "model_changes")
+    history = ModelHistory(spark, str(tmp_path))
+    changes = read_feed(spark, odd_dir, "model_changes")
     for publication in (changes.where(F.col("arrived_at") > at(60)), changes, changes):
         history.publish(publication)
     assert_same(history.versions(), sql(odd_dir, flights_sql.PUBLISH_MODELS))
@@ -186,6 +216,6 @@ def test_replies_are_routed_to_their_tables(spark, tmp_path, last_causes, status
     chains = [["queue_full"], ["transport", "malformed_document"], last_causes]
     rows = [(seq, seq, at(0), None, causes, "") for seq, causes in enumerate(chains)] * 2
     exports.route_sink_failures(spark, add_file(tmp_path, "index_replies", rows), str(tmp_path))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/resubmissions"), "request_id") == [(0,)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/dead_letters"), "causes") == [(chains[1],)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/run_status"), "status") == [(status,)]
+    assert rows_of(read_table(spark, f"{tmp_path}/resubmissions"), "request_id") == [(0,)]
+    assert rows_of(read_table(spark, f"{tmp_path}/dead_letters"), "causes") == [(chains[1],)]
+    assert rows_of(read_table(spark, f"{tmp_path}/run_status"), "status") == [(status,)]

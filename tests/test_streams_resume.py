@@ -5,8 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from eddyline.cli import JOBS
-from eddyline.plans import cities, events, ingest, points
+from eddyline.plans import events, ingest, points
 from eddyline.streaming.ads import ExpiringAdDedup
 from eddyline.streaming.cities import ExpiringTotals, RunningAlerts
 from eddyline.streaming.job import Pace
@@ -90,11 +89,14 @@ def test_sparks_watermark_drops_what_comes_batches_late_and_survives_a_stop(spar
 
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     data_dir = add_file(tmp_path, "city_messages", [(1, "SF", at(0), "970 477 6000")])
-    job, pace = RunningAlerts(spark, str(tmp_path), threshold=6000), Pace(every=timedelta(seconds=0.1))
+    job = RunningAlerts(spark, str(tmp_path), threshold=6000)
+    pace = Pace(every=timedelta(seconds=0.1))
     query = job.start(job.open_feeds(data_dir, pace), pace)
     try:
         query.processAllAvailable()
-        later = [(2, "NYC", at(1), "0970 477 1"), (3, "NYC", at(1), "x 477 9"), (4, "SF", at(2), "1")]
+        later = [
+            (2, "NYC", at(1), "0970 477 1"), (3, "NYC", at(1), "x 477 9"), (4, "SF", at(2), "1")
+        ]
         add_file(tmp_path, "city_messages", later)
         query.processAllAvailable()
     finally:
@@ -126,17 +128,25 @@ def test_points_wait_for_quiet_controls_no_longer_than_asked(spark, tmp_path):
     add_file(tmp_path, "control_messages", [(1, at(5), "temp 2.0")])
     rows = [(second, at(second), "0,temp,0.5") for second in (0, 5, 10, 100)]
     data_dir = add_file(tmp_path, "point_messages", rows)
-    result = points.stream_amplified_points(spark, data_dir, pace=PAUSE, max_wait=timedelta(seconds=30))
+    result = points.stream_amplified_points(
+        spark, data_dir, pace=PAUSE, max_wait=timedelta(seconds=30)
+    )
     assert rows_of(result, "seq", "amplified") == [(0, 0.0), (5, 1.0), (10, 1.0)]
 
 
 def test_subscribing_from_the_newest_message_skips_only_what_was_there_at_first(spark, tmp_path):
     def landed():
         options = {"topics": ["SF", "NYC", "transactions"], "start": "newest"}
-        return rows_of(ingest.topic_source(spark, data_dir, str(tmp_path / "out"), **options), "payload")
+        return rows_of(
+            ingest.topic_source(spark, data_dir, str(tmp_path / "out"), **options), "payload"
+        )
 
     add_file(tmp_path, "transfer_messages", [(50, at(0), "old")])
     data_dir = add_file(tmp_path, "city_messages", [(1, "SF", at(0), "old")])
     assert landed() == []
-    add_file(tmp_path, "city_messages", [(2, "SF", at(1), "a"), (3, "NYC", at(1), "b"), (4, "Tokyo", at(1), "c")])
+    add_file(
+        tmp_path,
+        "city_messages",
+        [(2, "SF", at(1), "a"), (3, "NYC", at(1), "b"), (4, "Tokyo", at(1), "c")],
+    )
     assert landed() == landed() == [("a",), ("b",)]

@@ -20,7 +20,7 @@ def open_table(spark, tmp_path):
 
 @pytest.fixture
 def row(spark):
-    return lambda key, n: spark.range(n, n + 1, 1, 1).select(F.lit(key).alias("key"), F.col("id").alias("n"))
+    return lambda key, n: spark.sql("SELECT string(?) AS key, ? AS n", [key, n])
 
 
 def test_a_commit_number_is_written_once(open_table, row):
@@ -71,7 +71,9 @@ def test_a_rewrite_loses_no_concurrent_append(open_table, row):
 
 def test_merges_are_compacted_without_changing_the_rows(open_table, row, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
-    sums = MergeTable(open_table(), ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    sums = MergeTable(
+        open_table(), ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    )
     for number, key in enumerate(["a", None, "a", None, "b"]):
         sums.merge(row(key, 10**number), number)
     sums.merge(row("replayed", 1), 1)

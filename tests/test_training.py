@@ -46,7 +46,9 @@ def least_objective(examples, penalty):
 
 
 def auc(labels, scores):
-    wins = np.sign(np.subtract.outer(np.asarray(scores[labels == 1]), np.asarray(scores[labels == 0])))
+    wins = np.sign(
+        np.subtract.outer(np.asarray(scores[labels == 1]), np.asarray(scores[labels == 0]))
+    )
     return (wins.mean() + 1) / 2
 
 
@@ -69,7 +71,9 @@ def test_sample_per_key_draws_from_each_hub(spark, data_dir):
     drawn = flights.sample_per_key(spark, data_dir).toPandas().groupby("origin").line.agg(list)
     assert set(drawn.index) == set(population.index)
     for origin, lines in drawn.items():
-        assert len(set(lines) & population[origin]) == len(lines) == min(500, len(population[origin]))
+        assert len(set(lines) & population[origin]) == len(lines) == min(
+            500, len(population[origin])
+        )
 
 
 @pytest.mark.parametrize("task_examples", [4096, 40])
@@ -166,11 +170,14 @@ def test_pooled_model_ranks_held_out_flights_and_can_be_loaded(spark, data_dir,
     result = training.train_pooled_model(spark, data_dir, str(tmp_path))
     scored = result.toPandas()
     assert sorted(zip(scored.seq, scored.label)) == sorted(zip(test.seq, test.label))
-    assert auc(scored.label, scored.probability) >= auc(test.label, -test.dep_delay.fillna(0)) - 0.03
+    by_delay = auc(test.label, -test.dep_delay.fillna(0))
+    assert auc(scored.label, scored.probability) >= by_delay - 0.03
 
     model = PooledModelFolder(spark, str(tmp_path / "pooled_model")).load()
     rescored = score_pooled(pooled_examples(read_accepted(spark, data_dir, "flight_lines")), model)
-    assert set(rows_of(result, "seq", "probability")) < set(rows_of(rescored.select("seq", "probability")))
+    assert set(rows_of(result, "seq", "probability")) < set(
+        rows_of(rescored.select("seq", "probability"))
+    )
 
 
 def expected_versions(data_dir):
@@ -212,7 +219,9 @@ def test_interrupted_online_predictions_repeat_nothing(spark, odd_dir, tmp_path,
     assert_same(result.drop("probability", "predicted"), expected_versions(odd_dir))
     assert_same(result, training.online_predictions(spark, odd_dir))
 
-    batches = rows_of(sql(odd_dir, flights_sql.BUFFER_UNTIL_COUNT), "airport", "batch_no", "n_flights")
+    batches = rows_of(
+        sql(odd_dir, flights_sql.BUFFER_UNTIL_COUNT), "airport", "batch_no", "n_flights"
+    )
     trained = ModelTable(spark, str(tmp_path / "output/models")).read().where("version > 0")
     assert rows_of(trained, "airport", "version", "n_train") == batches
     published = Topics(spark, str(tmp_path / "output")).read().groupBy("topic").count()
