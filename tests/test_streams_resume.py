@@ -21,7 +21,7 @@ EXACT_STREAMS = [name for name in WITH_SQL if takes(name, "pace") and "watermark
 
 
 @pytest.mark.parametrize("name", EXACT_STREAMS)
-def test_interrupted_run_matches_sql(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_interrupted_run_matches_sql(spark, odd_dir, as_if_large, tmp_path, monkeypatch, name):
     result = run_interrupted(spark, name, tmp_path, monkeypatch)
     assert_same(result, sql(odd_dir, expected_sql(name)))
 
