@@ -1,5 +1,7 @@
 """The few folder operations that PySpark has no call for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,13 @@ class FileSystem:
         """The bytes in and below a folder."""
         return self._files.getContentSummary(self._path(folder)).getLength()
 
+    def file_sizes(self, path: str) -> Iterator[int]:
+        """The sizes of the files at or below ``path``, listed only as far as they are asked for."""
+        if self.exists(path):
+            files = self._files.listFiles(self._path(path), True)
+            while files.hasNext():
+                yield files.next().getLen()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(folder))

@@ -93,18 +93,18 @@ class Slices:
         place = f"CAST({self._place} AS {self._place_type.simpleString()})"
         return self._count_cuts(rows, SLICE, place, "<=")
 
-    def with_last_slice(self, rows: DataFrame, name: str) -> DataFrame:
+    def with_last_slice(self, sliced: DataFrame, name: str) -> DataFrame:
         """Add the number of the last slice of each row's key."""
-        return self._count_cuts(rows, name, self._key_hash, ".key_hash <=")
+        last = self._count_cuts(sliced, name, self._key_hash, ".key_hash <=")
+        # Without keys this would be a constant, and Spark warns of a window over one, however
+        # few its rows are.
+        return last.withColumn(name, F.greatest(name, SLICE))
 
     def copy_to_all(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every slice of its key."""
-        ranged = self._count_cuts(rows, "_first_slice", self._key_hash, ".key_hash <")
-        return (
-            self.with_last_slice(ranged, "_last_slice")
-            .withColumn(SLICE, F.explode(F.sequence("_first_slice", "_last_slice")))
-            .drop("_first_slice", "_last_slice")
-        )
+        first = self._count_cuts(rows, SLICE, self._key_hash, ".key_hash <")
+        ranged = self.with_last_slice(first, "_last")
+        return ranged.withColumn(SLICE, F.explode(F.sequence(SLICE, "_last"))).drop("_last")
 
     def _count_cuts(self, rows: DataFrame, name: str, sought: str, comparison: str) -> DataFrame:
         """Count the cuts that lie before ``sought``, by binary search in generated code.

@@ -126,9 +126,9 @@ def ingest_flights(spark: SparkSession, data_dir: str, output: str | None = None
     return _ingest(spark, data_dir, "flight_lines", output, _if_accepted("layout", *FLIGHT_FIELDS))
 
 
-def scan_site_csv(spark: SparkSession, folder: str) -> DataFrame:
+def scan_site_csv(spark: SparkSession, folder: str, crlf: bool = False) -> DataFrame:
     """Read wide sensor CSV files that have a header line and lie in one folder per site."""
-    return read_site_files(spark, folder)
+    return read_site_files(spark, folder, crlf)
 
 
 def follow_headerless_csv(
@@ -137,13 +137,16 @@ def follow_headerless_csv(
     output: str | None = None,
     checkpoint: str | None = None,
     pace: Pace = WHOLE_INPUT,
+    crlf: bool = False,
 ) -> DataFrame:
     """Land the headerless sensor CSV files that arrive in a folder, each exactly once."""
-    rows = stream_headerless_files(spark, folder, pace.files_per_batch)
+    rows = stream_headerless_files(spark, folder, pace.files_per_batch, crlf)
     return land(rows, output, checkpoint, pace)
 
 
-def import_files(spark: SparkSession, folder: str, data_dir: str, feed: str) -> DataFrame:
+def import_files(
+    spark: SparkSession, folder: str, data_dir: str, feed: str, crlf: bool = False
+) -> DataFrame:
     """Append plain files to a feed, in the order of their names and lines, and return the feed.
 
     ``sensor_rows`` is read from CSV files with a header, in one folder per site. The feeds of ads,
@@ -152,7 +155,7 @@ def import_files(spark: SparkSession, folder: str, data_dir: str, feed: str) ->
     if feed not in ("sensor_rows", *TEXT_COLUMN):
         raise ValueError(f"{feed} has no plain file form")
     if feed == "sensor_rows":
-        rows = read_site_files(spark, folder)
+        rows = read_site_files(spark, folder, crlf)
     else:
         rows = spark.read.text(folder).select(F.col("value").alias(TEXT_COLUMN[feed]))
     table = Table(spark, f"{data_dir}/{feed}.parquet", SCHEMAS[feed])

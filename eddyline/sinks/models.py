@@ -27,7 +27,8 @@ class ModelTable(Table):
 
     def publish_versions(self, models: DataFrame) -> None:
         """Append those of the numbered ``models`` that the table does not have yet."""
-        self.append(models.join(self.read(), ["airport", "version"], "left_anti"))
+        new = models.join(self.read(), ["airport", "version"], "left_anti")
+        self.append_or_compact(new, None, lambda all_versions: all_versions)
 
     def publish_next(self, models: DataFrame) -> None:
         """Append each airport's model as its next version, unless that would change nothing."""

@@ -20,8 +20,12 @@ from eddyline.filesystem import FileSystem
 Transform = Callable[[DataFrame], DataFrame]
 
 COMMIT_NAME = re.compile(r"commit=(\d+)(?:-full(\d+))?")
+
+# Compaction is considered at every so many commits, and done if the table has grown by this share.
+# However small a commit is, opening it costs a reader about as much as reading so many bytes.
 COMPACT_EVERY = 16
 COMPACT_AT_GROWTH = 0.25
+COMMIT_COST_BYTES = 16 * 2**20
 
 
 class Commit(NamedTuple):
@@ -162,7 +166,8 @@ class Table(CommitFolder):
         """
         number = self._last_number + 1 if number is None else number
         live = self.live_commits(number) if number % COMPACT_EVERY == 0 else []
-        if live and self.size(live[1:]) >= COMPACT_AT_GROWTH * self.size(live[:1]):
+        growth = self.size(live[1:]) + COMMIT_COST_BYTES * len(live)
+        if live and growth >= COMPACT_AT_GROWTH * self.size(live[:1]):
             self.replace(compact(self.read_commits(live).union(self._arrange(rows))), number)
         else:
             self.append(rows, number)

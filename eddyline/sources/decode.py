@@ -215,10 +215,10 @@ def decode_flights(lines: DataFrame) -> DataFrame:
     ``line`` comes back without its quotes. The ``*_text`` columns keep fields as they were
     written, which is how features and prediction messages use them.
     """
-    unquoted = F.replace("raw", F.lit('"'))
+    unquoted = """replace(raw, '"')"""
     is_full = F.array_size("_fields") == FULL_LAYOUT
     flights = _parse(
-        _split(lines, "line", ",", F.rtrim(unquoted, F.lit(","))),
+        _split(lines, "line", ",", F.expr(f"trim(TRAILING ',' FROM {unquoted})")),
         layout=F.array_size("_fields"),
         dep_delay=_minutes(F.when(is_full, _field(8))),
         taxi_out=_minutes(F.when(is_full, _field(9))),
@@ -226,7 +226,7 @@ def decode_flights(lines: DataFrame) -> DataFrame:
         distance=number(_field(-1)),
     ).withColumns(
         {
-            "line": unquoted,
+            "line": F.expr(unquoted),
             "month": integer(_field(1)),
             "day_of_week": integer(_field(2)),
             "month_text": _field(1),

@@ -3,6 +3,9 @@
 ``seq`` is a row's place in its feed's order of arrival. It is unique and may have gaps.
 """
 
+import math
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eddyline.filesystem import FileSystem
@@ -29,20 +32,20 @@ SCHEMAS = {
 }
 TYPED_FEEDS = ("feed_events", "model_changes", "index_replies", "airports")
 
-# Spark cuts files into no smaller splits than the first size; a task pays from the second on.
+# The smallest split into which Spark cuts a file, and the least input that is worth a task.
 SPLIT_BYTES = 4 * 2**20
 MIN_PART_BYTES = 200 * 2**10
 
 
 def _keep_cores_busy(rows: DataFrame, feed: str, path: str) -> DataFrame:
     """Deal out a text feed that is too small for Spark to give each core a part to decode."""
-    files = FileSystem(rows.sparkSession, path)
-    if feed in TYPED_FEEDS or not files.exists(path):
+    if feed in TYPED_FEEDS:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = files.size(path)
-    parts = min(cores, size // MIN_PART_BYTES)
-    return rows.repartition(parts, "seq") if parts > 2 * max(1, size / SPLIT_BYTES) else rows
+    sizes = list(islice(FileSystem(rows.sparkSession, path).file_sizes(path), cores))
+    splits = sum(math.ceil(size / SPLIT_BYTES) for size in sizes)
+    parts = min(cores, sum(sizes) // MIN_PART_BYTES)
+    return rows.repartition(parts, "seq") if parts > 2 * splits else rows
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -17,24 +17,27 @@ DIALECT = {
     "emptyValue": "",
 }
 
+# The line end is named, not detected, as detection would also rewrite line breaks inside cells.
+LINE_END = {False: "\n", True: "\r\n"}
 
-def read_site_files(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
+
+def read_site_files(spark: SparkSession, folder: str, crlf: bool = False) -> DataFrame:
     """The files in ``folder/site=<name>``, each without its first line. Empty cells are null."""
     rows = spark.read.options(**DIALECT).csv(
-        folder, schema=f"{WIDE_SENSOR_SCHEMA}, site string", header=True, lineSep=line_end
+        folder, schema=f"{WIDE_SENSOR_SCHEMA}, site string", header=True, lineSep=LINE_END[crlf]
     )
     # Spark reads the folder of a site with an empty name as null.
     return rows.select(F.coalesce("site", F.lit("")).alias("site"), *COLUMNS)
 
 
 def stream_headerless_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, line_end: str = "\n"
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, crlf: bool = False
 ) -> DataFrame:
     """Every line of the files that appear in ``folder``. Empty cells are null."""
     reader = spark.readStream.options(**DIALECT)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(folder, schema=WIDE_SENSOR_SCHEMA, lineSep=line_end)
+    return reader.csv(folder, schema=WIDE_SENSOR_SCHEMA, lineSep=LINE_END[crlf])
 
 
 def write_site_files(rows: DataFrame, folder: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eddyline.functions.parsing import number
 from eddyline.operators.dedup import keep_after_expiry, with_car_key
 from eddyline.operators.running import key_total, running_count
+from eddyline.session import materialize
 from eddyline.sources.decode import AD_COLUMNS, decode_ads
 from eddyline.streaming.job import StreamJob, carrying
 from eddyline.streaming.state import Expiring, Lifetime
@@ -36,7 +37,7 @@ class AdSplitter(StreamJob):
         return self._cars.attach(_ads(stream, *AD_COLUMNS.values()))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ads = self.keep(self._cars.spread(batch))
+        ads = materialize(self._cars.spread(batch))
         self.unique.append(ads.where("seq = first_seq"), batch_id)
         self.duplicates.append(ads.where("seq != first_seq"), batch_id)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.operators.running import running, running_count
+from eddyline.session import materialize
 from eddyline.sinks.topics import FLIGHTS_TO_SCORE, MODELS, SENSORS, TRANSACTIONS
 from eddyline.sources.brokers import Broker
 from eddyline.sources.decode import CITY_TOPICS
@@ -50,7 +51,7 @@ class BrokerIntake(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last_seq = self._last_seq.read(before=batch_id)
         order = ["arrived_at", "topic_no", "partition_no", "offset_no"]
-        numbered = self.keep(running(batch, [], order, last_seq, seq=running_count()))
+        numbered = materialize(running(batch, [], order, last_seq, seq=running_count()))
         highest = numbered.select("seq").union(last_seq).agg(F.max("seq").alias("seq"))
         self._last_seq.replace(highest, batch_id)
 

@@ -11,6 +11,7 @@ from eddyline.operators.pair_totals import PAIR, combine_totals, totals_until_id
 from eddyline.operators.pair_windows import ALERT_THRESHOLD, over_threshold
 from eddyline.operators.running import key_total, running_sum
 from eddyline.operators.volumes import CITY_BUCKET, bucket_volumes
+from eddyline.session import materialize
 from eddyline.sinks.series import city_points, city_series
 from eddyline.sinks.tables import MergeTable, Table
 from eddyline.sources.decode import decode_account_transfers, decode_city_transfers
@@ -100,7 +101,7 @@ class ExpiringTotals(StreamJob):
         open_runs = self.live_runs.read(batch_id, keys_of=batch)
         brought_forward = open_runs.withColumnRenamed("total", "amount")
         transfers = batch.unionByName(brought_forward, allowMissingColumns=True)
-        totals = self.keep(totals_until_idle(transfers, self.idle))
+        totals = materialize(totals_until_idle(transfers, self.idle))
         self.live_runs.remember(totals, batch, batch_id)
         new = totals.where(F.col("feed") == FEED)
         self.totals.append(new.withColumn("alert", F.col("total") > self.threshold), batch_id)

@@ -17,6 +17,7 @@ from eddyline.operators.flights import (
 )
 from eddyline.operators.joins import lookup_join
 from eddyline.operators.logistic import SHORT_TRAINING, Training, fit_by_key
+from eddyline.session import materialize
 from eddyline.sinks.models import ModelTable
 from eddyline.sinks.topics import MODELS, PREDICTIONS, Topics, messages
 from eddyline.sources.decode import also_reject, decode_flights
@@ -114,6 +115,7 @@ class OnlinePredictions(StreamJob):
 
     feeds = (FEED,)
     holds_rows_back = True
+    shared_tables = ("models",)
 
     def __init__(
         self,
@@ -204,7 +206,7 @@ class ChangelogScoring(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         flights, changes = (batch.where(F.col("feed") == feed) for feed in self.feeds)
         scored = score(self._models.join(flights, changes, batch_id))
-        scored = self.keep(scored.drop("features", "weights"))
+        scored = materialize(scored.drop("features", "weights"))
         self.predictions.append(scored, batch_id)
         self.topics.append(_prediction_messages(scored), batch_id)
 

@@ -1,8 +1,7 @@
 """What all streaming jobs share: how they are paced, restarted and brought to an end."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Self
@@ -13,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eddyline.filesystem import FileSystem
 from eddyline.functions.times import interval
 from eddyline.session import cached, output_folder
-from eddyline.sinks.tables import Table
+from eddyline.sinks.tables import CommitFolder, Table
 from eddyline.sources.decode import accepted
 from eddyline.sources.feeds import stream_feed
 
@@ -50,13 +49,16 @@ class Pace:
 WHOLE_INPUT = Pace()
 
 
-def wait_for(*queries: StreamingQuery) -> None:
+def wait_for(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all ``queries`` are done. A failure or an interrupt stops them all cleanly."""
+    started = []
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
+        for query in queries:
+            started.append(query)
+        while sum(not query.awaitTermination(timeout=1) for query in started):
             continue
     finally:
-        for query in queries:
+        for query in started:
             query.stop()
 
 
@@ -67,7 +69,7 @@ def land(
     output = output_folder(stream.sparkSession, output)
     table = f"{output}/landed"
     writer = stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)
-    wait_for(pace.start(writer, checkpoint or f"{output}/checkpoint"))
+    wait_for([pace.start(writer, checkpoint or f"{output}/checkpoint")])
     return stream.sparkSession.read.schema(stream.schema).parquet(table).select(*stream.columns)
 
 
@@ -94,7 +96,10 @@ class StreamJob(ABC):
 
     feeds: Sequence[str] = ()
     output_mode = "append"
+    # Whether results wait for later rows, and so have to be released when the input ends.
     holds_rows_back = False
+    # The tables in the output that other jobs may have written to before.
+    shared_tables: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None):
         self.spark = spark
@@ -104,7 +109,8 @@ class StreamJob(ABC):
         self._progress = f"{self.checkpoint}/query"
         self._ended = f"{self.checkpoint}/ended"
         self._ended_at_once = f"{self._ended}/with-first-batch"
-        self._batch_scope = ExitStack()
+        if self.is_first_run:
+            self._require_unused_output()
         self.quarantine = self.table(
             "quarantine", "feed string, seq bigint, raw string, reject_reason string"
         )
@@ -130,10 +136,6 @@ class StreamJob(ABC):
         """A table in which the job remembers something from batch to batch."""
         return StateTable(self.spark, f"{self.checkpoint}/state/{name}", schema)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache ``rows`` until the present batch is done."""
-        return self._batch_scope.enter_context(cached(rows))
-
     def open_feeds(self, data_dir: str, pace: Pace) -> list[DataFrame]:
         """The job's ``feeds`` in a data folder, as streams."""
         return [
@@ -151,25 +153,26 @@ class StreamJob(ABC):
         if ends and self.is_first_run and pace.files_per_batch is None:
             # The first batch is known to be the last as well, so nothing needs to be held back.
             self._files.make_folder(self._ended_at_once)
-        wait_for(self._start(prepared, pace))
+        wait_for([self._start(prepared, pace)])
         if ends and not self._files.exists(self._ended_at_once):
             self._files.make_folder(self._ended)
             nothing = self.spark.createDataFrame([], prepared.schema).limit(0)
-            with self._batch_scope:
-                self.process(nothing.drop("raw", "reject_reason"), END_OF_INPUT)
+            self.process(nothing.drop("raw", "reject_reason"), END_OF_INPUT)
         return self
 
     def run(self, data_dir: str, pace: Pace = WHOLE_INPUT) -> Self:
         """Run the job on the feeds in a data folder."""
         return self.run_on(self.open_feeds(data_dir, pace), pace)
 
+    def _require_unused_output(self) -> None:
+        """A new checkpoint counts batches from 0, which a used table would take for replays."""
+        for name in FileSystem(self.spark, self.output).names_in(self.output):
+            table = CommitFolder(self.spark, f"{self.output}/{name}")
+            if name not in self.shared_tables and table.commits():
+                raise ValueError(f"{table.path} belongs to another job or another checkpoint")
+
     def _start(self, prepared: DataFrame, pace: Pace) -> StreamingQuery:
-        # A new checkpoint counts batches from 0, which a used output would take for replays.
-        output_files, claim = FileSystem(self.spark, self.output), f"{self.output}/_streamed"
-        if self.is_first_run and output_files.exists(claim):
-            raise ValueError(f"{self.output} was written under another checkpoint")
         self._files.make_folder(self._progress)
-        output_files.make_folder(claim)
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         return pace.start(writer, self._progress)
 
@@ -178,8 +181,7 @@ class StreamJob(ABC):
             batch_id = END_OF_INPUT
         elif self._files.exists(self._ended):
             raise RuntimeError("new rows came after the end of the input; see Pace.more_to_come")
-        with self._batch_scope:
-            rows = self.keep(batch)
+        with cached(batch) as rows:
             if self.output_mode != "append":
                 # Spark's own state advances only if the batch is read, even when it is a replay.
                 rows.count()
@@ -198,4 +200,4 @@ def run_together(pace: Pace, *jobs: tuple[StreamJob, Sequence[DataFrame]]) -> No
         for job, streams in jobs:
             job.run_on(streams, pace)
     else:
-        wait_for(*(job.start(streams, pace) for job, streams in jobs))
+        wait_for(job.start(streams, pace) for job, streams in jobs)

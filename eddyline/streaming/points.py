@@ -11,6 +11,7 @@ from eddyline.operators.anomaly import score_series
 from eddyline.operators.dedup import keep_last
 from eddyline.operators.lateness import with_windows_missed
 from eddyline.operators.points import KEY_WINDOW, amplify, combine_sums, tumbling_sums
+from eddyline.session import materialize
 from eddyline.sinks.series import (
     AMPLIFIED_SENSORS,
     SENSORS,
@@ -74,7 +75,7 @@ class SensorRollup(StreamJob):
         counted = with_windows_missed(batch, "ts", self.size, self.size, self.delay)
         closes_at = shift("window_start", self.size + self.delay)
         partial_sums = tumbling_sums(counted.where("windows_missed = 0"), self.size)
-        partial_sums = self.keep(partial_sums.where(closes_at > time_literal(before)))
+        partial_sums = materialize(partial_sums.where(closes_at > time_literal(before)))
         is_closed = closes_at <= time_literal(after)
         closed = combine_sums(release(self._open_sums, partial_sums, is_closed, batch_id))
         sums = self.sums.append_and_read(_sum_points(closed), batch_id)
@@ -183,7 +184,7 @@ class OrderedPointAnomalies(StreamJob):
         return carrying(decode_points(stream), FEED, *POINT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ordered = self.keep(self._reorderer.in_order(batch, batch_id))
+        ordered = materialize(self._reorderer.in_order(batch, batch_id))
         history = self._frames.advance(ordered, batch_id)
         self.scores.append(score_series(ordered, ["emit_no"], self.frame_size, history), batch_id)
 

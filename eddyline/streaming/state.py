@@ -17,6 +17,7 @@ from eddyline.operators.frames import last_values
 from eddyline.operators.joins import asof_join
 from eddyline.operators.lateness import drop_late, with_newest_time
 from eddyline.operators.running import Running, latest, running, running_count
+from eddyline.session import materialize
 from eddyline.sinks.tables import MergeTable, Table
 from eddyline.sources.decode import accepted
 from eddyline.streaming.job import END_OF_INPUT, StreamJob
@@ -115,7 +116,7 @@ class Reorderer:
     """Holds rows back until the watermark reaches them, and numbers them per key by time."""
 
     def __init__(self, job: StreamJob, schema: str, key: str, time: str, delay: timedelta):
-        self._job, self._key, self._time, self._delay = job, key, time, delay
+        self._key, self._time, self._delay = key, time, delay
         self._clock = Clock(job)
         self._waiting = job.state("waiting", schema)
         self._emitted = counters(job.state, "emit_no", key)
@@ -126,7 +127,7 @@ class Reorderer:
         before, after = self._clock.advance(batch, time, batch_id)
         on_time = drop_late(with_newest_time(batch, time, time_literal(before)), time, self._delay)
         is_due = F.col(time) <= shift(time_literal(after), -self._delay)
-        due = release(self._waiting, self._job.keep(on_time), is_due, batch_id)
+        due = release(self._waiting, materialize(on_time), is_due, batch_id)
         emitted = self._emitted.read(before=batch_id, keys_of=due)
         self._emitted.merge(due.selectExpr(key, "1L AS emit_no"), batch_id)
         return running(due, [key], [time, "seq"], emitted, emit_no=running_count())

@@ -3,12 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from eddyline.operators.joins import BROADCAST_SETTING
-from eddyline.operators.slices import MIN_ROWS_SETTING
 from eddyline.session import build_session
 from eddyline.sources.feeds import SCHEMAS
 from tests.odd_feeds import OddFeeds
-from tests.support import add_file, settings
+from tests.support import AS_IF_LARGE, add_file, settings
 
 
 @pytest.fixture(scope="session")
@@ -39,8 +37,7 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: cut even small keys, and broadcast no lookup table."""
-    with settings(spark, {MIN_ROWS_SETTING: "16", BROADCAST_SETTING: "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,7 +1,9 @@
 """Running a streaming job on the odd feeds in several batches, with a crash in between."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
+import pytest
 from pyspark.errors import StreamingQueryException
 
 from eddyline.cli import JOBS
@@ -16,35 +18,45 @@ CUTS = (0, 0.3, 0.7, 1)
 UNEVEN_CUTS = {"control_messages": (0, 0.45, 0.5, 1), "model_changes": (0, 0.45, 0.5, 1)}
 
 
-def add_part(folder: Path, part: int, *complete_feeds: str) -> str:
+def add_part(folder: Path, part: int, *complete_feeds: str) -> None:
     """Add one of the three parts of the odd feeds. ``complete_feeds`` lie all in the first."""
     for feed in SCHEMAS:
         rows = list(getattr(OddFeeds(), feed)())
         cuts = (0, 1, 1, 1) if feed in complete_feeds else UNEVEN_CUTS.get(feed, CUTS)
         low, high = (int(len(rows) * cut) for cut in cuts[part : part + 2])
         add_file(folder, feed, reversed(rows[low:high]))
-    return str(folder)
 
 
-def run_interrupted(spark, name: str, tmp_path: Path, monkeypatch, *complete_feeds: str):
-    """Run a job in three batches. It dies after writing the second, which Spark then replays."""
-    job, output = JOBS[name], str(tmp_path / "output")
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 1)
-    monkeypatch.setattr(tables, "COMPACT_AT_GROWTH", 0)
-    on_batch = StreamJob._on_batch
+@contextmanager
+def crashing_once():
+    """Have every job die after first writing its second batch, and compact at every commit."""
+    on_batch, crashed = StreamJob._on_batch, set()
 
-    def die_after_second_batch(self, batch, batch_id):
-        on_batch(self, batch, batch_id)
-        if batch_id == 1:
+    def on_batch_then_crash(job, batch, batch_id):
+        on_batch(job, batch, batch_id)
+        if batch_id == 1 and job.output not in crashed:
+            crashed.add(job.output)
             raise RuntimeError("lost on purpose")
 
-    for part in (0, 1):
-        data_dir = add_part(tmp_path / "data", part, *complete_feeds)
-    with monkeypatch.context() as patch:
-        patch.setattr(StreamJob, "_on_batch", die_after_second_batch)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "COMPACT_EVERY", 1)
+        patch.setattr(StreamJob, "_on_batch", on_batch_then_crash)
+        yield
+
+
+def run_interrupted(spark, name: str, folder: Path, *complete_feeds: str):
+    """Run a job on two files, pause it, and run it on a third. After a crash it is restarted."""
+
+    def run(pace: Pace):
         try:
-            job(spark, data_dir, output=output, pace=Pace(files_per_batch=1, more_to_come=True))
+            return JOBS[name](spark, str(folder / "data"), output=str(folder / "output"), pace=pace)
         except StreamingQueryException as error:
-            assert "lost on purpose" in str(error)
-    add_part(tmp_path / "data", 2, *complete_feeds)
-    return job(spark, data_dir, output=output, pace=Pace(files_per_batch=1))
+            if "lost on purpose" not in str(error):
+                raise
+            return run(pace)
+
+    for part in (0, 1):
+        add_part(folder / "data", part, *complete_feeds)
+    run(Pace(files_per_batch=1, more_to_come=True))
+    add_part(folder / "data", 2, *complete_feeds)
+    return run(Pace(files_per_batch=1))

@@ -2,6 +2,10 @@
 
 import importlib.util
 import inspect
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
+from pyspark.sql import DataFrame
 
 from eddyline.cli import JOBS
 
@@ -20,3 +24,16 @@ def takes(name: str, parameter: str) -> bool:
 
 
 WITH_SQL = [name for name in JOBS if expected_sql(name)]
+
+
+def run_side_by_side(request, test: Callable, run: Callable[[str], DataFrame]) -> dict[str, Future]:
+    """The result of ``run`` for each job name with which ``test`` is about to be called.
+
+    On small inputs a job mostly waits for the scheduler, so running several at once saves time.
+    """
+    items = (item for item in request.session.items if item.function is test)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {
+            name: pool.submit(lambda job: run(job).toArrow(), name)
+            for name in (item.callspec.params["name"] for item in items)
+        }

@@ -13,10 +13,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from eddyline.operators.joins import BROADCAST_SETTING
+from eddyline.operators.slices import MIN_ROWS_SETTING
 from eddyline.sources.feeds import SCHEMAS
 
 START = datetime(2025, 3, 9, tzinfo=UTC)
 
+# Settings that take the paths meant for large data: cut even small keys, and broadcast no lookup.
+AS_IF_LARGE = {MIN_ROWS_SETTING: "16", BROADCAST_SETTING: "-1"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -72,6 +77,10 @@ def sql(data_dir: str, query: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def _table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
@@ -90,8 +99,7 @@ def _sort_key(value):
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The sorted rows of a result as tuples, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    table = table.select(columns) if columns else table
+    table = _table(result).select(columns) if columns else _table(result)
     return sorted(map(_plain, table.to_pylist()), key=_sort_key)
 
 
@@ -112,10 +120,9 @@ def _kind(data_type: pa.DataType):
     return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same column names, types and rows. Doubles may differ by the order of summation."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _table(actual), _table(expected)
     assert _kind(pa.struct(actual.schema)) == _kind(pa.struct(expected.schema))
     exact_first = sorted(actual.schema.names, key=lambda name: actual[name].type == pa.float64())
     got, wanted = rows_of(actual, *exact_first), rows_of(expected, *exact_first)

@@ -3,19 +3,49 @@
 import pytest
 
 from eddyline.cli import JOBS
-from tests.jobs import WITH_SQL, expected_sql
-from tests.support import assert_same, sql
+from eddyline.sources.feeds import SCHEMAS
+from tests.jobs import WITH_SQL, expected_sql, run_side_by_side
+from tests.support import AS_IF_LARGE, add_file, assert_same, settings, sql
+
+
+@pytest.fixture(scope="module")
+def on_stored_feeds(request, spark, data_dir):
+    return run_side_by_side(request, test_on_stored_feeds, lambda name: JOBS[name](spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def on_odd_feeds(request, spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        return run_side_by_side(request, test_on_odd_feeds, lambda name: JOBS[name](spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for feed in SCHEMAS:
+        add_file(folder, feed, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(request, spark, empty_dir):
+    return run_side_by_side(request, test_on_no_rows, lambda name: JOBS[name](spark, empty_dir))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_stored_feeds(spark, data_dir, name):
+def test_on_stored_feeds(on_stored_feeds, data_dir, name):
     expected = sql(data_dir, expected_sql(name))
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, data_dir), expected)
+    assert_same(on_stored_feeds[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_feeds_with_heavy_keys_cut(spark, odd_dir, as_if_large, name):
+def test_on_odd_feeds(on_odd_feeds, odd_dir, name):
     expected = sql(odd_dir, expected_sql(name))
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, odd_dir), expected)
+    assert_same(on_odd_feeds[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_no_rows(on_no_rows, empty_dir, name):
+    assert_same(on_no_rows[name].result(), sql(empty_dir, expected_sql(name)))

@@ -70,6 +70,13 @@ def test_site_files_come_back_unchanged(spark, tmp_path, wide_rows):
     )
 
 
+def test_files_with_crlf_line_ends(spark, tmp_path):
+    (tmp_path / "site=a").mkdir()
+    (tmp_path / "site=a/export.csv").write_bytes(b"header\r\nd,1,2,3,4,5,6,7,8,9,10\r\n")
+    rows = ingest.scan_site_csv(spark, str(tmp_path), crlf=True)
+    assert rows_of(rows) == [("a", "d", *map(str, range(1, 11)))]
+
+
 def test_headerless_files_are_each_read_once(spark, tmp_path, wide_rows):
     for part in ("seq < 20", "seq >= 20"):
         write_headerless_files(wide_rows.where(part), str(tmp_path / "csv"))

@@ -10,9 +10,9 @@ from eddyline.streaming.ads import ExpiringAdDedup
 from eddyline.streaming.cities import ExpiringTotals, RunningAlerts
 from eddyline.streaming.job import Pace
 from eddyline.streaming.transfers import WindowedAlerts
-from tests.interruptions import run_interrupted
-from tests.jobs import WITH_SQL, expected_sql, takes
-from tests.support import add_file, assert_same, at, rows_of, sql, text_lines
+from tests.interruptions import crashing_once, run_interrupted
+from tests.jobs import WITH_SQL, expected_sql, run_side_by_side, takes
+from tests.support import AS_IF_LARGE, add_file, assert_same, at, rows_of, settings, sql, text_lines
 
 PAUSE = Pace(files_per_batch=1, more_to_come=True)
 
@@ -20,10 +20,18 @@ PAUSE = Pace(files_per_batch=1, more_to_come=True)
 EXACT_STREAMS = [name for name in WITH_SQL if takes(name, "pace") and "watermarked" not in name]
 
 
+@pytest.fixture(scope="module")
+def interrupted(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("interrupted")
+    with settings(spark, AS_IF_LARGE), crashing_once():
+        return run_side_by_side(
+            request, test_interrupted_run, lambda name: run_interrupted(spark, name, folder / name)
+        )
+
+
 @pytest.mark.parametrize("name", EXACT_STREAMS)
-def test_interrupted_run_matches_sql(spark, odd_dir, as_if_large, tmp_path, monkeypatch, name):
-    result = run_interrupted(spark, name, tmp_path, monkeypatch)
-    assert_same(result, sql(odd_dir, expected_sql(name)))
+def test_interrupted_run(interrupted, odd_dir, name):
+    assert_same(interrupted[name].result(), sql(odd_dir, expected_sql(name)))
 
 
 def add_events(folder, first_seq, *seconds):

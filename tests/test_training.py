@@ -16,7 +16,7 @@ from eddyline.plans import flights, flights_sql, training
 from eddyline.sinks.models import ModelTable, PooledModelFolder
 from eddyline.sinks.topics import Topics
 from eddyline.sources.decode import read_accepted
-from tests.interruptions import run_interrupted
+from tests.interruptions import crashing_once, run_interrupted
 from tests.support import assert_same, rows_of, sql
 
 
@@ -214,8 +214,9 @@ def test_online_predictions_use_the_version_in_force(spark, data_dir, tmp_path):
     assert objective(flown, weights, 0.01) <= 1.01 * least_objective(flown, 0.01)
 
 
-def test_interrupted_online_predictions_repeat_nothing(spark, odd_dir, tmp_path, monkeypatch):
-    result = run_interrupted(spark, "online_predictions", tmp_path, monkeypatch, "model_changes")
+def test_interrupted_online_predictions_repeat_nothing(spark, odd_dir, tmp_path):
+    with crashing_once():
+        result = run_interrupted(spark, "online_predictions", tmp_path, "model_changes")
     assert_same(result.drop("probability", "predicted"), expected_versions(odd_dir))
     assert_same(result, training.online_predictions(spark, odd_dir))
 
@@ -226,3 +227,12 @@ def test_interrupted_online_predictions_repeat_nothing(spark, odd_dir, tmp_path,
     assert rows_of(trained, "airport", "version", "n_train") == batches
     published = Topics(spark, str(tmp_path / "output")).read().groupBy("topic").count()
     assert rows_of(published, "count") == [(len(batches),), (result.count(),)]
+
+
+def test_online_predictions_continue_from_bootstrapped_models(spark, odd_dir, tmp_path):
+    training.bootstrap_models(spark, odd_dir, model_table=str(tmp_path))
+    result = training.online_predictions(spark, odd_dir, model_table=str(tmp_path))
+    n_batches = len(frame(odd_dir, flights_sql.BUFFER_UNTIL_COUNT).query("airport == 'ATL'"))
+    versions = ModelTable(spark, str(tmp_path)).read().where("airport = 'ATL' AND version > 0")
+    assert rows_of(versions, "version") == [(n,) for n in range(1, n_batches + 2)]
+    assert rows_of(result.where("airport = 'ATL'"), "version")[0] == (1,)
