@@ -13,6 +13,10 @@ import pyarrow as pa
 DAMPING = 1e-9
 LASSO_SWEEPS = 30
 
+# A longer feature vector is scaled down to this, or its square could overflow. At such a length
+# all that matters is on which side of the boundary it lies, and scaling does not change that.
+MAX_FEATURE = 1e8
+
 
 def _sweep(weights: np.ndarray, curvature: np.ndarray, pull: np.ndarray, shrink: np.ndarray):
     """Lower ``w'Cw / 2 - pull'w + shrink'|w|``, starting from ``weights``.
@@ -114,6 +118,7 @@ def fit_groups(
         sizes = batch["examples"].value_lengths().to_numpy()
         labels = examples.field("label").to_numpy()
         features = np.ascontiguousarray(_matrix(examples.field("features")).T)
+        features = features / np.maximum(1.0, np.abs(features).max(axis=0) / MAX_FEATURE)
         best, trial = np.zeros((2, len(batch), len(features)))
         objective = np.full(len(batch), np.inf)
         passes, done = np.zeros(len(batch), np.int32), np.zeros(len(batch), bool)

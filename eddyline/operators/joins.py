@@ -39,6 +39,8 @@ def lookup_join(
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides")
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)

@@ -70,8 +70,12 @@ def _moments(examples: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
         *(f"residual * features[{i}]" for i in range(width)),
         *(f"curvature * features[{i}] * features[{j}]" for i, j in pairs),
     ]
+    length = "greatest(array_max(features), -array_min(features))"
+    scaled = ", ".join(f"features[{i}] / excess" for i in range(width))
     return (
-        examples.withColumn("z", margin("trial", width))
+        examples.withColumn("excess", F.expr(f"greatest({length} / {newton.MAX_FEATURE}D, 1D)"))
+        .withColumn("features", F.expr(f"array({scaled})"))
+        .withColumn("z", margin("trial", width))
         .selectExpr("*", "exp(-abs(z)) AS tail")
         .selectExpr(
             "*",

@@ -36,7 +36,7 @@ def uniform_draw(*columns: Column | str) -> Column:
 class Slices:
     """The cuts of one DataFrame, by ``keys`` and then by ``order``.
 
-    ``order`` lists numbers or timestamps, and ends in a column that is unique within a key. A
+    ``order`` lists numbers, dates or times, and ends in a column that is unique within a key. A
     key's slices have consecutive numbers that rise with the order. Rows with a null order fall in
     their key's first slice. Without keys, all rows count as one key.
     """
@@ -74,7 +74,7 @@ class Slices:
             size = sample.count()
             if size <= SAMPLES_PER_SLICE:
                 return []
-            drawn = sample.where(F.col("u") < share * limit / size).select("place.*").collect()
+            drawn = sample.where(uniform_draw("place") < limit / size).select("place.*").collect()
         return [tuple(place) for place in drawn if None not in place]
 
     @property
@@ -115,7 +115,8 @@ class Slices:
         rows = rows.selectExpr("*", f"{sought} AS _sought", f"0 AS {name}")
         for level in reversed(range(max(1, len(self._cuts).bit_length()))):
             probed = self._cuts[2**level - 1 :: 2 ** (level + 1)]
-            text = json.dumps([dict(zip(self._place_type.names, cut)) for cut in probed])
+            places = [dict(zip(self._place_type.names, cut)) for cut in probed]
+            text = json.dumps(places, default=str)
             passed = f"get(from_json('{text}', '{cuts_type}'), {name}) {comparison} _sought"
             rows = rows.withColumn(name, F.expr(f"2 * {name} + if({passed}, 1, 0)"))
         return rows.drop("_sought")

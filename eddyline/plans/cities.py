@@ -13,7 +13,7 @@ from eddyline.operators.pair_totals import PAIR
 from eddyline.operators.pair_windows import ALERT_THRESHOLD
 from eddyline.operators.volumes import BUCKET, CITY_BUCKET
 from eddyline.session import materialize
-from eddyline.sinks.series import CITY_POINT, SeriesTable
+from eddyline.sinks.series import CITY_POINT
 from eddyline.sources.decode import accepted, decode_account_transfers, read_accepted
 from eddyline.sources.feeds import read_feed
 from eddyline.streaming.cities import (
@@ -37,11 +37,6 @@ def _volumes(spark: SparkSession, data_dir: str, bucket: timedelta) -> DataFrame
     return volumes.bucket_volumes(transfers, bucket).drop("n_transfers")
 
 
-def _stored_series(spark: SparkSession, data_dir: str, output: str | None) -> SeriesTable:
-    """The time-series table in ``output``, after adding the files that it has not seen yet."""
-    return CitySeriesIngest(spark, output).run(data_dir).series
-
-
 def valid_city_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers fit for analysis: those between two different, numbered accounts."""
     transfers = pair_totals.drop_self_transfers(_account_transfers(spark, data_dir))
@@ -121,12 +116,16 @@ def city_series_retention(
 ) -> DataFrame:
     """Bring the time-series table up to date, then remove the points past their retention.
 
-    ``now`` defaults to the time of the newest point.
+    ``now`` defaults to the time of the newest point. Each run adds the number of points that it
+    removed to the table ``retention_runs``.
     """
-    series = _stored_series(spark, data_dir, output)
+    ingest = CitySeriesIngest(spark, output).run(data_dir)
+    series = ingest.series
     now_us = series.newest_us() if now is None else epoch_micros(now)
     n_removed = 0 if now_us is None else series.expire(now_us - micros(retention))
     log.info("removed %d expired points from %s", n_removed, series.path)
+    run = spark.range(1).withColumns({"as_of": time_literal(now_us), "n_removed": F.lit(n_removed)})
+    ingest.table("retention_runs", "as_of timestamp, n_removed bigint").append(run)
     return series.read().select(*CITY_POINT)
 
 
@@ -143,10 +142,10 @@ def city_dashboard(
     Every city has a row for every bucket, with the stepped line's value, its height in the stack
     and the legend's figures. ``now`` defaults to the time of the newest point.
     """
-    series = _stored_series(spark, data_dir, output)
+    series = CitySeriesIngest(spark, output).run(data_dir).series
     now_us = series.newest_us() if now is None else epoch_micros(now)
     start_us, end_us = (0, -1) if now_us is None else (now_us - micros(span), now_us)
-    recent = series.since(series.read(), start_us).where(F.col("ts") <= time_literal(end_us))
+    recent = series.between(series.read(), start_us, end_us)
     buckets = volumes.bucket_volumes(recent.withColumnRenamed("measurement", "city"), bucket)
     return volumes.chart(buckets, start_us, end_us, bucket)
 

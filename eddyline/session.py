@@ -27,12 +27,19 @@ SETTINGS = {
 }
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     app_name: str = "eddyline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. The jobs are also correct on any other session."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named and urlparse(named).path.rstrip("/") not in (in_use or ""):
         context.setCheckpointDir(named)
     elif in_use is None:
-        if not named and context.master.partition("[")[0] != "local":
+        if not named and not _is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="eddyline-"))
     return context.getCheckpointDir()

@@ -12,7 +12,7 @@ from eddyline.functions.render import (
     render,
     series_tags,
 )
-from eddyline.functions.times import DAY, HOUR, SECOND, floor_time, time_literal
+from eddyline.functions.times import DAY, FOREVER, HOUR, SECOND, floor_time, time_literal
 from eddyline.sinks.tables import Table
 
 # The names of the measurements.
@@ -44,11 +44,11 @@ class SeriesTable(Table):
         tags = [name for name in self.schema.names if name == "series_key"]
         return points.sortWithinPartitions(*self.partition_by, *tags)
 
-    def since(self, points: DataFrame, start_us: int) -> DataFrame:
-        """Those of this table's ``points`` that are timed at or after an epoch microsecond."""
-        start = time_literal(start_us)
-        in_periods = F.col("period_start") >= self._period_start(start)
-        return points.where(in_periods & (F.col("ts") >= start))
+    def between(self, points: DataFrame, first_us: int, last_us: int = FOREVER) -> DataFrame:
+        """Those of this table's ``points`` that lie in a closed range of epoch microseconds."""
+        first, last = time_literal(first_us), time_literal(last_us)
+        periods = F.col("period_start").between(self._period_start(first), self._period_start(last))
+        return points.where(periods & F.col("ts").between(first, last))
 
     def newest_us(self) -> int | None:
         """The greatest time, in epoch microseconds. Only the last period's points are read."""
@@ -61,7 +61,7 @@ class SeriesTable(Table):
         """Remove the points timed before an epoch microsecond, and return how many they were."""
         n_expired = self.read().where(F.col("ts") < time_literal(before_us)).count()
         if n_expired:
-            self.rewrite(lambda points: self.since(points, before_us))
+            self.rewrite(lambda points: self.between(points, before_us))
             self.vacuum()
         return n_expired
 

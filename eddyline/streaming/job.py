@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they are paced, restarted and brought to an end."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -49,8 +50,20 @@ class Pace:
 WHOLE_INPUT = Pace()
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    last_batch = (query.lastProgress or {}).get("batchId")
+    while query.isActive and query.status["isTriggerActive"]:
+        if (query.lastProgress or {}).get("batchId") != last_batch:
+            break
+        time.sleep(0.02)
+    query.stop()
+
+
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all ``queries`` are done. A failure or an interrupt stops them all cleanly."""
+    """Wait until all ``queries`` are done.
+
+    If one fails or the wait is interrupted, each finishes its present batch and then stops.
+    """
     started = []
     try:
         for query in queries:
@@ -59,7 +72,7 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             continue
     finally:
         for query in started:
-            query.stop()
+            _stop_between_batches(query)
 
 
 def land(

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddyline.functions.times import micros, shift, time_literal
+from eddyline.functions.times import FOREVER, NEVER, micros, shift, time_literal
 from eddyline.operators.dedup import keep_last
 from eddyline.operators.frames import last_values
 from eddyline.operators.joins import asof_join
@@ -22,9 +22,6 @@ from eddyline.sinks.tables import MergeTable, Table
 from eddyline.sources.decode import accepted
 from eddyline.streaming.job import END_OF_INPUT, StreamJob
 
-# Epoch microseconds before the year 1 and after the year 9999.
-NEVER, FOREVER = -(10**17), 3 * 10**17
-
 
 class Lifetime:
     """Aggregates over everything a key has ever had, kept in Spark's state store.

@@ -2,7 +2,7 @@
 
 These need no ``seq``, and keep only the sums of open windows, in Spark's state store. In return the
 watermark moves once per micro-batch, so whether a straggler counts depends on where batches end,
-and the last windows stay open until newer rows come.
+and the last windows stay open until newer rows come. It starts at 1970, so older rows are late.
 """
 
 from datetime import timedelta

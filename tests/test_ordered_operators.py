@@ -1,6 +1,7 @@
 """Running aggregates, frames and joins against plain Python, with heavy keys cut into slices."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 from random import Random
 
 import numpy as np
@@ -11,6 +12,7 @@ from eddyline.operators import running as R
 from eddyline.operators.anomaly import score_series
 from eddyline.operators.frames import count_windows, last_values, rolling_quartiles
 from eddyline.operators.joins import BROADCAST_SETTING, asof_join, lookup_join
+from eddyline.operators.lateness import with_windows_missed
 from eddyline.operators.quartiles import exact_quartiles
 from eddyline.operators.slices import MIN_ROWS_SETTING, SLICE, Slices
 from tests.support import physical_plan, rows_of, settings
@@ -188,6 +190,21 @@ def test_lookup_broadcasts_only_what_measures_small(spark, table, rows, limit, s
     ]
 
 
+@pytest.mark.parametrize(("size", "slide", "delay"), [(10, 2, 0), (4, 4, 3), (9, 3, 7)])
+def test_windows_missed(spark, as_if_large, size, slide, delay):
+    random = Random(3)
+    seconds = [seq // 2 - 100 + random.choice([0, 0, 0, 1, 5, -1, -4, -9]) for seq in range(600)]
+    events = spark.createDataFrame(list(enumerate(seconds)), "seq bigint, second bigint")
+    spans = (timedelta(seconds=span) for span in (size, slide, delay))
+    result = with_windows_missed(
+        events.withColumn("ts", F.timestamp_seconds("second")), "ts", *spans
+    )
+    for seq, second, missed in rows_of(result, "seq", "second", "windows_missed"):
+        ends = [end for end in range(second + 1, second + size + 1) if end % slide == 0]
+        assert missed == sum(any(t >= end + delay for t in seconds[:seq]) for end in ends)
+    assert result.count() == len(seconds)
+
+
 def test_asof_join_takes_the_last_change_even_if_it_sets_null(spark, table, rows):
     changes = [("heavy", 250, 2, 1), ("heavy", 250, 1, 2), ("heavy", 400, 0, None), ("x", 0, 9, 3)]
     changed = spark.createDataFrame(changes, "key string, time bigint, seq bigint, gain int")

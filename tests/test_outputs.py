@@ -1,7 +1,6 @@
 """What the jobs leave on disk, and what running them again does to it."""
 
 import json
-import logging
 from datetime import timedelta
 
 import pytest
@@ -179,15 +178,15 @@ def test_transfers_of_very_large_alerts_are_stored_apart_and_none_is_lost(spark,
     )
 
 
-def test_retention_reports_what_it_removed_and_then_has_nothing_to_do(spark, tmp_path, caplog):
+def test_retention_reports_what_it_removed_and_then_has_nothing_to_do(spark, tmp_path):
     rows = [(second, "SF", at(second + 0.5), "1 2 3") for second in (0, 3999, 4000, 4100)]
     data_dir = add_file(tmp_path, "city_messages", rows)
     options = {"output": str(tmp_path / "out"), "now": at(4600), "retention": timedelta(minutes=10)}
-    with caplog.at_level(logging.INFO, "eddyline"):
-        for _ in range(2):
-            kept = cities.city_series_retention(spark, data_dir, **options)
-            assert rows_of(kept, "seq") == [(4000,), (4100,)]
-    assert [record.args[0] for record in caplog.records] == [2, 0]
+    for _ in range(2):
+        kept = cities.city_series_retention(spark, data_dir, **options)
+        assert rows_of(kept, "seq") == [(4000,), (4100,)]
+    runs = read_table(spark, f"{tmp_path}/out/retention_runs")
+    assert rows_of(runs) == [(at(4600), 0), (at(4600), 2)]
 
 
 def test_dashboard_shows_the_span_before_a_given_now(spark, tmp_path):

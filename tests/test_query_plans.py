@@ -61,5 +61,5 @@ def test_a_sample_is_narrowed_down_before_the_shuffle(spark, data_dir):
 
 def test_a_time_range_skips_the_periods_before_it(spark, odd_dir):
     series = CitySeriesIngest(spark, None).run(odd_dir).series
-    plan = physical_plan(series.since(series.read(), epoch_micros(at(7200))))
+    plan = physical_plan(series.between(series.read(), epoch_micros(at(7200))))
     assert re.search(r"PartitionFilters: .*period_start#\d+L >= ", plan)

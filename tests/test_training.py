@@ -92,6 +92,7 @@ def test_fit_converges_on_odd_groups(spark, monkeypatch, task_examples):
         "equal columns": (features[:, [0, 0, 2, 2, 2, 1]], noisy),
         "all zero": (features * 0, noisy),
         "outliers": (outliers, noisy),
+        "absurd value": (np.vstack([features, [1, 0, 1e300, 0, 0, 0]]), [*noisy, 1]),
         "contrary outliers": (outliers, np.concatenate([[0, 1, 0], noisy[3:]])),
     }
     rows = [
