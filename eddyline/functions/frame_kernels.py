@@ -13,6 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 WANTED = "_wanted"
 QUARTILES = {"q1": 0.25, "q3": 0.75}
+MAX_FRAMED_VALUES = 2**20
 
 
 def _quantile(sorted_frames: np.ndarray, p: float) -> np.ndarray:
@@ -28,12 +29,20 @@ def _numpy(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that a column's frames take a bounded amount of memory."""
+    step = max(1, MAX_FRAMED_VALUES // size)
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            yield batch.slice(start, step)
+
+
 def add_quartiles(
     batches: Iterator[pa.RecordBatch], columns: Sequence[str], size: int
 ) -> Iterator[pa.RecordBatch]:
     """Swap each ``<column>_position`` for the quartiles of its last ``size`` non-null values."""
     recent = dict.fromkeys(columns, np.zeros(size, np.float32))
-    for batch in batches:
+    for batch in _pieces(batches, size):
         wanted = _numpy(batch[WANTED])
         for column in columns:
             present = _numpy(batch[column].is_valid())
@@ -55,7 +64,7 @@ def add_frames(
 ) -> Iterator[pa.RecordBatch]:
     """Append each ``<column>_frame``: its last ``size`` values, nulls included."""
     recent = dict.fromkeys(columns, ())
-    for batch in batches:
+    for batch in _pieces(batches, size):
         wanted = np.flatnonzero(_numpy(batch[WANTED]))
         result = batch.take(wanted)
         lengths = np.minimum(_numpy(result["position"]), size)

@@ -13,7 +13,7 @@ from eddyline.operators.batching import MIN_FLIGHTS, TICK
 from eddyline.operators.flights import HUBS, WIDTH
 from eddyline.operators.joins import lookup_join
 from eddyline.operators.sampling import SAMPLE_SIZE, TRAIN_SHARE
-from eddyline.session import output_folder
+from eddyline.session import materialize, output_folder
 from eddyline.sinks.models import ModelHistory
 from eddyline.sinks.tables import store
 from eddyline.sinks.topics import FLIGHTS_TO_SCORE, FLIGHTS_TO_TRAIN
@@ -171,7 +171,7 @@ def stream_model_scoring(
 
 def accuracy_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of correct predictions under each version of each airport's model."""
-    versions = flights.with_versions(_changes(spark, data_dir))
+    versions = materialize(flights.with_versions(_changes(spark, data_dir)))
     served = flights.score_as_served(_feed(spark, data_dir), versions, "version")
     return evaluation.accuracy(served, ["airport", "version"])
 

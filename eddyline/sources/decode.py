@@ -55,7 +55,11 @@ FLIGHT_FIELDS = (
 FULL_LAYOUT, SHORT_LAYOUT = 11, 9
 
 LAST_EPOCH_MS = 253402300799999
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -190,19 +194,18 @@ def decode_ads(lines: DataFrame) -> DataFrame:
     """One JSON object per line, as 18 text columns.
 
     ``from_json`` ignores whatever follows the first value. So the line is parsed as the first
-    element of an array that ends in a marker, which is only reached if nothing else follows.
+    element of a list that ends in a marker, which is only reached if nothing else follows.
     """
     marker = F.xxhash64("raw").cast("string")
-    wrapped = F.concat(F.lit("["), "raw", F.lit(',{"_marker":"'), marker, F.lit('"}]'))
+    wrapped = F.concat(F.lit('{"list":['), "raw", F.lit(',{"_marker":"'), marker, F.lit('"}]}'))
     members = ", ".join(f"{name} string" for name in (*AD_COLUMNS, "_marker"))
+    parsed = F.from_json(wrapped, f"list array<struct<{members}>>, corrupt string", STRICT_JSON)
     ads = _parse(
-        lines.withColumnRenamed("line", "raw").withColumn(
-            "_json", F.from_json(wrapped, f"array<struct<{members}>>", STRICT_JSON)
-        ),
-        _ad=F.get("_json", 0),
-        _alone=F.get("_json", 1)["_marker"] == marker,
+        lines.withColumnRenamed("line", "raw").withColumn("_json", parsed),
+        _ad=F.get("_json.list", 0),
+        _whole=F.isnull("_json.corrupt") & (F.get("_json.list", 1)["_marker"] == marker),
     ).withColumns({column: F.col(f"_ad.{member}") for member, column in AD_COLUMNS.items()})
-    return _judge(ads, bad_json="_ad IS NULL OR _alone IS NOT TRUE")
+    return _judge(ads, bad_json="_ad IS NULL OR _whole IS NOT TRUE")
 
 
 def _minutes(text: Column) -> Column:
