@@ -45,7 +45,7 @@ def _keep_cores_busy(rows: DataFrame, feed: str, path: str) -> DataFrame:
     sizes = list(islice(FileSystem(rows.sparkSession, path).file_sizes(path), cores))
     splits = sum(math.ceil(size / SPLIT_BYTES) for size in sizes)
     parts = min(cores, sum(sizes) // MIN_PART_BYTES)
-    return rows.repartition(parts, "seq") if parts > 2 * splits else rows
+    return rows.repartitionByRange(parts, "seq") if parts > 2 * splits else rows
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

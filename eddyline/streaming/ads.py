@@ -9,6 +9,7 @@ from eddyline.functions.parsing import number
 from eddyline.operators.dedup import keep_after_expiry, with_car_key
 from eddyline.operators.running import key_total, running_count
 from eddyline.session import materialize
+from eddyline.sinks.fan_out import fan_out
 from eddyline.sources.decode import AD_COLUMNS, decode_ads
 from eddyline.streaming.job import StreamJob, carrying
 from eddyline.streaming.state import Expiring, Lifetime
@@ -38,8 +39,11 @@ class AdSplitter(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ads = materialize(self._cars.spread(batch))
-        self.unique.append(ads.where("seq = first_seq"), batch_id)
-        self.duplicates.append(ads.where("seq != first_seq"), batch_id)
+        fan_out(
+            self.spark,
+            lambda: self.unique.append(ads.where("seq = first_seq"), batch_id),
+            lambda: self.duplicates.append(ads.where("seq != first_seq"), batch_id),
+        )
 
     def report(self) -> DataFrame:
         """One row of counts and means. It is taken from the outputs, so it always matches them."""

@@ -1,12 +1,13 @@
 """The two bridges between a message broker and the folders that all other jobs work on."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.operators.running import running, running_count
 from eddyline.session import materialize
+from eddyline.sinks.fan_out import fan_out
 from eddyline.sinks.topics import FLIGHTS_TO_SCORE, MODELS, SENSORS, TRANSACTIONS
 from eddyline.sources.brokers import Broker
 from eddyline.sources.decode import CITY_TOPICS
@@ -59,8 +60,11 @@ class BrokerIntake(StreamJob):
         weights = F.from_json("payload", "weights array<double>")["weights"]
         weights = F.when(F.isnotnull("payload"), F.coalesce(weights, F.array()))
         rows = numbered.withColumns({"line": F.col("payload"), "weights": weights})
-        for feed, table in self.landed.items():
-            table.append(rows.where(F.col("topic").isin(*TOPICS_OF_FEED[feed])), batch_id)
+        writes = (
+            partial(self.landed[feed].append, rows.where(F.col("topic").isin(*topics)), batch_id)
+            for feed, topics in TOPICS_OF_FEED.items()
+        )
+        fan_out(self.spark, *writes)
 
 
 class BrokerRelay(StreamJob):

@@ -18,6 +18,7 @@ from eddyline.operators.flights import (
 from eddyline.operators.joins import lookup_join
 from eddyline.operators.logistic import SHORT_TRAINING, Training, fit_by_key
 from eddyline.session import materialize
+from eddyline.sinks.fan_out import fan_out
 from eddyline.sinks.models import ModelTable
 from eddyline.sinks.topics import MODELS, PREDICTIONS, Topics, messages
 from eddyline.sources.decode import also_reject, decode_flights
@@ -164,10 +165,14 @@ class OnlinePredictions(StreamJob):
         scored = score(lookup_join(new, needed, MODEL_KEY)).withColumn(
             "predicted", predicted_class(F.col("probability") > 0.5)
         )
-        self.predictions.append(scored, batch_id)
         model_json = F.to_json(F.struct("version", "weights"))
         model_messages = messages(trained, MODELS, F.col("airport"), model_json)
-        self.topics.append(_prediction_messages(scored).union(model_messages), batch_id)
+        published = _prediction_messages(scored).union(model_messages)
+        fan_out(
+            self.spark,
+            lambda: self.predictions.append(scored, batch_id),
+            lambda: self.topics.append(published, batch_id),
+        )
 
 
 class ChangelogScoring(StreamJob):
@@ -207,8 +212,11 @@ class ChangelogScoring(StreamJob):
         flights, changes = (batch.where(F.col("feed") == feed) for feed in self.feeds)
         scored = score(self._models.join(flights, changes, batch_id))
         scored = materialize(scored.drop("features", "weights"))
-        self.predictions.append(scored, batch_id)
-        self.topics.append(_prediction_messages(scored), batch_id)
+        fan_out(
+            self.spark,
+            lambda: self.predictions.append(scored, batch_id),
+            lambda: self.topics.append(_prediction_messages(scored), batch_id),
+        )
 
 
 class CurrentModels(StreamJob):

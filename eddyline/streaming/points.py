@@ -12,6 +12,7 @@ from eddyline.operators.dedup import keep_last
 from eddyline.operators.lateness import with_windows_missed
 from eddyline.operators.points import KEY_WINDOW, amplify, combine_sums, tumbling_sums
 from eddyline.session import materialize
+from eddyline.sinks.fan_out import fan_out
 from eddyline.sinks.series import (
     AMPLIFIED_SENSORS,
     SENSORS,
@@ -69,8 +70,13 @@ class SensorRollup(StreamJob):
         return carrying(decode_points(stream), FEED, *POINT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.points.append(batch.withColumn("measurement", F.lit(SENSORS)), batch_id)
+        fan_out(
+            self.spark,
+            lambda: self.points.append(batch.withColumn("measurement", F.lit(SENSORS)), batch_id),
+            lambda: self._write_closed_windows(batch, batch_id),
+        )
 
+    def _write_closed_windows(self, batch: DataFrame, batch_id: int) -> None:
         before, after = self._clock.advance(batch, "ts", batch_id)
         counted = with_windows_missed(batch, "ts", self.size, self.size, self.delay)
         closes_at = shift("window_start", self.size + self.delay)

@@ -2,12 +2,14 @@
 
 from configparser import ConfigParser
 from dataclasses import dataclass, fields
+from functools import partial
 from pathlib import Path
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eddyline.operators.anomaly import FRAME_SIZE, drop_unscored, score_sensor_rows
+from eddyline.sinks.fan_out import fan_out
 from eddyline.sinks.search import SENSOR_INDEX, bulk_entries, bulk_files, document_id, documents
 from eddyline.sinks.series import score_line, score_points, score_series_table
 from eddyline.sinks.servers import SearchServer, Sender, SeriesServer
@@ -91,23 +93,26 @@ class SensorAnomalies(StreamJob):
         history = self._frames.advance(batch, batch_id)
         scored = score_sensor_rows(batch, self.settings.frame_size, history)
         scored = self.scores.append_and_read(scored, batch_id)
-        self.processed.merge(scored.selectExpr("sensor", "1L AS n_processed"), batch_id)
+        counted = scored.selectExpr("sensor", "1L AS n_processed")
+        writes = [partial(self.processed.merge, counted, batch_id)]
         if self.settings.series_enabled:
-            self._write_points(score_points(drop_unscored(scored)), batch_id)
+            writes.append(partial(self._write_points, scored, batch_id))
         if self.settings.search_enabled:
-            self._write_documents(documents(scored, self.settings.search_index), batch_id)
+            writes.append(partial(self._write_documents, scored, batch_id))
+        fan_out(self.spark, *writes)
         if self.settings.print_enabled:
             scored.show(truncate=False)
 
-    def _write_points(self, points: DataFrame, batch_id: int) -> None:
+    def _write_points(self, scored: DataFrame, batch_id: int) -> None:
+        points = score_points(drop_unscored(scored))
         if self.series_courier:
             entries = points.withColumns({"entry_id": document_id(), "line": score_line()})
             self.series_courier.deliver(entries, batch_id)
         else:
             self.series.append(points, batch_id)
 
-    def _write_documents(self, docs: DataFrame, batch_id: int) -> None:
-        entries = bulk_entries(docs)
+    def _write_documents(self, scored: DataFrame, batch_id: int) -> None:
+        entries = bulk_entries(documents(scored, self.settings.search_index))
         if self.search_courier:
             self.search_courier.deliver(entries.withColumnRenamed("doc_id", "entry_id"), batch_id)
         else:

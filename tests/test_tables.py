@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eddyline.session import shared_folder
 from eddyline.sinks import tables
+from eddyline.sinks.fan_out import fan_out
 from eddyline.sinks.tables import Commit, MergeTable, Table
 from tests.support import rows_of
 
@@ -82,6 +83,12 @@ def test_merges_are_compacted_without_changing_the_rows(open_table, row, monkeyp
     assert rows_of(sums.read(keys_of=row(None, 0))) == [(None, 1010)]
 
 
+def test_fan_out_finishes_the_other_writes_before_it_fails(spark, open_table, row):
+    with pytest.raises(ZeroDivisionError):
+        fan_out(spark, lambda: 1 / 0, lambda: open_table().append(row("a", 1)))
+    assert rows_of(open_table().read()) == [("a", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
