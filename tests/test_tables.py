@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from eddyline.session import shared_folder
+from eddyline.session import materialize, shared_folder
 from eddyline.sinks import tables
 from eddyline.sinks.fan_out import fan_out
 from eddyline.sinks.tables import Commit, MergeTable, Table
@@ -89,6 +89,14 @@ def test_fan_out_finishes_the_other_writes_before_it_fails(spark, open_table, ro
     assert rows_of(open_table().read()) == [("a", 1)]
 
 
+def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert materialize(session.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
