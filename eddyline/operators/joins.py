@@ -34,8 +34,8 @@ def lookup_join(
     """Inner or left join of many ``rows`` to a ``table`` that has few rows per key.
 
     A table that measures small is broadcast, so that ``rows`` is not shuffled at all. Otherwise
-    the rows of a heavy key are spread over slices by ``row_id``, and the table's rows for that key
-    are copied to each slice.
+    the rows of a heavy key are spread over slices by a hash of ``row_id``, which may be of any
+    type, and the table's rows for that key are copied to each slice.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
@@ -44,9 +44,10 @@ def lookup_join(
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    slices = Slices(rows, keys, [row_id])
+    rows = rows.withColumn("_spread", F.xxhash64(row_id))
+    slices = Slices(rows, keys, ["_spread"])
     copies = slices.copy_to_all(table).hint("merge")
-    return slices.assign(rows).join(copies, [*keys, SLICE], how).drop(SLICE)
+    return slices.assign(rows).join(copies, [*keys, SLICE], how).drop(SLICE, "_spread")
 
 
 def asof_join(
