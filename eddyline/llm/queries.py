@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from eddyline.llm import bpe, warc
 from eddyline.llm.decontamination import find_contamination
+from eddyline.llm.languages import fit_languages, identify_languages
 from eddyline.llm.licenses import scan_licenses
 from eddyline.llm.minhash import Similarity
 from eddyline.llm.near_duplicates import find_near_duplicates
+from eddyline.llm.secret_examples import example_findings
+from eddyline.llm.secret_patterns import RULES
+from eddyline.llm.secret_scan import fit_secrets, scan_secrets
 from eddyline.llm.tables import read_table
 from eddyline.llm.token_counts import UnigramCounter, count_tokens
+from eddyline.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
+from eddyline.llm.training import in_fold
 from eddyline.llm.vector_search import top_k
 from eddyline.llm.vocabularies import vocabulary_path
 from eddyline.session import output_folder
@@ -77,6 +83,25 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(read_table(spark, data_dir, "documents"), counter)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where its secrets are: those that the rules find, and all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    found = scan_secrets(docs, fit_secrets(example_findings(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licenses that it names and those whose notice it holds.
 
@@ -107,3 +132,18 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group under links of 80% common four-word shingles."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its predicted language. A quarter is ``held_out`` from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity. The labels of a fifth are ``held_out`` from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
