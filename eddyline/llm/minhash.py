@@ -23,7 +23,7 @@ class Similarity:
     """Texts are linked if their sets of ``shingle_words``-word shingles overlap by ``percent``.
 
     The overlap is Jaccard's. No pair below it is ever linked. A pair exactly at it is missed with
-    about ``miss_probability``, half of which is spent on banding and half on pruning; for more
+    at most ``miss_probability``, half of which is spent on banding and half on pruning; for more
     similar pairs the chance falls steeply. Signatures are compared ``batch`` values at a time.
     """
 
@@ -52,7 +52,8 @@ class Similarity:
         """Each batch's start and end, and the matches up to there below which a pair is pruned."""
         length = math.prod(self.banding)
         starts = range(0, length, self.batch)
-        risk = self.miss_probability / 2 / len(starts)
+        # The last factor makes the posterior's risk a bound for a pair exactly at the threshold.
+        risk = self.miss_probability / 2 / len(starts) * (1 - self.percent / 100)
         ends = [min(start + self.batch, length) for start in starts]
         least = [int(np.sum(posterior_tails(end, self.percent / 100) < risk)) for end in ends]
         return list(zip(starts, ends, least))

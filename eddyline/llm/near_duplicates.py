@@ -24,13 +24,23 @@ from eddyline.llm.tasks import over_texts, whole_text
 # A text weighs its bytes and TEXT_OVERHEAD, so a chunk has about 2,000 texts at most.
 CHUNK_BYTES = 2**21
 TEXT_OVERHEAD = 2**10
+LINKABLE = "digest IS NOT NULL AND doc_id IS NOT NULL"
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """For each set that a row with an id has, the first such row."""
     first = F.min(F.struct(F.col("doc_id").alias("node"), "row_key", "weight", "n_shingles", "signature"))
-    linkable = sketches.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    return linkable.groupBy("digest").agg(first.alias("first")).select("digest", "first.*")
+    firsts = sketches.where(LINKABLE).groupBy("digest").agg(first.alias("first"))
+    return firsts.select("digest", "first.*")
+
+
+def _links_by_id(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links from each id that stands for several sets to the nodes of those."""
+    linkable = sketches.where(LINKABLE).select("doc_id", "digest")
+    differ = F.min(F.xxhash64("digest")) < F.max(F.xxhash64("digest"))
+    reused = linkable.groupBy("doc_id").agg(differ.alias("differ")).where("differ")
+    linked = linkable.join(reused, "doc_id").join(sets, "digest")
+    return linked.selectExpr("doc_id AS node", "node AS other")
 
 
 def _bucket_members(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -121,7 +131,12 @@ def _with_component(nodes: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _stars(
-    docs: DataFrame, sets: DataFrame, similarity: Similarity, chunk_bytes: int, store: Store
+    docs: DataFrame,
+    sets: DataFrame,
+    given_links: DataFrame,
+    similarity: Similarity,
+    chunk_bytes: int,
+    store: Store,
 ) -> DataFrame:
     """Each ``node`` that is connected to a smaller one, with the smallest as ``other``."""
     members = _bucket_members(sets, similarity, store)
@@ -136,7 +151,7 @@ def _stars(
     members = members.join(chunks.select("node", "chunk"), "node")
     seats = _first_seats(members, chunks, similarity.banding[0])
     links = _links(seats.withColumn("component", F.col("node")), texts, similarity)
-    stars = connected_components(links, store)
+    stars = connected_components(links.union(given_links), store)
 
     nodes = _with_component(chunks.select("node", "weight"), stars)
     members = _open_members(members, nodes, store)
@@ -156,7 +171,7 @@ def _components(docs: DataFrame, similarity: Similarity, chunk_bytes: int) -> Da
     with scratch(docs.sparkSession) as store:
         sketches = store(sketched.select("doc_id", "row_key", "weight", "sketch.*"))
         sets = store(_distinct_sets(sketches))
-        stars = _stars(docs, sets, similarity, chunk_bytes, store)
+        stars = _stars(docs, sets, _links_by_id(sketches, sets), similarity, chunk_bytes, store)
         of_digest = _with_component(sets.select("digest", "node"), stars).drop("node")
         # Rows that are linked with nothing join on their own key, so that they spread evenly.
         digest = "coalesce(if(doc_id IS NOT NULL, digest, NULL), binary(concat('row ', row_key)))"
