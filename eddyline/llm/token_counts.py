@@ -54,8 +54,8 @@ class UnigramCounter:
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, 0))
         self._automaton.make_automaton()
-        # Every path passes between two words unless some piece reaches across.
-        self._word_by_word = all(WORD.fullmatch(piece) for piece in scores)
+        # Words can be counted apart unless a piece, or a run of unknowns, reaches across.
+        self._word_by_word = SPACE_MARK in scores and all(map(WORD.fullmatch, scores))
         self._words = Memo(self._viterbi)
 
     @classmethod
