@@ -5,8 +5,8 @@ their vectors. So an insult and the mention of a group can weigh more together t
 
 A text's terms are its words and their first four to eight bytes, which join inflected forms. Spark
 counts them in a bounded sample, and the model keeps those that tell most about the label, together
-with the most common ones, which may matter only in pairs. Scoring reads every whole text and
-shuffles nothing.
+with the most common ones, which may matter only in pairs. A long text is read in overlapping
+passages and scores as its worst one, so length alone makes no text toxic. Scoring shuffles nothing.
 """
 
 import math
@@ -26,6 +26,7 @@ from eddyline.operators.joins import lookup_join
 
 STEM_BYTES = range(4, 9)
 TERM_BITS = 36
+PASSAGE_WORDS, OVERLAP_WORDS = 512, 32
 BATCH_ROWS = 128
 WEIGHT_RATE, FACTOR_RATE = 0.5, 0.05
 # The spread of the prior on the weight of a term that shows no sign of mattering by itself.
@@ -52,23 +53,41 @@ class ToxicityTraining:
     factor_ridge: float = 0.5
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number with each of its distinct terms, sorted."""
-    words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
-    owners, hashes = [words.owners], [words.hashes]
+def _words(texts: pa.Array) -> Words:
+    return Words(pc.utf8_lower(texts), ALPHANUMERIC)
+
+
+def _terms(words: Words, chosen: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each group with each of its distinct terms, sorted, given the group of each chosen word."""
+    starts, lengths = words.starts[chosen], (words.ends - words.starts)[chosen]
+    owners, hashes = [groups], [words.hashes[chosen]]
     for size in STEM_BYTES:
-        long = np.flatnonzero(words.ends - words.starts >= size)
-        owners.append(words.owners[long])
-        hashes.append(~hash_bytes(words.data, words.starts[long], np.full(len(long), size)))
+        long = np.flatnonzero(lengths >= size)
+        owners.append(groups[long])
+        hashes.append(~hash_bytes(words.data, starts[long], np.full(len(long), size)))
     terms = (np.concatenate(hashes) >> (64 - TERM_BITS)).view(np.int64)
     pairs = np.sort(np.concatenate(owners) << TERM_BITS | terms)
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> TERM_BITS, pairs & (2**TERM_BITS - 1)
 
 
-def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`_terms`, with places in ``vocabulary`` instead of terms."""
-    owners, terms = _terms(texts)
+def _text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = _words(texts)
+    return _terms(words, np.arange(len(words.owners)), words.owners)
+
+
+def _passage_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The terms by passage, and the number of each text's first passage and of all passages."""
+    words = _words(texts)
+    firsts = np.append(0, np.cumsum(np.maximum(-(-words.counts // PASSAGE_WORDS), 1)))
+    every = np.arange(len(words.owners))
+    number, place = np.divmod(every - words.first[words.owners], PASSAGE_WORDS)
+    passages, shared = firsts[words.owners] + number, every[(number > 0) & (place < OVERLAP_WORDS)]
+    return *_terms(words, np.append(every, shared), np.append(passages, passages[shared] - 1)), firsts
+
+
+def _known(owners: np.ndarray, terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The owners of the terms in ``vocabulary``, and the places of those terms there."""
     places = pc.index_in(terms, pa.array(vocabulary)).fill_null(-1).to_numpy()
     return owners[places >= 0], places[places >= 0]
 
@@ -83,14 +102,16 @@ class ToxicityModel:
     factors: np.ndarray
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        owners, places = _known_terms(texts, self.terms)
+        passages, terms, firsts = _passage_terms(texts)
+        passages, places = _known(passages, terms, self.terms)
 
-        def per_text(values: np.ndarray) -> np.ndarray:
-            return np.bincount(owners, values[places], len(texts))
+        def summed(values: np.ndarray) -> np.ndarray:
+            return np.bincount(passages, values[places], firsts[-1])
 
-        # The sum over all pairs is half the square of the sum, less the terms paired with themselves.
-        pairs = sum(per_text(factor) ** 2 - per_text(factor**2) for factor in self.factors.T) / 2
-        return pa.array(sigmoid(self.bias + per_text(self.weights) + pairs), pa.float64())
+        # The sum over all pairs is half the square of the sum, less each term paired with itself.
+        margins = self.bias + summed(self.weights - (self.factors**2).sum(axis=1) / 2)
+        margins += sum(summed(factor) ** 2 for factor in self.factors.T) / 2
+        return pa.array(sigmoid(np.maximum.reduceat(margins, firsts[:-1])), pa.float64())
 
     def score(self, text: Column | str = "text") -> Column:
         """From 0 to 1: how likely the text is toxic, were toxic and clean texts equally common."""
@@ -125,10 +146,15 @@ def _vocabulary(
     return chosen.term.to_numpy(np.int64), spreads.to_numpy(np.float32)
 
 
+def _term_lists(texts: pa.Array) -> pa.Array:
+    owners, terms = _text_terms(texts)
+    return lists_of(terms, owners, len(texts))
+
+
 def _presence_bits(vocabulary: np.ndarray) -> Column:
     def kernel(texts: pa.Array) -> pa.Array:
         present = np.zeros((len(texts), len(vocabulary)), bool)
-        present[_known_terms(texts, vocabulary)] = True
+        present[_known(*_text_terms(texts), vocabulary)] = True
         return pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
 
     return over_texts(kernel, "binary")
@@ -194,9 +220,8 @@ def fit_toxicity(
             certain = math.inf if n_toxic else -math.inf
             return ToxicityModel(np.zeros(0, np.int64), certain, np.zeros(0), np.zeros((0, 0)))
 
-        terms = over_texts(lambda texts: lists_of(*_terms(texts)[::-1], len(texts)), "array<bigint>")
         counts = (
-            sample.select("label", terms.alias("terms"))
+            sample.select("label", over_texts(_term_lists, "array<bigint>").alias("terms"))
             .select("label", F.explode("terms").alias("term"))
             .groupBy("term")
             .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
