@@ -22,14 +22,18 @@ InContext = tuple[str, str, str]
 
 
 def _tiles(strings: Sequence[InContext]) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ASCII codes, raised by 128 within the string, and whose string each row shows."""
+    """Rows of ASCII codes, and whose string each shows.
+
+    Within the string they are raised by 128. Around it they are lower-cased, as case tells nothing.
+    """
     rows, lengths, owners = [], [], []
-    for owner, (before, inside, after) in enumerate(strings):
+    for owner, parts in enumerate(strings):
+        before, inside, after = (part.encode("ascii", "replace") for part in parts)
+        before, after = before[-BEFORE:].lower().rjust(BEFORE, b"\0"), after[:AFTER].lower()
         last = max(len(inside) - INSIDE, 0)
         for start in [*range(0, last, INSIDE - FILTER_WIDTH), last]:
             shown = inside[start : start + INSIDE]
-            row = before[-BEFORE:].rjust(BEFORE, "\0") + shown + after[:AFTER]
-            rows.append(row.ljust(BEFORE + INSIDE + AFTER, "\0").encode("ascii", "replace"))
+            rows.append(before + (shown + after).ljust(INSIDE + AFTER, b"\0"))
             lengths.append(len(shown))
             owners.append(owner)
     tiles = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, BEFORE + INSIDE + AFTER).copy()

@@ -37,7 +37,7 @@ class SecretTraining:
     recall: float = 0.98
     max_findings: int = 20_000
     max_bytes: int = 2**23
-    steps: int = 800
+    steps: int = 600
 
 
 @dataclass(frozen=True)
