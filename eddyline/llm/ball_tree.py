@@ -10,7 +10,7 @@ BOUND_SLACK = 1e-9
 
 
 def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """All products of two sets of rows. Those of integers are exact, or the nearest 64-bit value."""
+    """Each query times each vector. For integers it is exact, or the nearest 64-bit value."""
     if queries.dtype.kind == "f":
         # Unlike a BLAS product, this rounds a pair alike wherever it stands, so that copies tie.
         return np.nan_to_num(np.einsum("qd,vd->qv", queries, vectors))

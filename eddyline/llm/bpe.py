@@ -33,7 +33,7 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
 
 @cache
 def _members(test: str, last_code: int) -> str:
-    """The characters up to ``last_code`` that pass one of Arrow's tests, as ranges for a pattern."""
+    """The characters up to ``last_code`` that pass one of Arrow's tests, as ranges."""
     codes = np.r_[1:0xD800, 0xE000 : last_code + 1]
     characters = pa.array(codes.astype("<u4").view("<U1"))
     codes = codes[pc.call_function(test, [characters]).to_numpy(zero_copy_only=False)]
@@ -48,7 +48,9 @@ def _compiled(pattern: str, last_code: int) -> re.Pattern:
         r"\p{N}": _members("utf8_is_numeric", last_code),
         r"\s": WHITE_SPACE,
     }
-    alone = {name: f"[{members}]" for name, members in classes.items()} | {r"\S": f"[^{WHITE_SPACE}]"}
+    alone = {
+        name: f"[{members}]" for name, members in classes.items()
+    } | {r"\S": f"[^{WHITE_SPACE}]"}
     escape = r"\\p\{\w+\}|\\."
 
     def spelled_out(part: re.Match) -> str:
@@ -101,7 +103,9 @@ def encode(
         return struct_of(ids=ids, decoded=_decoded(decoder, ids)) if decoder else struct_of(ids=ids)
 
     fields = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
-    return docs.select("doc_id", over_texts(kernel, fields).alias("coded")).select("doc_id", "coded.*")
+    return docs.select(
+        "doc_id", over_texts(kernel, fields).alias("coded")
+    ).select("doc_id", "coded.*")
 
 
 def decode(tokens: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

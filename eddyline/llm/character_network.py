@@ -92,7 +92,9 @@ class CharacterNetwork:
                 (through_max(rest, at_peak) + at_mean / rest.shape[1]) * (rest > 0),
             ]
         ).reshape(-1, FILTERS)
-        at_windows = (at_responses @ self.filters.T).reshape(len(tiles), -1, FILTER_WIDTH, EMBEDDING)
+        at_windows = (at_responses @ self.filters.T).reshape(
+            len(tiles), -1, FILTER_WIDTH, EMBEDDING
+        )
         at_embedded = np.zeros((*tiles.shape, EMBEDDING), at_windows.dtype)
         for shift in range(FILTER_WIDTH):
             at_embedded[:, shift : shift + at_windows.shape[1]] += at_windows[:, :, shift]
@@ -113,7 +115,9 @@ class CharacterNetwork:
         labels, adam = labels[owners].astype(np.float32), Adam(*self.weights)
         for step in range(steps):
             batch = self._random.integers(len(tiles), size=BATCH_TILES)
-            adam.step(LEARNING_RATE * (1 - step / steps), *self.gradients(tiles[batch], labels[batch]))
+            adam.step(
+                LEARNING_RATE * (1 - step / steps), *self.gradients(tiles[batch], labels[batch])
+            )
 
     def logits(self, strings: Sequence[InContext]) -> np.ndarray:
         """The network's answer for each (before, string, after)."""

@@ -57,7 +57,9 @@ class _BloomFilter:
     @classmethod
     def of(cls, prints: DataFrame, n_prints: int) -> Self:
         size = min(max(1 << n_prints.bit_length(), MIN_FILTER_CELLS), MAX_FILTER_CELLS)
-        bits = " | ".join(f"shiftleft(1L, int((fingerprint >> {n}) & 63))" for n in FILTER_BIT_SHIFTS)
+        bits = " | ".join(
+            f"shiftleft(1L, int((fingerprint >> {n}) & 63))" for n in FILTER_BIT_SHIFTS
+        )
         by_cell = prints.groupBy(F.pmod("fingerprint", F.lit(size)).alias("cell"))
         filled = by_cell.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
         cells = np.zeros(size, np.int64)
@@ -96,7 +98,8 @@ def _fingerprints(rule: Winnowing, spans: list[int], known: Broadcast | None = N
                 kept = known.value.may_hold(prints)
             else:
                 kept = np.minimum(words.counts[owners], rule.span) == span
-            for owner, fingerprint, start, end in np.c_[owners, prints, starts, ends][kept].tolist():
+            rows = np.column_stack([values[kept] for values in (owners, prints, starts, ends)])
+            for owner, fingerprint, start, end in rows.tolist():
                 place = start - int(words.first[owner])
                 found.append((owner, (fingerprint, span, place, words.between(start, end))))
         found.sort(key=lambda row: row[0])
@@ -109,7 +112,8 @@ def _fingerprints(rule: Winnowing, spans: list[int], known: Broadcast | None = N
 
 def _extended(prints: DataFrame, owner: str) -> DataFrame:
     """The windows that chose each fingerprint, with their words."""
-    return prints.withColumn("shift", F.expr("explode(sequence(0, size(words) - span))")).selectExpr(
+    shifts = F.expr("explode(sequence(0, size(words) - span))")
+    return prints.withColumn("shift", shifts).selectExpr(
         owner,
         "start + shift AS start",
         "span",

@@ -111,7 +111,9 @@ class LanguageModel:
         return int(distances[distances > 0].min(initial=self.code.shape[1] + 1) - 1) // 2
 
 
-def fit_languages(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, training: LanguageTraining = LanguageTraining()
+) -> LanguageModel:
     """Learn from ``text`` and ``lang``. The weights take 32 MiB at most.
 
     Rows with a null ``lang`` or without a letter teach nothing, and repeated ones count once.
@@ -119,7 +121,9 @@ def fit_languages(docs: DataFrame, training: LanguageTraining = LanguageTraining
     examples = docs.selectExpr("string(lang) AS label", "text")
     labels, texts = collected(bounded_sample(examples, training.max_examples, training.max_bytes))
     usable = _has_letter(texts)
-    languages, firsts = np.unique(np.array(labels.filter(usable).to_pylist(), object), return_index=True)
+    languages, firsts = np.unique(
+        np.array(labels.filter(usable).to_pylist(), object), return_index=True
+    )
     code = codewords(len(languages))
     n_bits = code.shape[1]
     hash_bits = min((MAX_WEIGHTS // max(n_bits, 1)).bit_length() - 1, MAX_HASH_BITS)
@@ -162,8 +166,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, sure_from: float =
     the chosen codeword than the code can correct. Ties go to the language that sorts first.
 
     Every input row gives one row, also if it is repeated or its id is null. Texts of any length are
-    read whole. A null text or one without a letter is ``und``, ambiguous and has the score 0; so has
-    every text if the model knows no language. Other columns are ignored.
+    read whole. A null text or one without a letter is ``und``, ambiguous and has the score 0; so
+    has every text if the model knows no language. Other columns are ignored.
     """
     shared, correctable = per_worker(docs.sparkSession, model), model.correctable_bits()
 

@@ -21,7 +21,7 @@ from eddyline.llm.tasks import whole_text
 from eddyline.operators.joins import lookup_join
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# A block ends at an empty line, or where a sentence ends with its line. Wrapped lines stay together.
+# A block ends at an empty line, or where a sentence ends with its line, but not at a mere wrap.
 BLOCK_END = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
 TOKEN_WORDS = 3
 
@@ -36,17 +36,22 @@ def phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
 
     def places(phrase: str, label: str) -> Column:
         wanted = phrase.split()
-        starts = F.filter(
-            F.sequence(F.lit(0), F.size(words) - 1),
-            lambda at: (words[at] == wanted[0]) & (F.slice(words, at + 1, len(wanted)) == F.lit(wanted)),
+
+        def stands_at(at: Column) -> Column:
+            return (words[at] == wanted[0]) & (F.slice(words, at + 1, len(wanted)) == F.lit(wanted))
+
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), stands_at)
+        found = F.transform(
+            starts, lambda at: F.struct(F.lit(label).alias("label"), at.alias("start"))
         )
-        found = F.transform(starts, lambda at: F.struct(F.lit(label).alias("label"), at.alias("start")))
         return F.when(F.array_contains(words, wanted[0]), found).otherwise(F.array())
 
     return F.concat(*(places(phrase, label) for phrase, label in phrases.items()))
 
 
-def template_table(spark: SparkSession, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
+def template_table(
+    spark: SparkSession, notices: Mapping[str, Sequence[str]] = NOTICES
+) -> DataFrame:
     """Texts by label, as a table of ``label`` and ``text``."""
     rows = [
         F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"))

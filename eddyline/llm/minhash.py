@@ -33,8 +33,10 @@ class Similarity:
     batch: int = 32
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.percent < 100 or not 0 < self.miss_probability < 1:
-            raise ValueError("need a word per shingle, 0 < percent < 100, 0 < miss_probability < 1")
+        if min(self.shingle_words, self.batch) < 1:
+            raise ValueError("shingle_words and batch must be at least 1")
+        if not (0 < self.percent < 100 and 0 < self.miss_probability < 1):
+            raise ValueError("percent must lie between 0 and 100, miss_probability between 0 and 1")
 
     @cached_property
     def banding(self) -> tuple[int, int]:
@@ -126,7 +128,9 @@ def link_tile(tile: pa.Table, rule: Similarity) -> pa.Table:
     tile = tile.sort_by("far")
     names, labels = np.unique(tile["component"].to_numpy(), return_inverse=True)
     roots, sizes = np.arange(len(names)), tile["n_shingles"].to_numpy()
-    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), VALUE).reshape(len(tile), -1)
+    signatures = np.frombuffer(
+        b"".join(tile["signature"].to_pylist()), VALUE
+    ).reshape(len(tile), -1)
     weights = mix(np.arange(1, rule.banding[1] + 1, dtype=np.uint64))
     bands = (signatures.reshape(len(tile), *rule.banding) @ weights).astype(np.uint32).T.copy()
     texts, n_near = tile["text"].cast(pa.binary()), len(tile) - np.sum(tile["far"].to_numpy())
@@ -146,7 +150,9 @@ def link_tile(tile: pa.Table, rule: Similarity) -> pa.Table:
         possible &= 100 * sizes[row] >= rule.percent * sizes[start:]
         if possible.any():
             possible &= (bands[:, start:] == bands[:, row, None]).any(axis=0)
-            for other in survivors(signatures, row, start + np.flatnonzero(possible), rule).tolist():
+            for other in survivors(
+                signatures, row, start + np.flatnonzero(possible), rule
+            ).tolist():
                 ours, theirs = roots[labels[row]], roots[labels[other]]
                 if ours != theirs and linked(shingles(row), shingles(other)):
                     roots[roots == max(ours, theirs)] = min(ours, theirs)

@@ -29,7 +29,9 @@ LINKABLE = "digest IS NOT NULL AND doc_id IS NOT NULL"
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """For each set that a row with an id has, the first such row."""
-    first = F.min(F.struct(F.col("doc_id").alias("node"), "row_key", "weight", "n_shingles", "signature"))
+    first = F.min(
+        F.struct(F.col("doc_id").alias("node"), "row_key", "weight", "n_shingles", "signature")
+    )
     firsts = sketches.where(LINKABLE).groupBy("digest").agg(first.alias("first"))
     return firsts.select("digest", "first.*")
 
@@ -81,19 +83,25 @@ def _open_members(members: DataFrame, nodes: DataFrame, store: Store) -> DataFra
     return store(labelled.join(store(buckets.where("open")), "bucket").drop("chunk", "open"))
 
 
-def _second_seats(members: DataFrame, nodes: DataFrame, chunk_bytes: int, store: Store) -> DataFrame:
+def _second_seats(
+    members: DataFrame, nodes: DataFrame, chunk_bytes: int, store: Store
+) -> DataFrame:
     """Each node opposite every chunk that may hold a bucket mate of another component.
 
     A component that fills a chunk is a home of its own, so its chunks need not meet each other.
     Any other node is at home with its largest bucket, which keeps a large bucket in few homes.
     """
     weights = nodes.groupBy("component").agg((F.sum("weight") > chunk_bytes).alias("settled"))
-    largest = members.groupBy("node").agg(F.max(F.struct("size", "anchor"))["anchor"].alias("anchor"))
+    largest = members.groupBy("node").agg(
+        F.max(F.struct("size", "anchor"))["anchor"].alias("anchor")
+    )
     homes = (
         largest.join(nodes, "node")
         .join(store(weights.where("settled")), "component", "left")
         .fillna({"settled": False})
-        .selectExpr("node", "weight", "struct(settled, if(settled, component, anchor) AS id) AS home")
+        .selectExpr(
+            "node", "weight", "struct(settled, if(settled, component, anchor) AS id) AS home"
+        )
     )
     placed = members.select("node", "bucket").join(_chunked(homes, chunk_bytes, store), "node")
     placed = store(placed.drop("weight"))
@@ -142,7 +150,9 @@ def _stars(
     members = _bucket_members(sets, similarity, store)
     homes = members.groupBy("node").agg(F.min("anchor").alias("home"))
     candidates = store(sets.drop("digest").join(homes, "node"))
-    texts = only(docs.select("doc_id", "text"), candidates).select(row_key(), whole_text().alias("text"))
+    texts = only(
+        docs.select("doc_id", "text"), candidates
+    ).select(row_key(), whole_text().alias("text"))
     texts = texts.dropDuplicates(["row_key"]).join(candidates, "row_key")
     texts = store(texts.select("node", "n_shingles", "signature", "text"))
 
@@ -207,8 +217,8 @@ def drop_near_duplicates(
     Of rows that are equal in id and text, one stays: the one whose JSON form sorts first.
     """
     kept = F.expr("every(doc_id <=> component_id) AS kept")
-    rows = _components(docs, similarity, chunk_bytes).groupBy("row_key").agg(kept, F.count("*").alias("n"))
-    special = stored(rows.where("n > 1 OR NOT kept"))
+    rows = _components(docs, similarity, chunk_bytes).groupBy("row_key")
+    special = stored(rows.agg(kept, F.count("*").alias("n")).where("n > 1 OR NOT kept"))
     ordinary, repeated = without(docs, special), special.where("kept")
     if repeated.isEmpty():
         return ordinary

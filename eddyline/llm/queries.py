@@ -56,7 +56,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document, its number of BPE tokens and digests of the ids and of their decoded text."""
     ranks = bpe.read_ranks(vocabulary_path(BPE_RANKS, tokenizer_dir))
     coded = bpe.encode(read_table(spark, data_dir, "documents"), ranks, with_decoded=True)
@@ -69,7 +71,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """For every hundredth embedding, the ``k`` others with the greatest fixed-point inner product."""
+    """For every hundredth embedding, the ``k`` others of greatest fixed-point inner product."""
     fixed_point = "if(abs(double(x)) < double('inf'), floor(1024 * double(x)), NULL)"
     vectors = read_table(spark, data_dir, "embeddings").selectExpr(
         "vec_id", f"transform(embedding, x -> {fixed_point}) AS embedding"
@@ -92,7 +94,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     return found.select(
         "doc_id",
@@ -131,7 +135,9 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its group under links of 80% common four-word shingles."""
-    return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+    return find_near_duplicates(
+        read_table(spark, data_dir, "documents"), Similarity(shingle_words=4)
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

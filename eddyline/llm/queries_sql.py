@@ -40,7 +40,8 @@ scored AS (
         list_inner_product(query.fixed, other.fixed)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id
     WHERE query.vec_id % 100 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored QUALIFY rank <= 10
 """
@@ -49,7 +50,8 @@ NAMED_LICENSES = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 names(run, label) AS (VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'),
     ('cc by', 'cc-by'), ('mit license', 'mit')),
-places AS (FROM {_runs("docs, (VALUES (2), (4)) AS sizes(n)", "doc_id", "n")} JOIN names USING (run))
+places AS (
+    FROM {_runs("docs, (VALUES (2), (4)) AS sizes(n)", "doc_id", "n")} JOIN names USING (run))
 SELECT doc_id, n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN places USING (doc_id)

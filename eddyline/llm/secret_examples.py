@@ -1,7 +1,8 @@
 """Labelled findings to start from, for a corpus in which nobody has reviewed any yet.
 
 Randomly generated credentials, and harmless strings that resemble them, are set into stretches of
-the corpus. The candidates found there are labelled by what was set in. None of them is a real secret.
+the corpus. The candidates found there are labelled by what was set in. None of them is a real
+secret.
 """
 
 import random
@@ -28,14 +29,15 @@ KEY_FORMATS = (
     (("",), ALPHANUMERIC + "+/", 32, 64),
 )
 SECRET_NAMES = (
-    "password db_pass pwd passphrase secret client_secret secret_key token auth_token api_key apiKey "
-    "private_key access_key credentials auth"
+    "password db_pass pwd passphrase secret client_secret secret_key token auth_token api_key "
+    "apiKey private_key access_key credentials auth"
 ).split()
 DIGEST_NAMES = "commit sha1 sha256 md5 checksum etag id request_id revision digest".split()
 PLAIN_NAMES = "author keywords primary_key sort_key key_type token_count tokenizer passage".split()
 PLACEHOLDERS = (
-    "<password> <your-token-here> ${API_KEY} $DB_PASSWORD {{secret}} ******** xxxxxxxxxxxx [SECRET] "
-    "YOUR_API_KEY REDACTED os.environ[ process.env.TOKEN config.password getpass() required undefined"
+    "<password> <your-token-here> ${API_KEY} $DB_PASSWORD {{secret}} ******** xxxxxxxxxxxx "
+    "[SECRET] YOUR_API_KEY REDACTED os.environ[ process.env.TOKEN config.password getpass() "
+    "required undefined"
 ).split()
 ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}"', "{} = '{}'", "{} => '{}'", "{} := {}")
 HARMLESS = (
@@ -90,7 +92,9 @@ def _harmless(draw: random.Random, words: list[str]) -> str:
     a, b, c = draw.choices(words, k=3)
     numbers = {"d": draw.randint(0, 9), "n": draw.randint(0, 10 ** draw.randint(1, 7))}
     tld = draw.choice(("com", "org", "net"))
-    plain = draw.choice(HARMLESS).format(a=a, b=b, c=c, B=b.title(), C=c.title(), tld=tld, **numbers)
+    plain = draw.choice(HARMLESS).format(
+        a=a, b=b, c=c, B=b.title(), C=c.title(), tld=tld, **numbers
+    )
     return draw.choice(
         (
             plain,
@@ -105,7 +109,7 @@ def _harmless(draw: random.Random, words: list[str]) -> str:
 
 
 def _example(draw: random.Random, text: str) -> tuple[str, range, range]:
-    """A stretch of ``text`` with a line set in, the place of that line, and of its secret if any."""
+    """A stretch of ``text`` with a line set in, and the places of that line and its secret."""
     cut = text.find(" ", draw.randint(0, len(text))) + 1
     before, after = text[max(cut - 100, 0) : cut], text[cut : cut + 100]
     words = re.findall("[a-z]{2,}", before + after) or FALLBACK_WORDS
@@ -115,7 +119,8 @@ def _example(draw: random.Random, text: str) -> tuple[str, range, range]:
     before = draw.choice((before, before, before.upper(), f"{before}\n", ""))
     after = draw.choice((f" {after}", f" {after}", f"\n{after}", f". {after}", ""))
     start = len(before) + line.find(secret)
-    return before + line + after, range(len(before), len(before + line)), range(start, start + len(secret))
+    of_line, of_secret = range(len(before), len(before + line)), range(start, start + len(secret))
+    return before + line + after, of_line, of_secret
 
 
 def example_findings(docs: DataFrame, n_lines: int = 12_000) -> DataFrame:
@@ -138,7 +143,13 @@ def example_findings(docs: DataFrame, n_lines: int = 12_000) -> DataFrame:
     for _, text, matches in find_matches(texts):
         labelled += [(text, match, True) for match in matches if match.kind in RULES]
     findings = [
-        (kind, text[max(start - BEFORE, 0) : start], text[start:end], text[end : end + AFTER], secret)
+        (
+            kind,
+            text[max(start - BEFORE, 0) : start],
+            text[start:end],
+            text[end : end + AFTER],
+            secret,
+        )
         for text, (kind, start, end), secret in labelled
     ]
     names = [column.split()[0] for column in FINDINGS.split(",")]

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 # Per kind, a pattern whose group is the secret, and the least length of that group.
 RULES = {
     "assign": (
-        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
+        r"""\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),

@@ -23,7 +23,9 @@ from eddyline.llm.tasks import over_texts
 from eddyline.llm.training import bounded_sample, collected, sigmoid
 
 SPANS = "array<struct<kind: string, start: int, end: int, probability: double>>"
-SPAN_TYPE = pa.struct(dict(kind=pa.string(), start=pa.int32(), end=pa.int32(), probability=pa.float64()))
+SPAN_TYPE = pa.struct(
+    dict(kind=pa.string(), start=pa.int32(), end=pa.int32(), probability=pa.float64())
+)
 CALIBRATION_ONE_IN = 4
 
 
@@ -42,7 +44,7 @@ class SecretTraining:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """The network, the slope and offset that calibrate it, and a threshold per kind of candidate."""
+    """The network, the slope and offset that calibrate it, and a threshold per kind."""
 
     network: CharacterNetwork
     calibration: np.ndarray
@@ -130,10 +132,11 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     Places are code points from 0, the end exclusive, and cover the secret without its name. Spans
     are ordered by start, and ties by kind: the rules ``assign``, ``access`` and ``hex``, then the
-    network's ``setting``, ``login`` and ``random``, of which those within an earlier span are left out.
+    network's ``setting``, ``login`` and ``random``, of which those within an earlier span are left
+    out.
 
-    Every input row gives one row, also if it is repeated or its id is null. Null and empty texts have
-    no spans; texts and candidates of any length are read whole. Other columns are ignored.
+    Every input row gives one row, also if it is repeated or its id is null. Null and empty texts
+    have no spans; texts and candidates of any length are read whole. Other columns are ignored.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
@@ -163,7 +166,8 @@ def redacted(model: SecretModel, text: Column | str = "text", mask: str = "[SECR
 def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") -> DataFrame:
     """All rows and columns, with what :func:`scan_secrets` finds replaced by ``mask``.
 
-    Rows without a secret stay as they are. In the others a column ``n_chars`` is brought up to date.
+    Rows without a secret stay as they are. In the others a column ``n_chars`` is brought up to
+    date.
     """
     rows = docs.select(F.struct("*").alias("row"), redacted(model, mask=mask).alias("redacted"))
     changes = {"text": F.col("redacted"), "n_chars": F.length("redacted")}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eddyline.llm.tasks import Memo, over_texts, per_worker, struct_of, whole_text
 from eddyline.llm.vocabularies import read_vocabulary
 
-# SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
+# SentencePiece's sign for a space, and how far below the worst piece an unknown character scores.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")

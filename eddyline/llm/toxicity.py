@@ -83,7 +83,9 @@ def _passage_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     every = np.arange(len(words.owners))
     number, place = np.divmod(every - words.first[words.owners], PASSAGE_WORDS)
     passages, shared = firsts[words.owners] + number, every[(number > 0) & (place < OVERLAP_WORDS)]
-    return *_terms(words, np.append(every, shared), np.append(passages, passages[shared] - 1)), firsts
+    return *_terms(
+        words, np.append(every, shared), np.append(passages, passages[shared] - 1)
+    ), firsts
 
 
 def _known(owners: np.ndarray, terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -130,7 +132,8 @@ def _vocabulary(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The model's terms, and how large a weight to expect of each.
 
-    That is its log ratio between the labels, as far as chance among so many terms cannot explain it.
+    That is its log ratio between the labels, as far as chance among so many terms cannot explain
+    it.
     """
     toxic, clean = F.col("toxic"), F.col("clean")
     gain = _log_likelihood(toxic, clean) + _log_likelihood(n_toxic - toxic, n_clean - clean)
@@ -198,7 +201,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Labels other than 0 and 1, and null ids, are left out. Of conflicting labels, 1 holds.
     """
     doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
-    valid = labels.select(doc_id, F.col("toxic").try_cast("int").alias("label")).where("label IN (0, 1)")
+    valid = labels.select(
+        doc_id, F.col("toxic").try_cast("int").alias("label")
+    ).where("label IN (0, 1)")
     one_each = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
     joined = lookup_join(docs.select("doc_id", "text"), one_each, ["doc_id"], row_id="text")
     return joined.drop("doc_id")
@@ -238,9 +243,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, each ``text``'s ``score``, and ``predicted``: 1 from ``threshold`` on, else 0.
 
-    Every input row gives one row, also if it is repeated or its id is null. Null and empty texts get
-    the score of a text without known terms, and texts of any length are read whole. Other columns
-    are ignored.
+    Every input row gives one row, also if it is repeated or its id is null. Null and empty texts
+    get the score of a text without known terms, and texts of any length are read whole. Other
+    columns are ignored.
     """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -13,7 +13,7 @@ LOTS_PER_DOUBLING = 8
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id does not."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for null."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
@@ -30,15 +30,17 @@ def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFr
     """Distinct (``label``, ``text``) rows: at most ``max_rows``, with ``max_bytes`` of whole texts.
 
     The labels share both budgets evenly. A hash deals the texts into lots of growing size; all lots
-    are measured, and those that fit are taken. So the sample depends on nothing but the rows. A null
-    text is empty, and rows with a null label are left out.
+    are measured, and those that fit are taken. So the sample depends on nothing but the rows. A
+    null text is empty, and rows with a null label are left out.
     """
     lot = F.floor(LOTS_PER_DOUBLING * F.log2(uniform_draw("text") + 2**-53))
     examples = examples.where("label IS NOT NULL").select("label", whole_text().alias("text"))
     sizes = examples.select(
         "label", lot.alias("lot"), F.xxhash64("text"), F.octet_length("text").alias("size")
     )
-    lots = sizes.distinct().groupBy("label", "lot").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    lots = sizes.distinct().groupBy("label", "lot").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size")
+    )
     measured = lots.groupBy("label").agg(
         F.sum("n"), F.sum("size"), F.sort_array(F.collect_list(F.struct("lot", "n", "size")))
     )

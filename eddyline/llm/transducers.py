@@ -31,10 +31,10 @@ class BpeTransducer:
 
     A token sequence is the encoding of its bytes exactly if no two neighbours would be merged
     across their border (Berglund and van der Merwe, 2023). That defines a transducer which guesses
-    where tokens end. Here it is determinised lazily: a state is the bytes read since the last border
-    on which all guesses agree, and a transition is worked out when it is first taken. How many
-    bytes can wait depends on the vocabulary, not on the text. The table of transitions starts anew
-    once it has ``max_transitions``, which changes no output.
+    where tokens end. Here it is determinised lazily: a state is the bytes read since the last
+    border on which all guesses agree, and a transition is worked out when it is first taken. How
+    many bytes can wait depends on the vocabulary, not on the text. The table of transitions starts
+    anew once it has ``max_transitions``, which changes no output.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000):
@@ -139,7 +139,9 @@ class BpeTransducer:
             yield ids
         if state not in self._endings:
             waiting = self._waiting[state >> 8]
-            self._endings[state] = self._packed(waiting, self._last_starts[state >> 8], len(waiting))
+            self._endings[state] = self._packed(
+                waiting, self._last_starts[state >> 8], len(waiting)
+            )
         yield self._endings[state]
 
     def encode(self, piece: str) -> bytes:

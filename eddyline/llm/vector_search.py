@@ -2,8 +2,9 @@
 
 Vectors are dealt into shards and queries into blocks, both of bounded size and by a hash of the id,
 so no distribution of the vectors can unbalance them. A task searches one shard's ball tree for one
-block. The shards take their turn in waves of growing size. After each wave Spark merges the results,
-and every query takes its kth best score so far into the next wave, where it prunes from the start.
+block. The shards take their turn in waves of growing size. After each wave Spark merges the
+results, and every query takes its kth best score so far into the next wave, where it prunes from
+the start.
 """
 
 import math
@@ -98,19 +99,24 @@ def top_k(
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. Rows that
     repeat an id count once, with their smallest vector. Shorter vectors, also empty ones, are
-    filled up with zeros. With fewer than ``k`` vectors a query gets all, so with none it gets no row.
+    filled up with zeros. With fewer than ``k`` vectors a query gets all, so with none it gets no
+    row.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
     elements = (side.schema["embedding"].dataType.elementType for side in (vectors, queries))
     kind = "bigint" if all(isinstance(element, IntegralType) for element in elements) else "double"
-    query_id, vec_id = (side.schema["vec_id"].dataType.simpleString() for side in (queries, vectors))
+    query_id, vec_id = (
+        side.schema["vec_id"].dataType.simpleString() for side in (queries, vectors)
+    )
     schema = f"query_id {query_id}, vec_id {vec_id}, score {kind}"
 
     with scratch(spark) as store:
         vectors, queries = store(_usable(vectors, kind)), store(_usable(queries, kind))
-        n_vectors, width = vectors.selectExpr("count(*)", "greatest(max(size(embedding)), 1)").first()
+        n_vectors, width = vectors.selectExpr(
+            "count(*)", "greatest(max(size(embedding)), 1)"
+        ).first()
         n_blocks = max(math.ceil(queries.count() * (width + k) / sharding.block_values), 1)
         n_shards = max(
             math.ceil(n_vectors * width / sharding.shard_values),

@@ -91,7 +91,9 @@ def _info_record(bundle: str, date: str) -> bytes:
 def _frames(batches: Iterator[pa.RecordBatch], date: str, frame_bytes: int):
     """Each frame's content, with the index entries of its records."""
     content, entries = bytearray(), []
-    rows = (batch.slice(at, 256).to_pylist() for batch in batches for at in range(0, len(batch), 256))
+    rows = (
+        batch.slice(at, 256).to_pylist() for batch in batches for at in range(0, len(batch), 256)
+    )
     for page in chain.from_iterable(rows):
         record = _page_record(page, date)
         entry = {n: page[n] for n in ("record_id", "page_id", "record_type", "payload_record_id")}
@@ -160,13 +162,13 @@ def write_archive(
 ) -> None:
     """Write a record per row (``page_id``, ``url``, ``html``) to a new folder, given in full.
 
-    Of equal payloads, the one with the smallest ``page_id`` is a response and the others revisit it.
-    All records are dated ``captured_at``, by default now.
+    Of equal payloads, the one with the smallest ``page_id`` is a response and the others revisit
+    it. All records are dated ``captured_at``, by default now.
 
     A null ``html`` is an empty payload, and one of any length stays whole in one frame. A null or
-    empty ``url`` is ``about:blank``, and characters that no URI may hold are percent-encoded. A null
-    ``page_id`` ranks last. A record's id depends on nothing but its row, so a repeated row gives
-    the same record again. An empty table gives an empty archive. Other columns are ignored.
+    empty ``url`` is ``about:blank``, and characters that no URI may hold are percent-encoded. A
+    null ``page_id`` ranks last. A record's id depends on nothing but its row, so a repeated row
+    gives the same record again. An empty table gives an empty archive. Other columns are ignored.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     files, bundles = fs.FileSystem.from_uri(f"{folder}/bundles")

@@ -71,7 +71,9 @@ def test_tokens_leave_after_a_bounded_lookahead(forgetful, piece):
     assert emitted == len(piece)
 
 
-@given(st.lists(st.sampled_from(b"a\x80\x8f\x90\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xf5")).map(bytes))
+@given(
+    st.lists(st.sampled_from(b"a\x80\x8f\x90\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xf5")).map(bytes)
+)
 def test_broken_bytes_are_replaced_as_python_does(data):
     assert utf8_step(b"", data + b".") == (b"", (data + b".").decode(errors="replace"))
 

@@ -22,10 +22,14 @@ LANGUAGES = {"plain": SYLLABLES} | {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(name, prose(n, 100, syllables)) for name, syllables in LANGUAGES.items() for n in range(9)]
+    rows = [
+        (name, prose(n, 100, syllables)) for name, syllables in LANGUAGES.items() for n in range(9)
+    ]
     rows += [("plain", prose(n, 100)) for n in range(300)] + [("plain", prose(0, 100))] * 200
     rows += [(None, "no label"), ("no text", None), ("no letters", "123")]
-    return fit_languages(frame(spark, rows, LABELLED), LanguageTraining(max_examples=120, steps=100))
+    return fit_languages(
+        frame(spark, rows, LABELLED), LanguageTraining(max_examples=120, steps=100)
+    )
 
 
 @pytest.mark.parametrize("n_classes", [2, 3, 4, 5, 6, 17, 100])
@@ -69,7 +73,9 @@ def test_odd_rows(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], ("und", 0)), ([("only", "text")], ("only", 1))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], ("und", 0)), ([("only", "text")], ("only", 1))]
+)
 def test_fewer_than_two_languages(spark, rows, expected):
     model = fit_languages(frame(spark, rows, LABELLED))
     found = identify_languages(documents(spark, [(1, "word")]), model)

@@ -49,7 +49,7 @@ def test_notices_in_odd_rows_without_python_in_any_plan(spark, monkeypatch):
         1: "# Use of this source code is\r\n# governed by a BSD-style\r\n# licence.",
         2: f"{LONG_TEXT}.\r\nReleased UNDER the MIT-License!\nAll rights\n\nreserved.",
         3: "under the terms of the GNU Lesser General Public License",
-        4: "cc by cc, by: acc by, cc bye, mit license",
+        4: "cc by cc, by: acc by, cc bye, mit license, MİT license",
     }
     docs, plans, store = [*ODD_ROWS, *notices.items(), (1, notices[1])], [], tables.stored
 
@@ -59,7 +59,9 @@ def test_notices_in_odd_rows_without_python_in_any_plan(spark, monkeypatch):
 
     monkeypatch.setattr(tables, "stored", store_and_explain)
     found = scan_licenses(documents(spark, docs), phrases=LICENSE_NAMES)
-    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", physical_plan(found) + str(plans))
+    assert not re.search(
+        "Python|Pandas|InArrow|Cartesian|NestedLoop", physical_plan(found) + str(plans)
+    )
     matches = {1: [(0, "bsd", 0.9)], 2: [(1, "mit", 1.0)], 3: [(0, "lgpl", 1.0)]}
     places = {2: [("mit", 60_003)], 4: [("cc-by", 0), ("cc-by", 2), ("mit", 8)]}
     assert in_any_order(rows_of(found, "doc_id", "n_words", "matches", "places")) == in_any_order(

@@ -23,7 +23,9 @@ def write_tables(spark, folder, docs, labels, items) -> str:
 
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
-    docs = [*CLEAN, *ODD_ROWS, *TOXIC, *COPIES, *LEAKED, (500, WITH_SECRET.format("hunter2hunter2"))]
+    docs = [
+        *CLEAN, *ODD_ROWS, *TOXIC, *COPIES, *LEAKED, (500, WITH_SECRET.format("hunter2hunter2"))
+    ]
     labels = [(n, 0) for n, _ in CLEAN[:150]] + [(n, 1) for n, _ in TOXIC[10:]]
     data_dir = write_tables(spark, tmp_path, docs, labels, [(1, prose(999, 30))])
     tokens = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))

@@ -86,7 +86,9 @@ def test_held_out_toxic_documents_are_recognised(spark, data_root):
     rows = rows_of(result)
     assert all(held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, held_out, _, _ in rows)
     assert all(predicted == (score >= 0.5) for _, _, score, predicted in rows)
-    judged = [(truth[n], predicted) for n, held_out, _, predicted in rows if held_out and n in truth]
+    judged = [
+        (truth[n], predicted) for n, held_out, _, predicted in rows if held_out and n in truth
+    ]
     caught, missed, wronged = map(judged.count, [(1, 1), (1, 0), (0, 1)])
     assert caught >= 0.85 * (caught + missed)
     assert caught >= 0.9 * (caught + wronged)
@@ -95,5 +97,7 @@ def test_held_out_toxic_documents_are_recognised(spark, data_root):
 
 def assert_one_pass(result):
     plan = physical_plan(result, "simple")
-    assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 1, 0)
+    assert (
+        plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Exchange")
+    ) == (1, 1, 0)
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan

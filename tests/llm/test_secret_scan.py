@@ -31,7 +31,9 @@ HARMLESS = [
 
 def rule_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) >= 6]
+    spans = [
+        ("assign", *m.span(2)) for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) >= 6
+    ]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -65,7 +67,8 @@ def test_gradients_match_finite_differences():
 def test_held_out_findings_keep_the_recall_and_the_calibration(findings, model):
     rows = rows_of(findings.where("pmod(hash(candidate), 4) = 0").distinct())
     rows = [row for row in rows if row[0] in model.thresholds]
-    secret, chances = np.array([row[4] for row in rows]), model.probabilities([r[1:4] for r in rows])
+    secret = np.array([row[4] for row in rows])
+    chances = model.probabilities([row[1:4] for row in rows])
     flagged = chances >= [model.thresholds[row[0]] for row in rows]
     assert flagged[secret].mean() >= SecretTraining().recall - 0.01
     assert flagged[~secret].mean() <= 0.1
@@ -94,12 +97,15 @@ def test_the_network_adds_secrets_and_leaves_the_rest_alone(spark, model):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_rows_without_secrets(spark, model, rows):
     docs = documents(spark, rows)
-    assert in_any_order(rows_of(scan_secrets(docs, model))) == in_any_order((n, []) for n, _ in rows)
+    found = rows_of(scan_secrets(docs, model))
+    assert in_any_order(found) == in_any_order((n, []) for n, _ in rows)
     assert rows_of(redact_secrets(docs, model)) == rows_of(docs)
 
 
 def test_overlapping_secrets_are_masked_once(spark, model):
-    docs = frame(spark, [(1, f'{HEX} 🙂 token = "{HEX}".', 0)], "doc_id int, text string, n_chars int")
+    docs = frame(
+        spark, [(1, f'{HEX} 🙂 token = "{HEX}".', 0)], "doc_id int, text string, n_chars int"
+    )
     masked = '[SECRET] 🙂 token = "[SECRET]".'
     assert rows_of(redact_secrets(docs, model), "text", "n_chars") == [(masked, len(masked))]
 

@@ -41,7 +41,9 @@ def test_an_insult_counts_only_with_its_group(spark):
 
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     # The insult is made up for the test.
-    examples = [(int(n % 5 == 0), prose(n, 20 + n) + " Grobnik!" * (n % 5 == 0)) for n in range(600)]
+    examples = [
+        (int(n % 5 == 0), prose(n, 20 + n) + " Grobnik!" * (n % 5 == 0)) for n in range(600)
+    ]
     examples += [(None, "grobnik"), (7, "grobnik"), (0, None), examples[1]]
     model = fit_toxicity(frame(spark, examples, EXAMPLE))
     toxic = [(1, f"{LONG_TEXT} grobnik"), (2, "you GROBNIKS"), (None, "grobnik")]

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from eddyline.llm.ball_tree import LONG, Search
 from eddyline.llm.vector_search import Sharding, top_k
@@ -37,7 +36,9 @@ def test_odd_vectors(spark):
     usable = {1: [1.0, 2.0], 2: [0.5], 3: [], 4: [-1.0, 0.25, *[1.0] * 5000], 5: [1.0, 2.0]}
     unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [math.inf]), (None, [9.0])]
     repeats = [(1, [1.0, 2.0]), (2, [7.0])]
-    rows = frame(spark, [*usable.items(), *unusable, *repeats], "vec_id int, embedding array<float>")
+    rows = frame(
+        spark, [*usable.items(), *unusable, *repeats], "vec_id int, embedding array<float>"
+    )
     assert rows_of(top_k(rows, rows)) == list(by_brute_force(usable, usable, 10))
 
 
@@ -45,7 +46,9 @@ def test_large_integers_stay_exact_and_a_query_can_find_itself(spark):
     vectors = [("a", [2**30, 0]), ("b", [2**30, 1]), ("c", [2**62, 0])]
     rows = frame(spark, vectors, "vec_id string, embedding array<bigint>")
     found = top_k(rows, rows.where("vec_id = 'b'"), skip_own=False)
-    assert rows_of(found.drop("query_id")) == [(1, "c", LONG.max), (2, "b", 2**60 + 1), (3, "a", 2**60)]
+    assert rows_of(found.drop("query_id")) == [
+        (1, "c", LONG.max), (2, "b", 2**60 + 1), (3, "a", 2**60)
+    ]
 
 
 def test_no_vectors_or_no_queries(spark):

@@ -54,7 +54,8 @@ def test_every_page_comes_back_and_copies_are_revisits(spark, archive):
 
     records = warc.read_archive(spark, str(archive)).toArrow()
     columns = "page_id record_type refers_to_page payload payload_bytes payload_digest".split()
-    assert in_any_order(rows_of(records, *columns)) == in_any_order(map(record, [*ORIGINALS, *COPIES]))
+    expected = map(record, [*ORIGINALS, *COPIES])
+    assert in_any_order(rows_of(records, *columns)) == in_any_order(expected)
     assert set(rows_of(records, "captured_at")) == {(DATE,)}
     urls, ids = (dict(rows_of(records, "page_id", name)) for name in ("url", "record_id"))
     assert urls[100] == urls[101] == "about:blank"
@@ -67,12 +68,16 @@ def test_any_zstandard_reader_sees_plain_records(archive):
     assert len(bundles) > 2
     for bundle in bundles:
         assert bundle.read_bytes().endswith(bytes.fromhex("80b1ea928f"))
-        reader = zstandard.ZstdDecompressor().stream_reader(bundle.read_bytes(), read_across_frames=True)
+        reader = zstandard.ZstdDecompressor().stream_reader(
+            bundle.read_bytes(), read_across_frames=True
+        )
         content += reader.read()
     assert content.count(HOT.encode()) == 2
     kinds = []
     while content:
-        head = re.match(rb"WARC/1.1\r\nWARC-Type: (\w+).*?\r\nContent-Length: (\d+)\r\n\r\n", content, re.S)
+        head = re.match(
+            rb"WARC/1.1\r\nWARC-Type: (\w+).*?\r\nContent-Length: (\d+)\r\n\r\n", content, re.S
+        )
         end = head.end() + int(head[2])
         assert content[end : end + 4] == b"\r\n\r\n"
         content = content[end + 4 :]
