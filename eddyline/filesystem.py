@@ -1,6 +1,6 @@
 """The few folder operations that PySpark has no call for."""
 
-from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,12 +25,25 @@ class FileSystem:
         """The bytes in and below a folder."""
         return self._files.getContentSummary(self._path(folder)).getLength()
 
-    def file_sizes(self, path: str) -> Iterator[int]:
-        """The sizes of the files at or below ``path``, listed only as far as they are asked for."""
-        if self.exists(path):
-            files = self._files.listFiles(self._path(path), True)
-            while files.hasNext():
-                yield files.next().getLen()
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and from the root, as Spark names the files that it reads."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a glob pattern, relative to that folder."""
+        found = self._files.globStatus(self._path(f"{folder}/{pattern}")) or []
+        paths = (found[i].getPath().toString().split("/") for i in range(len(found)))
+        return ["/".join(path[-1 - pattern.count("/") :]) for path in paths]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path(path))) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, and its folder if need be."""
+        with closing(self._files.create(self._path(path), False)) as file:
+            file.write(text.encode())
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -38,6 +51,7 @@ class FileSystem:
 
     def rename(self, folder: str, target: str) -> None:
         """Give a folder a name that is not taken."""
+        self.make_folder(target.rpartition("/")[0])
         if self.exists(target) or not self._files.rename(self._path(folder), self._path(target)):
             raise OSError(f"cannot create {target}: is another job writing there?")
 

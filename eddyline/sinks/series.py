@@ -12,7 +12,7 @@ from eddyline.functions.render import (
     render,
     series_tags,
 )
-from eddyline.functions.times import DAY, FOREVER, HOUR, SECOND, floor_time, time_literal
+from eddyline.functions.times import DAY, FOREVER, HOUR, SECOND, floor_time, micros, time_literal
 from eddyline.sinks.tables import Table
 
 # The names of the measurements.
@@ -20,6 +20,7 @@ SENSORS = "sensors"
 SUMMED_SENSORS = "summedSensors"
 AMPLIFIED_SENSORS = "amplifiedSensors"
 
+PERIOD_FOLDERS = "commit=*/measurement=*/period_start=*"
 CITY_POINT = ["seq", "measurement", "ts", "source", "target", "amount"]
 
 
@@ -58,13 +59,58 @@ class SeriesTable(Table):
         return in_last.agg(F.max(F.unix_micros("ts"))).first()[0]
 
     def expire(self, before_us: int) -> int:
-        """Remove the points timed before an epoch microsecond, and return how many they were."""
-        n_expired = self.read().where(F.col("ts") < time_literal(before_us)).count()
+        """Take out the points timed before an epoch microsecond, and return how many they were.
+
+        Expired periods leave as whole folders, and only the period that holds that time is written
+        again. A stream may append meanwhile. If the work is interrupted, the next call completes
+        it.
+        """
+        self._move_in_trimmed_periods()
+        boundary = before_us // micros(self.period) * (self.period // SECOND)
+        commits, expired = self.live_commits(), F.col("ts") < time_literal(before_us)
+        affected = self.read_commits(commits).where(F.col("period_start") <= boundary)
+        n_expired = affected.where(expired).count()
         if n_expired:
-            self.rewrite(lambda points: self.between(points, before_us))
-            self.vacuum()
+            names = {commit.name for commit in commits}
+            periods = {
+                part: int(part.rpartition("=")[2])
+                for part in self._files.matching(self.path, PERIOD_FOLDERS)
+                if part.partition("/")[0] in names
+            }
+            kept = self._trim([part for part in periods if periods[part] == boundary], ~expired)
+            kept |= {part for part in periods if periods[part] > boundary}
+            # The last commit stays even when it is empty, as it tells which batches are done.
+            in_use = {part.partition("/")[0] for part in kept} | {commits[-1].name}
+            lapsed = {part for part in periods.keys() - kept if part.partition("/")[0] in in_use}
+            for part in lapsed | (names - in_use):
+                self.retire(part)
         return n_expired
 
+    def _trim(self, parts: list[str], survives: Column) -> set[str]:
+        """Reduce some period folders to their survivors, and return those that have any."""
+        if not parts:
+            return set()
+        folders, schema = [f"{self.path}/{part}" for part in parts], self.schema.toDDL()
+        points = self.spark.read.load(
+            folders, "parquet", f"{schema}, commit string", basePath=self.path
+        )
+        staging = self._stage(
+            points.where(survives).write.partitionBy("commit", *self.partition_by).parquet
+        )
+        self._files.rename(staging, f"{staging}-trimmed")
+        trimmed = self._move_in_trimmed_periods()
+        self._files.remove(f"{staging}-trimmed")
+        return trimmed
+
+    def _move_in_trimmed_periods(self) -> set[str]:
+        trimmed = self._files.matching(self.path, f"_writing-*-trimmed/{PERIOD_FOLDERS}")
+        parts = [folder.partition("/")[2] for folder in trimmed]
+        for folder, part in zip(trimmed, parts):
+            if self._files.exists(f"{self.path}/{part}"):
+                self.retire(part)
+            self._files.rename(f"{self.path}/{folder}", f"{self.path}/{part}")
+        return set(parts)
+
 
 def city_series(spark: SparkSession, output: str) -> SeriesTable:
     """City transfers, with one measurement per city."""
@@ -109,3 +155,20 @@ def score_line() -> Column:
     """A scored point in line protocol, timed in milliseconds."""
     tags = series_tags(key=F.col("series_key"), site=F.col("site"))
     return render(SCORE_SERIES_LINE, tags=tags, epoch_ms=F.unix_millis("ts"))
+
+
+def points_in(requests: DataFrame) -> DataFrame:
+    """The one-field points in recorded write requests: ``series``, ``value``, ``stamp``, unit."""
+    unit = F.regexp_extract("url", r"/write\?.*precision=(\w+)", 1).alias("time_unit")
+    writes = requests.select(unit, "body").where("time_unit != ''")
+    lines = writes.select("time_unit", F.explode(F.split("body", "\n")).alias("line"))
+    return (
+        lines.where("line != ''")
+        .withColumn("tail", F.substring_index("line", " ", -2))
+        .selectExpr(
+            "left(line, length(line) - length(tail) - 1) AS series",
+            "double(regexp_extract(tail, '=(.*?)i? ', 1)) AS value",
+            "bigint(substring_index(tail, ' ', -1)) AS stamp",
+            "time_unit",
+        )
+    )

@@ -4,11 +4,17 @@ Spark may run a micro-batch twice, and a batch job may die while it writes. So e
 a hidden folder that is then renamed to ``commit=<number>``; a number that the table already has is
 skipped. A commit either adds rows or, when its name ends in ``-full<n>``, holds the whole table.
 A table has one writer at a time and needs a file system that renames folders atomically.
+
+Nothing that an earlier run wrote is ever deleted. What a batch job replaces or expires leaves the
+table's folder for ``_superseded`` beside it, where it stays until its owner clears it away.
 """
 
+import json
+import posixpath
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +33,16 @@ COMPACT_EVERY = 16
 COMPACT_AT_GROWTH = 0.25
 COMMIT_COST_BYTES = 16 * 2**20
 
+# How the values of one key's rows become one. The last two take a second column.
+MERGE_RULES = {
+    "sum": F.sum,
+    "min": F.min,
+    "max": F.max,
+    "union": lambda lists: F.array_distinct(F.flatten(F.collect_set(lists))),
+    "min_by": F.min_by,
+    "max_by": F.max_by,
+}
+
 
 class Commit(NamedTuple):
     """A commit's number, and how often the whole table has been written at that number."""
@@ -70,11 +86,29 @@ class CommitFolder:
 
     def commit(self, commit: Commit, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a new folder, then show it to readers all at once."""
+        self._show(self._stage(write), commit)
+
+    def _stage(self, write: Callable[[str], None]) -> str:
         staging = f"{self.path}/_writing-{uuid.uuid4().hex}"
         write(staging)
+        return staging
+
+    def _show(self, staging: str, commit: Commit) -> None:
         self._files.rename(staging, self.folder(commit))
         self._written.add(commit)
 
+    def retire(self, part: str) -> None:
+        """Take a commit's folder, or one inside it, out of the table.
+
+        It is deleted only if this very object wrote it. Otherwise it is kept in ``_superseded``.
+        """
+        if any(part.partition("/")[0] == commit.name for commit in self._written):
+            self._files.remove(f"{self.path}/{part}")
+        else:
+            parent, name = posixpath.split(self.path.rstrip("/"))
+            kept = posixpath.join(parent, "_superseded", f"{name}-{uuid.uuid4().hex}", part)
+            self._files.rename(f"{self.path}/{part}", kept)
+
     def size(self, commits: Sequence[Commit]) -> int:
         """The bytes in ``commits``."""
         return sum(self._files.size(self.folder(commit)) for commit in commits)
@@ -91,6 +125,25 @@ class CommitFolder:
             self._written.remove(commit)
 
 
+class Record(CommitFolder):
+    """A few numbers that a stream keeps from batch to batch. Using them runs no Spark job."""
+
+    def read(self, before: int | None = None) -> dict:
+        """The values now, or as they were before a commit number."""
+        for commit in self.live_commits(before):
+            return json.loads(self._files.read_text(f"{self.folder(commit)}/values.json"))
+        return {}
+
+    def write(self, values: dict, number: int) -> None:
+        """Replace the values as commit ``number``, unless that is done already."""
+        if Commit(number, 1) not in self.commits():
+            self.vacuum(number)
+            text = json.dumps(values)
+            self.commit(
+                Commit(number, 1), lambda to: self._files.write_text(f"{to}/values.json", text)
+            )
+
+
 class Table(CommitFolder):
     """A table with a declared schema. It reads as empty until its first commit."""
 
@@ -106,6 +159,7 @@ class Table(CommitFolder):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self.merge_rules: Mapping[str, str] = {}
         self._last_number = max(self.commits(), default=Commit(-1)).number
 
     def empty(self) -> DataFrame:
@@ -116,9 +170,7 @@ class Table(CommitFolder):
         """The rows stored by ``commits``, optionally just those that match a row of ``keys``."""
         if not commits:
             return self.empty()
-        folders = [self.folder(commit) for commit in commits]
-        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
-        rows = rows.selectExpr(*self.schema.names)
+        rows = self._load([self.folder(commit) for commit in commits], self.path)
         if keys is None:
             return rows
         same_key = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in keys.columns)
@@ -136,7 +188,7 @@ class Table(CommitFolder):
         """Add ``rows`` as commit ``number`` unless it is done already; by default as the next."""
         number = self._last_number + 1 if number is None else number
         if self.needs(number):
-            self._write(rows, Commit(number))
+            self.commit(Commit(number), self._writer(rows))
 
     def append_and_read(self, rows: DataFrame, number: int) -> DataFrame:
         """Append ``rows`` and return them as stored, so further outputs need not compute them."""
@@ -146,19 +198,25 @@ class Table(CommitFolder):
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table, as commit ``number`` unless that is done already.
 
-        The content just before stays readable, for running readers and for a replayed batch.
+        With a number, the content just before stays readable for a replayed batch. Without one, the
+        folder then holds nothing but ``rows``, and if it held just those before it is left as it
+        is.
         """
-        if number is None or self.needs(number):
+        if number is None:
+            staging = self._stage(self._writer(rows))
+            if self.commits() and _digest(self._load([staging], staging)) == _digest(self.read()):
+                self._files.remove(staging)
+            else:
+                self._show(staging, self.next_rewrite())
+            for commit in self.superseded():
+                self.retire(commit.name)
+        elif self.needs(number):
             self.vacuum(number)
-            self._write(rows, self.next_rewrite() if number is None else Commit(number, 1))
-
-    def rewrite(self, transform: Transform) -> None:
-        """Replace the present rows by their ``transform``. A stream may append meanwhile."""
-        commit = self.next_rewrite()
-        if self.commits():
-            self._write(transform(self.read(before=commit.number + 1)), commit)
+            self.commit(Commit(number, 1), self._writer(rows))
 
-    def append_or_compact(self, rows: DataFrame, number: int | None, compact: Transform) -> None:
+    def append_or_compact(
+        self, rows: DataFrame, number: int | None = None, compact: Transform = lambda rows: rows
+    ) -> None:
         """Append ``rows``, or now and then store the ``compact`` form of all rows instead.
 
         Compaction waits until the table has grown by a fixed share, so that its cost stays in
@@ -177,12 +235,26 @@ class Table(CommitFolder):
         fields = self.schema.fields
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields))
 
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        writer = self._arrange(rows).write.format(self.file_format).partitionBy(self.partition_by)
-        self.commit(commit, writer.save)
+    def _load(self, folders: list[str], base: str) -> DataFrame:
+        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=base)
+        return rows.selectExpr(*self.schema.names)
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        rows = self._arrange(rows)
+        for name, rule in self.merge_rules.items():
+            rows = rows.withMetadata(name, {"merge": rule})
+        return rows.write.format(self.file_format).partitionBy(self.partition_by).save
+
+    def _show(self, staging: str, commit: Commit) -> None:
+        super()._show(staging, commit)
         self._last_number = max(self._last_number, commit.number)
 
 
+def _digest(rows: DataFrame) -> tuple:
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first())
+
+
 class MergeTable:
     """A table with one row per key, kept up to date by inserts and updates.
 
@@ -208,6 +280,19 @@ class MergeTable:
         return self.combine(rows) if len(commits) > 1 else rows
 
 
+def merged(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
+    """One row per key, each column by its rule: an entry of ``MERGE_RULES`` and its arguments."""
+    words = {name: rule.split() for name, rule in rules.items()}
+    values = (MERGE_RULES[how](name, *by).alias(name) for name, (how, *by) in words.items())
+    return rows.groupBy(*keys).agg(*values)
+
+
+def keyed(table: Table, keys: Sequence[str], **rules: str) -> MergeTable:
+    """A :class:`MergeTable` whose files name its ``rules``, so that any reader can apply them."""
+    table.merge_rules = rules
+    return MergeTable(table, keys, partial(merged, keys=keys, rules=rules))
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole Parquet table at ``path``, and return that table."""
     table = Table(rows.sparkSession, path, rows.schema, partition_by)
@@ -223,10 +308,17 @@ def store_lines(rows: DataFrame, path: str, folder_by: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The stored rows of the table at ``path``, for a reader that does not know its schema.
+    """The table at ``path``, for a reader that knows nothing else about it.
 
-    Of a :class:`MergeTable`, these include the changes that have not been folded in yet.
+    A table that is kept up to date by key has one row per key, with all its updates applied.
     """
     table = CommitFolder(spark, path)
     folders = [table.folder(commit) for commit in table.live_commits()]
-    return spark.read.load(folders, file_format, basePath=path).drop("commit")
+    rows = spark.read.load(folders, file_format, basePath=path).drop("commit")
+    rules = {
+        field.name: field.metadata["merge"] for field in rows.schema if "merge" in field.metadata
+    }
+    if not rules or len(folders) == 1:
+        return rows
+    keys = [name for name in rows.columns if name not in rules]
+    return merged(rows, keys, rules).select(*rows.columns)

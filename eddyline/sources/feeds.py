@@ -3,13 +3,8 @@
 ``seq`` is a row's place in its feed's order of arrival. It is unique and may have gaps.
 """
 
-import math
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 
-from eddyline.filesystem import FileSystem
-
 SENSOR_CELLS = tuple(f"sensor_{number}" for number in range(1, 11))
 WIDE_SENSOR_SCHEMA = ", ".join(f"{name} string" for name in ("date_text", *SENSOR_CELLS))
 
@@ -30,29 +25,12 @@ SCHEMAS = {
     ),
     "airports": "code string, description string",
 }
-TYPED_FEEDS = ("feed_events", "model_changes", "index_replies", "airports")
-
-# The smallest split into which Spark cuts a file, and the least input that is worth a task.
-SPLIT_BYTES = 4 * 2**20
-MIN_PART_BYTES = 200 * 2**10
-
-
-def _keep_cores_busy(rows: DataFrame, feed: str, path: str) -> DataFrame:
-    """Deal out a text feed that is too small for Spark to give each core a part to decode."""
-    if feed in TYPED_FEEDS:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = list(islice(FileSystem(rows.sparkSession, path).file_sizes(path), cores))
-    splits = sum(math.ceil(size / SPLIT_BYTES) for size in sizes)
-    parts = min(cores, sum(sizes) // MIN_PART_BYTES)
-    return rows.repartitionByRange(parts, "seq") if parts > 2 * splits else rows
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """All stored rows of a feed."""
     path = f"{data_dir}/{feed}.parquet"
-    rows = spark.read.schema(SCHEMAS[feed]).parquet(path, recursiveFileLookup=True)
-    return _keep_cores_busy(rows, feed, path)
+    return spark.read.schema(SCHEMAS[feed]).parquet(path, recursiveFileLookup=True)
 
 
 def stream_feed(
@@ -68,5 +46,4 @@ def stream_feed(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
-    rows = reader.parquet(f"{data_dir}/{feed}[.]parquet", recursiveFileLookup=True)
-    return _keep_cores_busy(rows, feed, f"{data_dir}/{feed}.parquet")
+    return reader.parquet(f"{data_dir}/{feed}[.]parquet", recursiveFileLookup=True)

@@ -3,7 +3,7 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -68,11 +68,11 @@ def add_file(data_dir: Path, feed: str, rows: Iterable[tuple] | pa.Table) -> str
 
 
 def sql(data_dir: str, query: str) -> pa.Table:
-    """The result of a DuckDB query over the feeds in a data folder."""
+    """The result of a DuckDB query over the tables in a data folder."""
     with duckdb.connect() as database:
-        for path in (Path(data_dir, f"{feed}.parquet") for feed in SCHEMAS):
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            if path.stem in query:
                 database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(query).to_arrow_table()
 
@@ -141,3 +141,14 @@ def text_lines(folder: Path, pattern: str = "**") -> list[str]:
     """The lines of the text files below a folder, file by file."""
     files = sorted(folder.glob(f"{pattern}/part-*.txt"))
     return [line for file in files for line in file.read_bytes().decode().split("\n")[:-1]]
+
+
+def jobs_run(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs ``action`` runs, in any thread."""
+
+    def next_job() -> int:
+        return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+    before = next_job()
+    action()
+    return next_job() - before

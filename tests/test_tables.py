@@ -1,13 +1,19 @@
 """Commits are all-or-nothing, happen once, and never remove what another run wrote."""
 
+from contextlib import nullcontext
+from datetime import timedelta
+from itertools import count
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eddyline.filesystem import FileSystem
 from eddyline.session import materialize, shared_folder
 from eddyline.sinks import tables
 from eddyline.sinks.fan_out import fan_out
+from eddyline.sinks.series import SeriesTable
 from eddyline.sinks.tables import Commit, MergeTable, Table
 from tests.support import rows_of
 
@@ -58,16 +64,53 @@ def test_only_own_commits_are_ever_removed(open_table, row):
     assert rows_of(table.read(before=4)) == [("this run", 3)]
 
 
-def test_a_rewrite_loses_no_concurrent_append(open_table, row):
-    stream = open_table()
-    stream.append(row("old", 1), 0)
-
-    def drop_old(rows):
-        stream.append(row("new", 2), 1)
-        return rows.where("key != 'old'")
-
-    open_table().rewrite(drop_old)
-    assert rows_of(stream.read()) == [("new", 2)]
+def test_replacing_leaves_one_copy_and_deletes_nothing_of_other_runs(open_table, row, tmp_path):
+    def stored_in(folder):
+        return rows_of(pq.read_table(sorted(folder.rglob("*.parquet"))), "key", "n")
+
+    for _ in range(2):
+        open_table().replace(row("a", 1))
+    assert stored_in(tmp_path) == [("a", 1)]
+    (tmp_path / "table/notes.txt").write_text("not the table's")
+    open_table().replace(row("b", 2))
+    assert stored_in(tmp_path / "table") == [("b", 2)]
+    assert stored_in(tmp_path / "_superseded") == [("a", 1)]
+    assert (tmp_path / "table/notes.txt").exists()
+
+
+@pytest.mark.parametrize("dies_at", [None, 2, 3, 4, 5])
+def test_expiry_takes_out_periods_beside_a_stream_and_after_a_crash(
+    spark, tmp_path, monkeypatch, dies_at
+):
+    def open_series():
+        return SeriesTable(spark, str(tmp_path / "series"), "n int", timedelta(seconds=10))
+
+    def append(number, *seconds):
+        points = spark.range(1).select(F.explode(F.lit(list(seconds))).alias("n"))
+        stream.append(points.selectExpr("n", "timestamp(n) AS ts", "'a b' AS measurement"), number)
+
+    def rename(files, folder, target):
+        if next(renames) == dies_at:
+            raise OSError("lost on purpose")
+        plain_rename(files, folder, target)
+        if target.endswith("-trimmed"):
+            monkeypatch.undo()
+            append(3, 29)
+            monkeypatch.setattr(FileSystem, "rename", rename)
+
+    stream, renames, plain_rename = open_series(), count(1), FileSystem.rename
+    for number, seconds in enumerate([(1, 2), (11, 21), (12, 24, 26, 35)]):
+        append(number, *seconds)
+    untouched = list(tmp_path.glob("series/*/*/period_start=30/*.parquet"))
+    monkeypatch.setattr(FileSystem, "rename", rename)
+    with pytest.raises(OSError) if dies_at else nullcontext():
+        assert open_series().expire(25 * 10**6) == 6
+    open_series().expire(25 * 10**6)
+
+    files = sorted((tmp_path / "series").rglob("*.parquet"))
+    for points in (stream.read(), pq.read_table(files)):
+        assert rows_of(points, "n") == [(26,), (29,), (35,)]
+    assert set() < set(untouched) < set(files)
 
 
 def test_merges_are_compacted_without_changing_the_rows(open_table, row, monkeypatch):
