@@ -13,9 +13,12 @@ import pyarrow as pa
 DAMPING = 1e-9
 LASSO_SWEEPS = 30
 
-# A longer feature vector is scaled down to this, or its square could overflow. At such a length
-# all that matters is on which side of the boundary it lies, and scaling does not change that.
-MAX_FEATURE = 1e8
+# These two shape only the proposed steps; margins and the objective always use the true values.
+# Derivatives take a larger feature as this one, or its square would overflow.
+LARGEST_SLOPE = 1e100
+# They leave out examples that are right by this margin, whose loss is lost in rounding. An enormous
+# feature of such an example would otherwise keep the steps of its weight tiny.
+SETTLED_MARGIN = 40.0
 
 
 def _sweep(weights: np.ndarray, curvature: np.ndarray, pull: np.ndarray, shrink: np.ndarray):
@@ -88,12 +91,14 @@ def _step(best, best_objective, trial, moments, penalty: float, tolerance: float
 
 def _moments(features: np.ndarray, labels: np.ndarray, sizes: np.ndarray, weights: np.ndarray):
     """One pass over consecutive groups of examples; ``features`` has one example per column."""
-    margin = np.einsum("jn,jn->n", features, np.repeat(weights.T, sizes, axis=1))
-    tail = np.exp(-np.abs(margin))
-    residual = np.where(margin > 0, 1.0, tail) / (1 + tail) - labels
+    signs = 2 * labels - 1
+    right_by = signs * np.einsum("jn,jn->n", features, np.repeat(weights.T, sizes, axis=1))
+    tail = np.where(right_by < SETTLED_MARGIN, np.exp(-np.abs(right_by)), 0.0)
+    residual = -signs * np.where(right_by > 0, tail, 1.0) / (1 + tail)
+    features = features.clip(-LARGEST_SLOPE, LARGEST_SLOPE)
     curved = features * (tail / (1 + tail) ** 2)
     starts = np.cumsum(sizes) - sizes
-    sums = [np.add.reduceat(np.maximum(margin, 0) - labels * margin + np.log1p(tail), starts)]
+    sums = [np.add.reduceat(np.maximum(-right_by, 0) + np.log1p(tail), starts)]
     sums += [np.add.reduceat(residual * feature, starts) for feature in features]
     pairs = zip(*np.triu_indices(len(features)))
     sums += [np.add.reduceat(curved[i] * features[j], starts) for i, j in pairs]
@@ -109,16 +114,16 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def fit_groups(
-    batches: Iterator[pa.RecordBatch], penalty: float, tolerance: float, max_passes: int
+    batches: Iterator[pa.RecordBatch], penalty: float, tolerance: float
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each row's ``examples`` by the ``weights``, ``objective``, ``passes`` and
-    ``train_accuracy`` of the model fitted to them, starting from zero."""
+    """Replace each row's ``examples`` and ``max_passes`` by the ``weights``, ``objective``,
+    ``passes`` and ``train_accuracy`` of the model fitted to them, starting from zero."""
     for batch in batches:
         examples = batch["examples"].flatten()
         sizes = batch["examples"].value_lengths().to_numpy()
         labels = examples.field("label").to_numpy()
         features = np.ascontiguousarray(_matrix(examples.field("features")).T)
-        features = features / np.maximum(1.0, np.abs(features).max(axis=0) / MAX_FEATURE)
+        max_passes = batch["max_passes"].to_numpy()
         best, trial = np.zeros((2, len(batch), len(features)))
         objective = np.full(len(batch), np.inf)
         passes, done = np.zeros(len(batch), np.int32), np.zeros(len(batch), bool)
@@ -135,7 +140,7 @@ def fit_groups(
             margin = np.einsum("jn,jn->n", features, np.repeat(best.T, sizes, axis=1))
         hits = np.add.reduceat((margin > 0) == labels, np.cumsum(sizes) - sizes)
         yield (
-            batch.drop_columns("examples")
+            batch.drop_columns(["examples", "max_passes"])
             .append_column("weights", _lists(best))
             .append_column("objective", pa.array(objective))
             .append_column("passes", pa.array(passes))
@@ -160,7 +165,8 @@ def step_models(
                 penalty,
                 tolerance,
             )
-        misled = (batch["passes"].to_numpy() == 0) & ~done & (objective > np.log(2))
+        guessed = np.isinf(batch["objective"].to_numpy()) & _matrix(batch["trial"]).any(axis=1)
+        misled = guessed & ~done & (objective > np.log(2))
         best[misled], objective[misled], trial[misled] = 0.0, np.inf, 0.0
         columns = dict(zip(batch.column_names, batch.columns))
         columns.update(weights=_lists(best), objective=objective, trial=_lists(trial), done=done)

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from itertools import combinations_with_replacement
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +19,6 @@ from eddyline.session import cached, materialize
 # The solver travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(newton)
 
-# About this many examples of one key are fitted inside one task.
-TASK_EXAMPLES = 4096
-
 FITTED = "weights array<double>, objective double, passes int, train_accuracy double"
 MODEL_COLUMNS = ["n_train", "weights", "objective", "passes"]
 
@@ -32,18 +29,24 @@ class Training:
 
     The objective is the mean log loss plus ``penalty`` times the sum of absolute weights. Training
     ends after ``max_passes``, or once the objective is proven within ``tolerance`` of its minimum.
+
+    A key of up to ``task_examples`` examples is fitted inside one task. A larger one spends at most
+    half of its passes on a random part of that size, and the others on all its examples.
     """
 
     penalty: float = 0.01
     max_passes: int = 20
     tolerance: float = 0.005
+    task_examples: int = 4096
 
 
 SHORT_TRAINING = Training()
 FULL_TRAINING = Training(penalty=0.001, max_passes=200)
 
 
-def fit_small_groups(examples: DataFrame, keys: Sequence[str], training: Training) -> DataFrame:
+def fit_small_groups(
+    examples: DataFrame, keys: Sequence[str], training: Training, max_passes: Column | None = None
+) -> DataFrame:
     """Fit groups whose size the caller has bounded, each inside one task and many at a time."""
     groups = examples.groupBy(*keys).agg(
         F.count("*").alias("n_train"),
@@ -51,14 +54,10 @@ def fit_small_groups(examples: DataFrame, keys: Sequence[str], training: Trainin
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.sort_array(F.collect_list(F.struct("seq", "label", "features"))).alias("examples"),
+        (F.lit(training.max_passes) if max_passes is None else max_passes).alias("max_passes"),
     )
-    fit = partial(
-        newton.fit_groups,
-        penalty=training.penalty,
-        tolerance=training.tolerance,
-        max_passes=training.max_passes,
-    )
-    fields = groups.drop("examples").schema.fields + StructType.fromDDL(FITTED).fields
+    fit = partial(newton.fit_groups, penalty=training.penalty, tolerance=training.tolerance)
+    fields = groups.drop("examples", "max_passes").schema.fields + StructType.fromDDL(FITTED).fields
     return groups.mapInArrow(fit, StructType(fields))
 
 
@@ -66,21 +65,19 @@ def _moments(examples: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """One pass: the mean loss, gradient and Hessian of each key at its ``trial`` weights."""
     pairs = combinations_with_replacement(range(width), 2)
     terms = [
-        "greatest(z, 0D) - label * z + log1p(tail)",
-        *(f"residual * features[{i}]" for i in range(width)),
-        *(f"curvature * features[{i}] * features[{j}]" for i, j in pairs),
+        "greatest(-right_by, 0D) + log1p(tail)",
+        *(f"residual * x{i}" for i in range(width)),
+        *(f"curvature * x{i} * x{j}" for i, j in pairs),
     ]
-    length = "greatest(array_max(features), -array_min(features))"
-    scaled = ", ".join(f"features[{i}] / excess" for i in range(width))
+    limit, settled = f"{newton.LARGEST_SLOPE}D", f"{newton.SETTLED_MARGIN}D"
     return (
-        examples.withColumn("excess", F.expr(f"greatest({length} / {newton.MAX_FEATURE}D, 1D)"))
-        .withColumn("features", F.expr(f"array({scaled})"))
-        .withColumn("z", margin("trial", width))
-        .selectExpr("*", "exp(-abs(z)) AS tail")
+        examples.withColumn("right_by", F.expr("2 * label - 1") * margin("trial", width))
+        .selectExpr("*", f"if(right_by < {settled}, exp(-abs(right_by)), 0D) AS tail")
         .selectExpr(
             "*",
-            "if(z > 0, 1D, tail) / (1 + tail) - label AS residual",
+            "(1 - 2 * label) * if(right_by > 0, tail, 1D) / (1 + tail) AS residual",
             "tail / (1 + tail) / (1 + tail) AS curvature",
+            *(f"greatest(least(features[{i}], {limit}), -{limit}) AS x{i}" for i in range(width)),
         )
         .groupBy(*keys)
         .agg(F.expr(f"array({', '.join(f'sum({t}) / count(*)' for t in terms)})").alias("moments"))
@@ -97,7 +94,7 @@ def _refine(
         "n_train",
         "transform(weights, w -> 0D) AS weights",
         "double('inf') AS objective",
-        "0 AS passes",
+        "passes",
         "weights AS trial",
         "false AS done",
     )
@@ -119,17 +116,18 @@ def fit_by_key(
     """Fit groups of any size: ``n_train``, ``weights``, ``objective`` and ``passes`` per key.
 
     A small group is fitted inside one task. A large one is fitted by passes that Spark aggregates
-    over all its examples, and only sums are shuffled. Its first pass starts from a model fitted to
-    a random part of it, which saves about half of the passes.
+    over all its examples, and only sums are shuffled. They start from a model fitted to a random
+    part of it, which saves about half of them. ``passes`` counts both kinds.
     """
     with cached(examples.select(*keys, "seq", "label", "features")) as rows:
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
         parts = lookup_join(rows, sizes, keys).where(
-            uniform_draw("seq") * F.col("_size") < TASK_EXAMPLES
+            uniform_draw("seq") * F.col("_size") < training.task_examples
         )
-        fitted = fit_small_groups(parts, [*keys, "_size"], training)
+        is_small = F.col("_size") <= training.task_examples
+        passes = F.when(is_small, training.max_passes).otherwise(training.max_passes // 2)
+        fitted = fit_small_groups(parts, [*keys, "_size"], training, passes)
         fitted = materialize(fitted.withColumn("n_train", F.col("_size")))
-        is_small = F.col("n_train") <= TASK_EXAMPLES
         models = [fitted.where(is_small)]
         models += _refine(rows, fitted.where(~is_small), keys, training, width)
     return reduce(DataFrame.union, (part.select(*keys, *MODEL_COLUMNS) for part in models))
