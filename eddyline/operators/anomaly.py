@@ -56,7 +56,7 @@ def score_sensor_rows(
     sensor_rows: DataFrame, frame_size: int = FRAME_SIZE, history: DataFrame | None = None
 ) -> DataFrame:
     """The same for each reading of decoded wide rows, which are taken apart only afterwards."""
-    rows = sensor_rows.select("seq", "site", "ts", *SENSOR_CELLS)
+    rows = sensor_rows.drop(*(f"{cell}_raw" for cell in SENSOR_CELLS))
     framed = rolling_quartiles(rows, ["site"], ["seq"], SENSOR_CELLS, frame_size, history)
     return _with_score(unpivot_sensors(framed, "q1", "q3"))
 

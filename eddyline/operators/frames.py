@@ -93,7 +93,7 @@ def rolling_quartiles(
     if size < 1:
         raise ValueError("size must be at least 1")
     slices = Slices(rows, keys, order)
-    inputs = rows.withColumn(WANTED, F.lit(True))
+    inputs = slices.for_two_passes(rows).withColumn(WANTED, F.lit(True))
     if history is not None:
         inputs = inputs.unionByName(history, allowMissingColumns=True)
     sliced = slices.assign(inputs)
@@ -129,7 +129,7 @@ def count_windows(
     if size < 1 or slide < 1:
         raise ValueError("size and slide must be at least 1")
     slices = Slices(rows, keys, order)
-    lead_ins = None
+    rows, lead_ins = slices.for_two_passes(rows), None
     if slices.any_cut and size > 1:
         # Unlike its fields, a struct is never null, so every row takes its place.
         whole = rows.withColumn("_row", F.struct(*columns))

@@ -65,5 +65,5 @@ def asof_join(
         ),
         allowMissingColumns=True,
     )
-    merged = running(timeline, keys, [time, "_side", "seq"], _change=latest("_change"))
+    merged = running(timeline, keys, [time, "_side", "seq"], sparse=True, _change=latest("_change"))
     return merged.where("_side = 1").select(*rows.columns, "_change.*")

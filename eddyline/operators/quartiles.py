@@ -9,17 +9,19 @@ from eddyline.functions.frame_kernels import QUARTILES
 from eddyline.operators.running import key_total, running, running_sum
 
 
-def exact_quartiles(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_quartiles(
+    rows: DataFrame, keys: Sequence[str], value: str, times: str | None = None
+) -> DataFrame:
     """``n_valid``, ``q1`` and ``q3`` of each key's non-null values, at rank p * (n + 1).
 
     Spark's ``percentile`` would hold a key's whole history in one task's memory. Here equal values
     are counted first, a running sum gives each distinct value its range of ranks, and the values at
-    the wanted ranks are picked out.
+    the wanted ranks are picked out. The column ``times`` can say how often a row counts.
     """
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast("double").alias("_value"))
-        .count()
+        .agg(F.sum(times or F.lit(1)).alias("count"))
     )
     ranked = running(counts, keys, ["_value"], _to=running_sum("count"), n_valid=key_total("count"))
 

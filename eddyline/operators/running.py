@@ -137,6 +137,7 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     start: DataFrame | None = None,
+    sparse: bool = False,
     **aggregates: Running,
 ) -> DataFrame:
     """Add one column per aggregate, taken per key in ascending ``order``.
@@ -144,8 +145,10 @@ def running(
     ``order`` is never null and ends in a column that is unique within a key. Null is a key like
     any other. ``start`` continues an earlier run: it holds at most one row per key, with the keys
     and, under an aggregate's name, a value that counts as coming before the key's first row.
+    ``sparse`` says that Spark can find the few rows with a value without reading the others.
     """
     slices = Slices(rows, keys, order)
+    rows = rows if sparse else slices.for_two_passes(rows)
     values = {name: spec.value for name, spec in aggregates.items()}
     inputs = rows.withColumns({**values, IS_INPUT: F.lit(True)})
     if start is not None:

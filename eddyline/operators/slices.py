@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
-from eddyline.session import cached
+from eddyline.session import cached, materialize
 
 SLICE = "_slice"
 
@@ -82,6 +82,10 @@ class Slices:
         """Whether any key has more than one slice."""
         return bool(self._cuts)
 
+    def for_two_passes(self, rows: DataFrame) -> DataFrame:
+        """Cut keys need a second pass. Rows from files are then kept, and not decoded again."""
+        return materialize(rows) if self.any_cut and rows.inputFiles() else rows
+
     def of_cut_keys(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that have more than one slice."""
         hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self._cuts}))
