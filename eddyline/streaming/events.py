@@ -5,7 +5,8 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eddyline.streaming.job import StreamJob
+from eddyline.sinks.console import print_rows
+from eddyline.streaming.job import BY_SEQ, StreamJob
 from eddyline.streaming.state import Reorderer
 
 Sink = Literal["table", "print", "discard"]
@@ -14,9 +15,10 @@ EVENT = "seq bigint, event_key string, event_time timestamp"
 
 
 class OrderedFeed(StreamJob):
-    """Releases each key's events in time order. ``print`` shows the head of each batch."""
+    """Releases each key's events in time order, to a table, to the console or to nowhere."""
 
     feeds = ("feed_events",)
+    orders = BY_SEQ
     holds_rows_back = True
 
     def __init__(
@@ -38,7 +40,7 @@ class OrderedFeed(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         released = self._reorderer.in_order(batch, batch_id)
         if self.sink == "print":
-            released.orderBy("event_time", "seq").show(truncate=False)
+            print_rows(released.orderBy("event_time", "seq"))
         elif self.sink == "discard":
             released.write.save(format="noop", mode="append")
         else:

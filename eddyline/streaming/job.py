@@ -8,18 +8,26 @@ from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eddyline.filesystem import FileSystem
 from eddyline.functions.times import interval
 from eddyline.session import cached, output_folder
-from eddyline.sinks.tables import CommitFolder, Table
+from eddyline.sinks.tables import CommitFolder, Record, Table
 from eddyline.sources.decode import accepted
 from eddyline.sources.feeds import stream_feed
 
 # The id of the batch with which an input ends, and which releases all that was held back.
 END_OF_INPUT = 10**12 - 1
 
+# The orders of which a job's batches must keep at least one.
+BY_SEQ = ("array(seq)",)
+BY_ARRIVAL = (*BY_SEQ, "array(unix_micros(arrived_at), seq)")
+
+# How long a job that keeps running lets a row wait for a quiet second stream, by default.
+LIVE_MAX_WAIT = timedelta(seconds=10)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,6 +47,10 @@ class Pace:
         """Whether the files that are there now are all there will be."""
         return self.every is None and not self.more_to_come
 
+    def max_wait(self, chosen: timedelta | None) -> timedelta | None:
+        """How long a row may wait for a second stream. A job that keeps running has a limit."""
+        return LIVE_MAX_WAIT if chosen is None and self.every is not None else chosen
+
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a streaming query at this pace."""
         writer = writer.option("checkpointLocation", checkpoint)
@@ -109,8 +121,12 @@ class StreamJob(ABC):
 
     feeds: Sequence[str] = ()
     output_mode = "append"
+    # If the result depends on the order of rows, a batch that goes back in all of these is refused.
+    orders: Sequence[str] = ()
     # Whether results wait for later rows, and so have to be released when the input ends.
     holds_rows_back = False
+    # Whether a single batch can release them itself, which it cannot if Spark's own state has them.
+    may_end_at_once = True
     # The tables in the output that other jobs may have written to before.
     shared_tables: Sequence[str] = ()
 
@@ -149,6 +165,14 @@ class StreamJob(ABC):
         """A table in which the job remembers something from batch to batch."""
         return StateTable(self.spark, f"{self.checkpoint}/state/{name}", schema)
 
+    def record(self, name: str) -> Record:
+        """A few numbers that the job remembers from batch to batch."""
+        return Record(self.spark, f"{self.checkpoint}/state/{name}")
+
+    def last_batch(self, prepared: DataFrame) -> DataFrame:
+        """The rows with which the input ends. Most jobs have none."""
+        return self.spark.createDataFrame([], prepared.schema).limit(0)
+
     def open_feeds(self, data_dir: str, pace: Pace) -> list[DataFrame]:
         """The job's ``feeds`` in a data folder, as streams."""
         return [
@@ -163,14 +187,13 @@ class StreamJob(ABC):
         """Run the job until it is done or interrupted."""
         prepared = self.prepare(*streams)
         ends = self.holds_rows_back and pace.input_ends
-        if ends and self.is_first_run and pace.files_per_batch is None:
+        if ends and self.may_end_at_once and self.is_first_run and pace.files_per_batch is None:
             # The first batch is known to be the last as well, so nothing needs to be held back.
             self._files.make_folder(self._ended_at_once)
         wait_for([self._start(prepared, pace)])
         if ends and not self._files.exists(self._ended_at_once):
             self._files.make_folder(self._ended)
-            nothing = self.spark.createDataFrame([], prepared.schema).limit(0)
-            self.process(nothing.drop("raw", "reject_reason"), END_OF_INPUT)
+            self.process(self.last_batch(prepared).drop("raw", "reject_reason"), END_OF_INPUT)
         return self
 
     def run(self, data_dir: str, pace: Pace = WHOLE_INPUT) -> Self:
@@ -184,6 +207,28 @@ class StreamJob(ABC):
             if name not in self.shared_tables and table.commits():
                 raise ValueError(f"{table.path} belongs to another job or another checkpoint")
 
+    def _require_order(self, rows: DataFrame, batch_id: int) -> None:
+        record = self.record("positions")
+        positions = record.read(before=batch_id)
+
+        def ranges(feed: str):
+            own = f"feed = '{feed}'" if "feed" in rows.columns else "true"
+            places = (F.expr(f"if({own}, {order}, NULL)") for order in self.orders)
+            return F.array(*(F.array(F.min(place), F.max(place)) for place in places))
+
+        for feed, found in zip(self.feeds, rows.agg(*map(ranges, self.feeds)).first()):
+            firsts, lasts = zip(*found)
+            if firsts[0] is None:
+                continue
+            reached = positions.get(feed)
+            if reached and all(first <= place for first, place in zip(firsts, reached)):
+                raise RuntimeError(
+                    f"{feed} goes back to seq {firsts[0][0]} after {reached[0][0]}; its files must "
+                    "appear in the order of their rows, or be read together from a new checkpoint"
+                )
+            positions[feed] = list(map(max, lasts, reached or lasts))
+        record.write(positions, batch_id)
+
     def _start(self, prepared: DataFrame, pace: Pace) -> StreamingQuery:
         self._files.make_folder(self._progress)
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
@@ -198,6 +243,8 @@ class StreamJob(ABC):
             if self.output_mode != "append":
                 # Spark's own state advances only if the batch is read, even when it is a replay.
                 rows.count()
+            if self.orders and batch_id != END_OF_INPUT:
+                self._require_order(rows, batch_id)
             if "reject_reason" in rows.columns:
                 self.quarantine.append(rows.where("reject_reason IS NOT NULL"), batch_id)
                 rows = accepted(rows)

@@ -6,19 +6,19 @@ parts instead hand the remembered rows to the batch operators, which cut heavy k
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddyline.functions.times import FOREVER, NEVER, micros, shift, time_literal
 from eddyline.operators.dedup import keep_last
 from eddyline.operators.frames import last_values
-from eddyline.operators.joins import asof_join
+from eddyline.operators.joins import asof_join, lookup_join
 from eddyline.operators.lateness import drop_late, with_newest_time
 from eddyline.operators.running import Running, latest, running, running_count
 from eddyline.session import materialize
-from eddyline.sinks.tables import MergeTable, Table
+from eddyline.sinks.tables import MergeTable, Table, keyed
 from eddyline.sources.decode import accepted
 from eddyline.streaming.job import END_OF_INPUT, StreamJob
 
@@ -40,6 +40,12 @@ class Lifetime:
         lifetimes = accepted(stream).groupBy(*self.keys).agg(*named)
         return stream.unionByName(lifetimes, allowMissingColumns=True)
 
+    def looked_up(self, batch: DataFrame) -> DataFrame:
+        """Like :meth:`spread` for keys that are never null, but the rows need not be sorted."""
+        lifetimes = batch.where("seq IS NULL").select(*self.keys, *self.aggregates)
+        rows = batch.where("seq IS NOT NULL").drop(*self.aggregates)
+        return lookup_join(rows, lifetimes, self.keys)
+
     def spread(self, batch: DataFrame, **in_batch: Running) -> DataFrame:
         """The batch's rows, with their keys' aggregates as of its end and with ``in_batch``."""
         lifetimes = batch.where("seq IS NULL").select(*self.keys, *self.aggregates)
@@ -52,12 +58,11 @@ class Clock:
     """The greatest time that a stream has shown, in epoch microseconds."""
 
     def __init__(self, job: StreamJob, name: str = "clock"):
-        self._table = job.state(name, "newest_us bigint")
+        self._record = job.record(name)
 
     def read(self, before: int | None = None) -> int:
         """The clock now, or before some batch."""
-        commits = self._table.live_commits(before)
-        return self._table.read_commits(commits).first()[0] if commits else NEVER
+        return self._record.read(before).get("newest_us", NEVER)
 
     def advance(self, batch: DataFrame, time: str, batch_id: int) -> tuple[int, int]:
         """The clock before and after a batch. The end of the input moves it past all times."""
@@ -65,8 +70,7 @@ class Clock:
         if batch_id == END_OF_INPUT:
             return before, FOREVER
         after = batch.selectExpr(f"greatest(max(unix_micros({time})), {before}L)").first()[0]
-        one_row = batch.sparkSession.range(after, after + 1, numPartitions=1).toDF("newest_us")
-        self._table.replace(one_row, batch_id)
+        self._record.write({"newest_us": after}, batch_id)
         return before, after
 
 
@@ -96,17 +100,45 @@ class Expiring:
         self.table.append_or_compact(alive(rows), batch_id, alive)
 
 
-def release(waiting: Table, arrivals: DataFrame, is_due: Column, batch_id: int) -> DataFrame:
-    """Those of the ``waiting`` rows and the ``arrivals`` that are due. The others wait on."""
-    rows = waiting.read(before=batch_id).union(arrivals.selectExpr(*waiting.schema.names))
-    waiting.replace(rows.where(~is_due), batch_id)
+def release(
+    waiting: Table, arrivals: DataFrame, is_due: Column, batch_id: int, clock_moved: bool
+) -> DataFrame:
+    """Those of the ``waiting`` rows and the ``arrivals`` that are due. The others wait on.
+
+    Unless the clock has moved, no waiting row can be due, and they are neither read nor rewritten.
+    """
+    rows = arrivals.selectExpr(*waiting.schema.names)
+    if clock_moved:
+        rows = waiting.read(before=batch_id).union(rows)
+        waiting.replace(rows.where(~is_due), batch_id)
+    else:
+        waiting.append_or_compact(rows.where(~is_due), batch_id)
     return rows.where(is_due)
 
 
 def counters(open_table: Callable[[str, str], Table], name: str, key: str) -> MergeTable:
     """A count called ``name`` per text ``key``, to which each batch adds."""
-    table = open_table(name, f"{key} string, {name} bigint")
-    return MergeTable(table, [key], lambda rows: rows.groupBy(key).agg(F.sum(name).alias(name)))
+    return keyed(open_table(name, f"{key} string, {name} bigint"), [key], **{name: "sum"})
+
+
+class CountTrigger:
+    """Holds each key's rows back until ``size`` of them have come."""
+
+    def __init__(self, job: StreamJob, schema: str, key: str, size: int):
+        self._key, self._size = key, size
+        self._waiting = job.state("waiting", schema)
+
+    def full_groups(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The released rows, each with the ``seq`` of its group's last row as ``released_by``."""
+        if self._size == 1:
+            return batch.withColumn("released_by", F.col("seq"))
+        rows = self._waiting.read(before=batch_id).unionByName(batch)
+        group = Window.partitionBy(self._key, F.expr(f"(_n - 1) DIV {self._size}"))
+        closing = F.max(F.when(F.col("_n") % self._size == 0, F.col("seq"))).over(group)
+        numbered = running(rows, [self._key], ["seq"], _n=running_count())
+        grouped = materialize(numbered.withColumn("released_by", closing).drop("_n"))
+        self._waiting.replace(grouped.where("released_by IS NULL"), batch_id)
+        return grouped.where("released_by IS NOT NULL")
 
 
 class Reorderer:
@@ -124,7 +156,7 @@ class Reorderer:
         before, after = self._clock.advance(batch, time, batch_id)
         on_time = drop_late(with_newest_time(batch, time, time_literal(before)), time, self._delay)
         is_due = F.col(time) <= shift(time_literal(after), -self._delay)
-        due = release(self._waiting, materialize(on_time), is_due, batch_id)
+        due = release(self._waiting, materialize(on_time), is_due, batch_id, after > before)
         emitted = self._emitted.read(before=batch_id, keys_of=due)
         self._emitted.merge(due.selectExpr(key, "1L AS emit_no"), batch_id)
         return running(due, [key], [time, "seq"], emitted, emit_no=running_count())
@@ -151,9 +183,9 @@ class Frames:
 
 
 class ChangeFollower:
-    """Joins a stream of rows with the latest change of their key, from a second stream.
+    """Joins a stream of rows with the latest change of their key, from one or more other streams.
 
-    Either stream may be read ahead of the other. A row waits until the changes have passed its time
+    Any stream may be read ahead of the others. A row waits until all changes have passed its time
     of arrival, and changes are kept until the rows have passed theirs. As a quiet change stream
     would stall the rows, ``max_wait`` can limit how far it is assumed to lag behind them.
     """
@@ -162,26 +194,34 @@ class ChangeFollower:
         self, job: StreamJob, key: str, row_columns: str, values: str, max_wait: timedelta | None
     ):
         shared = f"seq bigint, {key} string, arrived_at timestamp"
-        self._key, self._max_wait = key, max_wait
-        self._row_clock, self._change_clock = Clock(job, "row_clock"), Clock(job, "change_clock")
-        self._waiting = job.state("waiting", f"{shared}, {row_columns}")
+        self._job, self._key, self._max_wait = job, key, max_wait
+        self.waiting = job.state("waiting", f"{shared}, {row_columns}")
         self._changes = job.state("changes", f"{shared}, {values}")
 
-    def join(self, rows: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+    def _certain_before(self, rows_at: int, *changes_at: int) -> int:
+        assumed = NEVER if self._max_wait is None else rows_at - micros(self._max_wait) + 1
+        return max(min(changes_at), assumed)
+
+    def join(self, rows: DataFrame, streams: Sequence[DataFrame], batch_id: int) -> DataFrame:
         """The rows whose change is now certain, with its values."""
-        _, rows_at = self._row_clock.advance(rows, "arrived_at", batch_id)
-        _, changes_at = self._change_clock.advance(changes, "arrived_at", batch_id)
-        if self._max_wait is not None:
-            changes_at = max(changes_at, rows_at - micros(self._max_wait))
+        before, after = zip(
+            *(
+                Clock(self._job, f"clock_{number}").advance(stream, "arrived_at", batch_id)
+                for number, stream in enumerate([rows, *streams])
+            )
+        )
+        certain = self._certain_before(*after)
 
         def forget_overwritten(kept: DataFrame) -> DataFrame:
-            is_past = F.col("arrived_at") < time_literal(min(rows_at, changes_at))
+            is_past = F.col("arrived_at") < time_literal(min(after[0], certain))
             in_force = keep_last(kept.where(is_past), [self._key], ["arrived_at", "seq"])
             return in_force.union(kept.where(~is_past))
 
-        due = release(self._waiting, rows, F.col("arrived_at") < time_literal(changes_at), batch_id)
+        is_due = F.col("arrived_at") < time_literal(certain)
+        due = release(self.waiting, rows, is_due, batch_id, certain > self._certain_before(*before))
         names = self._changes.schema.names
-        known = self._changes.read(batch_id, due.select(self._key)).union(changes.select(*names))
+        changes = reduce(DataFrame.union, (stream.select(*names) for stream in streams))
+        known = self._changes.read(batch_id, due.select(self._key)).union(changes)
         self._changes.append_or_compact(changes, batch_id, forget_overwritten)
         values = [name for name in names if name not in due.columns]
         return asof_join(due, known, [self._key], "arrived_at", values)

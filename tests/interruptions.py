@@ -29,8 +29,20 @@ def add_part(folder: Path, part: int, *complete_feeds: str) -> None:
 
 @contextmanager
 def crashing_once():
-    """Have every job die after first writing its second batch, and compact at every commit."""
-    on_batch, crashed = StreamJob._on_batch, set()
+    """Have every job compact at every commit, and die once in each of two ways.
+
+    In its second batch it dies after writing everything. In its third it dies between commits: the
+    state that it has written by then is committed, and an output is not.
+    """
+    on_batch, commit, crashed = StreamJob._on_batch, tables.CommitFolder.commit, set()
+
+    def crash_or_commit(table, new, write):
+        job, _, name = table.path.rpartition("/")
+        is_output = name != "quarantine" and not job.endswith("/state")
+        if new.number == 2 and is_output and (job, "between") not in crashed:
+            crashed.add((job, "between"))
+            raise RuntimeError("lost on purpose")
+        commit(table, new, write)
 
     def on_batch_then_crash(job, batch, batch_id):
         on_batch(job, batch, batch_id)
@@ -41,6 +53,7 @@ def crashing_once():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tables, "COMPACT_EVERY", 1)
         patch.setattr(StreamJob, "_on_batch", on_batch_then_crash)
+        patch.setattr(tables.CommitFolder, "commit", crash_or_commit)
         yield
 
 
