@@ -9,11 +9,11 @@ from eddyline.functions.times import SECOND, shift
 from eddyline.operators import points
 from eddyline.operators.anomaly import FRAME_SIZE, score_series
 from eddyline.operators.joins import asof_join
+from eddyline.operators.pair_windows import Sliding
 from eddyline.operators.points import CYCLE_STEPS, DOOR_OPENS_ABOVE, KEY_WEIGHTS, KEY_WINDOW
-from eddyline.sources.decode import accepted, decode_points, read_accepted
-from eddyline.sources.feeds import read_feed, stream_feed
-from eddyline.streaming import watermarked
-from eddyline.streaming.job import WHOLE_INPUT, Pace, land
+from eddyline.sources.decode import read_accepted
+from eddyline.sources.feeds import read_feed
+from eddyline.streaming.job import WHOLE_INPUT, Pace
 from eddyline.streaming.points import (
     AmplifiedPoints,
     ArrivalSums,
@@ -21,6 +21,7 @@ from eddyline.streaming.points import (
     PointUpserts,
     SensorRollup,
 )
+from eddyline.streaming.watermarked import WatermarkedSums
 
 AMPLIFIED = ["seq", "series_key", "ts", "amplitude", "amplified"]
 
@@ -57,9 +58,18 @@ def watermarked_point_sums(
     delay: timedelta = SECOND,
 ) -> DataFrame:
     """Live sums per window under Spark's own watermark, which needs no arrival order."""
-    messages = stream_feed(spark, data_dir, "point_messages", pace.files_per_batch)
-    sums = watermarked.point_sums(accepted(decode_points(messages)), size, delay)
-    return land(sums, output, checkpoint, pace)
+    job = WatermarkedSums(
+        spark,
+        output,
+        checkpoint,
+        Sliding(size, size),
+        delay,
+        feed="point_messages",
+        keys="series_key string",
+        value="reading double",
+        count="n_points",
+    )
+    return job.run(data_dir, pace).sums.read()
 
 
 def tumbling_key_sum(spark: SparkSession, data_dir: str, size: timedelta = SECOND) -> DataFrame:
@@ -111,9 +121,10 @@ def stream_amplified_points(
 ) -> DataFrame:
     """Multiply each live point by the last gain that had arrived for its series.
 
-    A point waits until the control stream has caught up with it, or at most for ``max_wait``.
+    A point waits until the control stream has caught up with it, or at most for ``max_wait``,
+    which is ten seconds by default if the job keeps running. With 0, no point waits.
     """
-    job = AmplifiedPoints(spark, output, checkpoint, max_wait)
+    job = AmplifiedPoints(spark, output, checkpoint, pace.max_wait(max_wait))
     return job.run(data_dir, pace).points.read().select(*AMPLIFIED)
 
 

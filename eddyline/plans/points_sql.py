@@ -38,7 +38,6 @@ FROM {_WITH_WATERMARK} GROUP BY ALL
 
 WATERMARKED_POINT_SUMS = f"""
 SELECT series_key, window_start, total, n_points FROM ({TUMBLING_KEY_SUM})
-WHERE window_end <= (SELECT max(ts) FROM {POINTS}) - INTERVAL 1 SECOND
 """
 
 ARRIVAL_TIME_SUMS = f"""

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from eddyline.functions.times import utc_date
 from eddyline.operators import pair_windows
-from eddyline.operators.pair_windows import ALERT_THRESHOLD, ALERT_WINDOWS, PAIR_WINDOW, Sliding
-from eddyline.session import output_folder
+from eddyline.operators.pair_windows import (
+    ALERT_THRESHOLD,
+    ALERT_WINDOWS,
+    PAIR,
+    PAIR_WINDOW,
+    Sliding,
+)
+from eddyline.session import materialize, output_folder
 from eddyline.sinks.tables import store
 from eddyline.sinks.topics import FRAUDS
-from eddyline.sources.decode import accepted, decode_timed_transfers, read_accepted
-from eddyline.sources.feeds import stream_feed
-from eddyline.streaming import watermarked
-from eddyline.streaming.job import WHOLE_INPUT, Pace, land, run_together
+from eddyline.sources.decode import read_accepted
+from eddyline.streaming.job import WHOLE_INPUT, Pace, run_together
 from eddyline.streaming.transfers import MessageCount, OrderViolations, WindowedAlerts
+from eddyline.streaming.watermarked import WatermarkedSums
 
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,6 @@ def windowed_laundering_alerts(
     pace: Pace = WHOLE_INPUT,
     threshold: int = ALERT_THRESHOLD,
     windows: Sliding = ALERT_WINDOWS,
-    max_listed: int = pair_windows.MAX_LISTED,
 ) -> DataFrame:
     """Watch the transfers and alert when a pair moves more than the threshold within a window.
 
@@ -38,7 +42,7 @@ def windowed_laundering_alerts(
     the topic ``frauds``, as soon as any transfer is timed at or after its end. A transfer that
     comes later no longer counts for that window.
     """
-    job = WindowedAlerts(spark, output, checkpoint, threshold, windows, max_listed)
+    job = WindowedAlerts(spark, output, checkpoint, threshold, windows)
     return job.run(data_dir, pace).alerts.read()
 
 
@@ -53,9 +57,19 @@ def watermarked_laundering_alerts(
     delay: timedelta = timedelta(0),
 ) -> DataFrame:
     """Window alerts without evidence under Spark's own watermark, which needs no arrival order."""
-    messages = stream_feed(spark, data_dir, "transfer_messages", pace.files_per_batch)
-    totals = watermarked.pair_totals(accepted(decode_timed_transfers(messages)), windows, delay)
-    return land(pair_windows.over_threshold(totals, threshold), output, checkpoint, pace)
+    job = WatermarkedSums(
+        spark,
+        output,
+        checkpoint,
+        windows,
+        delay,
+        feed="transfer_messages",
+        keys="origin bigint, target bigint",
+        value="amount bigint",
+        count="n_transfers",
+        threshold=threshold,
+    )
+    return job.run(data_dir, pace).sums.read()
 
 
 def alert_count(
@@ -98,19 +112,14 @@ def laundering_alert_backfill(
     output: str | None = None,
     threshold: int = ALERT_THRESHOLD,
     windows: Sliding = ALERT_WINDOWS,
-    max_listed: int = pair_windows.MAX_LISTED,
 ) -> DataFrame:
-    """Recompute all alerts from the whole history, and store them by date with their transfers.
-
-    The transfers of an alert that has more than ``max_listed`` go to the table ``evidence``.
-    """
-    transfers = _transfers(spark, data_dir)
+    """Recompute all alerts from the whole history, and store them by date with their transfers."""
+    transfers = materialize(_transfers(spark, data_dir).select("seq", "ts", *PAIR, "amount"))
     alerts = pair_windows.over_threshold(pair_windows.window_totals(transfers, windows), threshold)
-    evidence = pair_windows.Evidence(transfers, alerts, windows, max_listed)
-    dated = evidence.alerts_with_transfers().withColumn("window_date", utc_date("window_start"))
-    output = output_folder(spark, output)
-    store(evidence.unlisted(), f"{output}/evidence")
-    return store(dated, f"{output}/alerts", ["window_date"]).drop("window_date")
+    listed = pair_windows.alerts_with_transfers(transfers, alerts, windows)
+    dated = listed.withColumn("window_date", utc_date("window_start"))
+    table = f"{output_folder(spark, output)}/alerts"
+    return store(dated, table, ["window_date"]).drop("window_date")
 
 
 def split_transfer_alerts(

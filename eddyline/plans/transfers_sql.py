@@ -41,8 +41,7 @@ FROM {_IN_WINDOWS} GROUP BY ALL
 
 WATERMARKED_LAUNDERING_ALERTS = f"""
 SELECT origin, target, window_start, total, n_transfers FROM ({SLIDING_PAIR_TOTALS})
-WHERE total > 10000 AND epoch_us(window_end) > 0
-    AND window_end <= (SELECT max(ts) FROM {TIMED_TRANSFERS})
+WHERE total > 10000
 """
 
 LAUNDERING_ALERT_BACKFILL = f"""

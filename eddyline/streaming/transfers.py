@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from eddyline.functions.times import micros, time_literal
 from eddyline.operators import pair_windows
 from eddyline.operators.lateness import with_newest_time
-from eddyline.operators.pair_windows import ALERT_THRESHOLD, ALERT_WINDOWS, MAX_LISTED, Sliding
+from eddyline.operators.pair_windows import ALERT_THRESHOLD, ALERT_WINDOWS, Sliding
 from eddyline.sinks.topics import FRAUDS, Topics, messages
 from eddyline.sources.decode import decode_timed_transfers
-from eddyline.streaming.job import StreamJob, carrying
+from eddyline.streaming.job import BY_SEQ, StreamJob, carrying
 from eddyline.streaming.state import Clock
 
 FEED = "transfer_messages"
@@ -17,13 +17,10 @@ WINDOW_KEY = "origin bigint, target bigint, window_start timestamp"
 
 
 class WindowedAlerts(StreamJob):
-    """Publishes an alert when a window closes in which a pair moved more than the threshold.
-
-    An alert's message lists its transfers. If they are more than ``max_listed``, they go to the
-    table ``evidence`` instead.
-    """
+    """Publishes an alert when a window closes in which a pair moved more than the threshold."""
 
     feeds = (FEED,)
+    orders = BY_SEQ
     holds_rows_back = True
 
     def __init__(
@@ -33,18 +30,14 @@ class WindowedAlerts(StreamJob):
         checkpoint: str | None = None,
         threshold: int = ALERT_THRESHOLD,
         windows: Sliding = ALERT_WINDOWS,
-        max_listed: int = MAX_LISTED,
     ):
         super().__init__(spark, output, checkpoint)
-        self.threshold, self.windows, self.max_listed = threshold, windows, max_listed
+        self.threshold, self.windows = threshold, windows
         self.alerts = self.table(
             "alerts",
             f"{WINDOW_KEY}, total bigint, n_transfers bigint, first_ts timestamp, "
             "last_ts timestamp, alert_text string",
         )
-        self.evidence = self.table(
-            "evidence", f"{WINDOW_KEY}, seq bigint, ts timestamp, amount bigint"
-        )
         self.topics = Topics(spark, self.output)
         self._clock = Clock(self)
         self.in_open_windows = self.state(
@@ -74,9 +67,8 @@ class WindowedAlerts(StreamJob):
         self._publish(transfers, pair_windows.over_threshold(closed, self.threshold), batch_id)
 
     def _publish(self, transfers: DataFrame, alerts: DataFrame, batch_id: int) -> None:
-        evidence = pair_windows.Evidence(transfers, alerts, self.windows, self.max_listed)
-        self.evidence.append(evidence.unlisted(), batch_id)
-        alerts = self.alerts.append_and_read(evidence.alerts_with_text(), batch_id)
+        alerts = pair_windows.alerts_with_text(transfers, alerts, self.windows)
+        alerts = self.alerts.append_and_read(alerts, batch_id)
         alert_id = F.concat_ws(":", "origin", "target", F.unix_seconds("window_start"))
         self.topics.append(messages(alerts, FRAUDS, alert_id, F.col("alert_text")), batch_id)
 
@@ -101,6 +93,7 @@ class OrderViolations(StreamJob):
     """Records every transfer that is timed before one that arrived earlier."""
 
     feeds = (FEED,)
+    orders = BY_SEQ
 
     def __init__(
         self, spark: SparkSession, output: str | None, checkpoint: str | None, windows: Sliding

@@ -1,35 +1,95 @@
-"""Window aggregates under Spark's own watermark, for streams that have no one order of arrival.
+"""Window sums under Spark's own watermark, for streams that have no one order of arrival.
 
-These need no ``seq``, and keep only the sums of open windows, in Spark's state store. In return the
-watermark moves once per micro-batch, so whether a straggler counts depends on where batches end,
-and the last windows stay open until newer rows come. It starts at 1970, so older rows are late.
+These need no ``seq``, and Spark's state store keeps just one sum per key and open pane. In return
+the watermark moves once per micro-batch, so whether a straggler counts depends on where batches
+end.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from eddyline.functions.times import interval
-from eddyline.operators.pair_windows import PAIR, Sliding
-
-
-def pair_totals(transfers: DataFrame, windows: Sliding, delay: timedelta) -> DataFrame:
-    """What each pair moved in each sliding window, emitted when the window closes."""
-    window = F.window("ts", interval(windows.size), interval(windows.slide))
-    totals = (
-        transfers.withWatermark("ts", interval(delay))
-        .groupBy(*PAIR, window)
-        .agg(F.sum("amount").alias("total"), F.count("*").alias("n_transfers"))
-    )
-    return totals.selectExpr(*PAIR, "window.start AS window_start", "total", "n_transfers")
-
-
-def point_sums(points: DataFrame, size: timedelta, delay: timedelta) -> DataFrame:
-    """Each series' sum per tumbling window, emitted when the window closes."""
-    sums = (
-        points.withWatermark("ts", interval(delay))
-        .groupBy("series_key", F.window("ts", interval(size)))
-        .agg(F.sum("reading").alias("total"), F.count("*").alias("n_points"))
-    )
-    return sums.selectExpr("series_key", "window.start AS window_start", "total", "n_points")
+from eddyline.functions.times import NEVER, interval, micros, shift, time_literal
+from eddyline.operators.pair_windows import Sliding, over_threshold
+from eddyline.sources.decode import DECODERS, accepted
+from eddyline.streaming.job import StreamJob, carrying
+from eddyline.streaming.state import Clock
+
+
+class WatermarkedSums(StreamJob):
+    """Writes the ``total`` of ``value`` and the ``count`` of rows per ``keys`` and closed window.
+
+    ``keys`` and ``value`` are columns of the decoded ``feed``, with their types. Spark hands over
+    each pane when it closes, and a window is written once its last pane or a later one has come.
+    When the input ends, the open panes are read from Spark's state.
+    """
+
+    holds_rows_back = True
+    may_end_at_once = False
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None,
+        checkpoint: str | None,
+        windows: Sliding,
+        delay: timedelta,
+        *,
+        feed: str,
+        keys: str,
+        value: str,
+        count: str,
+        threshold: int | None = None,
+    ):
+        super().__init__(spark, output, checkpoint)
+        self.feeds, self.windows, self.delay, self.threshold = (feed,), windows, delay, threshold
+        self._keys, self._count = StructType.fromDDL(keys).names, count
+        self._value, of_type = value.split()
+        sums = f"total {of_type}, {count} bigint"
+        self.sums = self.table("sums", f"{keys}, window_start timestamp, {sums}")
+        self._panes = self.state("panes", f"{keys}, pane timestamp, {sums}")
+        self._clock = Clock(self)
+        # Spark's watermark starts at 1970, so times are moved by whole panes to lie after that.
+        self._moved_by = -NEVER // micros(windows.slide) * windows.slide
+
+    def _as_panes(self, sums: DataFrame) -> DataFrame:
+        pane = shift("window.start", -self._moved_by)
+        return sums.select(*self._keys, pane, *sums.columns[-2:]).toDF(*self._panes.schema.names)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        decoded = DECODERS[self.feeds[0]](stream)
+        sums = (
+            accepted(decoded)
+            .withColumn("ts", shift("ts", self._moved_by))
+            .withWatermark("ts", interval(self.delay))
+            .groupBy(*self._keys, F.window("ts", interval(self.windows.slide)))
+            .agg(F.sum(self._value).alias("sum"), F.count("*").alias("count"))
+        )
+        unreadable = carrying(decoded, self.feeds[0]).where("reject_reason IS NOT NULL")
+        return self._as_panes(sums).unionByName(unreadable, allowMissingColumns=True)
+
+    def last_batch(self, prepared: DataFrame) -> DataFrame:
+        if not self.quarantine.commits():
+            return super().last_batch(prepared)
+        state = self.spark.read.load(self._progress, "statestore")
+        return self._as_panes(state.select("key.*", "value.sum", "value.count"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        windows = self.windows
+        before, after = map(time_literal, self._clock.advance(batch, "pane", batch_id))
+        panes = self._panes.read(before=batch_id).union(batch.select(*self._panes.schema.names))
+        self._panes.replace(
+            panes.where(shift("pane", windows.size - windows.slide) > after), batch_id
+        )
+        sums = (
+            panes.withColumn("last_pane", windows.steps("pane"))
+            .where((F.col("last_pane") > before) & (F.col("last_pane") <= after))
+            .groupBy(
+                *self._keys, shift("last_pane", windows.slide - windows.size).alias("window_start")
+            )
+            .agg(F.sum("total").alias("total"), F.sum(self._count).alias(self._count))
+        )
+        wanted = sums if self.threshold is None else over_threshold(sums, self.threshold)
+        self.sums.append(wanted, batch_id)

@@ -22,7 +22,6 @@ def test_options_become_typed_arguments():
         "pace": Pace(every=timedelta(milliseconds=500)),
         "threshold": 8000,
         "windows": Sliding(timedelta(minutes=4), timedelta(minutes=2)),
-        "max_listed": 2_000_000,
     }
     assert parse("city_dashboard in --now 2025-03-09T01:00")["now"] == datetime(2025, 3, 9, 1)
     assert parse("first_threshold_crossing in --thresholds 1 2")["thresholds"] == [1, 2]
