@@ -1,16 +1,16 @@
 """Finding the ads that offer the same car, and the newest row of a key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.functions.parsing import number
-from eddyline.functions.times import floor_multiple, micros, shift, utc_date
-from eddyline.operators.joins import lookup_join
+from eddyline.functions.times import NEVER, micros
 from eddyline.operators.running import running, running_min
+from eddyline.operators.slices import SLICE, Slices
 from eddyline.session import materialize
 
 # Two ads offer the same car if these fields match exactly. Null matches null.
@@ -45,7 +45,7 @@ def with_car_key(ads: DataFrame) -> DataFrame:
     return ads.withColumn("car", F.to_json(F.array(*CAR)))
 
 
-def catalog_entries(ads: DataFrame) -> DataFrame:
+def catalog_entries(ads: DataFrame, *further: Column) -> DataFrame:
     """Each ad as a catalogue entry of its own."""
     return ads.select(
         F.col("seq").alias("first_seq"),
@@ -55,42 +55,54 @@ def catalog_entries(ads: DataFrame) -> DataFrame:
         number(F.col("price")).alias("price"),
         F.col("seq").alias("last_seq"),
         F.expr("1L").alias("n_ads"),
-        F.array(utc_date("arrived_at")).alias("days"),
+        *further,
     )
 
 
 def combine_entries(entries: DataFrame) -> DataFrame:
-    """One entry per car: the details of its first ad, its counts, and the days it was seen on."""
+    """One entry per car: the details of its first ad, and its counts."""
     details = F.min_by(F.struct("unique_id", "mileage", "price"), "first_seq")
     cars = entries.groupBy(*CAR).agg(
         F.min("first_seq").alias("first_seq"),
         details.alias("_details"),
         F.max("last_seq").alias("last_seq"),
         F.sum("n_ads").alias("n_ads"),
-        F.array_distinct(F.flatten(F.collect_set("days"))).alias("days"),
     )
-    return cars.select("first_seq", *CAR, "_details.*", "last_seq", "n_ads", "days")
+    return cars.select("first_seq", *CAR, "_details.*", "last_seq", "n_ads")
 
 
 def keep_after_expiry(ads: DataFrame, last_kept: DataFrame, expiry: timedelta) -> DataFrame:
     """The ads that arrive at least ``expiry`` after the last kept ad of their ``car``.
 
-    Whether an ad is kept depends on the one kept before it. But within a stretch of time as long as
-    ``expiry`` a car keeps at most one ad, so one grouping per stretch settles all cars at once. A
-    live micro-batch spans one or two stretches. ``last_kept`` has each car's last ad before these.
+    ``last_kept`` has each car's last kept ad before these. Whether an ad is kept depends on the one
+    kept before it, which is a sequential rule. So the ads are reduced to each car's distinct times,
+    which are sorted and packed slice by slice in parallel. What is left for a single task is one
+    binary search per kept ad.
     """
-    stretch = floor_multiple(F.unix_micros("arrived_at"), micros(expiry))
-    kept = [ads.limit(0)]
-    for (start,) in sorted(ads.select(stretch).distinct().collect()):
-        blocks = (
-            last_kept.select("car", "arrived_at")
-            .union(kept[-1].select("car", "arrived_at"))
-            .groupBy("car")
-            .agg(shift(F.max("arrived_at"), expiry).alias("_free_from"))
-        )
-        free = lookup_join(ads.where(stretch == start), blocks, ["car"], "left").where(
-            "_free_from IS NULL OR arrived_at >= _free_from"
-        )
-        first_free = keep_first(free.drop("_free_from"), ["car"], ["arrived_at", "seq"])
-        kept.append(materialize(first_free))
-    return reduce(DataFrame.unionByName, kept)
+    span = micros(expiry)
+
+    def follow_kept_ads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, free_from = None, NEVER
+        for batch in batches:
+            rows, kept = [], []
+            for row, (car, packed) in enumerate(zip(batch["car"].to_pylist(), batch["times"])):
+                if car != current:
+                    current, free_from = car, NEVER
+                times = packed.values.to_numpy()
+                while times[-1] >= free_from:
+                    rows.append(row)
+                    kept.append(times[times.searchsorted(free_from)])
+                    free_from = kept[-1] + span
+            owners = batch.drop_columns("times").take(pa.array(rows, pa.int64()))
+            yield owners.append_column("_us", pa.array(kept, pa.int64()))
+
+    if span <= 0:
+        raise ValueError("expiry must be positive")
+    timed = ads.withColumn("_us", F.unix_micros("arrived_at"))
+    firsts = materialize(keep_first(timed, ["car", "_us"]))
+    sliced = Slices(firsts, ["car"], ["_us", "seq"]).assign(firsts)
+    packed = sliced.groupBy("car", SLICE).agg(F.sort_array(F.collect_list("_us")).alias("times"))
+    earlier = last_kept.selectExpr("car", "-1", "array(unix_micros(arrived_at))")
+    in_order = packed.union(earlier).repartition("car").sortWithinPartitions("car", SLICE)
+    kept = in_order.mapInArrow(follow_kept_ads, f"car string, {SLICE} int, _us bigint")
+    return firsts.join(kept.where(F.col(SLICE) >= 0), ["car", "_us"], "left_semi").drop("_us")

@@ -7,37 +7,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddyline.functions.times import DAY, utc_date
-from eddyline.operators.dedup import CAR, catalog_entries, combine_entries
-from eddyline.sinks.tables import MergeTable, Table
+from eddyline.operators.dedup import CAR, catalog_entries
+from eddyline.sinks.tables import Table, keyed, merged
 from eddyline.sources.decode import accepted, decode_ads
 
 SCHEMA = (
     f"first_seq bigint, {', '.join(f'{name} string' for name in CAR)}, unique_id string, "
-    "mileage double, price double, last_seq bigint, n_ads bigint, days array<date>"
+    "mileage double, price double, last_seq bigint, n_ads bigint, "
+    "days array<struct<day: date, last_seq: bigint>>"
 )
+ENTRY_RULES = {
+    "first_seq": "min",
+    **dict.fromkeys(["unique_id", "mileage", "price"], "min_by first_seq"),
+    "last_seq": "max",
+    "n_ads": "sum",
+}
 
 
-class CarCatalog(MergeTable):
-    """One entry per car, loaded in increments of whole UTC days and in any order.
+class CarCatalog:
+    """One entry per car, loaded in increments of UTC days and in any order of days.
 
-    An entry lists the days on which its car was seen. The record of what has been loaded is thus
-    part of the same commit as the counts, and cannot disagree with them after an interruption.
+    An entry lists the days on which its car was seen, each with the last ``seq`` loaded. The record
+    of what has been loaded is thus part of the same commit as the counts, and cannot disagree with
+    them after an interruption. A day that was loaded before it ended is continued from there.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(Table(spark, path, SCHEMA), CAR, combine_entries)
-
-    def missing_days(self, lines: DataFrame) -> list[date]:
-        """The calendar days on which some of the raw ad ``lines`` arrived, and that are new."""
-        loaded = self.table.read().select(F.explode("days")).distinct()
-        days = lines.select(utc_date("arrived_at")).distinct().subtract(loaded)
-        return sorted(day for (day,) in days.collect())
+        self._entries = keyed(Table(spark, path, SCHEMA), CAR, **ENTRY_RULES, days="union")
+
+    def read(self) -> DataFrame:
+        """One row per car."""
+        return self._entries.read().select(*self._entries.table.schema.names)
+
+    def unfinished_days(self, lines: DataFrame) -> list[tuple[date, int]]:
+        """The calendar days with raw ad ``lines`` that are new, and the ``seq`` they start from."""
+        loaded = self._entries.table.read().select(F.inline("days"))
+        loaded = loaded.groupBy("day").agg(F.max("last_seq").alias("loaded"))
+        offered = lines.groupBy(utc_date("arrived_at").alias("day")).agg(
+            F.min("seq").alias("first"), F.max("seq").alias("last")
+        )
+        days = offered.join(loaded, "day", "left").where("loaded IS NULL OR last > loaded")
+        return sorted(map(tuple, days.selectExpr("day", "coalesce(loaded + 1, first)").collect()))
 
     def load(self, lines: DataFrame, days_per_increment: int = 7) -> None:
-        """Merge the lines of the missing days, in increments that each are one commit."""
-        for days in batched(self.missing_days(lines), days_per_increment):
+        """Merge the new lines, in increments that each are one commit."""
+        for increment in batched(self.unfinished_days(lines), days_per_increment):
+            days, first_seqs = map(list, zip(*increment))
             first, last = (datetime.combine(day, time(), UTC) for day in (days[0], days[-1]))
             # The range is what lets the scan skip the files of other days.
             in_range = (F.col("arrived_at") >= first) & (F.col("arrived_at") < last + DAY)
-            increment = lines.where(in_range & utc_date("arrived_at").isin(*days))
-            self.merge(catalog_entries(accepted(decode_ads(increment))))
+            day = utc_date("arrived_at").alias("day")
+            is_new = F.col("seq") >= F.map_from_arrays(F.lit(days), F.lit(first_seqs))[day]
+            ads = accepted(decode_ads(lines.where(in_range & is_new)))
+            daily = merged(catalog_entries(ads, day), [*CAR, "day"], ENTRY_RULES)
+            self._entries.merge(daily.withColumn("days", F.array(F.struct("day", "last_seq"))))

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from eddyline.functions.parsing import number
 from eddyline.operators.dedup import keep_after_expiry, with_car_key
 from eddyline.operators.running import key_total, running_count
-from eddyline.session import materialize
-from eddyline.sinks.fan_out import fan_out
 from eddyline.sources.decode import AD_COLUMNS, decode_ads
-from eddyline.streaming.job import StreamJob, carrying
+from eddyline.streaming.job import BY_ARRIVAL, BY_SEQ, StreamJob, carrying
 from eddyline.streaming.state import Expiring, Lifetime
 
 FEED = "ad_lines"
@@ -22,34 +20,32 @@ def _ads(stream: DataFrame, *columns: str) -> DataFrame:
 
 
 class AdSplitter(StreamJob):
-    """Writes the first ad of every car to one table and all later ones to another."""
+    """Writes each car's first ad under ``kind=unique``, later ones under ``kind=duplicates``."""
 
     feeds = (FEED,)
+    orders = BY_SEQ
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None):
         super().__init__(spark, output, checkpoint)
         ad = ", ".join(["seq bigint", *(f"{name} string" for name in AD_COLUMNS.values())])
-        self.unique = self.table("unique", ad)
-        self.duplicates = self.table("duplicates", f"{ad}, first_seq bigint")
+        self.ads = self.table("ads", f"{ad}, first_seq bigint, kind string", ["kind"])
         self._cars = Lifetime(["car"], first_seq=F.min("seq"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._cars.attach(_ads(stream, *AD_COLUMNS.values()))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        ads = materialize(self._cars.spread(batch))
-        fan_out(
-            self.spark,
-            lambda: self.unique.append(ads.where("seq = first_seq"), batch_id),
-            lambda: self.duplicates.append(ads.where("seq != first_seq"), batch_id),
-        )
+        kind = F.expr("if(seq = first_seq, 'unique', 'duplicates')")
+        self.ads.append(self._cars.looked_up(batch).withColumn("kind", kind), batch_id)
 
     def report(self) -> DataFrame:
         """One row of counts and means. It is taken from the outputs, so it always matches them."""
-        lines = self.unique.read().selectExpr("'unique' AS kind", "mileage", "price")
-        for kind, table in (("duplicates", self.duplicates), ("rejected", self.quarantine)):
-            lines = lines.union(table.read().selectExpr(f"'{kind}'", "NULL", "NULL"))
+        of_unique = (
+            f"if(kind = 'unique', {name}, NULL) AS {name}" for name in ("mileage", "price")
+        )
+        rejected = self.quarantine.read().selectExpr("'rejected'", "NULL", "NULL")
+        lines = self.ads.read().selectExpr("kind", *of_unique).union(rejected)
         kinds = ("rejected", "unique", "duplicates")
         return lines.agg(
             F.count("*").alias("n_lines"),
@@ -63,6 +59,7 @@ class AdTagger(StreamJob):
     """Tags every ad with its car's first ad and with how often the car has been seen."""
 
     feeds = (FEED,)
+    orders = BY_SEQ
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None):
@@ -89,6 +86,7 @@ class ExpiringAdDedup(StreamJob):
     """Keeps an ad unless its car had one kept less than ``expiry`` ago, and forgets older cars."""
 
     feeds = (FEED,)
+    orders = BY_ARRIVAL
 
     def __init__(
         self, spark: SparkSession, output: str | None, checkpoint: str | None, expiry: timedelta
