@@ -140,9 +140,12 @@ def publish_models(
     history = ModelHistory(spark, f"{output_folder(spark, output)}/model_history")
     changes = _changes(spark, data_dir)
     shares = [i / n_publications for i in range(1, n_publications + 1)]
-    for last_seq in changes.agg(F.percentile_approx("seq", shares)).first()[0] or []:
+    cuts = changes.agg(F.percentile_approx("seq", shares)).first()[0] or []
+    # The cuts are approximate, so the last publication takes whatever is left.
+    for last_seq in cuts[:-1]:
         history.publish(changes.where(F.col("seq") <= last_seq))
         changes = changes.where(F.col("seq") > last_seq)
+    history.publish(changes)
     return history.versions()
 
 
@@ -163,10 +166,13 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Score live flights against a live changelog, each with the model in force at its arrival.
 
-    A flight waits until the changelog has caught up with it, or at most for ``max_wait``.
+    A flight waits until the changelog has caught up with it, or at most for ``max_wait``, which
+    is ten seconds by default if the job keeps running. With 0, no flight waits.
     """
-    job = ChangelogScoring(spark, output, checkpoint, max_wait)
-    return job.run(data_dir, pace).predictions.read()
+    job = ChangelogScoring(spark, output, checkpoint, pace.max_wait(max_wait)).run(data_dir, pace)
+    return job.predictions.read().selectExpr(
+        "seq", "airport", "model_no AS model_seq", "probability", "predicted"
+    )
 
 
 def accuracy_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Training the on-time models: first from the history, then again and again from the feed."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from eddyline.operators.sampling import SAMPLE_SIZE
 from eddyline.session import materialize, output_folder
 from eddyline.sinks.models import ModelTable, PooledModelFolder
 from eddyline.sinks.tables import store
+from eddyline.sinks.topics import MODELS, Topics
 from eddyline.sources.decode import (
     accepted,
     decode_flights,
@@ -26,8 +29,13 @@ from eddyline.sources.decode import (
     rejected,
 )
 from eddyline.sources.feeds import read_feed
-from eddyline.streaming.flights import OnlinePredictions
-from eddyline.streaming.job import WHOLE_INPUT, Pace
+from eddyline.streaming.flights import (
+    ChangelogScoring,
+    ModelTrainer,
+    OnlinePredictions,
+    trained_models,
+)
+from eddyline.streaming.job import WHOLE_INPUT, Pace, run_together
 
 
 def _model_table(spark: SparkSession, path: str | None, output: str | None = None) -> ModelTable:
@@ -132,3 +140,60 @@ def online_predictions(
     job = OnlinePredictions(spark, output, checkpoint, model_table, training)
     job.load_models(read_feed(spark, data_dir, "model_changes"))
     return job.run(data_dir, pace).predictions.read()
+
+
+def train_to_topic(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    pace: Pace = WHOLE_INPUT,
+    training: Training = SHORT_TRAINING,
+) -> DataFrame:
+    """Train on the flights of the topic ``ml-data-input``, and publish to the model topic.
+
+    The flights in ``data_dir`` stand for that topic. Every ten seconds, an airport with at least
+    100 new flights gets a fresh model from exactly those. The result lists the published models.
+    """
+    trainer = ModelTrainer(spark, output, checkpoint, training).run(data_dir, pace)
+    return trained_models(trainer.topics.read())
+
+
+def score_from_topic(
+    spark: SparkSession,
+    data_dir: str,
+    trainer_output: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    pace: Pace = WHOLE_INPUT,
+    max_wait: timedelta | None = None,
+) -> DataFrame:
+    """Score the flights of the topic ``raw-airline-data`` with whichever model was published last.
+
+    The flights in ``data_dir`` stand for that topic. The model topic is read from its start and
+    then followed: the messages in ``trainer_output``, and the folder's changelog for outside
+    trainers. A flight waits until both have caught up with it, or at most for ``max_wait``, which
+    is ten seconds by default if the job keeps running.
+    """
+    scorer = ChangelogScoring(spark, output, checkpoint, pace.max_wait(max_wait), with_trainer=True)
+    models = Topics(spark, trainer_output).subscribe(MODELS)
+    return scorer.run_on([*scorer.open_feeds(data_dir, pace), models], pace).predictions.read()
+
+
+def separate_trainer_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = WHOLE_INPUT,
+    max_wait: timedelta | None = None,
+) -> DataFrame:
+    """Run ``train_to_topic`` and ``score_from_topic`` on one feed, linked by the model topic."""
+    output, max_wait = output_folder(spark, output), pace.max_wait(max_wait)
+    trainer = ModelTrainer(spark, f"{output}/trainer")
+    scorer = ChangelogScoring(spark, f"{output}/scorer", None, max_wait, with_trainer=True)
+    run_together(
+        pace,
+        (trainer, trainer.open_feeds(data_dir, pace)),
+        (scorer, [*scorer.open_feeds(data_dir, pace), trainer.topics.subscribe(MODELS)]),
+    )
+    return scorer.predictions.read()

@@ -6,38 +6,60 @@ from pyspark.sql import functions as F
 
 from eddyline.operators.dedup import keep_last
 from eddyline.operators.flights import is_usable
+from eddyline.operators.joins import lookup_join
 from eddyline.operators.running import key_total, previous, running, running_count
+from eddyline.session import materialize
 from eddyline.sinks.tables import CommitFolder, Table
 from eddyline.sources.feeds import SCHEMAS
 
 # Sums of doubles depend on the order of their terms, so training twice differs by about this much.
-SAME_WEIGHT = 1e-6
+_CLOSE = "abs(a - b) <= 1e-6 * (1 + abs(a))"
+SAME_WEIGHTS = f"(array_min(zip_with(weights, known, (a, b) -> ({_CLOSE}) IS TRUE)) IS TRUE)"
 
 
 class ModelTable(Table):
-    """The numbered versions of the models that the training jobs produce."""
+    """The numbered versions of the models that the training jobs produce.
+
+    ``trained_as`` is the number that a model's job gave it, which differs from ``version`` only if
+    another job had taken that number.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "airport string, version bigint, weights array<double>, n_train bigint"
-        super().__init__(spark, path, schema)
+        model = "airport string, version bigint, weights array<double>, n_train bigint"
+        super().__init__(spark, path, f"{model}, trained_as bigint")
 
     def newest(self, before: int | None = None) -> DataFrame:
         """Each airport's highest version."""
         return keep_last(self.read(before), ["airport"], ["version"])
 
+    def append_versions(self, models: DataFrame) -> None:
+        """Append ``models`` whose numbers are known to be free, without reading the table."""
+        self.append_or_compact(models.withColumn("trained_as", F.col("version")))
+
     def publish_versions(self, models: DataFrame) -> None:
-        """Append those of the numbered ``models`` that the table does not have yet."""
-        new = models.join(self.read(), ["airport", "version"], "left_anti")
-        self.append_or_compact(new, None, lambda all_versions: all_versions)
+        """Append those of the numbered ``models`` that the table does not have yet.
+
+        An airport's new models keep their numbers if these are above its highest, and otherwise
+        move up to follow it. Only a model with the same number and weights counts as known.
+        """
+        if not self.commits():
+            return self.append_versions(models)
+        stored = self.read().selectExpr("airport AS of", "trained_as", "weights AS known")
+        same = F.expr(f"airport = of AND version = trained_as AND {SAME_WEIGHTS}")
+        new = materialize(models.join(stored, same, "left_anti"))
+        lowest = new.groupBy("airport").agg(F.min("version").alias("lowest"))
+        shifts = lowest.join(self.newest(), "airport", "left").selectExpr(
+            "airport", "greatest(version + 1 - lowest, 0) AS shift"
+        )
+        numbers = {"trained_as": F.col("version"), "version": F.expr("version + shift")}
+        shifted = lookup_join(new, shifts, ["airport"], row_id="version")
+        self.append_or_compact(shifted.withColumns(numbers))
 
     def publish_next(self, models: DataFrame) -> None:
         """Append each airport's model as its next version, unless that would change nothing."""
         known = self.newest().selectExpr("airport", "version", "weights AS known")
-        close = f"abs(a - b) <= {SAME_WEIGHT} * (1 + abs(a))"
-        changed = models.join(known, "airport", "left").where(
-            f"array_min(zip_with(weights, known, (a, b) -> ({close}) IS TRUE)) IS NOT TRUE"
-        )
-        self.append(changed.withColumn("version", F.zeroifnull("version") + 1))
+        changed = models.join(known, "airport", "left").where(f"NOT {SAME_WEIGHTS}")
+        self.append_versions(changed.withColumn("version", F.zeroifnull("version") + 1))
 
 
 class ModelHistory(Table):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eddyline.functions.render import FLIGHT, PREDICTION, render
 from eddyline.functions.times import time_literal
 from eddyline.operators.batching import MIN_FLIGHTS, TICK, plan_batches, with_tick
+from eddyline.operators.dedup import keep_last
 from eddyline.operators.flights import (
     current_models,
     is_usable,
@@ -17,16 +18,18 @@ from eddyline.operators.flights import (
 )
 from eddyline.operators.joins import lookup_join
 from eddyline.operators.logistic import SHORT_TRAINING, Training, fit_by_key
-from eddyline.session import materialize
+from eddyline.session import cached, materialize
 from eddyline.sinks.fan_out import fan_out
 from eddyline.sinks.models import ModelTable
 from eddyline.sinks.topics import MODELS, PREDICTIONS, Topics, messages
 from eddyline.sources.decode import also_reject, decode_flights
-from eddyline.streaming.job import StreamJob, carrying
+from eddyline.streaming.job import BY_ARRIVAL, StreamJob, carrying
 from eddyline.streaming.state import ChangeFollower, Clock, counters
 
 FEED, MODEL_FEED = "flight_messages", "model_changes"
 MODEL_KEY = ["airport", "version"]
+MODEL = "airport string, version bigint, weights array<double>"
+TRAINED_MODEL = "version bigint, published_us bigint, weights array<double>"
 
 
 def _flights(stream: DataFrame, *columns: str) -> DataFrame:
@@ -47,26 +50,28 @@ class FlightBuffers:
         self._min_flights, self._tick = min_flights, tick
         self._clock = Clock(job)
         self._handed_on = counters(job.state, "n_batches", "airport")
-        self.numbered_from = job.state("numbered_from", "airport string, n_batches bigint")
         self.waiting = job.state(
             "waiting", f"seq bigint, airport string, tick_ts timestamp, {columns}"
         )
 
-    def assign(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def assign(self, batch: DataFrame, batch_id: int, after: DataFrame | None = None) -> DataFrame:
         """The batch's and the waiting flights, each with the ``batch_no`` that it belongs to.
 
-        ``handed_at`` is the tick at which that batch is handed on, or null while it waits.
+        ``handed_at`` is the tick at which that batch is handed on, or null while it waits. An
+        airport with a ``version`` in ``after`` numbers its batches from the next one.
         """
         _, now = self._clock.advance(batch, "arrived_at", batch_id)
         flights = with_tick(batch, self._tick).unionByName(
             self.waiting.read(before=batch_id), allowMissingColumns=True
         )
-        earlier = self._handed_on.read(before=batch_id).union(self.numbered_from.read())
+        earlier = self._handed_on.read(before=batch_id)
+        if after is not None:
+            earlier = self._handed_on.combine(earlier.union(after.select(*MODEL_KEY)))
         fired = F.when(F.col("fills") & (F.col("tick_ts") <= time_literal(now)), F.col("tick_ts"))
         plan = (
             plan_batches(flights, self._min_flights)
             .withColumn("handed_at", F.max(fired).over(Window.partitionBy("airport", "batch_no")))
-            .join(self._handed_on.combine(earlier), "airport", "left")
+            .join(earlier, "airport", "left")
             .withColumn("batch_no", F.col("batch_no") + F.zeroifnull("n_batches"))
             .drop("fills", "n_batches")
         )
@@ -81,6 +86,7 @@ class TrainingBatches(StreamJob):
     """Writes each airport's flights for a trainer, in batches that are large enough."""
 
     feeds = (FEED,)
+    orders = BY_ARRIVAL
     holds_rows_back = True
 
     def __init__(
@@ -111,10 +117,12 @@ class OnlinePredictions(StreamJob):
 
     A flight in an airport's k-th buffer arrived while version k - 1 was the newest, and no version
     depends on another. So a micro-batch first trains all its versions at once and then scores all
-    its flights at once, however many ticks it spans.
+    its flights at once, however many ticks it spans. It needs only each airport's newest earlier
+    model, which is kept as state, so its cost does not grow with the model table.
     """
 
     feeds = (FEED,)
+    orders = BY_ARRIVAL
     holds_rows_back = True
     shared_tables = ("models",)
 
@@ -138,6 +146,8 @@ class OnlinePredictions(StreamJob):
         )
         self.topics = Topics(spark, self.output)
         self.buffers = FlightBuffers(self, "label int, features array<double>", min_flights, tick)
+        self._initial, self._newest = self.state("initial", MODEL), self.state("newest", MODEL)
+        self._numbers_are_free = False
 
     def load_models(self, changes: DataFrame) -> None:
         """Before the first run, take the usable current models of a changelog as version 0.
@@ -145,40 +155,97 @@ class OnlinePredictions(StreamJob):
         An airport for which the model table has later versions continues from its newest.
         """
         if self.is_first_run:
-            if self.models.commits():
-                newest = self.models.newest().selectExpr("airport", "version AS n_batches")
-                self.buffers.numbered_from.replace(newest)
+            trained = self.models.read().where("version > 0").select("airport").distinct()
             usable = current_models(changes).where(is_usable())
-            self.models.publish_versions(usable.selectExpr("*", "0L AS version", "NULL AS n_train"))
+            first = usable.join(trained, "airport", "left_anti")
+            self.models.publish_versions(first.selectExpr("*", "0L AS version", "NULL AS n_train"))
+            self._initial.replace(self.models.newest())
+            self._numbers_are_free = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _flights(stream, "label", "features", "flight_text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        assigned = self.buffers.assign(batch, batch_id)
+        initial = self._initial.read()
+        earlier = self._newest.read(batch_id) if self._newest.live_commits(batch_id) else initial
+        assigned = self.buffers.assign(batch, batch_id, after=initial)
         handed_on = assigned.where("handed_at IS NOT NULL").withColumnRenamed("batch_no", "version")
         trained = fit_by_key(handed_on, MODEL_KEY, self.training)
-        self.models.publish_versions(trained)
+        models = earlier.union(trained.select(*earlier.columns))
 
         new = assigned.where(F.col("feed") == FEED).withColumn("version", F.col("batch_no") - 1)
-        needed = self.models.read().join(new.select(*MODEL_KEY).distinct(), MODEL_KEY, "left_semi")
-        scored = score(lookup_join(new, needed, MODEL_KEY)).withColumn(
+        scored = score(lookup_join(new, models, MODEL_KEY)).withColumn(
             "predicted", predicted_class(F.col("probability") > 0.5)
         )
         model_json = F.to_json(F.struct("version", "weights"))
         model_messages = messages(trained, MODELS, F.col("airport"), model_json)
-        published = _prediction_messages(scored).union(model_messages)
-        fan_out(
-            self.spark,
-            lambda: self.predictions.append(scored, batch_id),
-            lambda: self.topics.append(published, batch_id),
-        )
+        with cached(scored.select(*self.predictions.schema.names, "flight_text")) as scored:
+            published = _prediction_messages(scored).union(model_messages)
+            fan_out(
+                self.spark,
+                lambda: self._publish(trained, earlier),
+                lambda: self._newest.replace(keep_last(models, ["airport"], ["version"]), batch_id),
+                lambda: self.predictions.append(scored, batch_id),
+                lambda: self.topics.append(published, batch_id),
+            )
+
+    def _publish(self, trained: DataFrame, earlier: DataFrame) -> None:
+        """After a restart the table may be ahead, by this very batch or by another job's models."""
+        if not self._numbers_are_free:
+            ahead = self.models.newest().join(earlier, MODEL_KEY, "left_anti")
+            self._numbers_are_free = ahead.isEmpty()
+        if self._numbers_are_free:
+            self.models.append_versions(trained)
+        else:
+            self.models.publish_versions(trained)
+
+
+class ModelTrainer(StreamJob):
+    """Trains a model per full buffer, and publishes it to the model topic as of that tick."""
+
+    feeds = (FEED,)
+    orders = BY_ARRIVAL
+    holds_rows_back = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None = None,
+        checkpoint: str | None = None,
+        training: Training = SHORT_TRAINING,
+    ):
+        super().__init__(spark, output, checkpoint)
+        self.training = training
+        self.topics = Topics(spark, self.output)
+        self.buffers = FlightBuffers(self, "label int, features array<double>", MIN_FLIGHTS, TICK)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _flights(stream, "label", "features")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        handed_on = self.buffers.assign(batch, batch_id).where("handed_at IS NOT NULL")
+        numbers = {"version": F.col("batch_no"), "published_us": F.unix_micros("handed_at")}
+        trained = fit_by_key(handed_on.withColumns(numbers), ["airport", *numbers], self.training)
+        model_json = F.to_json(F.struct(*numbers, "weights"))
+        self.topics.append(messages(trained, MODELS, F.col("airport"), model_json), batch_id)
+
+
+def trained_models(published: DataFrame) -> DataFrame:
+    """A :class:`ModelTrainer`'s messages, with the time of publishing as ``arrived_at``."""
+    models = published.select("key", F.from_json("value", TRAINED_MODEL).alias("model"))
+    published_at = "timestamp_micros(model.published_us) AS arrived_at"
+    return models.selectExpr("key AS airport", "model.version", published_at, "model.weights")
 
 
 class ChangelogScoring(StreamJob):
-    """Scores each flight with the model that a changelog had in force when the flight arrived."""
+    """Scores each flight with the model that was in force when the flight arrived.
+
+    The models come from the changelog of outside trainers and, ``with_trainer``, also from a third
+    stream: the messages of a :class:`ModelTrainer`. At equal times the changelog wins.
+    """
 
     feeds = (FEED, MODEL_FEED)
+    orders = BY_ARRIVAL
     holds_rows_back = True
 
     def __init__(
@@ -187,31 +254,40 @@ class ChangelogScoring(StreamJob):
         output: str | None,
         checkpoint: str | None,
         max_wait: timedelta | None,
+        with_trainer: bool = False,
     ):
         super().__init__(spark, output, checkpoint)
+        model = "model_source string, model_no bigint, weights array<double>"
         self.predictions = self.table(
             "predictions",
-            "seq bigint, airport string, model_seq bigint, probability double, predicted string",
+            f"seq bigint, airport string, {model}, label int, probability double, predicted string",
         )
         self.topics = Topics(spark, self.output)
-        self._models = ChangeFollower(
-            self,
-            "airport",
-            "features array<double>, flight_text string",
-            "model_seq bigint, weights array<double>",
-            max_wait,
+        self._sources = (MODEL_FEED, MODELS) if with_trainer else (MODEL_FEED,)
+        flight = "label int, features array<double>, flight_text string"
+        self._models = ChangeFollower(self, "airport", flight, model, max_wait)
+
+    def prepare(
+        self, flights: DataFrame, changes: DataFrame, published: DataFrame | None = None
+    ) -> DataFrame:
+        models = changes.selectExpr(
+            "*", f"'{MODEL_FEED}' AS feed", "'outside' AS model_source", "seq AS model_no"
         )
-
-    def prepare(self, flights: DataFrame, changes: DataFrame) -> DataFrame:
-        changes = changes.selectExpr("*", f"'{MODEL_FEED}' AS feed", "seq AS model_seq")
-        return _flights(flights, "features", "flight_text").unionByName(
-            changes.where("airport IS NOT NULL"), allowMissingColumns=True
+        if published is not None:
+            trained = trained_models(published).withColumnRenamed("version", "model_no")
+            before_any_change = f"{-(2**63)}L + model_no AS seq"
+            models = models.unionByName(
+                trained.selectExpr(
+                    "*", f"'{MODELS}' AS feed", "'trainer' AS model_source", before_any_change
+                )
+            )
+        return _flights(flights, "label", "features", "flight_text").unionByName(
+            models.where("airport IS NOT NULL"), allowMissingColumns=True
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        flights, changes = (batch.where(F.col("feed") == feed) for feed in self.feeds)
-        scored = score(self._models.join(flights, changes, batch_id))
-        scored = materialize(scored.drop("features", "weights"))
+        flights, *changes = (batch.where(F.col("feed") == feed) for feed in (FEED, *self._sources))
+        scored = materialize(score(self._models.join(flights, changes, batch_id)).drop("features"))
         fan_out(
             self.spark,
             lambda: self.predictions.append(scored, batch_id),

@@ -1,6 +1,7 @@
 """Sampling and training, judged by independent NumPy calculations and held-out accuracy."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,15 +9,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from eddyline.operators import logistic
 from eddyline.operators.logistic import FULL_TRAINING, fit_by_key
 from eddyline.operators.pooled_model import pooled_examples, score_pooled
 from eddyline.operators.sampling import sample_distinct
-from eddyline.plans import flights, flights_sql, training
+from eddyline.plans import flights, flights_sql, training, training_sql
 from eddyline.sinks.models import ModelTable, PooledModelFolder
 from eddyline.sinks.topics import Topics
 from eddyline.sources.decode import read_accepted
-from tests.interruptions import crashing_once, run_interrupted
+from eddyline.sources.feeds import read_feed
+from eddyline.streaming.flights import OnlinePredictions
+from eddyline.streaming.job import Pace
+from tests.interruptions import add_part, crashing_once, run_interrupted
 from tests.support import assert_same, rows_of, sql
 
 
@@ -77,8 +80,7 @@ def test_sample_per_key_draws_from_each_hub(spark, data_dir):
 
 
 @pytest.mark.parametrize("task_examples", [4096, 40])
-def test_fit_converges_on_odd_groups(spark, monkeypatch, task_examples):
-    monkeypatch.setattr(logistic, "TASK_EXAMPLES", task_examples)
+def test_fit_converges_on_odd_groups(spark, task_examples):
     random = np.random.default_rng(0)
     features = np.column_stack([np.ones(300), random.normal(size=(300, 5)) * [1, 40, 0.01, 0, 5]])
     noisy = (features[:, 2] / 20 + random.logistic(size=300) > 0).astype(int)
@@ -94,6 +96,10 @@ def test_fit_converges_on_odd_groups(spark, monkeypatch, task_examples):
         "outliers": (outliers, noisy),
         "absurd value": (np.vstack([features, [1, 0, 1e300, 0, 0, 0]]), [*noisy, 1]),
         "contrary outliers": (outliers, np.concatenate([[0, 1, 0], noisy[3:]])),
+        "huge with both labels": (
+            np.vstack([features, [[1, 0, 1e12, 0, 0, 0]] * 3]), [*noisy, 1, 0, 1]
+        ),
+        "huge and contrary": (np.vstack([features, [1, 0, 1e12, 0, 0, 0]]), [*noisy, 0]),
     }
     rows = [
         (key, seq, int(label), vector.tolist())
@@ -101,7 +107,9 @@ def test_fit_converges_on_odd_groups(spark, monkeypatch, task_examples):
         for seq, (vector, label) in enumerate(zip(*group))
     ]
     examples = spark.createDataFrame(rows, "key string, seq int, label int, features array<double>")
-    models = fit_by_key(examples, ["key"], FULL_TRAINING).toPandas().set_index("key")
+    full = replace(FULL_TRAINING, task_examples=task_examples)
+    models = fit_by_key(examples, ["key"], full).toPandas().set_index("key")
+    assert fit_by_key(examples, ["key"], replace(full, max_passes=3)).toPandas().passes.max() == 3
     for key, group in examples.toPandas().groupby("key"):
         model = models.loc[key]
         assert model.n_train == len(group)
@@ -110,11 +118,13 @@ def test_fit_converges_on_odd_groups(spark, monkeypatch, task_examples):
         assert model.objective <= 1.01 * least_objective(group, 0.001), key
 
 
-def test_hub_models_reach_the_objective_of_mllib(spark, data_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(logistic, "TASK_EXAMPLES", 400)
+def test_hub_models_reach_the_objective_of_mllib(spark, data_dir, tmp_path):
+    in_passes = replace(FULL_TRAINING, task_examples=400)
     examples = frame(data_dir, flights_sql.HUB_EXAMPLES)
     for _ in range(2):
-        models = training.train_logistic_by_key(spark, data_dir, str(tmp_path)).toPandas()
+        models = training.train_logistic_by_key(
+            spark, data_dir, str(tmp_path), in_passes
+        ).toPandas()
     assert dict(zip(models.origin, models.n_train)) == Counter(examples.origin)
     assert rows_of(ModelTable(spark, str(tmp_path)).read(), "version") == [(1,)] * 15
 
@@ -165,6 +175,16 @@ def test_retraining_fits_every_complete_run(spark, data_dir, tmp_path, as_if_lar
     assert models.train_accuracy.mean() >= np.mean([*map(rule_accuracy, runs.values())]) - 0.02
 
 
+def test_retraining_into_a_shared_table_loses_and_repeats_no_model(spark, odd_dir, tmp_path):
+    first = training.bootstrap_models(spark, odd_dir, model_table=str(tmp_path))
+    for _ in range(2):
+        retrained = training.retrain_by_key(spark, odd_dir, str(tmp_path))
+    stored = ModelTable(spark, str(tmp_path)).read()
+    trained = rows_of(first, "origin", "weights") + rows_of(retrained, "airport", "weights")
+    assert rows_of(stored, "airport", "weights") == sorted(trained)
+    assert len(set(rows_of(stored, "airport", "version"))) == len(trained)
+
+
 def test_pooled_model_ranks_held_out_flights_and_can_be_loaded(spark, data_dir, tmp_path):
     split = frame(data_dir, flights_sql.TRAIN_TEST_SPLIT).drop(columns="origin")
     test = frame(data_dir, flights_sql.HUB_EXAMPLES).merge(split).query("split_name == 'test'")
@@ -237,3 +257,36 @@ def test_online_predictions_continue_from_bootstrapped_models(spark, odd_dir, tm
     versions = ModelTable(spark, str(tmp_path)).read().where("airport = 'ATL' AND version > 0")
     assert rows_of(versions, "version") == [(n,) for n in range(1, n_batches + 2)]
     assert rows_of(result.where("airport = 'ATL'"), "version")[0] == (1,)
+
+
+def test_no_batch_of_online_predictions_reads_the_model_history(spark, tmp_path, monkeypatch):
+    for part in range(2):
+        add_part(tmp_path, part, "model_changes")
+    job = OnlinePredictions(spark)
+    job.load_models(read_feed(spark, str(tmp_path), "model_changes"))
+    monkeypatch.setattr(ModelTable, "read_commits", None)
+    assert job.run(str(tmp_path), Pace(files_per_batch=1, more_to_come=True)).predictions.commits()
+
+
+def test_a_separate_scorer_follows_whichever_trainer_published_last(spark, data_dir, tmp_path):
+    published = training.train_to_topic(spark, data_dir, str(tmp_path))
+    result = training.score_from_topic(spark, data_dir, str(tmp_path))
+    expected = sql(data_dir, training_sql.MODELS_MET)
+    assert_same(result.select(*expected.column_names), expected)
+    by_trainer = result.where("model_source = 'trainer'")
+    used = {repr(row) for row in rows_of(by_trainer, "airport", "model_no", "weights")}
+    assert set() < used <= {
+        repr(row) for row in rows_of(published, "airport", "version", "weights")
+    }
+
+    scored = by_trainer.toPandas().merge(frame(data_dir, flights_sql.FEED_EXAMPLES))
+    margins = (np.stack(scored.features) * np.stack(scored.weights)).sum(axis=1)
+    assert scored.probability.to_numpy() == pytest.approx((1 + np.tanh(margins / 2)) / 2)
+    assert ((margins > 0) == (scored.label == 1)).mean() >= rule_accuracy(scored) - 0.05
+
+
+def test_interruptions_of_trainer_and_scorer_change_no_flights_model(spark, odd_dir, tmp_path):
+    with crashing_once():
+        result = run_interrupted(spark, "separate_trainer_scoring", tmp_path)
+    expected = sql(odd_dir, training_sql.MODELS_MET)
+    assert_same(result.select(*expected.column_names), expected)
