@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,10 +23,12 @@ from eddyline.sources.decode import (
     read_decoded,
 )
 from eddyline.sources.feeds import SCHEMAS, read_feed, stream_feed
-from eddyline.sources.files import TEXT_COLUMN, numbered, with_file_position
-from eddyline.sources.sensor_csv import read_site_files, stream_headerless_files
+from eddyline.sources.files import TEXT_COLUMN, numbered, read_numbered_lines, with_file_position
+from eddyline.sources.sensor_csv import COLUMNS, read_site_files, stream_headerless_files
 from eddyline.streaming.job import WHOLE_INPUT, Pace, land
 
+FEED_OF_FILES = {"ads": "ad_lines", "flights": "flight_lines", "sensors": "sensor_rows"}
+
 
 def _if_accepted(*columns: str) -> list[str]:
     return [f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in columns]
@@ -126,9 +129,14 @@ def ingest_flights(spark: SparkSession, data_dir: str, output: str | None = None
     return _ingest(spark, data_dir, "flight_lines", output, _if_accepted("layout", *FLIGHT_FIELDS))
 
 
-def scan_site_csv(spark: SparkSession, folder: str, crlf: bool = False) -> DataFrame:
-    """Read wide sensor CSV files that have a header line and lie in one folder per site."""
-    return read_site_files(spark, folder, crlf)
+def scan_site_csv(
+    spark: SparkSession, folder: str, crlf: bool = False, splittable: bool = False
+) -> DataFrame:
+    """Read wide sensor CSV files that have a header line and lie in one folder per site.
+
+    ``splittable`` promises that no cell holds a line break, so many tasks can share a large file.
+    """
+    return read_site_files(spark, folder, crlf, splittable)
 
 
 def follow_headerless_csv(
@@ -138,13 +146,34 @@ def follow_headerless_csv(
     checkpoint: str | None = None,
     pace: Pace = WHOLE_INPUT,
     crlf: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
     """Land the headerless sensor CSV files that arrive in a folder, each exactly once."""
-    rows = stream_headerless_files(spark, folder, pace.files_per_batch, crlf)
+    rows = stream_headerless_files(spark, folder, pace.files_per_batch, crlf, splittable)
     return land(rows, output, checkpoint, pace)
 
 
 def import_files(
+    spark: SparkSession, feed: Literal["ads", "flights", "sensors"], folder: str, table: str
+) -> DataFrame:
+    """Make a folder of plain files the whole of a feed, numbered by file name and position.
+
+    Jobs find the ``table`` if it is ``ad_lines.parquet``, ``flight_lines.parquet`` or
+    ``sensor_rows.parquet`` in their data folder. Sensor files lie in a folder per site and start
+    with a header; their lines are cut at every comma. The result lists each line with its numbers.
+    """
+    if feed not in FEED_OF_FILES:
+        raise ValueError(f"the feed must be one of {list(FEED_OF_FILES)}")
+    lines = read_numbered_lines(spark, folder, header_lines=int(feed == "sensors"))
+    site = F.when(F.lit(feed == "sensors"), F.substring_index("file_name", "/", 1))
+    lines = lines.withColumns({"feed": F.lit(feed), "site": site})
+    cells = {name: F.get("cells", position) for position, name in enumerate(COLUMNS)}
+    rows = lines.withColumn("cells", F.split("line", ",")).withColumns(cells)
+    Table(spark, table, SCHEMAS[FEED_OF_FILES[feed]]).replace(rows)
+    return lines.select("feed", "file_name", "line_no", "seq", "site", "line")
+
+
+def append_files(
     spark: SparkSession, folder: str, data_dir: str, feed: str, crlf: bool = False
 ) -> DataFrame:
     """Append plain files to a feed, in the order of their names and lines, and return the feed.

@@ -1,8 +1,11 @@
 """Plain files as feeds: their rows get a ``seq`` from the file's name and their place in it."""
 
-from pyspark.sql import DataFrame, Window
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddyline.filesystem import FileSystem
 from eddyline.operators.joins import lookup_join
 from eddyline.session import materialize
 
@@ -25,20 +28,44 @@ def with_file_position(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "*",
         "_metadata.file_modification_time AS arrived_at",
-        "_metadata.file_path AS _file",
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file",
         "_metadata.file_block_start AS _split_start",
         "monotonically_increasing_id() AS _id",
     )
 
 
-def numbered(positioned: DataFrame, after: int = 0) -> DataFrame:
-    """Turn the file positions into a ``seq`` that continues from ``after``.
+def numbered(positioned: DataFrame, after: int = 0, header_lines: int = 0) -> DataFrame:
+    """Turn the positions into ``file``, ``line_no`` and a ``seq`` that continues from ``after``.
 
-    The rows are not shuffled: only their counts, one per split, are put in order.
+    Each file's first ``header_lines`` are dropped, and count for ``line_no`` only. The rows are not
+    shuffled: only their counts, one per split, are put in order.
     """
     rows = materialize(positioned)
     splits = rows.groupBy(*SPLIT).agg(F.count("*").alias("_n"), F.max("_id").alias("_last_id"))
-    last_seq = after + F.sum("_n").over(Window.orderBy(*SPLIT))
-    shifts = splits.select(*SPLIT, (last_seq - F.col("_last_id")).alias("_shift"))
-    shifted = lookup_join(rows, shifts, SPLIT, row_id="_id")
-    return shifted.withColumn("seq", F.expr("_id + _shift")).drop(*SPLIT, "_id", "_shift")
+    in_file = Window.partitionBy("_file").orderBy("_split_start")
+    kept = F.expr(f"greatest(least(_n, _last_line - {header_lines}), 0)")
+    shifts = splits.withColumn("_last_line", F.sum("_n").over(in_file)).select(
+        *SPLIT,
+        F.expr("_last_line - _last_id").alias("line_no"),
+        (after + F.sum(kept).over(Window.orderBy(*SPLIT)) - F.col("_last_id")).alias("seq"),
+    )
+    return (
+        lookup_join(rows, shifts, SPLIT, row_id="_id")
+        .withColumns({name: F.col("_id") + F.col(name) for name in ("line_no", "seq")})
+        .where(F.col("line_no") > header_lines)
+        .withColumnRenamed("_file", "file")
+        .drop("_split_start", "_id")
+    )
+
+
+def read_numbered_lines(spark: SparkSession, folder: str, header_lines: int = 0) -> DataFrame:
+    """Every ``line`` in and below a folder, :func:`numbered`, with its ``file_name`` below that.
+
+    Names compare by their bytes. A line ends at a line feed, a carriage return or both, and a
+    byte-order mark at the start of a file is dropped.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).withColumnRenamed("value", "line")
+    root = urlsplit(FileSystem(spark, folder).qualified(folder), allow_fragments=False).path
+    below_root = F.split("file", f"\\Q{root}/\\E", 2)[1]
+    rows = numbered(with_file_position(lines), header_lines=header_lines)
+    return rows.withColumn("file_name", below_root).drop("file")

@@ -8,10 +8,9 @@ from eddyline.sources.feeds import SENSOR_CELLS, WIDE_SENSOR_SCHEMA
 COLUMNS = ("date_text", *SENSOR_CELLS)
 HEADER = ("date", *(f"Sensor-{number}" for number in range(1, 11)))
 
-# Quoting as in RFC 4180. A quoted cell may hold line breaks, so each file is read by one task.
+# Quoting as in RFC 4180.
 DIALECT = {
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
@@ -21,9 +20,15 @@ DIALECT = {
 LINE_END = {False: "\n", True: "\r\n"}
 
 
-def read_site_files(spark: SparkSession, folder: str, crlf: bool = False) -> DataFrame:
-    """The files in ``folder/site=<name>``, each without its first line. Empty cells are null."""
-    rows = spark.read.options(**DIALECT).csv(
+def read_site_files(
+    spark: SparkSession, folder: str, crlf: bool = False, splittable: bool = False
+) -> DataFrame:
+    """The files in ``folder/site=<name>``, each without its first line. Empty cells are null.
+
+    A quoted cell may hold line breaks, so each file is read by one task. ``splittable`` promises
+    that none does, which lets many tasks share a large file.
+    """
+    rows = spark.read.options(**DIALECT, multiLine=not splittable).csv(
         folder, schema=f"{WIDE_SENSOR_SCHEMA}, site string", header=True, lineSep=LINE_END[crlf]
     )
     # Spark reads the folder of a site with an empty name as null.
@@ -31,10 +36,14 @@ def read_site_files(spark: SparkSession, folder: str, crlf: bool = False) -> Dat
 
 
 def stream_headerless_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, crlf: bool = False
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    crlf: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
-    """Every line of the files that appear in ``folder``. Empty cells are null."""
-    reader = spark.readStream.options(**DIALECT)
+    """Every line of the files that appear in ``folder``, read as by :func:`read_site_files`."""
+    reader = spark.readStream.options(**DIALECT, multiLine=not splittable)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(folder, schema=WIDE_SENSOR_SCHEMA, lineSep=LINE_END[crlf])
