@@ -36,7 +36,10 @@ JOBS: dict[str, Callable] = {
     for module in PLANS
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-} | {"exchange_with_kafka": live.exchange_with_kafka, "deliver_over_http": live.deliver_over_http}
+} | {
+    job.__name__: job
+    for job in (live.exchange_with_kafka, live.deliver_over_http, live.series_store_load)
+}
 
 
 def _seconds(text: str) -> timedelta:

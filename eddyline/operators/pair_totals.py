@@ -42,15 +42,6 @@ def threshold_crossings(transfers: DataFrame, thresholds: Sequence[int]) -> Data
     )
 
 
-def combine_totals(totals: DataFrame) -> DataFrame:
-    """Add up partial ``total``, ``n_transfers`` and ``last_seq`` to one row per pair."""
-    return totals.groupBy(*PAIR).agg(
-        F.sum("total").alias("total"),
-        F.sum("n_transfers").alias("n_transfers"),
-        F.max("last_seq").alias("last_seq"),
-    )
-
-
 def totals_until_idle(transfers: DataFrame, idle: timedelta) -> DataFrame:
     """Add ``run_start_seq`` and a ``total`` that starts anew once a pair was idle for ``idle``.
 

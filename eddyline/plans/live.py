@@ -1,20 +1,22 @@
 """The jobs connected to the outside: a message broker, a time-series server, a search server."""
 
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddyline.properties import FromProperties
 from eddyline.session import output_folder
-from eddyline.sinks.series import SENSORS, SUMMED_SENSORS
+from eddyline.sinks.search import SENSOR_INDEX
+from eddyline.sinks.series import SENSORS, SUMMED_SENSORS, points_in
 from eddyline.sinks.servers import SearchServer, Sender, SeriesServer
-from eddyline.sinks.topics import FRAUDS, MODELS, PREDICTIONS
+from eddyline.sinks.topics import FLIGHTS_TO_TRAIN, FRAUDS, MODELS, PREDICTIONS
 from eddyline.sources.brokers import Broker, KafkaBroker, Start
-from eddyline.streaming.broker import INTAKE_TOPICS, BrokerIntake, BrokerRelay
-from eddyline.streaming.cities import RunningAlerts
-from eddyline.streaming.flights import OnlinePredictions
-from eddyline.streaming.job import WHOLE_INPUT, Pace, run_together
+from eddyline.streaming.broker import BrokerIntake, BrokerRelay
+from eddyline.streaming.cities import CityDelivery, RunningAlerts
+from eddyline.streaming.flights import ChangelogScoring, ModelTrainer
+from eddyline.streaming.job import LIVE_MAX_WAIT, WHOLE_INPUT, Pace, run_together
 from eddyline.streaming.points import PointDelivery, SensorRollup
 from eddyline.streaming.sensors import SensorAnomalies, SensorSettings
 from eddyline.streaming.transfers import WindowedAlerts
@@ -28,31 +30,33 @@ def exchange_topics(
     """Run the alert, rollup and prediction jobs on a broker's topics, and publish their results.
 
     Window alerts, summed points, predictions and new models go back to the broker. The alerts on
-    lifetime totals go to text files, as they do without a broker.
+    lifetime totals go to text files, as they do without a broker. Scoring follows the broker's
+    model topic from its start, so it uses this job's models and those of any other trainer alike.
     """
     output = output_folder(spark, output)
     # The files of one landed batch are in no order among themselves and must be read together.
     pace = replace(pace, files_per_batch=None)
     intake = BrokerIntake(spark, f"{output}/feeds")
-    records = [broker.subscribe(spark, INTAKE_TOPICS)]
+    records = intake.subscribe(broker)
     intake.run_on(records)
 
     window_alerts = WindowedAlerts(spark, f"{output}/window_alerts")
     running_alerts = RunningAlerts(spark, f"{output}/running_alerts")
     rollup = SensorRollup(spark, f"{output}/rollup", publish=True)
-    predictions = OnlinePredictions(spark, f"{output}/predictions")
-    predictions.load_models(intake.landed["model_changes"].read())
+    predictions = ChangelogScoring(spark, f"{output}/predictions", None, LIVE_MAX_WAIT)
+    trainer = ModelTrainer(spark, f"{output}/trainer")
     results = [
         window_alerts.topics.subscribe(FRAUDS),
         rollup.topics.subscribe(SUMMED_SENSORS),
         predictions.topics.subscribe(PREDICTIONS),
-        predictions.topics.subscribe(MODELS),
+        trainer.topics.subscribe(MODELS),
     ]
     jobs = (window_alerts, running_alerts, rollup, predictions)
     run_together(
         pace,
         (intake, records),
         *((job, job.open_feeds(intake.output, pace)) for job in jobs),
+        (trainer, trainer.open_feeds(f"{intake.output}/{FLIGHTS_TO_TRAIN}", pace)),
         (BrokerRelay(spark, f"{output}/relay", broker), results),
     )
 
@@ -67,8 +71,9 @@ def deliver_to_servers(
 ) -> DataFrame:
     """Send points and scores to a time-series server, and all readings to a search server.
 
-    Requests hold up to 2,000 entries. A pace of ``every`` 100 ms bounds how long an entry waits
-    for its request to fill. The result is the last reply to each entry.
+    Requests hold up to 2,000 entries. No entry waits for its request to fill: each micro-batch
+    sends all that it has, which takes seconds from arrival. The result is the last reply to each
+    entry.
     """
     output = output_folder(spark, output)
     points = PointDelivery(spark, f"{output}/points", None, Sender(series))
@@ -95,14 +100,65 @@ def exchange_with_kafka(
 
 
 def deliver_over_http(
+    spark: SparkSession, data_dir: str, properties: str, output: str, pace: Pace = LIVE
+) -> DataFrame:
+    """Send points and scores to a time-series server, and all readings to a search server.
+
+    ``properties`` is a file like that of ``sensor_anomalies``, of which the two servers' addresses
+    and credentials and the database are used. Database and index are created if they are missing.
+    """
+    settings = replace(SensorSettings.from_file(properties), search_index=SENSOR_INDEX)
+    if settings.dry_run or not (settings.series_url and settings.search_url):
+        raise ValueError("the properties must name a series.url and a search.url, and no dry run")
+    series, search = settings.series_sender().server, settings.search_sender().server
+    return deliver_to_servers(spark, data_dir, series, search, output, pace)
+
+
+@dataclass(frozen=True)
+class SeriesStore(FromProperties):
+    """A time-series server, with one database for the transfers and one for the sensor sums."""
+
+    url: str = "http://localhost:8086"
+    user: str = ""
+    password: str = field(default="", repr=False)
+    transfers_database: str = "transfers"
+    sums_database: str = SENSORS
+    dry_run: bool = False
+
+    def sender(self, database: str, precision: str) -> Sender:
+        """The way to one of the databases, which creates it first."""
+        login = {"user": self.user, "password": self.password}
+        server = SeriesServer(self.url, database, precision, create=True, **login)
+        return Sender(server, dry_run=self.dry_run)
+
+
+def series_store_load(
     spark: SparkSession,
     data_dir: str,
-    series_url: str,
-    search_url: str,
-    output: str,
-    database: str = SENSORS,
-    pace: Pace = LIVE,
+    output: str | None = None,
+    pace: Pace = WHOLE_INPUT,
+    properties: str | None = None,
 ) -> DataFrame:
-    """Send points and scores to a time-series server, and all readings to a search server."""
-    series, search = SeriesServer(series_url, database), SearchServer(search_url)
-    return deliver_to_servers(spark, data_dir, series, search, output, pace)
+    """Create a time-series server's databases, and send it city transfers and one-second sums.
+
+    ``properties`` names a file with the settings of :class:`SeriesStore`. The result is then the
+    last reply to each line. Without it the job is a dry run. The result of a dry run is read from
+    its requests: the number and the total of the points of each series and time.
+    """
+    store = SeriesStore.from_file(properties) if properties else SeriesStore(dry_run=True)
+    output = output_folder(spark, output)
+    jobs = (
+        CityDelivery(
+            spark, f"{output}/transfers", None, store.sender(store.transfers_database, "s")
+        ),
+        SensorRollup(spark, f"{output}/sums", sender=store.sender(store.sums_database, "ms")),
+    )
+    run_together(pace, *((job, job.open_feeds(data_dir, pace)) for job in jobs))
+    transfers, sums = (job.courier for job in jobs)
+    if not store.dry_run:
+        return transfers.replies.read().union(sums.replies.read())
+    return (
+        points_in(transfers.requests.read().union(sums.requests.read()))
+        .groupBy("series", "stamp", "time_unit")
+        .agg(F.count("*").alias("n_points"), F.sum("value").alias("total"))
+    )

@@ -9,8 +9,8 @@ from eddyline.operators.anomaly import FRAME_SIZE, SENSOR
 from eddyline.operators.frames import count_windows
 from eddyline.operators.joins import lookup_join
 from eddyline.operators.quartiles import approximate_quartiles, exact_quartiles
-from eddyline.session import output_folder
-from eddyline.sinks.search import SENSOR_INDEX, bulk_entries, bulk_files, documents
+from eddyline.session import materialize, output_folder
+from eddyline.sinks.search import SENSOR_INDEX, bulk_entries, bulk_files, documents, documents_in
 from eddyline.sinks.series import score_points, score_series_table
 from eddyline.sinks.tables import store
 from eddyline.sources.decode import decode_sensor_rows, unpivot_sensors
@@ -19,6 +19,13 @@ from eddyline.streaming.job import WHOLE_INPUT, Pace
 from eddyline.streaming.sensors import SensorAnomalies, SensorSettings
 
 READING_ID = ["seq", "sensor", "site"]
+INDEX_DRY_RUN = SensorSettings(
+    slide=25,
+    series_enabled=False,
+    search_url="http://localhost:9200",
+    search_bulk_size=500,
+    dry_run=True,
+)
 
 
 def _sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +57,34 @@ def sensor_anomalies(
     readings each sensor has had.
     """
     settings = SensorSettings.from_file(properties) if properties else SensorSettings()
-    return SensorAnomalies(spark, output, checkpoint, settings).run(data_dir, pace).scores.read()
+    job = SensorAnomalies(spark, output, checkpoint, settings).run(data_dir, pace)
+    return job.scores.read().drop("released_by")
+
+
+def sensor_index_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    pace: Pace = WHOLE_INPUT,
+    properties: str | None = None,
+) -> DataFrame:
+    """Create the search index with its mapping, and fill it from the sensor stream.
+
+    ``properties`` names the server, the slide, the bulk size and the retries. The result is then
+    the last reply to each document. Without it the job is a dry run with a slide of 25 and bulks of
+    500. The result of a dry run is read from its requests: each document, and the request that
+    holds it.
+    """
+    settings = SensorSettings.from_file(properties) if properties else INDEX_DRY_RUN
+    if not (settings.search_enabled and settings.search_url):
+        raise ValueError("the properties must name a search.url")
+    job = SensorAnomalies(spark, output, checkpoint, settings).run(data_dir, pace)
+    if not settings.dry_run:
+        return job.search_courier.replies.read()
+    rows = job.scores.read().where("sensor = 'sensor-1'").select("seq", "site", "released_by")
+    sent = documents_in(job.search_courier.requests.read()).join(rows, "seq")
+    return sent.select(*READING_ID, "released_by", "epoch_ms", "reading", "score", "request_id")
 
 
 def count_window(
@@ -105,17 +139,20 @@ def sensor_quartiles_approx(
 def sensor_daily_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's days against the quartiles of its whole history, to show drift."""
     readings = sensor_readings(spark, data_dir).where("reading IS NOT NULL")
+    day = utc_date("ts").alias("reading_date")
+    counts = materialize(readings.groupBy(*SENSOR, day, "reading").agg(F.count("*").alias("n")))
+    quartiles = exact_quartiles(counts, SENSOR, "reading", times="n").drop("n_valid")
     return (
-        lookup_join(readings, sensor_quartiles(spark, data_dir).drop("n_valid"), SENSOR)
-        .groupBy(*SENSOR, utc_date("ts").alias("reading_date"))
+        lookup_join(counts, quartiles, SENSOR, row_id="reading")
+        .groupBy(*SENSOR, "reading_date")
         .agg(
-            F.count("*").alias("n_valid"),
+            F.sum("n").alias("n_valid"),
             F.min("reading").cast("double").alias("low"),
             F.max("reading").cast("double").alias("high"),
             F.min("q1").alias("q1"),
             F.min("q3").alias("q3"),
-            F.count_if(F.expr("reading < q1")).alias("n_below"),
-            F.count_if(F.expr("reading > q3")).alias("n_above"),
+            F.expr("sum(if(reading < q1, n, 0))").alias("n_below"),
+            F.expr("sum(if(reading > q3, n, 0))").alias("n_above"),
         )
     )
 
@@ -139,6 +176,7 @@ def search_documents(
     frame_size: int = FRAME_SIZE,
 ) -> DataFrame:
     """Export every reading, scored or not, as files for the search index's bulk loader."""
-    docs = documents(_scored(spark, data_dir, frame_size), index)
+    scored = _scored(spark, data_dir, frame_size).select("seq", "sensor", "ts", "reading", "score")
+    docs = documents(materialize(scored), index)
     bulk_files(spark, output_folder(spark, output)).replace(bulk_entries(docs))
     return docs

@@ -68,3 +68,12 @@ TIMESERIES_SCORES = f"""
 SELECT seq, sensor AS series_key, 'sensors' AS measurement, site, ts, reading, score
 FROM {_SCORED} WHERE score IS NOT NULL
 """
+
+RELEASED_DOCUMENTS = f"""
+WITH counted AS (
+    SELECT *, (row_number() OVER (PARTITION BY site, sensor ORDER BY seq) - 1) // 25 AS slide_no
+    FROM ({SENSOR_ANOMALIES}))
+SELECT seq, sensor, site, max(seq) OVER slide AS released_by,
+    epoch_ms(ts) AS epoch_ms, reading, score
+FROM counted WINDOW slide AS (PARTITION BY site, sensor, slide_no) QUALIFY count(*) OVER slide = 25
+"""

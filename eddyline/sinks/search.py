@@ -36,3 +36,19 @@ def bulk_entries(docs: DataFrame) -> DataFrame:
 def bulk_files(spark: SparkSession, output: str) -> Table:
     """Text files of bulk entries, in one folder per index."""
     return Table(spark, f"{output}/bulk", "line string, index_name string", ["index_name"], "text")
+
+
+def documents_in(requests: DataFrame) -> DataFrame:
+    """The documents in recorded bulk requests, each with its reading's ``seq``."""
+    members = "timestamp bigint, sensor string, value float, score float"
+    return (
+        requests.where(F.col("url").endswith("/_bulk"))
+        .select("request_id", F.explode(F.split("body", '\n(?=[{]"index")')).alias("entry"))
+        .select(
+            "request_id",
+            F.get_json_object(F.substring_index("entry", "\n", 1), "$.index._id").alias("id"),
+            F.from_json(F.split("entry", "\n")[1], members).alias("document"),
+        )
+        .selectExpr("request_id", "bigint(substring_index(id, ':', -1)) AS seq", "document.*")
+        .withColumnsRenamed({"timestamp": "epoch_ms", "value": "reading"})
+    )

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddyline.functions.times import epoch_micros, time_literal
+
 Start = Literal["oldest", "newest"]
 
 RECORD_SCHEMA = (
@@ -18,8 +21,14 @@ STARTING_OFFSETS = {"oldest": "earliest", "newest": "latest"}
 class Broker(Protocol):
     """Where topics are read from and published to."""
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        """One stream of the records of all ``topics``, with the columns of ``RECORD_SCHEMA``."""
+    def subscribe(
+        self, spark: SparkSession, topics: Sequence[str], whole: bool = False
+    ) -> DataFrame:
+        """One stream of the records of all ``topics``, with the columns of ``RECORD_SCHEMA``.
+
+        It begins at the broker's start position or, for the ``whole`` topics, at their oldest
+        record.
+        """
 
     def publish(self, messages: DataFrame) -> None:
         """Send a table of ``topic``, ``key`` and ``value``, each message at least once."""
@@ -40,11 +49,13 @@ class KafkaBroker:
         """The options that readers and writers share."""
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, topics: Sequence[str], whole: bool = False
+    ) -> DataFrame:
         return spark.readStream.load(
             format="kafka",
             subscribe=",".join(topics),
-            startingOffsets=STARTING_OFFSETS[self.start],
+            startingOffsets=STARTING_OFFSETS["oldest" if whole else self.start],
             **self.connection(),
         )
 
@@ -54,13 +65,21 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Reads Parquet files of records from ``incoming`` and publishes to ``outgoing``."""
+    """Reads Parquet files of records from ``incoming`` and publishes to ``outgoing``.
+
+    A subscription starts with the records of the time ``since``, or else with the oldest.
+    """
 
     incoming: str
     outgoing: str
+    since: datetime | None = None
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, topics: Sequence[str], whole: bool = False
+    ) -> DataFrame:
         records = spark.readStream.schema(RECORD_SCHEMA).parquet(self.incoming)
+        if self.since and not whole:
+            records = records.where(F.col("timestamp") >= time_literal(epoch_micros(self.since)))
         return records.where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eddyline.operators.running import running, running_count
 from eddyline.session import materialize
 from eddyline.sinks.fan_out import fan_out
-from eddyline.sinks.topics import FLIGHTS_TO_SCORE, MODELS, SENSORS, TRANSACTIONS
+from eddyline.sinks.topics import FLIGHTS_TO_SCORE, FLIGHTS_TO_TRAIN, MODELS, SENSORS, TRANSACTIONS
 from eddyline.sources.brokers import Broker
 from eddyline.sources.decode import CITY_TOPICS
 from eddyline.sources.feeds import SCHEMAS
@@ -19,27 +19,35 @@ TOPICS_OF_FEED = {
     "transfer_messages": (TRANSACTIONS,),
     "point_messages": (SENSORS,),
     "flight_messages": (FLIGHTS_TO_SCORE,),
+    f"{FLIGHTS_TO_TRAIN}/flight_messages": (FLIGHTS_TO_TRAIN,),
     "model_changes": (MODELS,),
 }
-INTAKE_TOPICS = [topic for topics in TOPICS_OF_FEED.values() for topic in topics]
+EVENT_TOPICS = [topic for topics in TOPICS_OF_FEED.values() for topic in topics if topic != MODELS]
 
 
 class BrokerIntake(StreamJob):
     """Lands a broker's records as feeds, so that its output is a data folder for any job.
 
     A broker orders records only within a partition. The intake gives them one ``seq``: batch after
-    batch, and within a batch by the broker's timestamp, then by topic, partition and offset.
+    batch, and within a batch by the broker's timestamp, then by topic, partition and offset. The
+    flights to train on form a data folder of their own inside it, named after their topic.
     """
 
     def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None = None):
         super().__init__(spark, output, checkpoint)
         self.landed = {
-            feed: self.table(f"{feed}.parquet", SCHEMAS[feed]) for feed in TOPICS_OF_FEED
+            feed: self.table(f"{feed}.parquet", SCHEMAS[feed.rpartition("/")[2]])
+            for feed in TOPICS_OF_FEED
         }
         self._last_seq = self.state("last_seq", "seq bigint")
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return records.selectExpr(
+    def subscribe(self, broker: Broker) -> list[DataFrame]:
+        """The events from the broker's start position, and all models ever published."""
+        models = broker.subscribe(self.spark, [MODELS], whole=True)
+        return [broker.subscribe(self.spark, EVENT_TOPICS), models]
+
+    def prepare(self, events: DataFrame, models: DataFrame) -> DataFrame:
+        return events.unionByName(models).selectExpr(
             "topic",
             "timestamp AS arrived_at",
             "xxhash64(topic) AS topic_no",

@@ -5,17 +5,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddyline.functions.render import RUNNING_ALERT, render
-from eddyline.operators.dedup import keep_last
-from eddyline.operators.pair_totals import PAIR, combine_totals, totals_until_idle
+from eddyline.functions.render import RUNNING_ALERT, is_one_line, render
+from eddyline.operators.pair_totals import PAIR, totals_until_idle
 from eddyline.operators.pair_windows import ALERT_THRESHOLD, over_threshold
 from eddyline.operators.running import key_total, running_sum
 from eddyline.operators.volumes import CITY_BUCKET, bucket_volumes
 from eddyline.session import materialize
-from eddyline.sinks.series import city_points, city_series
-from eddyline.sinks.tables import MergeTable, Table
-from eddyline.sources.decode import decode_account_transfers, decode_city_transfers
-from eddyline.streaming.job import StreamJob, carrying
+from eddyline.sinks.series import city_points, city_series, transfer_line
+from eddyline.sinks.servers import Sender
+from eddyline.sinks.tables import Table, keyed
+from eddyline.sources.decode import also_reject, decode_account_transfers, decode_city_transfers
+from eddyline.streaming.delivery import Courier
+from eddyline.streaming.job import BY_SEQ, StreamJob, carrying
 from eddyline.streaming.state import Expiring, Lifetime
 
 FEED = "city_messages"
@@ -25,6 +26,7 @@ class RunningAlerts(StreamJob):
     """Alerts on every transfer that leaves its pair's lifetime total above the threshold."""
 
     feeds = (FEED,)
+    orders = BY_SEQ
     output_mode = "update"
 
     def __init__(
@@ -65,7 +67,8 @@ class PairTotals(StreamJob):
     def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None):
         super().__init__(spark, output, checkpoint)
         schema = "source bigint, target bigint, total bigint, n_transfers bigint, last_seq bigint"
-        self.totals = MergeTable(self.table("pair_totals", schema), PAIR, combine_totals)
+        table = self.table("pair_totals", schema)
+        self.totals = keyed(table, PAIR, total="sum", n_transfers="sum", last_seq="max")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         partial_total = ["amount AS total", "1L AS n_transfers", "seq AS last_seq"]
@@ -79,6 +82,7 @@ class ExpiringTotals(StreamJob):
     """Running totals that remember only the pairs that were active within the ``idle`` time."""
 
     feeds = (FEED,)
+    orders = (*BY_SEQ, "array(unix_micros(ts), seq)")
 
     def __init__(
         self,
@@ -123,6 +127,27 @@ class CitySeriesIngest(StreamJob):
         self.series.append(city_points(batch), batch_id)
 
 
+class CityDelivery(StreamJob):
+    """Sends every transfer to a time-series server. One with a line break has no line form."""
+
+    feeds = (FEED,)
+
+    def __init__(
+        self, spark: SparkSession, output: str | None, checkpoint: str | None, sender: Sender
+    ):
+        super().__init__(spark, output, checkpoint)
+        self.courier = Courier(self, "series", sender)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        has_break = ~is_one_line(F.concat(*PAIR))
+        transfers = also_reject(decode_city_transfers(stream), has_break, "line_break")
+        return carrying(transfers, FEED, "city", "ts", *PAIR, "amount")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        entries = {"entry_id": F.col("seq").cast("string"), "line": transfer_line()}
+        self.courier.deliver(city_points(batch).withColumns(entries), batch_id)
+
+
 class CityVolumes(StreamJob):
     """Keeps a table of the volume per city and bucket.
 
@@ -139,11 +164,8 @@ class CityVolumes(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.bucket = bucket
         schema = "city string, bucket_start timestamp, volume bigint, n_transfers bigint"
-        self.volumes = MergeTable(
-            self.table("volumes", schema),
-            CITY_BUCKET,
-            lambda updates: keep_last(updates, CITY_BUCKET, ["n_transfers"]),
-        )
+        table = self.table("volumes", schema)
+        self.volumes = keyed(table, CITY_BUCKET, volume="max_by n_transfers", n_transfers="max")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         transfers = decode_city_transfers(stream).where("reject_reason IS NULL")

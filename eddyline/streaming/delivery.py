@@ -1,17 +1,22 @@
 """Delivery of a stream's results to a server."""
 
+import logging
+
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from eddyline.operators.replies import reply_action
 from eddyline.session import materialize
 from eddyline.sinks import servers
-from eddyline.sinks.servers import REPLY_SCHEMA, Sender
+from eddyline.sinks.servers import REPLY_SCHEMA, REQUEST_SCHEMA, Sender
 from eddyline.streaming.job import StreamJob
 
 # The clients travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(servers)
 
+log = logging.getLogger(__name__)
+
 
 class DeliveryError(RuntimeError):
     """A server refused an entry for good, and not because the entry was malformed."""
@@ -21,21 +26,47 @@ class Courier:
     """Sends entries from the tasks that hold them, and logs the last reply to each.
 
     Malformed entries are dropped and stay in the log with their text. Any other refusal that
-    outlasts the retries fails the batch, which a restart then sends again. Sending twice does no
-    harm: a document has a fixed id, and a point overwrites itself.
+    outlasts the retries is logged with its cause in ``<name>_failures`` and fails the batch, which
+    a restart then sends again. Sending twice does no harm: a document has a fixed id, and a point
+    overwrites itself. The server is set up before a run's first entry. A dry run only fills
+    ``<name>_requests``.
     """
 
     def __init__(self, job: StreamJob, name: str, sender: Sender):
         self.sender = sender
-        self.replies = job.table(name, f"{REPLY_SCHEMA}, action string", ["action"])
+        self.replies = job.table(f"{name}_replies", f"{REPLY_SCHEMA}, action string", ["action"])
+        self.failures = job.table(f"{name}_failures", REPLY_SCHEMA)
+        self.requests = job.table(f"{name}_requests", REQUEST_SCHEMA)
+        self._is_set_up = False
 
     def deliver(self, entries: DataFrame, batch_id: int) -> None:
         """Send the ``line`` of each entry, which the log names by its ``entry_id``."""
-        if not self.replies.needs(batch_id):
-            return
-        sent = entries.select("entry_id", "line").mapInArrow(self.sender, REPLY_SCHEMA)
+        entries = entries.select("entry_id", "line")
+        if self.sender.dry_run:
+            self._record(entries, batch_id)
+        elif self.replies.needs(batch_id):
+            self._send(entries, batch_id)
+
+    def _record(self, entries: DataFrame, batch_id: int) -> None:
+        requests = entries.mapInArrow(self.sender.recorded, REQUEST_SCHEMA)
+        if not self.requests.commits():
+            first = pa.table(self.sender.requests_of(lambda sender: sender.server.set_up()))
+            requests = entries.sparkSession.createDataFrame(first, REQUEST_SCHEMA).union(requests)
+        self.requests.append(requests, batch_id)
+
+    def _send(self, entries: DataFrame, batch_id: int) -> None:
+        if not self._is_set_up and (causes := self.sender.server.set_up()):
+            self._fail(f"the server could not be set up: {causes}")
+        self._is_set_up = True
+        sent = entries.mapInArrow(self.sender, REPLY_SCHEMA)
         replies = materialize(sent).withColumn("action", reply_action())
-        failure = replies.where("action IN ('retry', 'fail')").first()
-        if failure is not None:
-            raise DeliveryError(f"entry {failure.entry_id} was refused: {failure.causes}")
+        failures = replies.where("action IN ('retry', 'fail')")
+        if (failure := failures.first()) is not None:
+            self.failures.append(failures)
+            self._fail(f"entry {failure.entry_id} was refused: {failure.causes}")
         self.replies.append(replies, batch_id)
+
+    @staticmethod
+    def _fail(message: str) -> None:
+        log.error(message)
+        raise DeliveryError(message)

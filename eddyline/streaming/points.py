@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from eddyline.functions.render import POINT_LINE, is_one_line, render
 from eddyline.functions.times import SECOND, floor_time, shift, time_literal
 from eddyline.operators.anomaly import score_series
-from eddyline.operators.dedup import keep_last
 from eddyline.operators.lateness import with_windows_missed
 from eddyline.operators.points import KEY_WINDOW, amplify, combine_sums, tumbling_sums
 from eddyline.session import materialize
@@ -21,11 +20,11 @@ from eddyline.sinks.series import (
     point_line,
 )
 from eddyline.sinks.servers import Sender
-from eddyline.sinks.tables import MergeTable
+from eddyline.sinks.tables import keyed
 from eddyline.sinks.topics import Topics, messages
 from eddyline.sources.decode import also_reject, decode_controls, decode_points
 from eddyline.streaming.delivery import Courier
-from eddyline.streaming.job import StreamJob, carrying
+from eddyline.streaming.job import BY_ARRIVAL, BY_SEQ, StreamJob, carrying
 from eddyline.streaming.state import ChangeFollower, Clock, Frames, Reorderer, release
 
 FEED, CONTROL_FEED = "point_messages", "control_messages"
@@ -42,10 +41,12 @@ def _sum_points(sums: DataFrame) -> DataFrame:
 class SensorRollup(StreamJob):
     """Stores all points, and the sum of each window once the watermark has passed its end.
 
-    With ``publish`` the sums also go to a topic, as point lines.
+    With ``publish`` the sums also go to a topic, as point lines. With a ``sender`` they go to a
+    time-series server, timed by their first point; those with no line form go to ``unsendable``.
     """
 
     feeds = (FEED,)
+    orders = BY_SEQ
     holds_rows_back = True
 
     def __init__(
@@ -56,6 +57,7 @@ class SensorRollup(StreamJob):
         size: timedelta = SECOND,
         delay: timedelta = SECOND,
         publish: bool = False,
+        sender: Sender | None = None,
     ):
         super().__init__(spark, output, checkpoint)
         self.size, self.delay, self.publish = size, delay, publish
@@ -63,6 +65,8 @@ class SensorRollup(StreamJob):
         self.points = SeriesTable(spark, f"{self.output}/points", point)
         self.sums = SeriesTable(spark, f"{self.output}/sums", WINDOW_SUM)
         self.topics = Topics(spark, self.output)
+        self.courier = sender and Courier(self, "series", sender)
+        self.unsendable = self.table("unsendable", "line string, reject_reason string")
         self._clock = Clock(self)
         self._open_sums = self.state("open_sums", WINDOW_SUM)
 
@@ -83,11 +87,22 @@ class SensorRollup(StreamJob):
         partial_sums = tumbling_sums(counted.where("windows_missed = 0"), self.size)
         partial_sums = materialize(partial_sums.where(closes_at > time_literal(before)))
         is_closed = closes_at <= time_literal(after)
-        closed = combine_sums(release(self._open_sums, partial_sums, is_closed, batch_id))
-        sums = self.sums.append_and_read(_sum_points(closed), batch_id)
+        closed = release(self._open_sums, partial_sums, is_closed, batch_id, after > before)
+        sums = self.sums.append_and_read(_sum_points(combine_sums(closed)), batch_id)
         if self.publish:
             line = render(POINT_LINE, epoch_ms=F.unix_millis("ts"), reading=F.col("total"))
             self.topics.append(messages(sums, SUMMED_SENSORS, F.col("series_key"), line), batch_id)
+        if self.courier:
+            self._deliver(sums, batch_id)
+
+    def _deliver(self, sums: DataFrame, batch_id: int) -> None:
+        entries = sums.selectExpr("series_key", "total AS reading", "first_ts AS ts").select(
+            F.concat_ws(":", "series_key", F.unix_millis("ts")).alias("entry_id"),
+            point_line(SUMMED_SENSORS).alias("line"),
+            F.when(~is_one_line(F.col("series_key")), "line_break").alias("reject_reason"),
+        )
+        self.unsendable.append(entries.where("reject_reason IS NOT NULL"), batch_id)
+        self.courier.deliver(entries.where("reject_reason IS NULL"), batch_id)
 
 
 class ArrivalSums(StreamJob):
@@ -101,7 +116,8 @@ class ArrivalSums(StreamJob):
         super().__init__(spark, output, checkpoint)
         self.size = size
         table = SeriesTable(spark, f"{self.output}/sums", WINDOW_SUM)
-        self.sums = MergeTable(table, KEY_WINDOW, lambda sums: _sum_points(combine_sums(sums)))
+        key = ["measurement", "ts", *KEY_WINDOW]
+        self.sums = keyed(table, key, total="sum", n_points="sum", first_ts="min")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         window_start = floor_time("arrived_at", self.size)
@@ -110,7 +126,7 @@ class ArrivalSums(StreamJob):
         return carrying(points, FEED, *KEY_WINDOW, *partial_sum)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.sums.merge(batch, batch_id)
+        self.sums.merge(_sum_points(batch), batch_id)
 
 
 class PointUpserts(StreamJob):
@@ -120,10 +136,10 @@ class PointUpserts(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None):
         super().__init__(spark, output, checkpoint)
-        key = ["series_key", "ts"]
+        key = ["measurement", "series_key", "ts"]
         columns = "series_key string, reading double, last_seq bigint"
         table = SeriesTable(spark, f"{self.output}/points", columns)
-        self.points = MergeTable(table, key, lambda points: keep_last(points, key, ["last_seq"]))
+        self.points = keyed(table, key, reading="max_by last_seq", last_seq="max")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return carrying(decode_points(stream), FEED, *POINT)
@@ -137,6 +153,7 @@ class AmplifiedPoints(StreamJob):
     """Multiplies each point by the last gain that arrived for its key."""
 
     feeds = (FEED, CONTROL_FEED)
+    orders = BY_ARRIVAL
     holds_rows_back = True
 
     def __init__(
@@ -161,7 +178,7 @@ class AmplifiedPoints(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         points, controls = (batch.where(F.col("feed") == feed) for feed in self.feeds)
-        amplified = amplify(self._gains.join(points, controls, batch_id))
+        amplified = amplify(self._gains.join(points, [controls], batch_id))
         self.points.append(amplified.withColumn("measurement", F.lit(AMPLIFIED_SENSORS)), batch_id)
 
 
@@ -169,6 +186,7 @@ class OrderedPointAnomalies(StreamJob):
     """Puts each series in time order and scores its points."""
 
     feeds = (FEED,)
+    orders = BY_SEQ
     holds_rows_back = True
 
     def __init__(
@@ -204,7 +222,7 @@ class PointDelivery(StreamJob):
         self, spark: SparkSession, output: str | None, checkpoint: str | None, sender: Sender
     ):
         super().__init__(spark, output, checkpoint)
-        self.courier = Courier(self, "replies", sender)
+        self.courier = Courier(self, "series", sender)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         points = also_reject(decode_points(stream), ~is_one_line(F.col("series_key")), "line_break")

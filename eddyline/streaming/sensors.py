@@ -1,65 +1,72 @@
 """Live anomaly scoring of wide sensor rows."""
 
-from configparser import ConfigParser
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field
 from functools import partial
-from pathlib import Path
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eddyline.operators.anomaly import FRAME_SIZE, drop_unscored, score_sensor_rows
+from eddyline.properties import FromProperties
+from eddyline.sinks.console import print_rows
 from eddyline.sinks.fan_out import fan_out
 from eddyline.sinks.search import SENSOR_INDEX, bulk_entries, bulk_files, document_id, documents
 from eddyline.sinks.series import score_line, score_points, score_series_table
-from eddyline.sinks.servers import SearchServer, Sender, SeriesServer
+from eddyline.sinks.servers import MAX_RETRIES, SearchServer, Sender, SeriesServer
 from eddyline.sources.decode import decode_sensor_rows
 from eddyline.sources.feeds import SENSOR_CELLS
 from eddyline.streaming.delivery import Courier
-from eddyline.streaming.job import StreamJob
-from eddyline.streaming.state import Frames, counters
+from eddyline.streaming.job import BY_SEQ, StreamJob
+from eddyline.streaming.state import CountTrigger, Frames, counters
 
 
 @dataclass(frozen=True)
-class SensorSettings:
-    """The sensor job's settings. An output goes to a folder unless its server's URL is given."""
+class SensorSettings(FromProperties):
+    """The sensor job's settings. An output goes to a folder unless its server's URL is given.
+
+    Every ``slide``-th reading of a sensor releases itself and those since the last release. With
+    ``dry_run``, the requests to the servers are recorded instead of being sent.
+    """
 
     frame_size: int = FRAME_SIZE
+    slide: int = 1
     series_enabled: bool = True
     series_url: str = ""
+    series_user: str = ""
+    series_password: str = field(default="", repr=False)
     series_database: str = "sensors"
     search_enabled: bool = True
     search_url: str = ""
+    search_user: str = ""
+    search_password: str = field(default="", repr=False)
     search_index: str = SENSOR_INDEX
+    search_bulk_size: int = 1
+    search_retries: int = MAX_RETRIES
     print_enabled: bool = False
+    dry_run: bool = False
 
-    @classmethod
-    def from_file(cls, path: str) -> Self:
-        """Read lines such as ``search.enabled = false``; a dot stands for an underscore."""
-        parser = ConfigParser(interpolation=None)
-        parser.read_string("[job]\n" + Path(path).read_text(encoding="utf-8"))
-        readers = {int: parser.getint, bool: parser.getboolean, str: parser.get}
-        known = {field.name.replace("_", "."): field for field in fields(cls)}
-        if unknown := set(parser["job"]) - set(known):
-            raise ValueError(f"unknown settings in {path}: {sorted(unknown)}")
-        return cls(
-            **{known[key].name: readers[known[key].type]("job", key) for key in parser["job"]}
-        )
+    def __post_init__(self):
+        if self.slide < 1:
+            raise ValueError("slide must be at least 1")
 
     def series_sender(self) -> Sender | None:
         """The way to the time-series server, if there is one."""
-        server = SeriesServer(self.series_url, self.series_database)
-        return Sender(server) if self.series_url else None
+        login = {"user": self.series_user, "password": self.series_password}
+        server = SeriesServer(self.series_url, self.series_database, create=True, **login)
+        return Sender(server, dry_run=self.dry_run) if self.series_url else None
 
     def search_sender(self) -> Sender | None:
         """The way to the search server, if there is one."""
-        return Sender(SearchServer(self.search_url)) if self.search_url else None
+        login = {"user": self.search_user, "password": self.search_password}
+        server = SearchServer(self.search_url, self.search_index, **login)
+        sender = Sender(server, self.search_bulk_size, self.search_retries, dry_run=self.dry_run)
+        return sender if self.search_url else None
 
 
 class SensorAnomalies(StreamJob):
     """Scores every reading once, and fans the scores out to the enabled outputs."""
 
     feeds = ("sensor_rows",)
+    orders = BY_SEQ
 
     def __init__(
         self,
@@ -75,23 +82,27 @@ class SensorAnomalies(StreamJob):
         self.scores = self.table(
             "scores",
             "seq bigint, sensor string, site string, ts timestamp, reading float, iqr double, "
-            "score float",
+            "score float, released_by bigint",
         )
         self.processed = counters(self.table, "n_processed", "sensor")
         self.series = score_series_table(spark, self.output)
         self.bulk = bulk_files(spark, self.output)
         series_sender = series_sender or settings.series_sender()
         search_sender = search_sender or settings.search_sender()
-        self.series_courier = series_sender and Courier(self, "series_replies", series_sender)
-        self.search_courier = search_sender and Courier(self, "search_replies", search_sender)
+        self.series_courier = series_sender and Courier(self, "series", series_sender)
+        self.search_courier = search_sender and Courier(self, "search", search_sender)
         self._frames = Frames(self, "site", "seq", SENSOR_CELLS, "float", settings.frame_size)
+        cells = ", ".join(f"{cell} float" for cell in SENSOR_CELLS)
+        row = f"seq bigint, site string, ts timestamp, {cells}"
+        self._slide = CountTrigger(self, row, "site", settings.slide)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_sensor_rows(stream).select("seq", "site", "ts", *SENSOR_CELLS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._frames.advance(batch, batch_id)
-        scored = score_sensor_rows(batch, self.settings.frame_size, history)
+        released = self._slide.full_groups(batch, batch_id)
+        history = self._frames.advance(released, batch_id)
+        scored = score_sensor_rows(released, self.settings.frame_size, history)
         scored = self.scores.append_and_read(scored, batch_id)
         counted = scored.selectExpr("sensor", "1L AS n_processed")
         writes = [partial(self.processed.merge, counted, batch_id)]
@@ -101,7 +112,7 @@ class SensorAnomalies(StreamJob):
             writes.append(partial(self._write_documents, scored, batch_id))
         fan_out(self.spark, *writes)
         if self.settings.print_enabled:
-            scored.show(truncate=False)
+            print_rows(scored)
 
     def _write_points(self, scored: DataFrame, batch_id: int) -> None:
         points = score_points(drop_unscored(scored))

@@ -1,22 +1,29 @@
 """The broker bridges and the HTTP delivery. No server runs: all replies are made up."""
 
+import base64
 import io
 import json
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from unittest.mock import MagicMock
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from eddyline.plans.live import deliver_to_servers, exchange_topics
+from eddyline.plans import sensors, sensors_sql
+from eddyline.plans.live import deliver_to_servers, exchange_topics, series_store_load
 from eddyline.sinks.servers import SearchServer, Sender, SeriesServer, http_post
+from eddyline.sinks.tables import read_table
 from eddyline.sources.brokers import RECORD_SCHEMA, FolderBroker, KafkaBroker
 from eddyline.sources.feeds import read_feed
+from eddyline.streaming.broker import BrokerIntake
 from eddyline.streaming.job import Pace
 from eddyline.streaming.points import PointDelivery
-from tests.support import add_file, at, rows_of, text_lines
+from eddyline.streaming.sensors import SensorSettings
+from tests.interruptions import crashing_once, run_interrupted
+from tests.support import add_file, assert_same, at, rows_of, sql, text_lines
 
 
 def send(sender: Sender, lines: list[str]) -> list[tuple]:
@@ -66,6 +73,86 @@ def test_an_http_error_is_an_answer(monkeypatch):
     assert http_post("http://series.invalid", b"", {}) == (429, b"busy")
 
 
+@pytest.mark.parametrize(
+    ("error", "cause"),
+    [
+        (TimeoutError(), "timeout"),
+        (urllib.error.URLError(TimeoutError()), "timeout"),
+        (urllib.error.URLError(ConnectionRefusedError()), "connection_refused"),
+    ],
+)
+def test_a_server_that_does_not_answer_gives_a_cause(error, cause):
+    sender = Sender(SearchServer("http://search.invalid", post=MagicMock(side_effect=error)))
+    assert send(sender, ["a"]) == [("a", 1, ["transport", cause], "a")]
+
+
+def test_the_properties_become_the_exact_requests(tmp_path):
+    # The credentials are made up for the test.
+    (tmp_path / "job.properties").write_text(
+        "series.url = http://series.invalid\nseries.database = my db\nseries.user = ada\n"
+        "series.password = made-up\nsearch.url = http://search.invalid\nsearch.bulk.size = 7\n"
+        "search.retries = 1\n"
+    )
+    settings = SensorSettings.from_file(str(tmp_path / "job.properties"))
+    call = MagicMock(return_value=(204, b""))
+    series = replace(settings.series_sender().server, post=call)
+    search = replace(settings.search_sender().server, put=call)
+    assert (series.set_up(), series(["m value=1 5"]), search.set_up()) == ([], [[]], [])
+
+    login = {"Authorization": f"Basic {base64.b64encode(b'ada:made-up').decode()}"}
+    create, write, index = (made.args for made in call.call_args_list)
+    assert create[:2] == ("http://series.invalid/query", b"q=CREATE+DATABASE+%22my+db%22")
+    assert write[:2] == ("http://series.invalid/write?db=my+db&precision=ms", b"m value=1 5\n")
+    assert login.items() < create[2].items() and login.items() < write[2].items()
+    assert index[0] == "http://search.invalid/sensor-all"
+    kinds = {"timestamp": "date", "sensor": "text", "value": "float", "score": "float"}
+    assert json.loads(index[1]) == {
+        "settings": {"number_of_shards": 1},
+        "mappings": {"properties": {name: {"type": kind} for name, kind in kinds.items()}},
+    }
+    assert (settings.search_sender().batch_size, settings.search_sender().max_retries) == (7, 1)
+    assert "made-up" not in repr((settings, series))
+
+    call.return_value = 400, b'{"error": {"type": "resource_already_exists_exception"}}'
+    assert search.set_up() == []
+    call.return_value = 401, b""
+    assert search.set_up() == series.set_up() == ["http_401"]
+
+
+def test_each_database_is_created_and_every_request_has_credentials(spark, data_dir, tmp_path):
+    # The credentials are made up for the test.
+    (tmp_path / "store").write_text(
+        "user = ada\npassword = made-up\ndry.run = yes\nsums.database = s"
+    )
+    series_store_load(spark, data_dir, str(tmp_path / "out"), properties=str(tmp_path / "store"))
+    for job, database, unit in (("transfers", "transfers", "s"), ("sums", "s", "ms")):
+        requests = read_table(spark, f"{tmp_path}/out/{job}/series_requests")
+        create, *writes = rows_of(requests, "url", "authorized", "body")
+        assert create == (
+            "http://localhost:8086/query", True, f"q=CREATE+DATABASE+%22{database}%22"
+        )
+        url = f"http://localhost:8086/write?db={database}&precision={unit}"
+        assert {write[:2] for write in writes} == {(url, True)}
+        assert all(1 <= body.count("\n") <= 2000 for _, _, body in writes)
+
+
+def test_released_readings_go_to_the_index_in_bulks(spark, data_dir):
+    sent = sensors.sensor_index_load(spark, data_dir)
+    assert_same(sent.drop("request_id"), sql(data_dir, sensors_sql.RELEASED_DOCUMENTS))
+    assert max(rows_of(sent.groupBy("request_id").count(), "count")) == (500,)
+
+
+def test_an_interrupted_index_load_keeps_waiting_readings_and_repeats_none(
+    spark, odd_dir, tmp_path
+):
+    with crashing_once():
+        sent = run_interrupted(spark, "sensor_index_load", tmp_path)
+    assert_same(sent.drop("request_id"), sql(odd_dir, sensors_sql.RELEASED_DOCUMENTS))
+    assert read_table(
+        spark, f"{tmp_path}/output/search_requests"
+    ).where("method = 'PUT'").count() == 1
+
+
 def test_a_refused_batch_stops_the_job_and_is_sent_again_after_a_restart(spark, tmp_path):
     data_dir = add_file(
         tmp_path, "point_messages", [(1, at(0), "5,a b,1.5"), (2, at(0), "5,a\nb,1")]
@@ -81,6 +168,7 @@ def test_a_refused_batch_stops_the_job_and_is_sent_again_after_a_restart(spark,
     with pytest.raises(StreamingQueryException, match="http_500"):
         deliver(500)
     job = deliver(204)
+    assert rows_of(job.courier.failures.read(), "entry_id", "causes") == [("1", ["http_500"])]
     assert rows_of(job.courier.replies.read(), "entry_id", "action") == [("1", "delivered")]
     assert rows_of(job.quarantine.read(), "seq", "reject_reason") == [(2, "line_break")]
 
@@ -114,37 +202,65 @@ def test_kafka_is_subscribed_from_the_newest_offset():
     )
 
 
-def test_records_from_all_partitions_become_results_on_the_broker(spark, tmp_path):
-    broker = FolderBroker(str(tmp_path / "in"), str(tmp_path / "out"))
+def test_the_model_topic_is_read_from_its_start(spark):
+    intake = BrokerIntake(spark, None)
+    intake.spark = MagicMock()
+    intake.subscribe(KafkaBroker("broker.invalid:9092"))
+    loads = [made.kwargs for made in intake.spark.readStream.load.call_args_list]
+    starts = {
+        topic: load["startingOffsets"] for load in loads for topic in load["subscribe"].split(",")
+    }
+    assert starts.pop("onlineRegression-by-airport") == "earliest"
+    assert "ml-data-input" in starts and set(starts.values()) == {"latest"}
 
-    def produce(*records):
+
+@pytest.fixture
+def broker(tmp_path):
+    return FolderBroker(str(tmp_path / "in"), str(tmp_path / "out"), since=at(1))
+
+
+@pytest.fixture
+def produce(spark, broker):
+    def write(*records):
         rows = [
             (b"ATL", value.encode(), topic, partition, offset, at(second))
             for second, topic, partition, offset, value in records
         ]
         spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(broker.incoming, "append")
 
+    return write
+
+
+def test_records_from_all_partitions_become_results_on_the_broker(spark, tmp_path, broker, produce):
+    flight = "1,3,AA,100,ATL,SFO,0900,12.00,2139.00"
     produce(
         (2, "SF", 0, 0, "1 2 6000"),
         (1, "NYC", 3, 900, "1 2 5000"),
         (1, "transactions", 1, 7, "1970-01-01T00:00:01Z;1;2;6000"),
         (1, "sensors", 0, 0, "1000,temp,1.5"),
-        (1, "onlineRegression-by-airport", 0, 0, '{"weights": [0, 0, 0, 0, 0, 1]}'),
-        (2, "raw-airline-data", 0, 0, "1,3,AA,100,ATL,SFO,0900,12.00,2139.00"),
+        (0, "SF", 1, 0, "1 2 99999"),
+        (0, "onlineRegression-by-airport", 0, 0, '{"weights": [0, 0, 0, 0, 0, 1]}'),
+        (2, "raw-airline-data", 0, 0, flight),
         (2, "unrelated", 0, 0, "1 2 99999"),
     )
     exchange_topics(spark, broker, str(tmp_path / "jobs"), Pace(more_to_come=True))
     produce(
         (3, "transactions", 0, 0, "1970-01-01T00:00:02Z;1;2;4001"),
         (3, "sensors", 0, 1, "1999,temp,1"),
+        (3, "onlineRegression-by-airport", 0, 1, '{"weights": [0, 0, 0, 0, 0, -1]}'),
+        (4, "raw-airline-data", 0, 1, flight),
+        *((5, "ml-data-input", 0, offset, flight) for offset in range(100)),
     )
     exchange_topics(spark, broker, str(tmp_path / "jobs"))
 
     landed = read_feed(spark, str(tmp_path / "jobs/feeds"), "transfer_messages")
     assert [time for _, time in rows_of(landed, "seq", "arrived_at")] == [at(1), at(3)]
     assert text_lines(tmp_path) == ["POTENTIAL MONEY LAUNDERING: 1 -> 2 totalling 11000 now "]
-    *alerts, prediction, summed = rows_of(spark.read.parquet(broker.outgoing), "topic", "value")
+    published = rows_of(spark.read.parquet(broker.outgoing), "topic", "value")
+    *alerts, model, later_prediction, prediction, summed = published
     assert [topic for topic, _ in alerts] == ["frauds"] * 5
     assert all("totalAmount=10001" in text for _, text in alerts)
     assert prediction[1].endswith("airport='ATL'} predicted to be on-time")
+    assert later_prediction[1].endswith("airport='ATL'} predicted to be late")
+    assert (model[0], json.loads(model[1])["version"]) == ("onlineRegression-by-airport", 1)
     assert summed == ("summedSensors", "1000,temp,2.5")

@@ -1,21 +1,23 @@
 """What the jobs leave on disk, and what running them again does to it."""
 
 import json
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from eddyline.cli import JOBS
 from eddyline.plans import (
     ads_sql,
     cities,
     exports,
+    flights,
     flights_sql,
     ingest,
     sensors,
     sensors_sql,
     transfers,
-    transfers_sql,
 )
 from eddyline.sinks.catalog import CarCatalog
 from eddyline.sinks.models import ModelHistory
@@ -24,8 +26,9 @@ from eddyline.sources import decode_sql
 from eddyline.sources.decode import decode_timed_transfers
 from eddyline.sources.feeds import read_feed
 from eddyline.sources.sensor_csv import COLUMNS, write_headerless_files, write_site_files
+from eddyline.streaming.job import Pace
 from eddyline.streaming.sensors import SensorAnomalies, SensorSettings
-from eddyline.streaming.transfers import WindowedAlerts
+from tests.interruptions import add_part
 from tests.support import add_file, assert_same, at, rows_of, settings, sql, text_lines
 
 
@@ -83,7 +86,7 @@ def test_headerless_files_are_each_read_once(spark, tmp_path, wide_rows):
     assert_same(landed, empty_as_null(wide_rows))
 
 
-def test_imported_lines_are_numbered_by_file_name_and_position(spark, tmp_path):
+def test_appended_lines_are_numbered_by_file_name_and_position(spark, tmp_path):
     lines = [f"line {n}" if n % 50 else "" for n in range(900)]
     files = {"first/b": lines[300:800], "first/a": lines[:300], "next/a": lines[800:]}
     for name, part in files.items():
@@ -91,17 +94,81 @@ def test_imported_lines_are_numbered_by_file_name_and_position(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(part) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         for folder in ("first", "next"):
-            feed = ingest.import_files(spark, str(tmp_path / folder), str(tmp_path), "ad_lines")
+            feed = ingest.append_files(spark, str(tmp_path / folder), str(tmp_path), "ad_lines")
     assert rows_of(feed, "seq", "line") == list(enumerate(lines, 1))
 
 
-def test_imported_csv_rows_keep_their_order_within_each_site(spark, tmp_path, wide_rows):
+def test_appended_csv_rows_keep_their_order_within_each_site(spark, tmp_path, wide_rows):
     write_site_files(wide_rows, str(tmp_path / "csv"))
-    feed = ingest.import_files(spark, str(tmp_path / "csv"), str(tmp_path / "new"), "sensor_rows")
+    feed = ingest.append_files(spark, str(tmp_path / "csv"), str(tmp_path / "new"), "sensor_rows")
     dates = [text for _, text in rows_of(feed.where("site = '007'"), "seq", "date_text")]
     assert dates == ["date", "# no comment", "# no comment", None, None]
 
 
+def test_a_splittable_csv_file_is_shared_by_tasks(spark, tmp_path):
+    (tmp_path / "site=a").mkdir()
+    (tmp_path / "site=a/export.csv").write_text("".join(f"{n},1\n" for n in range(-1, 900)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = ingest.scan_site_csv(spark, str(tmp_path), splittable=True)
+        numbers, tasks = zip(*rows_of(rows.selectExpr("int(date_text)", "spark_partition_id()")))
+    assert numbers == tuple(range(900)) and len(set(tasks)) > 3
+
+
+def test_imported_files_are_numbered_by_name_bytes_and_importing_again_adds_nothing(
+    spark, tmp_path
+):
+    files = {
+        "s 1/a9.csv": "head\r\nlast",
+        "s 1/a10.csv": "\ufeffhead\r\r\n" + "".join(f'{n},"x\u2028,,3\n' for n in range(40)),
+        "s 1/B+.csv": "a header that is longer than one split of the file, and has no end",
+        "s 1/a 1.csv": "head\nfirst\r",
+        "s-1/empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / "in 100%" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in 100%" / name).write_bytes(text.encode())
+    lines = [("s 1/a 1.csv", 2, "first"), ("s 1/a10.csv", 2, "")]
+    lines += [
+        ("s 1/a10.csv", n + 3, f'{n},"x\u2028,,3') for n in range(40)
+    ] + [("s 1/a9.csv", 2, "last")]
+    for split_bytes in ("37", "100000"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            imported = ingest.import_files(
+                spark, "sensors", f"{tmp_path}/in 100%", f"{tmp_path}/sensor_rows.parquet"
+            )
+        assert rows_of(imported, "seq", "site", "file_name", "line_no", "line") == [
+            (seq, "s 1", *line) for seq, line in enumerate(lines, 1)
+        ]
+    feed = rows_of(read_feed(spark, str(tmp_path), "sensor_rows"))
+    assert len(feed) == len(lines)
+    assert feed[2] == (3, "s 1", "0", '"x\u2028', "", "3", *[None] * 7)
+
+
+@pytest.mark.parametrize("name", ["export_delimited", "search_documents"])
+def test_a_second_export_adds_no_line_to_the_files(spark, odd_dir, tmp_path, name):
+    JOBS[name](spark, odd_dir, str(tmp_path))
+    once = text_lines(tmp_path)
+    JOBS[name](spark, odd_dir, str(tmp_path))
+    assert text_lines(tmp_path) == once != []
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("city_volume_buckets", "volumes"),
+        ("timeseries_points_upsert", "points"),
+        ("pair_totals_upsert", "pair_totals"),
+        ("arrival_time_sums", "sums"),
+    ],
+)
+def test_any_reader_gets_one_row_per_key_after_three_batches(spark, tmp_path, name, table):
+    for part in (0, 1, 0):
+        add_part(tmp_path, part)
+    result = JOBS[name](spark, str(tmp_path), f"{tmp_path}/out", pace=Pace(files_per_batch=1))
+    result = result.drop("over_threshold")
+    assert_same(read_table(spark, f"{tmp_path}/out/{table}").select(*result.columns), result)
+
+
 def test_exported_transfers_decode_to_the_same_transfers(spark, odd_dir, tmp_path):
     result = exports.export_delimited(spark, odd_dir, str(tmp_path))
     lines = [line for (line,) in rows_of(result, "line")]
@@ -156,35 +223,32 @@ def test_sensor_outputs_follow_the_properties_file(spark, odd_dir, tmp_path):
         SensorSettings.from_file(str(properties))
 
 
-def test_transfers_of_very_large_alerts_are_stored_apart_and_none_is_lost(spark, odd_dir, tmp_path):
-    key = ["origin", "target", "window_start"]
-    job = WindowedAlerts(spark, max_listed=3).run(odd_dir)
-    live = transfers_sql.WINDOWED_LAUNDERING_ALERTS
-    small, large = (sql(odd_dir, f"FROM ({live}) WHERE n_transfers {op} 3") for op in ("<=", ">"))
-    assert_same(job.alerts.read().where("n_transfers <= 3"), small)
-    assert_same(
-        job.alerts.read().where("n_transfers > 3").drop("alert_text"), large.drop("alert_text")
-    )
-    apart = job.evidence.read().groupBy(*key).agg(F.sum("amount"), F.count("*"))
-    assert rows_of(apart) == rows_of(large, *key, "total", "n_transfers") != []
-
-    listed = transfers.laundering_alert_backfill(spark, odd_dir, str(tmp_path), max_listed=3)
-    unlisted = read_table(spark, f"{tmp_path}/evidence")
-    every_transfer = f"""
-        SELECT {", ".join(key)}, unnest(transfers, recursive := true)
-        FROM ({transfers_sql.LAUNDERING_ALERT_BACKFILL})"""
-    assert_same(
-        listed.select(*key, F.inline("transfers")).union(unlisted), sql(odd_dir, every_transfer)
+def test_the_alerts_of_a_hot_pair_list_every_transfer(spark, tmp_path, as_if_large):
+    rows = [
+        (n, at(0), f"2025-03-09T00:{n // 600:02d}:{n // 10 % 60:02d}Z;{n % 3 and n};7;{n % 100}")
+        for n in range(9000)
+    ]
+    data_dir = add_file(tmp_path, "transfer_messages", rows)
+    listed = transfers.laundering_alert_backfill(spark, data_dir).selectExpr(
+        "window_start", "size(transfers)", "aggregate(transfers.amount, 0L, (a, b) -> a + b)"
     )
+    live = rows_of(transfers.windowed_laundering_alerts(spark, data_dir).drop("origin", "target"))
+    assert rows_of(listed) == [(start, n, total) for start, total, n, *_ in live]
+    assert max(n for _, _, n, *_ in live) == 2000
+    for _, total, n, _, _, text in live:
+        amounts = [int(amount) for amount in re.findall(r" amount=(\d+)", text)]
+        assert (len(amounts), sum(amounts)) == (n, total)
 
 
 def test_retention_reports_what_it_removed_and_then_has_nothing_to_do(spark, tmp_path):
     rows = [(second, "SF", at(second + 0.5), "1 2 3") for second in (0, 3999, 4000, 4100)]
     data_dir = add_file(tmp_path, "city_messages", rows)
     options = {"output": str(tmp_path / "out"), "now": at(4600), "retention": timedelta(minutes=10)}
+    cities.city_series_ingest(spark, data_dir, options["output"])
     for _ in range(2):
         kept = cities.city_series_retention(spark, data_dir, **options)
-        assert rows_of(kept, "seq") == [(4000,), (4100,)]
+        files = spark.read.parquet(f"{tmp_path}/out/city_series", recursiveFileLookup=True)
+        assert rows_of(kept, "seq") == rows_of(files, "seq") == [(4000,), (4100,)]
     runs = read_table(spark, f"{tmp_path}/out/retention_runs")
     assert rows_of(runs) == [(at(4600), 0), (at(4600), 2)]
 
@@ -201,12 +265,18 @@ def test_dashboard_shows_the_span_before_a_given_now(spark, tmp_path):
 
 def test_catalog_does_not_depend_on_how_days_are_loaded(spark, odd_dir, tmp_path):
     lines = read_feed(spark, odd_dir, "ad_lines")
-    for first_day, end_day in [(12, 99), (0, 5), (0, 5), (3, 14)]:
+    for first_day, end_day in [(12, 99), (0, 4.5), (0, 4.5), (3, 14)]:
         start, end = at(first_day * 86_400), at(end_day * 86_400)
         days = (F.col("arrived_at") >= start) & (F.col("arrived_at") < end)
         CarCatalog(spark, str(tmp_path)).load(lines.where(days))
-    catalog = CarCatalog(spark, str(tmp_path)).read().drop("days")
-    assert_same(catalog, sql(odd_dir, ads_sql.AD_CATALOG_MERGE))
+    for catalog in (CarCatalog(spark, str(tmp_path)).read(), read_table(spark, str(tmp_path))):
+        assert_same(catalog.drop("days"), sql(odd_dir, ads_sql.AD_CATALOG_MERGE))
+
+
+def test_no_model_is_lost_among_very_large_sequence_numbers(spark, tmp_path):
+    rows = [(2**60 + n, "ATL", at(n), [1.0] * 6) for n in range(1, 10)]
+    published = flights.publish_models(spark, add_file(tmp_path, "model_changes", rows))
+    assert rows_of(published, "seq") == [row[:1] for row in rows]
 
 
 def test_model_history_does_not_depend_on_how_changes_are_published(spark, odd_dir, tmp_path):

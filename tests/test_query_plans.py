@@ -6,6 +6,7 @@ import pytest
 
 from eddyline.cli import JOBS
 from eddyline.functions.times import epoch_micros
+from eddyline.operators.slices import uniform_draw
 from eddyline.streaming.cities import CitySeriesIngest
 from tests.support import at, physical_plan
 
@@ -63,3 +64,26 @@ def test_a_time_range_skips_the_periods_before_it(spark, odd_dir):
     series = CitySeriesIngest(spark, None).run(odd_dir).series
     plan = physical_plan(series.between(series.read(), epoch_micros(at(7200))))
     assert re.search(r"PartitionFilters: .*period_start#\d+L >= ", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("running_pair_total", 3),
+        ("rolling_iqr", 4),
+        ("count_window", 6),
+        ("sensor_quartiles", 4),
+        ("sensor_daily_board", 3),
+        ("search_documents", 0),
+    ],
+)
+def test_with_cut_keys_the_result_does_not_decode_again(
+    spark, odd_dir, as_if_large, name, shuffles
+):
+    plan = physical_plan(JOBS[name](spark, odd_dir), "simple")
+    assert (plan.count("FileScan"), len(re.findall(r"\bExchange ", plan))) == (0, shuffles)
+
+
+def test_the_sample_for_the_cuts_is_drawn_before_decoding(spark, data_dir):
+    sample = JOBS["valid_city_transfers"](spark, data_dir).where(uniform_draw("seq") < 0.001)
+    assert "xxhash64" in physical_plan(sample, "simple").rpartition("split(")[2]

@@ -1,18 +1,32 @@
 """Batch boundaries, stops and replayed batches change no streaming job's result."""
 
+import json
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from eddyline.plans import events, ingest, points
+from eddyline.operators.dedup import keep_after_expiry
+from eddyline.plans import cities, events, ingest, points, transfers
+from eddyline.sinks.tables import read_table
 from eddyline.streaming.ads import ExpiringAdDedup
 from eddyline.streaming.cities import ExpiringTotals, RunningAlerts
 from eddyline.streaming.job import Pace
+from eddyline.streaming.points import AmplifiedPoints
 from eddyline.streaming.transfers import WindowedAlerts
 from tests.interruptions import crashing_once, run_interrupted
 from tests.jobs import WITH_SQL, expected_sql, run_side_by_side, takes
-from tests.support import AS_IF_LARGE, add_file, assert_same, at, rows_of, settings, sql, text_lines
+from tests.support import (
+    AS_IF_LARGE,
+    add_file,
+    assert_same,
+    at,
+    jobs_run,
+    rows_of,
+    settings,
+    sql,
+    text_lines,
+)
 
 PAUSE = Pace(files_per_batch=1, more_to_come=True)
 
@@ -59,8 +73,18 @@ def test_events_wait_for_the_watermark_until_the_input_ends(spark, tmp_path):
 
 @pytest.mark.parametrize("sink", ["print", "discard"])
 def test_events_can_be_printed_or_discarded(spark, tmp_path, capsys, sink):
-    assert events.ordered_feed(spark, add_events(tmp_path, 0, 2, 1), sink=sink).isEmpty()
-    assert ("emit_no" in capsys.readouterr().out) == (sink == "print")
+    data_dir = add_events(tmp_path, 0, *(second ^ 1 for second in range(300)))
+    assert events.ordered_feed(spark, data_dir, sink=sink).isEmpty()
+    printed = [json.loads(line)["emit_no"] for line in capsys.readouterr().out.splitlines()]
+    assert printed == (list(range(1, 301)) if sink == "print" else [])
+
+
+def test_a_batch_that_goes_back_is_refused(spark, tmp_path):
+    for seq in (2, 1):
+        data_dir = add_file(tmp_path, "city_messages", [(seq, "SF", at(seq), "1 2 6000")])
+    with pytest.raises(StreamingQueryException, match="goes back to seq 1 after 2"):
+        cities.running_laundering_alerts(spark, data_dir, pace=PAUSE)
+    assert rows_of(cities.running_laundering_alerts(spark, data_dir), "seq") == [(2,)]
 
 
 def test_an_alert_is_published_when_its_window_closes_and_is_then_forgotten(spark, tmp_path):
@@ -90,9 +114,21 @@ def test_sparks_watermark_drops_what_comes_batches_late_and_survives_a_stop(spar
     for seq, times in enumerate([(9000, 1000), (8500, 20_000), (1001, 30_000)]):
         rows = [(10 * seq + i, at(0), f"{ms},k,1") for i, ms in enumerate(times)]
         data_dir = add_file(tmp_path, "point_messages", rows)
-        sums = points.watermarked_point_sums(spark, data_dir, str(tmp_path / "out"))
+        sums = points.watermarked_point_sums(spark, data_dir, str(tmp_path / "out"), pace=PAUSE)
     closed = sums.selectExpr("unix_seconds(window_start)", "n_points")
     assert rows_of(closed) == [(1, 1), (8, 1), (9, 1), (20, 1)]
+    assert points.watermarked_point_sums(spark, data_dir, str(tmp_path / "out")).count() == 5
+
+
+def test_under_sparks_watermark_every_window_closes_once_and_rejects_are_kept(spark, tmp_path):
+    for minute in (0, 3, 4, 30):
+        payloads = [f"2025-03-09T00:{minute:02d}:00Z;1;2;6000", "unreadable"]
+        data_dir = add_file(tmp_path, "transfer_messages", [(0, at(0), text) for text in payloads])
+    alerts = transfers.watermarked_laundering_alerts(
+        spark, data_dir, f"{tmp_path}/out", pace=Pace(files_per_batch=1), threshold=0
+    )
+    assert_same(alerts, transfers.sliding_pair_totals(spark, data_dir).select(*alerts.columns))
+    assert rows_of(read_table(spark, f"{tmp_path}/out/quarantine"), "raw") == [("unreadable",)] * 4
 
 
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
@@ -132,6 +168,42 @@ def test_expired_cars_are_forgotten_and_duplicates_prolong_nothing(spark, tmp_pa
     assert rows_of(job.live_cars.read(), "arrived_at") == [(at(60),)]
 
 
+def test_expiry_with_a_hot_car_takes_as_many_jobs_whatever_its_length(spark, as_if_large):
+    rows = [(n, f"car {n % 3 and n % 50}", at(n * n % 7919 * 300)) for n in range(900)]
+    ads = spark.createDataFrame(rows * 2, "seq bigint, car string, arrived_at timestamp")
+
+    def check(expiry):
+        last, expected = {}, []
+        for seq, car, time in sorted(rows, key=lambda row: (row[2], row[0])):
+            if car not in last or time - last[car] >= expiry:
+                last[car] = time
+                expected.append((seq,))
+        assert rows_of(keep_after_expiry(ads, ads.limit(0), expiry), "seq") == sorted(expected)
+
+    hourly = jobs_run(spark, lambda: check(timedelta(hours=1)))
+    assert hourly == jobs_run(spark, lambda: check(timedelta(days=7))) < 20
+
+
+def test_a_job_that_keeps_running_is_not_stalled_by_quiet_controls(spark, tmp_path):
+    add_file(tmp_path, "control_messages", [(1, at(0), "temp 2.0")])
+    rows = [(second, at(second), "0,temp,0.5") for second in (1, 50, 55, 60)]
+    data_dir, pace = add_file(tmp_path, "point_messages", rows), Pace(every=timedelta(seconds=0.1))
+    job = AmplifiedPoints(spark, None, None, pace.max_wait(None))
+    query = job.start(job.open_feeds(data_dir, pace), pace)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.points.read(), "seq", "amplified") == [(1, 1.0), (50, 1.0)]
+
+
+def test_rows_that_wait_on_are_not_written_again(spark, tmp_path):
+    for second in range(3):
+        data_dir = add_file(tmp_path, "point_messages", [(second, at(second), "0,temp,1")])
+    job = AmplifiedPoints(spark, None, None, None).run(data_dir, PAUSE)
+    assert spark.read.parquet(f"{job.checkpoint}/state/waiting").count() == 3
+
+
 def test_points_wait_for_quiet_controls_no_longer_than_asked(spark, tmp_path):
     add_file(tmp_path, "control_messages", [(1, at(5), "temp 2.0")])
     rows = [(second, at(second), "0,temp,0.5") for second in (0, 5, 10, 100)]
