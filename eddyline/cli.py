@@ -11,7 +11,7 @@ import logging
 import signal
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from eddyline import __version__
@@ -30,16 +30,22 @@ from eddyline.plans import (
 )
 from eddyline.session import build_session
 
+Jobs = Mapping[str, Callable]
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that some modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 PLANS = (ingest, transfers, cities, points, sensors, ads, events, exports, flights, training)
-JOBS: dict[str, Callable] = {
-    name: job
-    for module in PLANS
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-} | {
-    job.__name__: job
-    for job in (live.exchange_with_kafka, live.deliver_over_http, live.series_store_load)
-}
+LIVE_JOBS = (live.exchange_with_kafka, live.deliver_over_http, live.series_store_load)
+JOBS = jobs_in(*PLANS) | {job.__name__: job for job in LIVE_JOBS}
 
 
 def _seconds(text: str) -> timedelta:
@@ -74,14 +80,15 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job. The fields of a dataclass parameter become options of their own."""
     parser = argparse.ArgumentParser(prog="eddyline", description="Event analytics on Spark.")
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("--result", help="a new folder for the result, instead of showing it")
         for parameter in _parameters(job):
             if parameter.default is parameter.empty:
@@ -95,10 +102,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
+def job_arguments(options: argparse.Namespace, jobs: Jobs = JOBS) -> dict[str, Any]:
     """The keyword arguments for the chosen job."""
     arguments = {}
-    for parameter in _parameters(JOBS[options.job]):
+    for parameter in _parameters(jobs[options.job]):
         if dataclasses.is_dataclass(parameter.default):
             names = (field.name for field in dataclasses.fields(parameter.default))
             arguments[parameter.name] = parameter.annotation(*(getattr(options, n) for n in names))
@@ -107,17 +114,17 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job. An interrupt or a termination signal stops it so that it can be resumed."""
-    options = build_parser().parse_args(argv)
-    arguments = job_arguments(options)
+    options = build_parser(jobs).parse_args(argv)
+    arguments = job_arguments(options, jobs)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(f"eddyline {options.job}")
     signal.signal(signal.SIGINT, signal.default_int_handler)
     signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
-        result = JOBS[options.job](spark, **arguments)
+        result = jobs[options.job](spark, **arguments)
     except KeyboardInterrupt:
         raise SystemExit("stopped; the same command resumes the job") from None
     if result is None:
