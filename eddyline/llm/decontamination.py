@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddyline.llm.tables import row_key, stored, without
+from eddyline.llm.tables import Store, row_key, scratch, stored, without
 from eddyline.llm.tasks import lists_of, over_texts, per_worker, struct_of
 from eddyline.llm.words import ALPHANUMERIC, Words, hash_runs, mix
 from eddyline.operators.joins import lookup_join
@@ -121,15 +121,17 @@ def _extended(prints: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rule: Winnowing) -> tuple[DataFrame, DataFrame]:
+def _matches(
+    docs: DataFrame, benchmark: DataFrame, rule: Winnowing, store: Store
+) -> tuple[DataFrame, DataFrame]:
     """Each document's length, and every occurrence of an item's window in a document."""
     winnowed = benchmark.select("item_id", _fingerprints(rule, list(range(1, rule.span + 1))))
-    item_prints = stored(winnowed.select("item_id", F.inline("winnowed.prints")))
+    item_prints = store(winnowed.select("item_id", F.inline("winnowed.prints")))
     per_span = dict(item_prints.groupBy("span").count().collect())
     known = per_worker(docs.sparkSession, _BloomFilter.of(item_prints, sum(per_span.values())))
 
     winnowed = docs.select("doc_id", row_key(), _fingerprints(rule, sorted(per_span), known))
-    scanned = stored(winnowed.select("doc_id", "row_key", "winnowed.*"))
+    scanned = store(winnowed.select("doc_id", "row_key", "winnowed.*"))
     hits = lookup_join(
         scanned.select("row_key", F.inline("prints")),
         item_prints.select("fingerprint").distinct(),
@@ -155,7 +157,7 @@ def find_contamination(
     have no words and match nothing; texts of any length are read whole. A repeated item counts
     once, and one without an id hits words but is not listed. Other columns are ignored.
     """
-    lengths, matches = _matches(docs, benchmark, rule)
+    lengths, matches = _matches(docs, benchmark, rule, stored)
     covered = F.collect_set(F.expr("sequence(start, start + span - 1)"))
     found = matches.groupBy("row_key").agg(
         F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit"),
@@ -178,5 +180,6 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Winnowing = Winnowing()
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` hits no word, with all their columns."""
-    _, matches = _matches(docs, benchmark, rule)
-    return without(docs, stored(matches.select("row_key").distinct()))
+    with scratch(docs.sparkSession) as store:
+        _, matches = _matches(docs, benchmark, rule, store)
+        return without(docs, stored(matches.select("row_key").distinct()))
