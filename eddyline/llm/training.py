@@ -33,7 +33,9 @@ def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFr
     are measured, and those that fit are taken. So the sample depends on nothing but the rows. A
     null text is empty, and rows with a null label are left out.
     """
-    lot = F.floor(LOTS_PER_DOUBLING * F.log2(uniform_draw("text") + 2**-53))
+    # Very long texts have lots by their size, so that one that does not fit keeps out no others.
+    size_class = F.floor(F.log2(F.octet_length("text") * (16 / max_bytes) + 1))
+    lot = 64 * F.floor(LOTS_PER_DOUBLING * F.log2(uniform_draw("text") + 2**-53)) + size_class
     examples = examples.where("label IS NOT NULL").select("label", whole_text().alias("text"))
     sizes = examples.select(
         "label", lot.alias("lot"), F.xxhash64("text"), F.octet_length("text").alias("size")

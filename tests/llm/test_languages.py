@@ -7,7 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from eddyline.llm.languages import LanguageTraining, codewords, fit_languages, identify_languages
+from eddyline.llm.languages import (
+    LanguageModel,
+    LanguageTraining,
+    codewords,
+    fit_languages,
+    identify_languages,
+)
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, frame, in_any_order, prose
 from tests.support import rows_of
 
@@ -57,6 +63,12 @@ def test_wrong_bits_are_corrected(model):
     assert set(errors) == {3}
 
 
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    model = LanguageModel(["a", "b"], codewords(2), np.ones((2, 1)), np.zeros((4, 1)))
+    nearest, belief, _ = model.decode(model.margins(pa.array(["text"])))
+    assert (nearest.tolist(), belief.tolist()) == ([0], [0.5])
+
+
 def test_a_text_scores_the_same_whatever_its_neighbours(model):
     texts = ["kiso", "", "a", "ba de", " "]
     alone = np.vstack([model.margins(pa.array([text])) for text in texts])

@@ -40,10 +40,9 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     }.items():
         written = spark.read.parquet(f"{tmp_path}/out/{stage}")
         assert written.columns == documents(spark, []).columns
-        assert rows_of(written, "doc_id") == rows_of(documents(spark, expected), "doc_id")
         assert rows_of(written) == rows_of(documents(spark, expected))
     decoded = [(n, published_encoding().decode(ids)) for n, _, ids in rows_of(tokens)]
-    assert in_any_order(decoded) == in_any_order(masked)
+    assert in_any_order(decoded) == in_any_order((n, text or "") for n, text in masked)
 
 
 @pytest.mark.parametrize("docs", [[], [(None, None)]], ids=["empty", "null"])

@@ -61,7 +61,8 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
 )
 def test_too_little_to_learn_from(spark, examples, score):
     model = fit_toxicity(frame(spark, examples, EXAMPLE))
-    assert rows_of(score_toxicity(documents(spark, [(1, "a")]), model), "score") == [(score,)]
+    scored = score_toxicity(documents(spark, [(1, "a")]), model)
+    assert rows_of(scored, "score", "predicted") == [(score, int(score >= 0.5))]
 
 
 def test_odd_labels(spark):
