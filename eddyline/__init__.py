@@ -1,3 +1,3 @@
 """Event analytics on Spark, for stored history and for live streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
