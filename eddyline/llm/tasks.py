@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Small enough that a kernel's arrays stay in the processor's cache.
 PIECE_BYTES = 2**18
+# Spark and the Python worker each hold a batch of texts twice over, all outside the JVM's heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -33,8 +35,12 @@ def over_texts(
     """The column that ``kernel`` computes, one value per text.
 
     It is declared nondeterministic only so that Spark never copies it into a filter or a second
-    projection, which would run the kernel twice.
+    projection, which would run the kernel twice. A session that has not chosen a size for its
+    Arrow batches gets ``BATCH_BYTES``.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def text_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
