@@ -1,6 +1,7 @@
 """MinHash signatures, and their sequential Bayesian test (Satuluri and Parthasarathy, 2012)."""
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -79,26 +80,36 @@ def _signature(shingles: np.ndarray, factors: np.ndarray) -> bytes:
     return ((minima >> 1) ^ (minima >> 17)).astype(VALUE).tobytes()
 
 
-def sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
-    """The size, a digest and the signature of each text's set; the last two null if it is empty."""
-    words, size = Words(texts, NON_BLANK), similarity.shingle_words
+def _hashed_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    words = Words(texts, NON_BLANK)
     runs = hash_runs(words.hashes, size)
-    seeds = np.arange(1, math.prod(similarity.banding) + 1, dtype=np.uint64)
-    factors = mix(seeds * GOLDEN).astype(np.uint32) | 1
-    sizes, digests, signatures = np.zeros(len(texts), np.int64), [], []
-    for text, (first, count) in enumerate(zip(words.first.tolist(), words.counts.tolist())):
+    for first, count in zip(words.first.tolist(), words.counts.tolist()):
         if count >= size:
             shingles = np.sort(runs[first : first + count - size + 1])
-            shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])]
+            yield shingles[np.append(True, shingles[1:] != shingles[:-1])]
         else:
-            shingles = hash_runs(words.hashes[first : first + count], count)
-        sizes[text] = len(shingles)
-        digests.append(xxhash.xxh3_128_digest(shingles) if count else None)
-        signatures.append(_signature(shingles, factors) if count else None)
+            yield hash_runs(words.hashes[first : first + count], count)
+
+
+def shingle_hashes(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    """The hashes of each text's distinct shingles."""
+    sets = _hashed_sets(texts, similarity.shingle_words)
+    return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))
+
+
+def sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    """The size, a digest and the signature of each text's set; the last two null if it is empty."""
+    sets = list(_hashed_sets(texts, similarity.shingle_words))
+    seeds = np.arange(1, math.prod(similarity.banding) + 1, dtype=np.uint64)
+    factors = mix(seeds * GOLDEN).astype(np.uint32) | 1
+
+    def of_each(summary: Callable[[np.ndarray], bytes]) -> pa.Array:
+        return pa.array([summary(hashes) if len(hashes) else None for hashes in sets], pa.binary())
+
     return struct_of(
-        n_shingles=sizes,
-        digest=pa.array(digests, pa.binary()),
-        signature=pa.array(signatures, pa.binary()),
+        n_shingles=np.array([len(hashes) for hashes in sets]),
+        digest=of_each(xxhash.xxh3_128_digest),
+        signature=of_each(lambda hashes: _signature(hashes, factors)),
     )
 
 

@@ -4,26 +4,29 @@ No table of candidate pairs is ever made. Equal texts are reduced to one. Those
 bucket with another are dealt into chunks of bounded size, and a task links the texts of one chunk,
 or of two, returning only a spanning forest.
 
-1. Each text goes to the chunk of the smallest text that it shares a bucket with, and every chunk is
+1. Each text goes to the chunk of the shortest text that it shares a bucket with, and every chunk is
    linked. A large group is cut into many chunks, which all get its most met texts as guests, so it
    grows together with work in proportion to its size.
-2. A bucket is still open if it spans several chunks and several components. Its chunks now meet two
-   by two, except those that belong to the same component. This finds every remaining link.
-
-The second step costs the product of the numbers of texts that share a bucket and yet stay apart.
+2. A bucket is still open if it spans several chunks and several components. From a crowded one, all
+   texts leave that share too few shingles with other components for any link, as do the pages
+   around one template. This count is exact, and linear too.
+3. The chunks of the open buckets meet two by two, except those of one component. This finds every
+   remaining link, at the cost of the product of the numbers of texts that are still in doubt.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddyline.llm.components import connected_components
-from eddyline.llm.minhash import SKETCH, VALUE, Similarity, link_tile, sketch
+from eddyline.llm.minhash import SKETCH, VALUE, Similarity, link_tile, shingle_hashes, sketch
 from eddyline.llm.tables import Store, only, row_key, scratch, stored, without
 from eddyline.llm.tasks import over_texts, whole_text
+from eddyline.operators.slices import uniform_draw
 
-# A text weighs its bytes and TEXT_OVERHEAD, so a chunk has about 2,000 texts at most.
+# A text weighs its bytes and TEXT_OVERHEAD, so a chunk has about 250 texts at most.
 CHUNK_BYTES = 2**21
-TEXT_OVERHEAD = 2**10
+TEXT_OVERHEAD = 2**13
+CROWDED_BUCKET = 64
 LINKABLE = "digest IS NOT NULL AND doc_id IS NOT NULL"
 
 
@@ -46,13 +49,19 @@ def _links_by_id(sketches: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Each ``node`` in a ``bucket`` of several, with that bucket's smallest node as ``anchor``."""
+    """Each ``node`` in a ``bucket`` of several, whose ``anchor`` has the ``shortest`` text."""
     n_bands, width = similarity.banding[0], similarity.banding[1] * VALUE.itemsize
     banded = sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
     key = f"xxhash64(band, substring(signature, band * {width} + 1, {width}))"
-    members = banded.selectExpr("node", f"{key} AS bucket")
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
-    return store(members.join(store(buckets.where("n > 1").drop("n")), "bucket"))
+    # The fraction orders texts of equal length, and in the same way in every bucket.
+    length = F.col("n_shingles") + uniform_draw("node") / 2
+    members = banded.select("node", F.expr(key).alias("bucket"), length.alias("length"))
+    buckets = members.groupBy("bucket").agg(
+        F.min_by("node", "length").alias("anchor"),
+        F.min("length").alias("shortest"),
+        F.count("*").alias("n"),
+    )
+    return store(members.drop("length").join(store(buckets.where("n > 1").drop("n")), "bucket"))
 
 
 def _chunked(homes: DataFrame, chunk_bytes: int, store: Store) -> DataFrame:
@@ -75,12 +84,33 @@ def _first_seats(members: DataFrame, chunks: DataFrame, n_bands: int) -> DataFra
     return seats.selectExpr("node", "chunk AS near_chunk", "chunk AS far_chunk", "false AS far")
 
 
-def _open_members(members: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
-    """The members of the buckets that span several chunks and several components."""
-    labelled = store(members.join(nodes.select("node", "component"), "node"))
+def _still_open(members: DataFrame, store: Store) -> DataFrame:
+    """The members of the buckets that span several chunks and components, with their ``size``."""
+    members = store(members.drop("size"))
     spread = "min(chunk) < max(chunk) AND min(component) < max(component) AS open"
-    buckets = labelled.groupBy("bucket").agg(F.expr(spread), F.count("*").alias("size"))
-    return store(labelled.join(store(buckets.where("open")), "bucket").drop("chunk", "open"))
+    buckets = members.groupBy("bucket").agg(F.expr(spread), F.count("*").alias("size"))
+    return store(members.join(store(buckets.where("open")), "bucket").drop("open"))
+
+
+def _in_doubt(members: DataFrame, texts: DataFrame, rule: Similarity, store: Store) -> DataFrame:
+    """The members that might link with another component in their bucket.
+
+    A text has in common with such a partner at most the shingles that other components have too,
+    and the partner is no shorter than the bucket's anchor.
+    """
+    hashes = over_texts(lambda batch: shingle_hashes(batch, rule), "array<bigint>")
+    owners = texts.join(members.select("node", "component").distinct(), "node")
+    sets = store(owners.select("node", "component", "n_shingles", hashes.alias("shingle")))
+    shingles = sets.withColumn("shingle", F.explode("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS common"))
+    counts = (
+        shingles.join(store(spread.where("common")), "shingle")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_common"), F.min("n_shingles").alias("n"))
+    )
+    least_union = "n + greatest(floor(shortest) - n_common, 0)"
+    able = members.join(counts, "node").where(f"100 * n_common >= {rule.percent} * ({least_union})")
+    return able.select(*members.columns)
 
 
 def _second_seats(
@@ -148,7 +178,7 @@ def _stars(
 ) -> DataFrame:
     """Each ``node`` that is connected to a smaller one, with the smallest as ``other``."""
     members = _bucket_members(sets, similarity, store)
-    homes = members.groupBy("node").agg(F.min("anchor").alias("home"))
+    homes = members.groupBy("node").agg(F.min_by("anchor", "shortest").alias("home"))
     candidates = store(sets.drop("digest").join(homes, "node"))
     texts = only(
         docs.select("doc_id", "text"), candidates
@@ -164,7 +194,11 @@ def _stars(
     stars = connected_components(links.union(given_links), store)
 
     nodes = _with_component(chunks.select("node", "weight"), stars)
-    members = _open_members(members, nodes, store)
+    members = _still_open(members.join(nodes.select("node", "component"), "node"), store)
+    crowded = F.col("size") > CROWDED_BUCKET
+    if not members.where(crowded).isEmpty():
+        in_doubt = _in_doubt(members.where(crowded), texts, similarity, store)
+        members = _still_open(members.where(~crowded).union(in_doubt), store)
     if members.isEmpty():
         return stars
     seats = _with_component(_second_seats(members, nodes, chunk_bytes, store), stars)
@@ -178,8 +212,15 @@ def _components(docs: DataFrame, similarity: Similarity, chunk_bytes: int) -> Da
         (F.octet_length("text") + TEXT_OVERHEAD).alias("weight"),
         over_texts(lambda texts: sketch(texts, similarity), SKETCH).alias("sketch"),
     )
-    with scratch(docs.sparkSession) as store:
-        sketches = store(sketched.select("doc_id", "row_key", "weight", "sketch.*"))
+    with scratch(docs.sparkSession) as store_whole:
+        sketches = store_whole(sketched.select("doc_id", "row_key", "weight", "sketch.*"))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_files = max(len(sketches.inputFiles()), cores)
+
+        def store(rows: DataFrame) -> DataFrame:
+            """No later table is larger than the corpus, so none needs more files than it has."""
+            return store_whole(rows.coalesce(n_files))
+
         sets = store(_distinct_sets(sketches))
         stars = _stars(docs, sets, _links_by_id(sketches, sets), similarity, chunk_bytes, store)
         of_digest = _with_component(sets.select("digest", "node"), stars).drop("node")

@@ -11,12 +11,12 @@ import pytest
 from eddyline.llm import near_duplicates
 from eddyline.llm.components import connected_components
 from eddyline.llm.minhash import VALUE, Similarity, sketch, survivors
-from eddyline.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from eddyline.llm.near_duplicates import TEXT_OVERHEAD, drop_near_duplicates, find_near_duplicates
 from eddyline.llm.tables import scratch
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, frame, in_any_order, prose
 from tests.support import rows_of
 
-SMALL_CHUNKS = 20_000
+TINY_CHUNKS, SMALL_CHUNKS = 12 * TEXT_OVERHEAD, 55 * TEXT_OVERHEAD
 
 
 def shingles(text: str | None, size: int) -> set[tuple]:
@@ -27,8 +27,9 @@ def shingles(text: str | None, size: int) -> set[tuple]:
 def smallest_reachable(links) -> dict:
     groups = {}
     for link in links:
-        joined = set(link).union(*(groups.get(node, ()) for node in link))
-        groups |= dict.fromkeys(joined, joined)
+        if link[1] not in groups.get(link[0], ()):
+            joined = set(link).union(*(groups.get(node, ()) for node in link))
+            groups |= dict.fromkeys(joined, joined)
     return {node: min(group) for node, group in groups.items()}
 
 
@@ -76,25 +77,38 @@ def test_loose_groups_chains_and_boilerplate_cut_into_many_chunks(spark, rule):
     boilerplate = [f"{prose(3, 60)} {prose(100 + n, n % 40)}" for n in range(120)]
     ids = random.Random(0).sample(range(-500, 500), 300)
     docs = list(zip(ids, loose + chain + boilerplate))
-    found = find_near_duplicates(documents(spark, docs), rule, SMALL_CHUNKS)
+    found = find_near_duplicates(documents(spark, docs), rule, TINY_CHUNKS)
     assert rows_of(found) == sorted(by_brute_force(docs, rule))
 
 
-def test_a_hot_group_is_split_and_its_work_grows_linearly(spark, monkeypatch):
-    tiles, links = [], near_duplicates._links
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of texts in every tile that gets linked."""
+    sizes, links = [], near_duplicates._links
 
     def measured(seats, *arguments):
-        tiles.extend(rows_of(seats.groupBy("near_chunk", "far_chunk").count(), "count"))
+        sizes.extend(rows_of(seats.groupBy("near_chunk", "far_chunk").count(), "count"))
         return links(seats, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_links", measured)
+    return sizes
+
+
+def test_a_hot_group_is_split_and_its_work_grows_linearly(spark, tiles):
     docs = [(n, edited(prose(1, 150), n, n % 3 > 0)) for n in range(1500)]
-    found = find_near_duplicates(documents(spark, docs), chunk_bytes=100_000)
+    found = find_near_duplicates(documents(spark, docs), chunk_bytes=SMALL_CHUNKS)
     assert rows_of(found.groupBy("component_id").count()) == [(0, 1500)]
     assert np.max(tiles) < 150
     assert np.sum(tiles) < 2000
 
 
+def test_pages_around_one_template_do_not_all_meet(spark, tiles):
+    docs = [(n, f"{prose(1, 84)} {prose(n + 2, 40 - n % 36)}") for n in range(900)]
+    found = find_near_duplicates(documents(spark, docs), chunk_bytes=SMALL_CHUNKS)
+    assert rows_of(found) == by_brute_force(docs, Similarity())
+    assert np.sum(tiles) < 3 * len(docs)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [*ODD_ROWS, (1, prose(1, 200)), (0, edited(prose(1, 200), 0, 1))])
     assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("NOT doc_id <=> 1").distinct())
