@@ -37,7 +37,7 @@ def bounded_sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFr
     size_class = F.floor(F.log2(F.octet_length("text") * (16 / max_bytes) + 1))
     lot = 64 * F.floor(LOTS_PER_DOUBLING * F.log2(uniform_draw("text") + 2**-53)) + size_class
     examples = examples.where("label IS NOT NULL").select("label", whole_text().alias("text"))
-    sizes = examples.select(
+    sizes = examples.where(F.octet_length("text") <= max_bytes).select(
         "label", lot.alias("lot"), F.xxhash64("text"), F.octet_length("text").alias("size")
     )
     lots = sizes.distinct().groupBy("label", "lot").agg(
