@@ -118,23 +118,28 @@ def _second_seats(
 ) -> DataFrame:
     """Each node opposite every chunk that may hold a bucket mate of another component.
 
-    A component that fills a chunk is a home of its own, so its chunks need not meet each other.
-    Any other node is at home with its largest bucket, which keeps a large bucket in few homes.
+    A component that fills a chunk is a home of its own: its chunks need not meet each other, and
+    they are matched with other homes as wholes. Any other node goes by the component of its largest
+    bucket's anchor, which keeps a large bucket, and all that borders on a large group, in few
+    homes.
     """
     weights = nodes.groupBy("component").agg((F.sum("weight") > chunk_bytes).alias("settled"))
     largest = members.groupBy("node").agg(
         F.max(F.struct("size", "anchor"))["anchor"].alias("anchor")
     )
     homes = (
-        largest.join(nodes, "node")
+        largest.join(nodes.selectExpr("node AS anchor", "component AS host"), "anchor")
+        .join(nodes, "node")
         .join(store(weights.where("settled")), "component", "left")
         .fillna({"settled": False})
         .selectExpr(
-            "node", "weight", "struct(settled, if(settled, component, anchor) AS id) AS home"
+            "node", "weight", "struct(settled, if(settled, component, host) AS id) AS home"
         )
     )
-    placed = members.select("node", "bucket").join(_chunked(homes, chunk_bytes, store), "node")
-    placed = store(placed.drop("weight"))
+    chunks = _chunked(homes, chunk_bytes, store)
+    placed = members.select("node", "bucket").join(chunks, "node")
+    travellers = ["bucket", "home", "parts", "chunk", "if(home.settled, NULL, node) AS node"]
+    placed = store(placed.selectExpr(*travellers).distinct())
     present = store(placed.selectExpr("bucket", "home AS mates", "parts").distinct())
     return (
         placed.drop("parts")
@@ -142,6 +147,8 @@ def _second_seats(
         .where("home != mates OR NOT home.settled")
         .select("node", "chunk", "mates", "parts")
         .distinct()
+        .join(chunks.where("home.settled").selectExpr("chunk", "node AS member"), "chunk", "left")
+        .withColumn("node", F.coalesce("node", "member"))
         .withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
         .withColumn("met", F.xxhash64("mates", "part"))
         .selectExpr(

@@ -19,9 +19,10 @@ from tests.support import rows_of
 TINY_CHUNKS, SMALL_CHUNKS = 12 * TEXT_OVERHEAD, 55 * TEXT_OVERHEAD
 
 
-def shingles(text: str | None, size: int) -> set[tuple]:
+def shingles(text: str | None, size: int) -> set[bytes]:
     words = (text or "").encode().lower().split()
-    return {tuple(words[at : at + size]) for at in range(max(len(words) - size, 0) + bool(words))}
+    starts = range(max(len(words) - size, 0) + bool(words))
+    return {b" ".join(words[at : at + size]) for at in starts}
 
 
 def smallest_reachable(links) -> dict:
@@ -38,7 +39,8 @@ def by_brute_force(docs, rule: Similarity):
     smallest = smallest_reachable(
         (one, other)
         for (one, a), (other, b) in combinations(sets, 2)
-        if None not in (one, other) and a and 100 * len(a & b) >= rule.percent * len(a | b)
+        if None not in (one, other) and (common := len(a & b))
+        if 100 * common >= rule.percent * (len(a) + len(b) - common)
     )
     return [(n, len(found), smallest.get(n, n), smallest.get(n, n) == n) for n, found in sets]
 
