@@ -96,17 +96,22 @@ def _in_doubt(members: DataFrame, texts: DataFrame, rule: Similarity, store: Sto
     """The members that might link with another component in their bucket.
 
     A text has in common with such a partner at most the shingles that other components have too,
-    and the partner is no shorter than the bucket's anchor.
+    and the partner is no shorter than the bucket's anchor. A component's shingles are merged chunk
+    by chunk first, so near copies do not each send the same ones.
     """
     hashes = over_texts(lambda batch: shingle_hashes(batch, rule), "array<bigint>")
-    owners = texts.join(members.select("node", "component").distinct(), "node")
-    sets = store(owners.select("node", "component", "n_shingles", hashes.alias("shingle")))
-    shingles = sets.withColumn("shingle", F.explode("shingle"))
-    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS common"))
+    cell = ["chunk", "component"]
+    owners = texts.join(members.select("node", *cell).distinct(), "node")
+    sets = store(owners.select("node", *cell, "n_shingles", hashes.alias("hashes")))
+    merged = sets.groupBy(*cell).agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    shingles = merged.select(*cell, F.explode(F.array_distinct("hashes")).alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS spread"))
+    common = shingles.join(store(spread.where("spread")), "shingle").groupBy(*cell)
+    n_common = F.size(F.array_intersect("common", "hashes"))
     counts = (
-        shingles.join(store(spread.where("common")), "shingle")
+        sets.join(common.agg(F.collect_list("shingle").alias("common")), cell)
         .groupBy("node")
-        .agg(F.count("*").alias("n_common"), F.min("n_shingles").alias("n"))
+        .agg(F.sum(n_common).alias("n_common"), F.min("n_shingles").alias("n"))
     )
     least_union = "n + greatest(floor(shortest) - n_common, 0)"
     able = members.join(counts, "node").where(f"100 * n_common >= {rule.percent} * ({least_union})")
