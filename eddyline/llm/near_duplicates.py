@@ -14,6 +14,7 @@ or of two, returning only a spanning forest.
    remaining link, at the cost of the product of the numbers of texts that are still in doubt.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,24 +93,34 @@ def _still_open(members: DataFrame, store: Store) -> DataFrame:
     return store(members.join(store(buckets.where("open")), "bucket").drop("open"))
 
 
+def _chunk_shingles(sets: pa.Table) -> pa.Table:
+    """A chunk's distinct shingles, each with the least and greatest component that has it."""
+    hashes = sets["hashes"].combine_chunks()
+    owners = sets.select(["chunk", "component"]).take(hashes.value_parent_indices())
+    grouped = owners.append_column("shingle", hashes.flatten()).group_by(["chunk", "shingle"])
+    return grouped.aggregate([("component", "min"), ("component", "max")])
+
+
 def _in_doubt(members: DataFrame, texts: DataFrame, rule: Similarity, store: Store) -> DataFrame:
     """The members that might link with another component in their bucket.
 
     A text has in common with such a partner at most the shingles that other components have too,
-    and the partner is no shorter than the bucket's anchor. A component's shingles are merged chunk
-    by chunk first, so near copies do not each send the same ones.
+    and the partner is no shorter than the bucket's anchor. Shingles are merged chunk by chunk
+    first, so similar texts do not each send the same ones.
     """
     hashes = over_texts(lambda batch: shingle_hashes(batch, rule), "array<bigint>")
     cell = ["chunk", "component"]
     owners = texts.join(members.select("node", *cell).distinct(), "node")
     sets = store(owners.select("node", *cell, "n_shingles", hashes.alias("hashes")))
-    merged = sets.groupBy(*cell).agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
-    shingles = merged.select(*cell, F.explode(F.array_distinct("hashes")).alias("shingle"))
-    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS spread"))
-    common = shingles.join(store(spread.where("spread")), "shingle").groupBy(*cell)
+    kind = sets.schema["component"].dataType.simpleString()
+    schema = f"chunk bigint, shingle bigint, component_min {kind}, component_max {kind}"
+    shingles = store(sets.groupBy("chunk").applyInArrow(_chunk_shingles, schema))
+    differ = F.expr("min(component_min) < max(component_max) AS differ")
+    spread = store(shingles.groupBy("shingle").agg(differ).where("differ"))
+    common = shingles.join(spread, "shingle").groupBy("chunk")
     n_common = F.size(F.array_intersect("common", "hashes"))
     counts = (
-        sets.join(common.agg(F.collect_list("shingle").alias("common")), cell)
+        sets.join(common.agg(F.collect_list("shingle").alias("common")), "chunk")
         .groupBy("node")
         .agg(F.sum(n_common).alias("n_common"), F.min("n_shingles").alias("n"))
     )
