@@ -3,8 +3,9 @@
 Beside a weight, each term has a short vector, and every pair of terms in a text adds the product of
 their vectors. So an insult and the mention of a group can weigh more together than apart.
 
-A text's terms are its words and their first four to eight bytes, which join inflected forms. Spark
-counts them in a bounded sample, and the model keeps those that tell most about the label, together
+A text's terms are its words and their first four to eight bytes, which join inflected forms. The
+repetition of a term is a term too, which tells sustained abuse from one stray word. Spark counts
+the terms in a bounded sample, and the model keeps those that tell most about the label, together
 with the most common ones, which may matter only in pairs. A long text is read in overlapping
 passages and scores as its worst one, so length alone makes no text toxic. Scoring shuffles nothing.
 """
@@ -66,7 +67,9 @@ def _terms(words: Words, chosen: np.ndarray, groups: np.ndarray) -> tuple[np.nda
         owners.append(groups[long])
         hashes.append(~hash_bytes(words.data, starts[long], np.full(len(long), size)))
     terms = (np.concatenate(hashes) >> (64 - TERM_BITS)).view(np.int64)
-    pairs = np.sort(np.concatenate(owners) << TERM_BITS | terms)
+    # The lowest bit marks every occurrence of a term after its first.
+    pairs = np.sort(np.concatenate(owners) << TERM_BITS | terms & ~1)
+    pairs[1:] |= pairs[1:] == pairs[:-1]
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> TERM_BITS, pairs & (2**TERM_BITS - 1)
 

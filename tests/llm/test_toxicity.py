@@ -39,6 +39,18 @@ def test_an_insult_counts_only_with_its_group(spark):
     assert accuracy(0) < 0.8
 
 
+def test_a_repeated_insult_is_told_from_a_stray_word(spark):
+    def comment(seed: int) -> tuple[int, str]:
+        """Made up for the test: every text has the invented word, and toxic ones repeat it."""
+        again = "grobniks" if seed % 2 else ""
+        word = ("grobnik", "grobniks", "grobnikish")[seed % 3]
+        return seed % 2, f"{prose(seed, 10)} {word} {prose(-seed - 1, 10)} {again}"
+
+    model = fit_toxicity(frame(spark, map(comment, range(600)), EXAMPLE))
+    scored = score_toxicity(documents(spark, map(comment, range(1000, 1120))), model)
+    assert scored.where("predicted != doc_id").isEmpty()
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     # The insult is made up for the test.
     examples = [
