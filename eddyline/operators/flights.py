@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from eddyline.operators.dedup import keep_last
 from eddyline.operators.joins import asof_join
 from eddyline.operators.running import running, running_count
+from eddyline.operators.sampling import leaders
+from eddyline.session import materialize
 
 # The airports that get a model from the flight history.
 HUBS = tuple("SLC SEA EWR MCO BOS CLT LAS PHX SFO IAH LAX DEN DFW ORD ATL".split())
@@ -36,6 +38,24 @@ def from_hubs(flights: DataFrame, hubs: Sequence[str] = HUBS) -> DataFrame:
     return flights.where(F.col("origin").isin(*hubs))
 
 
+def hub_leaders_and_rejects(decoded: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
+    """A small superset of each hub's first ``n`` flights, and every rejected line.
+
+    Both are stored after one pass, so taking a sample and filling the quarantine together read and
+    decode the history once. ``order`` may refer to ``seq`` and ``line``.
+    """
+    is_rejected = F.col("reject_reason").isNotNull()
+    rows = decoded.where(is_rejected | F.col("origin").isin(*HUBS)).select(
+        "seq",
+        "reject_reason",
+        F.when(is_rejected, F.col("raw")).alias("raw"),
+        *(F.when(~is_rejected, F.col(name)).alias(name) for name in ("origin", "line")),
+        # Each rejected line is a group of its own, which it leads.
+        F.when(is_rejected, F.col("seq")).alias("_own"),
+    )
+    return materialize(leaders(rows, ["origin", "_own"], order, max(n, 1)).drop("_own"))
+
+
 def on_time_label() -> Column:
     """1 if the flight arrived exactly on time, else 0, also if it was early."""
     return F.expr("int(arr_delay = 0)")

@@ -45,6 +45,11 @@ def first_per_key(
     return _numbered(leaders(rows, keys, order, n), keys, order, n, name)
 
 
+def lot(member: str, seed: int) -> Column:
+    """The hash by which :func:`sample_distinct` orders the values of ``member``."""
+    return F.xxhash64(F.lit(seed), member)
+
+
 def sample_distinct(
     rows: DataFrame, keys: Sequence[str], member: str, n: int, seed: int
 ) -> DataFrame:
@@ -55,7 +60,7 @@ def sample_distinct(
     are shuffled.
     """
     order = ["_lot", member]
-    lots = rows.select(*keys, member, F.xxhash64(F.lit(seed), member).alias("_lot"))
+    lots = rows.select(*keys, member, lot(member, seed).alias("_lot"))
     return _numbered(leaders(lots, keys, order, n).distinct(), keys, order, n, "draw_no").drop(
         "_lot"
     )

@@ -64,8 +64,9 @@ def publish_flight_feed(
     """Publish each hub's first ``cap`` flights to the scoring topic and the training topic."""
     output = output_folder(spark, output)
     decoded = read_decoded(spark, data_dir, "flight_lines")
-    store(rejected(decoded), f"{output}/quarantine")
-    keyed = flights.from_hubs(accepted(decoded)).selectExpr("origin AS key", "line AS value", "seq")
+    leading = flights.hub_leaders_and_rejects(decoded, ["seq"], cap)
+    store(rejected(leading), f"{output}/quarantine")
+    keyed = accepted(leading).selectExpr("origin AS key", "line AS value", "seq")
     sent = sampling.first_per_key(keyed, ["key"], ["seq"], cap, "send_no")
     published = store(
         sent.withColumn("topic", F.explode(F.lit(list(topics)))), f"{output}/topics", ["topic"]

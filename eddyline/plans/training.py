@@ -57,9 +57,9 @@ def bootstrap_models(
     """
     output = output_folder(spark, output)
     decoded = read_decoded(spark, data_dir, "flight_lines")
-    store(rejected(decoded), f"{output}/quarantine")
-    hub_flights = flights.from_hubs(accepted(decoded))
-    drawn = sampling.sample_distinct(hub_flights, ["origin"], "line", size, seed).select(
+    leading = flights.hub_leaders_and_rejects(decoded, [sampling.lot("line", seed), "line"], size)
+    store(rejected(leading), f"{output}/quarantine")
+    drawn = sampling.sample_distinct(accepted(leading), ["origin"], "line", size, seed).select(
         "line",
         F.col("draw_no").alias("seq"),
         F.count("*").over(Window.partitionBy("origin")).alias("n_sample"),

@@ -7,8 +7,11 @@ import pytest
 from eddyline.cli import JOBS
 from eddyline.functions.times import epoch_micros
 from eddyline.operators.slices import uniform_draw
+from eddyline.sinks.tables import read_table
+from eddyline.sources import decode
+from eddyline.sources.feeds import read_feed
 from eddyline.streaming.cities import CitySeriesIngest
-from tests.support import at, physical_plan
+from tests.support import assert_same, at, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -87,3 +90,25 @@ def test_with_cut_keys_the_result_does_not_decode_again(
 def test_the_sample_for_the_cuts_is_drawn_before_decoding(spark, data_dir):
     sample = JOBS["valid_city_transfers"](spark, data_dir).where(uniform_draw("seq") < 0.001)
     assert "xxhash64" in physical_plan(sample, "simple").rpartition("split(")[2]
+
+
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [("publish_flight_feed", {"cap": 0}), ("publish_flight_feed", {}), ("bootstrap_models", {})],
+)
+def test_one_pass_feeds_the_sample_and_the_quarantine(
+    spark, odd_dir, tmp_path, monkeypatch, name, options
+):
+    history, n_read = read_feed(spark, odd_dir, "flight_lines"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counted = history.mapInArrow(counting, history.schema)
+    monkeypatch.setattr(decode, "read_feed", lambda *_: counted)
+    JOBS[name](spark, odd_dir, output=str(tmp_path), **options).count()
+    assert n_read.value == history.count()
+    quarantine = read_table(spark, f"{tmp_path}/quarantine")
+    assert_same(quarantine, decode.rejected(decode.decode_flights(history)))
