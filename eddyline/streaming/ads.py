@@ -102,5 +102,5 @@ class ExpiringAdDedup(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         kept = keep_after_expiry(batch, self.live_cars.read(batch_id, keys_of=batch), self.expiry)
-        self.live_cars.remember(kept, batch, batch_id)
+        self.live_cars.remember(kept, batch_id)
         self.kept.append(kept, batch_id)

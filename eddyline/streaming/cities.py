@@ -106,7 +106,7 @@ class ExpiringTotals(StreamJob):
         brought_forward = open_runs.withColumnRenamed("total", "amount")
         transfers = batch.unionByName(brought_forward, allowMissingColumns=True)
         totals = materialize(totals_until_idle(transfers, self.idle))
-        self.live_runs.remember(totals, batch, batch_id)
+        self.live_runs.remember(totals, batch_id)
         new = totals.where(F.col("feed") == FEED)
         self.totals.append(new.withColumn("alert", F.col("total") > self.threshold), batch_id)
 

@@ -48,7 +48,7 @@ class FlightBuffers:
 
     def __init__(self, job: StreamJob, columns: str, min_flights: int, tick: timedelta):
         self._min_flights, self._tick = min_flights, tick
-        self._clock = Clock(job)
+        self._clock = Clock(job, "arrived_at")
         self._handed_on = counters(job.state, "n_batches", "airport")
         self.waiting = job.state(
             "waiting", f"seq bigint, airport string, tick_ts timestamp, {columns}"
@@ -60,7 +60,7 @@ class FlightBuffers:
         ``handed_at`` is the tick at which that batch is handed on, or null while it waits. An
         airport with a ``version`` in ``after`` numbers its batches from the next one.
         """
-        _, now = self._clock.advance(batch, "arrived_at", batch_id)
+        _, now = self._clock.advance(batch_id)
         flights = with_tick(batch, self._tick).unionByName(
             self.waiting.read(before=batch_id), allowMissingColumns=True
         )
@@ -265,7 +265,9 @@ class ChangelogScoring(StreamJob):
         self.topics = Topics(spark, self.output)
         self._sources = (MODEL_FEED, MODELS) if with_trainer else (MODEL_FEED,)
         flight = "label int, features array<double>, flight_text string"
-        self._models = ChangeFollower(self, "airport", flight, model, max_wait)
+        self._models = ChangeFollower(
+            self, (FEED, *self._sources), "airport", flight, model, max_wait
+        )
 
     def prepare(
         self, flights: DataFrame, changes: DataFrame, published: DataFrame | None = None

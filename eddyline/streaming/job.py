@@ -2,12 +2,12 @@
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -143,6 +143,8 @@ class StreamJob(ABC):
         self.quarantine = self.table(
             "quarantine", "feed string, seq bigint, raw string, reject_reason string"
         )
+        self._followed: list[Column] = []
+        self._measured: Sequence = ()
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -169,6 +171,16 @@ class StreamJob(ABC):
         """A few numbers that the job remembers from batch to batch."""
         return Record(self.spark, f"{self.checkpoint}/state/{name}")
 
+    def greatest(self, value: Column) -> Callable[[], Any]:
+        """A function that gives the greatest ``value`` of the present batch's accepted rows.
+
+        Ask for it before the job starts. One pass finds all such values and checks the order.
+        The batch that ends the input is not measured.
+        """
+        place = len(self._followed)
+        self._followed.append(value)
+        return lambda: self._measured[place]
+
     def last_batch(self, prepared: DataFrame) -> DataFrame:
         """The rows with which the input ends. Most jobs have none."""
         return self.spark.createDataFrame([], prepared.schema).limit(0)
@@ -207,16 +219,24 @@ class StreamJob(ABC):
             if name not in self.shared_tables and table.commits():
                 raise ValueError(f"{table.path} belongs to another job or another checkpoint")
 
-    def _require_order(self, rows: DataFrame, batch_id: int) -> None:
-        record = self.record("positions")
-        positions = record.read(before=batch_id)
-
-        def ranges(feed: str):
+    def _measure(self, rows: DataFrame, batch_id: int) -> None:
+        def ranges(feed: str) -> Column:
             own = f"feed = '{feed}'" if "feed" in rows.columns else "true"
             places = (F.expr(f"if({own}, {order}, NULL)") for order in self.orders)
             return F.array(*(F.array(F.min(place), F.max(place)) for place in places))
 
-        for feed, found in zip(self.feeds, rows.agg(*map(ranges, self.feeds)).first()):
+        is_accepted = F.isnull("reject_reason") if "reject_reason" in rows.columns else F.lit(True)
+        wanted = [F.max(F.when(is_accepted, value)) for value in self._followed]
+        wanted += map(ranges, self.feeds if self.orders else ())
+        if wanted:
+            self._measured = rows.agg(*wanted).first()
+        if self.orders:
+            self._require_order(self._measured[len(self._followed) :], batch_id)
+
+    def _require_order(self, ranges: Sequence, batch_id: int) -> None:
+        record = self.record("positions")
+        positions = record.read(before=batch_id)
+        for feed, found in zip(self.feeds, ranges):
             firsts, lasts = zip(*found)
             if firsts[0] is None:
                 continue
@@ -243,8 +263,8 @@ class StreamJob(ABC):
             if self.output_mode != "append":
                 # Spark's own state advances only if the batch is read, even when it is a replay.
                 rows.count()
-            if self.orders and batch_id != END_OF_INPUT:
-                self._require_order(rows, batch_id)
+            if batch_id != END_OF_INPUT:
+                self._measure(rows, batch_id)
             if "reject_reason" in rows.columns:
                 self.quarantine.append(rows.where("reject_reason IS NOT NULL"), batch_id)
                 rows = accepted(rows)

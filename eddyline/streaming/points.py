@@ -67,7 +67,7 @@ class SensorRollup(StreamJob):
         self.topics = Topics(spark, self.output)
         self.courier = sender and Courier(self, "series", sender)
         self.unsendable = self.table("unsendable", "line string, reject_reason string")
-        self._clock = Clock(self)
+        self._clock = Clock(self, "ts")
         self._open_sums = self.state("open_sums", WINDOW_SUM)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ class SensorRollup(StreamJob):
         )
 
     def _write_closed_windows(self, batch: DataFrame, batch_id: int) -> None:
-        before, after = self._clock.advance(batch, "ts", batch_id)
+        before, after = self._clock.advance(batch_id)
         counted = with_windows_missed(batch, "ts", self.size, self.size, self.delay)
         closes_at = shift("window_start", self.size + self.delay)
         partial_sums = tumbling_sums(counted.where("windows_missed = 0"), self.size)
@@ -166,9 +166,8 @@ class AmplifiedPoints(StreamJob):
         super().__init__(spark, output, checkpoint)
         columns = "seq bigint, series_key string, amplitude double, amplified double"
         self.points = SeriesTable(spark, f"{self.output}/points", columns)
-        self._gains = ChangeFollower(
-            self, "series_key", "ts timestamp, reading double", "amplitude double", max_wait
-        )
+        point, gain = "ts timestamp, reading double", "amplitude double"
+        self._gains = ChangeFollower(self, self.feeds, "series_key", point, gain, max_wait)
 
     def prepare(self, points: DataFrame, controls: DataFrame) -> DataFrame:
         gain = ["arrived_at", "series_key", "amplitude"]

@@ -55,21 +55,23 @@ class Lifetime:
 
 
 class Clock:
-    """The greatest time that a stream has shown, in epoch microseconds."""
+    """The greatest ``time`` that a stream has shown, in epoch microseconds."""
 
-    def __init__(self, job: StreamJob, name: str = "clock"):
+    def __init__(self, job: StreamJob, time: Column | str, name: str = "clock"):
         self._record = job.record(name)
+        self._newest_in_batch = job.greatest(F.unix_micros(time))
 
     def read(self, before: int | None = None) -> int:
         """The clock now, or before some batch."""
         return self._record.read(before).get("newest_us", NEVER)
 
-    def advance(self, batch: DataFrame, time: str, batch_id: int) -> tuple[int, int]:
+    def advance(self, batch_id: int) -> tuple[int, int]:
         """The clock before and after a batch. The end of the input moves it past all times."""
         before = self.read(batch_id)
         if batch_id == END_OF_INPUT:
             return before, FOREVER
-        after = batch.selectExpr(f"greatest(max(unix_micros({time})), {before}L)").first()[0]
+        newest = self._newest_in_batch()
+        after = before if newest is None else max(before, newest)
         self._record.write({"newest_us": after}, batch_id)
         return before, after
 
@@ -81,7 +83,7 @@ class Expiring:
         self, job: StreamJob, schema: str, keys: Sequence[str], time: str, lifetime: timedelta
     ):
         self._keys, self._time, self._lifetime = list(keys), time, lifetime
-        self._clock = Clock(job)
+        self._clock = Clock(job, time)
         self.table = job.state("unexpired", schema)
 
     def _alive(self, rows: DataFrame, now: int) -> DataFrame:
@@ -93,9 +95,9 @@ class Expiring:
         keys = None if keys_of is None else keys_of.select(*self._keys)
         return self._alive(self.table.read(before, keys), self._clock.read(before))
 
-    def remember(self, rows: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        """Store ``rows``. Compaction clears out what has expired by the time of ``batch``."""
-        _, now = self._clock.advance(batch, self._time, batch_id)
+    def remember(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows``. Compaction clears out what has expired by the end of the batch."""
+        _, now = self._clock.advance(batch_id)
         alive = partial(self._alive, now=now)
         self.table.append_or_compact(alive(rows), batch_id, alive)
 
@@ -146,14 +148,14 @@ class Reorderer:
 
     def __init__(self, job: StreamJob, schema: str, key: str, time: str, delay: timedelta):
         self._key, self._time, self._delay = key, time, delay
-        self._clock = Clock(job)
+        self._clock = Clock(job, time)
         self._waiting = job.state("waiting", schema)
         self._emitted = counters(job.state, "emit_no", key)
 
     def in_order(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows that no admissible row can precede any more, with ``emit_no``."""
         key, time = self._key, self._time
-        before, after = self._clock.advance(batch, time, batch_id)
+        before, after = self._clock.advance(batch_id)
         on_time = drop_late(with_newest_time(batch, time, time_literal(before)), time, self._delay)
         is_due = F.col(time) <= shift(time_literal(after), -self._delay)
         due = release(self._waiting, materialize(on_time), is_due, batch_id, after > before)
@@ -187,14 +189,25 @@ class ChangeFollower:
 
     Any stream may be read ahead of the others. A row waits until all changes have passed its time
     of arrival, and changes are kept until the rows have passed theirs. As a quiet change stream
-    would stall the rows, ``max_wait`` can limit how far it is assumed to lag behind them.
+    would stall the rows, ``max_wait`` can limit how far it is assumed to lag behind them. ``feeds``
+    names the feed of the rows, and then those of the changes.
     """
 
     def __init__(
-        self, job: StreamJob, key: str, row_columns: str, values: str, max_wait: timedelta | None
+        self,
+        job: StreamJob,
+        feeds: Sequence[str],
+        key: str,
+        row_columns: str,
+        values: str,
+        max_wait: timedelta | None,
     ):
         shared = f"seq bigint, {key} string, arrived_at timestamp"
-        self._job, self._key, self._max_wait = job, key, max_wait
+        self._key, self._max_wait = key, max_wait
+        self._clocks = [
+            Clock(job, F.when(F.col("feed") == feed, F.col("arrived_at")), f"clock_{number}")
+            for number, feed in enumerate(feeds)
+        ]
         self.waiting = job.state("waiting", f"{shared}, {row_columns}")
         self._changes = job.state("changes", f"{shared}, {values}")
 
@@ -204,12 +217,7 @@ class ChangeFollower:
 
     def join(self, rows: DataFrame, streams: Sequence[DataFrame], batch_id: int) -> DataFrame:
         """The rows whose change is now certain, with its values."""
-        before, after = zip(
-            *(
-                Clock(self._job, f"clock_{number}").advance(stream, "arrived_at", batch_id)
-                for number, stream in enumerate([rows, *streams])
-            )
-        )
+        before, after = zip(*(clock.advance(batch_id) for clock in self._clocks))
         certain = self._certain_before(*after)
 
         def forget_overwritten(kept: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ class WindowedAlerts(StreamJob):
             "last_ts timestamp, alert_text string",
         )
         self.topics = Topics(spark, self.output)
-        self._clock = Clock(self)
+        self._clock = Clock(self, "ts")
         self.in_open_windows = self.state(
             "open_windows",
             "seq bigint, ts timestamp, origin bigint, target bigint, amount bigint, "
@@ -51,7 +51,7 @@ class WindowedAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         held, windows = self.in_open_windows, self.windows
-        before, after = self._clock.advance(batch, "ts", batch_id)
+        before, after = self._clock.advance(batch_id)
         arrivals = pair_windows.with_open_from(batch, windows).selectExpr(*held.schema.names)
         if before // micros(windows.slide) == after // micros(windows.slide):
             # No window closes, so there is nothing to compute and nothing to forget.
@@ -105,12 +105,12 @@ class OrderViolations(StreamJob):
             "seq bigint, ts timestamp, newest_ts timestamp, behind_seconds bigint, "
             "windows_missed int",
         )
-        self._clock = Clock(self)
+        self._clock = Clock(self, "ts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return carrying(decode_timed_transfers(stream), FEED, "ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        before, _ = self._clock.advance(batch, "ts", batch_id)
+        before, _ = self._clock.advance(batch_id)
         stamped = with_newest_time(batch, "ts", time_literal(before))
         self.violations.append(pair_windows.order_violations(stamped, self.windows), batch_id)

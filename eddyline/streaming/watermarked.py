@@ -50,7 +50,7 @@ class WatermarkedSums(StreamJob):
         sums = f"total {of_type}, {count} bigint"
         self.sums = self.table("sums", f"{keys}, window_start timestamp, {sums}")
         self._panes = self.state("panes", f"{keys}, pane timestamp, {sums}")
-        self._clock = Clock(self)
+        self._clock = Clock(self, "pane")
         # Spark's watermark starts at 1970, so times are moved by whole panes to lie after that.
         self._moved_by = -NEVER // micros(windows.slide) * windows.slide
 
@@ -78,7 +78,7 @@ class WatermarkedSums(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         windows = self.windows
-        before, after = map(time_literal, self._clock.advance(batch, "pane", batch_id))
+        before, after = map(time_literal, self._clock.advance(batch_id))
         panes = self._panes.read(before=batch_id).union(batch.select(*self._panes.schema.names))
         self._panes.replace(
             panes.where(shift("pane", windows.size - windows.slide) > after), batch_id

@@ -6,13 +6,15 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from eddyline.functions.times import NEVER, epoch_micros
 from eddyline.operators.dedup import keep_after_expiry
 from eddyline.plans import cities, events, ingest, points, transfers
 from eddyline.sinks.tables import read_table
 from eddyline.streaming.ads import ExpiringAdDedup
 from eddyline.streaming.cities import ExpiringTotals, RunningAlerts
-from eddyline.streaming.job import Pace
+from eddyline.streaming.job import BY_SEQ, Pace, StreamJob
 from eddyline.streaming.points import AmplifiedPoints
+from eddyline.streaming.state import Clock
 from eddyline.streaming.transfers import WindowedAlerts
 from tests.interruptions import crashing_once, run_interrupted
 from tests.jobs import WITH_SQL, expected_sql, run_side_by_side, takes
@@ -230,3 +232,30 @@ def test_subscribing_from_the_newest_message_skips_only_what_was_there_at_first(
         [(2, "SF", at(1), "a"), (3, "NYC", at(1), "b"), (4, "Tokyo", at(1), "c")],
     )
     assert landed() == landed() == [("a",), ("b",)]
+
+
+class ClockReadings(StreamJob):
+    feeds = ("feed_events",)
+    orders = BY_SEQ
+
+    def __init__(self, spark, n_clocks):
+        super().__init__(spark, None, None)
+        self.clocks = [Clock(self, "event_time", f"clock_{n}") for n in range(n_clocks)]
+        self.readings = []
+
+    def prepare(self, stream):
+        reason = "if(seq % 2 = 1, 'odd', NULL) AS reject_reason"
+        return stream.selectExpr("*", "'feed_events' AS feed", "'' AS raw", reason)
+
+    def process(self, batch, batch_id):
+        self.readings.append({clock.advance(batch_id)[1] for clock in self.clocks})
+
+
+def test_clocks_ignore_rejected_rows_and_cost_no_pass_of_their_own(spark, tmp_path):
+    add_events(tmp_path, 1, 500)
+    add_events(tmp_path, 10, 100, 900)
+    data_dir = add_events(tmp_path, 20, 50)
+    plain, timed = ClockReadings(spark, 0), ClockReadings(spark, 3)
+    n_jobs = jobs_run(spark, lambda: plain.run(data_dir, PAUSE))
+    assert jobs_run(spark, lambda: timed.run(data_dir, PAUSE)) == n_jobs
+    assert timed.readings == [{NEVER}, {epoch_micros(at(100))}, {epoch_micros(at(100))}]
