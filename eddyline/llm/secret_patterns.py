@@ -32,18 +32,22 @@ MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
 
 
 class Match(NamedTuple):
-    """A stretch of a text in code points, the end exclusive."""
+    """A stretch of a text in code points, the end exclusive.
+
+    Its pattern matched from ``opening`` on, which lies before ``start`` if the secret has a name.
+    """
 
     kind: str
     start: int
     end: int
+    opening: int
 
 
 def _of_kind(text: str, kind: str) -> Iterator[Match]:
     pattern, least = COMPILED[kind]
     for match in pattern.finditer(text):
         if len(match[1]) >= least and (kind != "random" or MIXED.search(match[1])):
-            yield Match(kind, *match.span(1))
+            yield Match(kind, *match.span(1), match.start())
 
 
 def find_matches(texts: pa.Array) -> Iterator[tuple[int, str, list[Match]]]:

@@ -26,6 +26,7 @@ SPANS = "array<struct<kind: string, start: int, end: int, probability: double>>"
 SPAN_TYPE = pa.struct(
     dict(kind=pa.string(), start=pa.int32(), end=pa.int32(), probability=pa.float64())
 )
+KINDS = [*RULES, *CANDIDATES]
 CALIBRATION_ONE_IN = 4
 
 
@@ -54,21 +55,26 @@ class SecretModel:
         """How likely each (before, candidate, after) is a secret."""
         return sigmoid(np.polyval(self.calibration, self.network.logits(strings)))
 
-    def secrets(self, texts: pa.Array) -> Iterator[tuple[int, str, list[tuple]]]:
+    def secrets(
+        self, texts: pa.Array, with_names: bool = False
+    ) -> Iterator[tuple[int, str, list[tuple]]]:
         """The number, text and spans of the texts that have candidates."""
         for row, text, matches in find_matches(texts):
             strings = [
                 (text[max(start - BEFORE, 0) : start], text[start:end], text[end : end + AFTER])
-                for _, start, end in matches
+                for _, start, end, _ in matches
             ]
-            yield row, text, list(self._accepted(matches, self.probabilities(strings)))
+            spans = self._accepted(matches, self.probabilities(strings), with_names)
+            yield row, text, sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
-    def _accepted(self, matches: list[Match], probabilities: np.ndarray) -> Iterator[tuple]:
+    def _accepted(
+        self, matches: list[Match], probabilities: np.ndarray, with_names: bool
+    ) -> Iterator[tuple]:
         covered = 0
-        for (kind, start, end), probability in zip(matches, probabilities):
+        for (kind, start, end, opening), probability in zip(matches, probabilities):
             if kind in RULES or (end > covered and probability >= self.thresholds[kind]):
                 covered = max(covered, end)
-                yield kind, start, end, probability
+                yield kind, opening if with_names and kind in RULES else start, end, probability
 
 
 def _platt(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -127,20 +133,20 @@ def fit_secrets(findings: DataFrame, training: SecretTraining = SecretTraining()
     return SecretModel(network, calibration, thresholds)
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: SecretModel, with_names: bool = False) -> DataFrame:
     """``doc_id`` and each ``text``'s ``spans``: ``kind``, ``start``, ``end`` and ``probability``.
 
     Places are code points from 0, the end exclusive, and cover the secret without its name. Spans
     are ordered by start, and ties by kind: the rules ``assign``, ``access`` and ``hex``, then the
     network's ``setting``, ``login`` and ``random``, of which those within an earlier span are left
-    out.
+    out. ``with_names``, an ``assign`` span is all that its rule matched, from the name on.
 
     Every input row gives one row, also if it is repeated or its id is null. Null and empty texts
     have no spans; texts and candidates of any length are read whole. Other columns are ignored.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
-        spans = {row: spans for row, _, spans in model.secrets(texts)}
+        spans = {row: spans for row, _, spans in model.secrets(texts, with_names)}
         return pa.array([spans.get(row, []) for row in range(len(texts))], pa.list_(SPAN_TYPE))
 
     return docs.select("doc_id", over_texts(kernel, SPANS).alias("spans"))

@@ -6,7 +6,7 @@ import zlib
 import pytest
 
 from eddyline.llm import queries, queries_sql
-from tests.llm.corpus import corpus_sql
+from tests.llm.corpus import corpus_sql, documents
 from tests.llm.test_bpe import published_encoding
 from tests.llm.test_secret_scan import rule_spans
 from tests.llm.test_token_counts import published_count
@@ -62,13 +62,29 @@ def test_token_counts_match_the_published_tokenizer(spark, data_dir, texts):
 def test_secret_spans_keep_the_rules_and_flag_no_prose(spark, data_dir, texts):
     result = queries.secret_spans(spark, data_dir)
     for (doc_id, text), (*found, spans) in zip(texts, rows_of(result), strict=True):
-        kinds = [kind for kind, _, _ in rule_spans(text)]
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in rule_spans(text))
+        matches = rule_spans(text, with_names=True)
+        kinds = [kind for kind, _, _ in matches]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in matches)
         assert found == [doc_id, *map(kinds.count, ["assign", "access", "hex"]), sha256(listed)]
         assert spans == listed or "TOKEN" in text
     assert_one_pass(result)
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("🙂é API_Key': 'abcdef' passwd=12345", (1, 0, 0), "assign:3:20"),
+        (f"token={'a' * 24}", (1, 0, 1), "assign:0:30,hex:6:30"),
+        (f"AKIA{'X' * 16}TOKEN=abcdef", (1, 1, 0), "access:0:25,assign:20:32"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.secret_spans(spark, str(tmp_path)).drop("spans")) == [
+        (n, *counts, sha256(listed)) for n, (_, counts, listed) in enumerate(cases)
+    ]
+
+
 def test_held_out_languages_are_recognised(spark, data_dir):
     truth = dict(rows_of(corpus_sql(data_dir, "SELECT doc_id, lang FROM documents")))
     result = queries.document_languages(spark, data_dir)

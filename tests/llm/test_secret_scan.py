@@ -29,10 +29,12 @@ HARMLESS = [
 ]
 
 
-def rule_spans(text: str) -> list[tuple]:
+def rule_spans(text: str, with_names: bool = False) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [
-        ("assign", *m.span(2)) for m in re.finditer(assign, text, re.A | re.I) if len(m[2]) >= 6
+        ("assign", *m.span(0 if with_names else 2))
+        for m in re.finditer(assign, text, re.A | re.I)
+        if len(m[2]) >= 6
     ]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
