@@ -12,6 +12,8 @@ import pyarrow as pa
 
 DAMPING = 1e-9
 LASSO_SWEEPS = 30
+# Groups are fitted once their rows take this much. The solver needs a few times as much again.
+PIECE_BYTES = 2**22
 
 # These two shape only the proposed steps; margins and the objective always use the true values.
 # Derivatives take a larger feature as this one, or its square would overflow.
@@ -113,20 +115,43 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
 
+def _group_starts(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.flatnonzero(rows["place"].to_numpy() == 0)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Runs of whole groups, each with at most ``PIECE_BYTES`` besides one batch and one group."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        if n_bytes >= PIECE_BYTES and len(starts := _group_starts(batch)):
+            yield pa.Table.from_batches([*held, batch[: starts[0]]])
+            held, n_bytes, batch = [], 0, batch[starts[0] :]
+        held.append(batch)
+        n_bytes += batch.nbytes
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
 def fit_groups(
     batches: Iterator[pa.RecordBatch], penalty: float, tolerance: float
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each row's ``examples`` and ``max_passes`` by the ``weights``, ``objective``,
-    ``passes`` and ``train_accuracy`` of the model fitted to them, starting from zero."""
-    for batch in batches:
-        examples = batch["examples"].flatten()
-        sizes = batch["examples"].value_lengths().to_numpy()
+    """Fit a model to each group, starting from zero.
+
+    A group's rows are consecutive, each with an ``example`` and its ``place`` from 0. The first is
+    returned, with the model's ``weights``, ``objective``, ``passes`` and ``train_accuracy`` instead
+    of those two columns and ``max_passes``.
+    """
+    for piece in _pieces(batches):
+        starts = _group_starts(piece)
+        groups = piece.drop_columns(["place", "example"]).take(starts)
+        examples = piece["example"].combine_chunks()
+        sizes = np.diff(starts, append=len(piece))
         labels = examples.field("label").to_numpy()
         features = np.ascontiguousarray(_matrix(examples.field("features")).T)
-        max_passes = batch["max_passes"].to_numpy()
-        best, trial = np.zeros((2, len(batch), len(features)))
-        objective = np.full(len(batch), np.inf)
-        passes, done = np.zeros(len(batch), np.int32), np.zeros(len(batch), bool)
+        max_passes = groups["max_passes"].to_numpy()
+        best, trial = np.zeros((2, len(groups), len(features)))
+        objective = np.full(len(groups), np.inf)
+        passes, done = np.zeros(len(groups), np.int32), np.zeros(len(groups), bool)
         with np.errstate(all="ignore"):
             while (live := ~done & (passes < max_passes)).any():
                 rows = np.repeat(live, sizes)
@@ -138,13 +163,14 @@ def fit_groups(
                 )
                 passes += live
             margin = np.einsum("jn,jn->n", features, np.repeat(best.T, sizes, axis=1))
-        hits = np.add.reduceat((margin > 0) == labels, np.cumsum(sizes) - sizes)
-        yield (
-            batch.drop_columns(["examples", "max_passes"])
+        hits = np.add.reduceat((margin > 0) == labels, starts)
+        yield from (
+            groups.drop_columns("max_passes")
             .append_column("weights", _lists(best))
             .append_column("objective", pa.array(objective))
             .append_column("passes", pa.array(passes))
             .append_column("train_accuracy", pa.array(hits / sizes))
+            .to_batches()
         )
 
 

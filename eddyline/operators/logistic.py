@@ -47,7 +47,11 @@ FULL_TRAINING = Training(penalty=0.001, max_passes=200)
 def fit_small_groups(
     examples: DataFrame, keys: Sequence[str], training: Training, max_passes: Column | None = None
 ) -> DataFrame:
-    """Fit groups whose size the caller has bounded, each inside one task and many at a time."""
+    """Fit groups whose size the caller has bounded, each inside one task and many at a time.
+
+    Python gets one row per example. With one per group, an Arrow batch would hold thousands of
+    groups, and a worker's memory would grow with its task.
+    """
     groups = examples.groupBy(*keys).agg(
         F.count("*").alias("n_train"),
         F.sum("label").alias("n_on_time"),
@@ -58,7 +62,8 @@ def fit_small_groups(
     )
     fit = partial(newton.fit_groups, penalty=training.penalty, tolerance=training.tolerance)
     fields = groups.drop("examples", "max_passes").schema.fields + StructType.fromDDL(FITTED).fields
-    return groups.mapInArrow(fit, StructType(fields))
+    rows = groups.select("*", F.posexplode("examples").alias("place", "example")).drop("examples")
+    return rows.mapInArrow(fit, StructType(fields))
 
 
 def _moments(examples: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
