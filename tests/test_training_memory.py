@@ -1,11 +1,16 @@
 """However many models a task fits, Python holds few examples. The flights are made up."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from eddyline.functions import newton
 from eddyline.plans import training
+from eddyline.plans.live import exchange_topics
+from eddyline.sinks.topics import FLIGHTS_TO_TRAIN, MODELS
+from eddyline.sources.brokers import RECORD_SCHEMA, FolderBroker
 from tests.support import add_file, at, rows_of, settings
 
 BATCH_ROWS, ROW_BYTES = 16, 256
@@ -71,3 +76,17 @@ def test_a_separate_trainer_reads_examples_in_small_batches(spark, feed_dir, sma
     assert rows_of(result, "seq", "model_no", "predicted") == [
         (n, n // 100, "late" if n % 2 else "on-time") for n in range(100, len(FLIGHTS))
     ]
+
+
+def test_the_brokers_trainer_reads_examples_in_small_batches(spark, tmp_path, small_batches_only):
+    broker = FolderBroker(str(tmp_path / "incoming"), str(tmp_path / "outgoing"))
+    records = [
+        (airport.encode(), line.encode(), FLIGHTS_TO_TRAIN, 0, seq, time)
+        for seq, airport, time, line in FLIGHTS
+    ]
+    spark.createDataFrame(records, RECORD_SCHEMA).write.parquet(broker.incoming)
+    exchange_topics(spark, broker, str(tmp_path / "jobs"))
+    published = rows_of(spark.read.parquet(broker.outgoing), "topic", "value")
+    assert [(topic, json.loads(model)["version"]) for topic, model in published] == [
+        (MODELS, n + 1) for n in range(N_MODELS)
+    ]
