@@ -90,3 +90,10 @@ def test_the_brokers_trainer_reads_examples_in_small_batches(spark, tmp_path, sm
     assert [(topic, json.loads(model)["version"]) for topic, model in published] == [
         (MODELS, n + 1) for n in range(N_MODELS)
     ]
+
+
+def test_retraining_reads_examples_in_small_batches(spark, feed_dir, small_batches_only):
+    models = training.retrain_by_key(spark, feed_dir)
+    assert rows_of(models.drop("weights")) == [
+        ("ATL", n + 1, 100 * n, 100 * n + 99, 50, 1.0) for n in range(N_MODELS)
+    ]
