@@ -97,3 +97,10 @@ def test_retraining_reads_examples_in_small_batches(spark, feed_dir, small_batch
     assert rows_of(models.drop("weights")) == [
         ("ATL", n + 1, 100 * n, 100 * n + 99, 50, 1.0) for n in range(N_MODELS)
     ]
+
+
+def test_online_training_reads_examples_in_small_batches(spark, feed_dir, small_batches_only):
+    result = training.online_predictions(spark, feed_dir)
+    assert rows_of(result, "seq", "version", "predicted") == [
+        (n, n // 100, "late" if n % 2 else "on-time") for n in range(100, len(FLIGHTS))
+    ]
