@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eddyline.filesystem import FileSystem
 from eddyline.functions.parsing import fractional_instant, instant
 from eddyline.functions.times import SECOND, floor_time, instant_text
-from eddyline.session import output_folder
+from eddyline.session import output_folder, scan_small_files
 from eddyline.sinks.tables import Table, store
 from eddyline.sinks.topics import TRANSACTIONS
 from eddyline.sources.brokers import Start
@@ -136,7 +136,7 @@ def scan_site_csv(
 
     ``splittable`` promises that no cell holds a line break, so many tasks can share a large file.
     """
-    return read_site_files(spark, folder, crlf, splittable)
+    return scan_small_files(spark, lambda copy: read_site_files(copy, folder, crlf, splittable))
 
 
 def follow_headerless_csv(

@@ -19,6 +19,7 @@ from eddyline.plans import (
     sensors_sql,
     transfers,
 )
+from eddyline.session import OPEN_COST_SETTING
 from eddyline.sinks.catalog import CarCatalog
 from eddyline.sinks.models import ModelHistory
 from eddyline.sinks.tables import read_table
@@ -114,6 +115,46 @@ def test_a_splittable_csv_file_is_shared_by_tasks(spark, tmp_path):
     assert numbers == tuple(range(900)) and len(set(tasks)) > 3
 
 
+def test_small_csv_files_share_tasks_and_large_ones_stay_apart(spark, tmp_path):
+    def add(site: str, name: int, text: str) -> None:
+        (tmp_path / f"site={site}").mkdir(exist_ok=True)
+        (tmp_path / f"site={site}/{name}.csv").write_text(text)
+
+    n_small, long_cell = 16 * spark.sparkContext.defaultParallelism, "#" * 2**20
+    for n in range(n_small):
+        add(f"small-{n}", 0, f"header\n{n},\n{n},\n")
+    for n in range(3):
+        add("large", n, f"header\n{n},{long_cell}\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        scanned = ingest.scan_site_csv(spark, str(tmp_path))
+        rows = rows_of(scanned.select("site", "date_text", "sensor_1", F.spark_partition_id()))
+    large, small = rows[:3], rows[3:]
+    assert [row[:3] for row in large] == [("large", str(n), long_cell) for n in range(3)]
+    assert [row[:3] for row in small] == sorted(
+        2 * [(f"small-{n}", str(n), None) for n in range(n_small)]
+    )
+    assert len({task for *_, task in large}) == 3
+    assert len({task for *_, task in small}) <= n_small // 4
+
+
+def test_a_csv_scan_respects_the_session_and_leaves_it_as_it_was(spark, tmp_path):
+    (tmp_path / "site=a").mkdir()
+    for n in range(4):
+        (tmp_path / f"site=a/{n}.csv").write_text("header\nd,1\n")
+    rows = ingest.scan_site_csv(spark, str(tmp_path))
+    assert rows.sparkSession is spark and spark.conf.get(OPEN_COST_SETTING, None) is None
+    with settings(spark, {OPEN_COST_SETTING: "1g", "spark.sql.files.minPartitionNum": "1"}):
+        assert ingest.scan_site_csv(spark, str(tmp_path)).rdd.getNumPartitions() == 4
+
+
+def test_csv_folders_without_rows(spark, tmp_path):
+    assert rows_of(ingest.scan_site_csv(spark, str(tmp_path))) == []
+    (tmp_path / "site=a").mkdir()
+    (tmp_path / "site=a/empty.csv").write_text("")
+    (tmp_path / "site=a/header.csv").write_text("header\n")
+    assert rows_of(ingest.scan_site_csv(spark, str(tmp_path))) == []
+
+
 def test_imported_files_are_numbered_by_name_bytes_and_importing_again_adds_nothing(
     spark, tmp_path
 ):
