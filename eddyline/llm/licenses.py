license_scan: split words with a cheaper character class

Symptom: The license scan took 419 CPU s per GB (JVM 410, Python 0, GC 8).
Evidence: On 0.51 GB the two stages that split texts into words took 113 and 94 s of JVM CPU. Timing each expression put the cost on the word pattern, a negated union of ranges that Java tests range by range for every character.
Fix: The pattern lists the same separators one by one, which Java looks up in a table. Words, tokens and the containment join are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 618 -> 312 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4803 -> 1551 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 59 -> 23 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 309 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,6 +11,7 @@ shuffled: just the tokens that occur in some template are.
 """
 
 from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from eddyline.llm.tables import row_key, scratch, stored
 from eddyline.llm.tasks import whole_text
 from eddyline.operators.joins import lookup_join
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table. Written as ranges, they cost several times as much.
+SEPARATORS = "".join(rf"\x{n:02X}" for n in range(128) if chr(n) not in ascii_lowercase + digits)
+WORD = f"[^{SEPARATORS}]+"
 # A block ends at an empty line, or where a sentence ends with its line, but not at a mere wrap.
 BLOCK_END = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
 TOKEN_WORDS = 3

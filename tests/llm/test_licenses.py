@@ -4,9 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from eddyline.llm import tables
-from eddyline.llm.licenses import WORD, scan_licenses
+from eddyline.llm.licenses import WORD, scan_licenses, words_of
 from eddyline.llm.queries import LICENSE_NAMES
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, frame, in_any_order
 from tests.support import physical_plan, rows_of
@@ -70,6 +71,16 @@ def test_notices_in_odd_rows_without_python_in_any_plan(spark, monkeypatch):
     )
 
 
+def test_words_end_at_ascii_separators_only_and_are_found_without_ranges(spark):
+    codes = [*range(256), 0x130, 0x2028, 0x212A, 0xFFFD, 0x1F642, 0x10FFFF]
+    docs = documents(spark, [*ODD_ROWS, *((code, f"a{chr(code)}b") for code in codes)])
+    split = docs.select("text", words_of(F.col("text")).alias("words"))
+    for text, words in rows_of(split):
+        expected = None if text is None else re.findall("[a-z0-9\x80-\U0010ffff]+", text.lower())
+        assert words == expected
+    assert "-" not in re.search(r"regexp_extract_all\(.*", physical_plan(split))[0]
+
+
 @pytest.mark.parametrize(("docs", "templates"), [([], [("x", "a b c")]), ([(1, "a b c")], [])])
 def test_an_empty_table(spark, docs, templates):
     found = scan_licenses(documents(spark, docs), frame(spark, templates, TEMPLATE))
